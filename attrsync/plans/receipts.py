@@ -1,0 +1,135 @@
+"""What the CRM's answers say about requests, runs and customers."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from attrsync.columns import UPDATE_TIME, WALLET
+from attrsync.crm.protocol import ACCEPTED, ACKNOWLEDGING, DEFAULT_PAUSE_SECONDS, SUCCESS
+from attrsync.functions.times import HOUR, micros, micros_between, period_number, shifted
+from attrsync.functions.values import any_true, first_label, newest_first, nulls_last
+from attrsync.operators.joins import lookup
+from attrsync.operators.rowsets import pool
+from attrsync.operators.sequences import scan
+
+# The columns that tell one attempt from another; receipts that agree in them are copies.
+ATTEMPT = ("request_id", "sent_at", "status_code")
+
+
+def is_acknowledged() -> Column:
+    """Whether the CRM took the request. Only 200 and 202 say so; 201, 204 and no answer do not."""
+    return F.coalesce(F.col("status_code").isin(*ACKNOWLEDGING), F.lit(False))
+
+
+def outcome(status_code: str = "status_code") -> Column:
+    """'success' for 200, 'accepted' for 202 and 'error' for anything else."""
+    code = F.col(status_code)
+    return first_label({"success": code == SUCCESS, "accepted": code == ACCEPTED}, "error")
+
+
+def per_customer(receipts: DataFrame) -> DataFrame:
+    """One row per receipt and entry of its customer list."""
+    return receipts.withColumn(WALLET, F.explode("customer_ids")).drop("customer_ids")
+
+
+def acknowledged_customers(receipts: DataFrame) -> DataFrame:
+    """One row per acknowledging receipt and entry of its customer list."""
+    return per_customer(receipts.where(is_acknowledged()))
+
+
+def request_endings(receipts: DataFrame) -> DataFrame:
+    """How each request ended over all its attempts."""
+    last_first = F.struct(*newest_first("sent_at"), *nulls_last("status_code"))
+    requests = (
+        receipts.select(*ATTEMPT)
+        .distinct()
+        .groupBy("request_id")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(~is_acknowledged()).alias("errors"),
+            F.min_by("status_code", last_first).alias("last_status"),
+            F.min(F.when(is_acknowledged(), F.col("sent_at"))).alias("acknowledged_at"),
+        )
+    )
+    last_outcome = outcome("last_status").alias("last_outcome")
+    return requests.select("request_id", "attempts", "errors", "last_status", last_outcome, "acknowledged_at")
+
+
+def run_health(receipts: DataFrame, pace: timedelta = timedelta(seconds=DEFAULT_PAUSE_SECONDS)) -> DataFrame:
+    """Per run, how many requests and customers reached the CRM and how many attempts came quicker than ``pace``."""
+
+    def distinct_items(rows: DataFrame, key: str, counted_as: str) -> DataFrame:
+        acknowledged = F.max(is_acknowledged().cast("int")).alias(f"acknowledged_{counted_as}")
+        return rows.groupBy("run_time", key).agg(F.lit(1).alias(counted_as), acknowledged)
+
+    instants = receipts.groupBy("run_time", "sent_at").agg(
+        F.count_distinct("request_id").alias("attempts"), F.max("elapsed_ms").alias("elapsed_ms")
+    )
+    minute = period_number("sent_at", timedelta(minutes=1))
+    too_soon = micros_between("previous_sent_at", "sent_at") < micros(pace)
+    # Of simultaneous attempts, only the first can have kept its distance.
+    paced = scan(instants, ["run_time"], "sent_at", minute, previous=["sent_at"]).withColumn(
+        "hasty_attempts", F.col("attempts") - F.when(too_soon, 0).otherwise(1)
+    )
+    requests = distinct_items(receipts, "request_id", "requests")
+    customers = distinct_items(per_customer(receipts).dropna(subset=WALLET), WALLET, "customers")
+
+    def total(name: str) -> Column:
+        return F.zeroifnull(F.sum(name)).alias(name)
+
+    return (
+        pool([requests, customers, paced])
+        .groupBy("run_time")
+        .agg(
+            *map(total, ("requests", "acknowledged_requests", "customers", "acknowledged_customers")),
+            F.avg("acknowledged_customers").alias("delivered_share"),
+            *map(total, ("attempts", "hasty_attempts")),
+            F.max("elapsed_ms").alias("max_elapsed_ms"),
+        )
+    )
+
+
+def unacknowledged_updates(log: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The wallets whose latest logged send the CRM never acknowledged, and how far back the loss goes."""
+    coverage = per_customer(receipts).select(
+        WALLET, F.col("run_time").alias(UPDATE_TIME), is_acknowledged().alias("acknowledged")
+    )
+    sends = (
+        pool([log.select(WALLET, UPDATE_TIME, F.lit(True).alias("logged")), coverage])
+        .groupBy(WALLET, UPDATE_TIME)
+        .agg(any_true("logged").alias("logged"), F.bool_or("acknowledged").alias("acknowledged"))
+        .where("logged")
+    )
+    # By now a wallet has at most one row per run. ``acknowledged`` is null for a send that no receipt covers.
+    last_acknowledged = F.max(F.when(F.col("acknowledged"), F.col(UPDATE_TIME))).over(Window.partitionBy(WALLET))
+    has_receipt = F.max_by(F.isnotnull("acknowledged"), UPDATE_TIME)
+    return (
+        sends.withColumn("last_acknowledged", last_acknowledged)
+        .where(F.isnull("last_acknowledged") | (F.col(UPDATE_TIME) > F.col("last_acknowledged")))
+        .groupBy(WALLET)
+        .agg(
+            F.max(UPDATE_TIME).alias("last_update"),
+            F.when(has_receipt, "failed").otherwise("no_receipt").alias("reason"),
+            F.max("last_acknowledged").alias("last_acknowledged"),
+            F.count("*").alias("lost_sends"),
+        )
+    )
+
+
+def deadline_status(requests: DataFrame, receipts: DataFrame, grace: timedelta = HOUR) -> DataFrame:
+    """Each request with its attempts between its run and its deadline, and whether it is ``overdue``."""
+    due = requests.select("request_id", "run_time").distinct().withColumn("deadline", shifted("run_time", grace))
+    attempts = lookup(receipts.select(*ATTEMPT), due, ["request_id"], "inner")
+    timely = attempts.where("sent_at >= run_time AND sent_at < deadline")
+    return (
+        pool([due, timely])
+        .groupBy(*due.columns)
+        .agg(
+            F.count_distinct("sent_at").alias("attempts"),
+            F.max("sent_at").alias("last_attempt"),
+            (~F.bool_or(is_acknowledged())).alias("overdue"),
+        )
+    )
