@@ -1,0 +1,22 @@
+"""Deduplicate a stream in which one row may be repeated very often."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def distinct_rows(stream: DataFrame) -> DataFrame:
+    """Each row of the stream the first time that it arrives.
+
+    Unlike its batch form, streaming deduplication shuffles every copy to the one task that remembers the row. So
+    copies are first collapsed within each Arrow batch, where they are read.
+    """
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(collapse, stream.schema).dropDuplicates()
