@@ -6,7 +6,7 @@ from attrsync.crm.sending import Connection
 from attrsync.plans.eligibility import Eligibility
 from attrsync.plans.reconcile import ReconcileHour
 from attrsync.session import get_session
-from attrsync.sync.run import RunResult, SyncRun, catch_up, run_sync
+from attrsync.sync.run import RunRefused, RunResult, SyncRun, catch_up, run_sync
 from attrsync.sync.settings import Mode, Retry, SyncSettings
 from attrsync.sync.store import SyncStore
 
@@ -18,6 +18,7 @@ __all__ = [
     "ReconcileHour",
     "RequestFormat",
     "Retry",
+    "RunRefused",
     "RunResult",
     "StandInEndpoint",
     "SyncRun",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
 from attrsync.columns import ATTRIBUTES, WALLET
-from attrsync.crm.payloads import pack
+from attrsync.crm.payloads import Payload
 from attrsync.crm.protocol import (
     ATTRIBUTE_LIST,
     CALLBACK_URL,
@@ -151,7 +151,9 @@ def crm_view(archive: DataFrame, receipts: DataFrame, request_format: RequestFor
         value = F.when(F.schema_of_variant(leaf) == kind.simpleString().upper(), leaf.try_cast(kind))
         return F.when(position > 0, F.struct("applied_at", "request_id", "customer_pos", value.alias("value")))
 
-    writes = entries.select(F.col("customer_id").alias(WALLET), *(write(*field).alias(field[0]) for field in fields.items()))
+    writes = entries.select(
+        F.col("customer_id").alias(WALLET), *(write(column, name).alias(column) for column, name in fields.items())
+    )
     last_writes = writes.groupBy(WALLET).agg(*(F.max(column).alias(column) for column in fields))
     view = last_writes.select(
         WALLET,
@@ -170,7 +172,7 @@ def replay_requests(
     # An acknowledgement that covers the newest entry covers all older ones, so filtering first loses nothing.
     owed = lookup(entries, acknowledged, [WALLET]).where("acknowledged_run IS NULL OR acknowledged_run < run_time")
     newest = F.max_by(F.to_json("attributes"), F.struct("run_time", "request_id", "customer_pos"))
-    return pack(owed.groupBy(WALLET).agg(newest.alias("attributes")), F.col("attributes"), request_format)
+    return Payload(owed.groupBy(WALLET).agg(newest.alias("attributes")), F.col("attributes"), request_format).requests()
 
 
 def unreadable_requests(parsed: DataFrame) -> DataFrame:

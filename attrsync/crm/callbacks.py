@@ -48,9 +48,9 @@ def accepted_request_outcomes(
 
     customers, applied = F.col("customers"), F.col("applied_customers")
     rejected = F.zeroifnull(F.array_size(F.array_intersect("wallets", "rejected_ids")))
+    reported = F.when(F.col("processed"), customers - rejected).when(~F.col("processed"), 0)
     counted = answered.withColumn("customers", F.array_size("wallets").cast("long")).withColumn(
-        "applied_customers",
-        F.when(F.col("succeeded"), customers).when(F.col("processed"), customers - rejected).when(~F.col("processed"), 0),
+        "applied_customers", F.when(F.col("succeeded"), customers).otherwise(reported)
     )
     outcomes = {
         "failed": ~F.col("succeeded") & (~F.col("processed") | ((applied == 0) & (customers > 0))),

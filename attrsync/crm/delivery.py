@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 from itertools import count
@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from attrsync.columns import WALLET
-from attrsync.crm.payloads import requests_for
-from attrsync.crm.protocol import REJECTED, RequestFormat
+from attrsync.crm.payloads import Payload
+from attrsync.crm.protocol import REJECTED
 from attrsync.crm.sending import Connection, Sender
 from attrsync.functions.times import instant
-from attrsync.operators.joins import matching
+from attrsync.operators.joins import lookup
 from attrsync.operators.rowsets import pool
 from attrsync.plans.receipts import is_acknowledged, outcome, per_customer
 from attrsync.sources.schemas import INT, LONG, SCHEMAS, TEXT, declare
+from attrsync.sources.scratch import materialize
 from attrsync.sources.tables import Table
 
 # Stored receipts extend the declared input table, so that every report on receipts runs on them too.
@@ -66,27 +67,22 @@ class Delivery:
         identified = {"request_id": F.xxhash64(run_time, "customer_ids"), "run_time": run_time, "outcome": outcome()}
         return self.receipts.append(posted.withColumns(identified))
 
-    def post_until_acknowledged(
-        self,
-        customers: DataFrame,
-        request_format: RequestFormat = RequestFormat(),
-        unique_wallets: bool = False,
-        patience: int = 3,
-    ) -> DataFrame:
+    def post_until_acknowledged(self, payload: Payload, patience: int = 3) -> DataFrame:
         """Batch and post the unacknowledged customers anew until none is left.
 
         A CRM that acknowledges nothing in ``patience`` attempts in a row is taken to be down; the receipts then
         show who is still pending.
         """
-        pending, attempts, fruitless = customers, [], 0
+        pending, attempts, fruitless = payload.customers, [], 0
         for attempt in count(1):
-            receipts = self.post(requests_for(pending, request_format, unique_wallets), attempt)
+            pending = materialize(pending)
+            receipts = self.post(replace(payload, customers=pending).requests(), attempt)
             attempts.append(receipts)
             sent, acknowledged = receipts.agg(F.count("*"), F.count_if(is_acknowledged())).first()
             fruitless = 0 if acknowledged else fruitless + 1
             if acknowledged == sent or fruitless >= patience:
                 break
-            pending = matching(customers, per_customer(receipts.where(~is_acknowledged())), [WALLET])
+            pending = lookup(pending, per_customer(receipts.where(~is_acknowledged())), [WALLET], "left_semi")
         return pool(attempts)
 
 

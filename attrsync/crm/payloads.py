@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,59 @@ from attrsync.plans.changes import attribute_changed, attributes_of, paired_attr
 _VALUE_TYPES = {"string": "string", "boolean": "boolean", "int": "integer", "bigint": "integer"}
 
 
+@dataclass(frozen=True)
+class Payload:
+    """Customers ready to be sent: one row per wallet, and the expression that gives its JSON attribute list.
+
+    The JSON is ten times the size of the row, so it is only rendered after the rows are sorted into batches.
+    """
+
+    customers: DataFrame
+    attributes: Column
+    request_format: RequestFormat
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, request_format: RequestFormat = RequestFormat(), unique_wallets: bool = False
+    ) -> Payload:
+        """Every column of ``rows``. ``unique_wallets`` promises one row per non-null wallet and saves two shuffles."""
+        fields = request_format.fields_for(attributes_of(rows))
+        if unique_wallets:
+            entries = (_attribute_entry(name, F.col(column)) for column, name in fields.items())
+            return cls(rows, _json_list(*entries), request_format)
+        return cls(_gather(rows), _gathered_attributes(fields), request_format)
+
+    def requests(self, **totals: Column) -> DataFrame:
+        """One row per request, with ``batch_id``, ``customer_count``, ``customer_ids`` and the JSON ``body``.
+
+        Wallets ascend within and across the near-equal batches, and no customers give no request. Each of
+        ``totals`` is summed over a request's customers.
+        """
+        batched = assign_batches(self.customers, WALLET, self.request_format.limit)
+        customer = _json_object({CUSTOMER_ID: json_scalar(WALLET), ATTRIBUTE_LIST: self.attributes})
+        batches = batched.groupBy("batch_id").agg(
+            F.sort_array(F.collect_list(F.struct("position", WALLET, customer.alias("json")))).alias("members"),
+            *(F.sum(value).alias(name) for name, value in totals.items()),
+        )
+        callback = F.lit(json.dumps(self.request_format.callback_url))
+        return batches.select(
+            "batch_id",
+            F.size("members").cast("long").alias("customer_count"),
+            *totals,
+            F.col(f"members.{WALLET}").alias("customer_ids"),
+            _json_object({CUSTOMER_LIST: _json_list(F.col("members.json")), CALLBACK_URL: callback}).alias("body"),
+        )
+
+
+def sparse_requests_for(pairs: DataFrame, request_format: RequestFormat = RequestFormat()) -> DataFrame:
+    """Requests with only the attributes that differ between ``old`` and ``new``, and their ``attribute_count``."""
+    fields = request_format.fields_for(paired_attributes(pairs))
+    changed = {column: attribute_changed(column) for column in fields}
+    entries = (F.when(changed[column], _attribute_entry(fields[column], F.col(f"new.{column}"))) for column in fields)
+    attribute_count = sum(flag.cast("int") for flag in changed.values())
+    return Payload(pairs, _json_list(*entries), request_format).requests(attribute_count=attribute_count)
+
+
 def long_rows(customers: DataFrame, request_format: RequestFormat = RequestFormat()) -> DataFrame:
     """One row per customer row and attribute under the CRM's names, with the value as text beside its type."""
     kinds = dict(customers.dtypes)
@@ -57,52 +111,7 @@ def attribute_lists(customers: DataFrame, request_format: RequestFormat = Reques
     )
 
 
-def requests_for(
-    customers: DataFrame, request_format: RequestFormat = RequestFormat(), unique_wallets: bool = False
-) -> DataFrame:
-    """The requests that carry every column of ``customers``; see ``pack`` for the result.
-
-    A caller who knows that no wallet is null or has several rows saves two shuffles with ``unique_wallets``.
-    """
-    fields = request_format.fields_for(attributes_of(customers))
-    if unique_wallets:
-        attributes = _json_list(*(attribute_entry(name, F.col(column)) for column, name in fields.items()))
-        return pack(customers, attributes, request_format)
-    return pack(_gather(customers), _gathered_attributes(fields), request_format)
-
-
-def sparse_requests_for(pairs: DataFrame, request_format: RequestFormat = RequestFormat()) -> DataFrame:
-    """Requests that carry only the attributes that differ between each wallet's ``old`` and ``new``."""
-    fields = request_format.fields_for(paired_attributes(pairs))
-    changed = {column: attribute_changed(column) for column in fields}
-    entries = [F.when(changed[column], attribute_entry(name, F.col(f"new.{column}"))) for column, name in fields.items()]
-    attribute_count = sum(flag.cast("int") for flag in changed.values())
-    return pack(pairs, _json_list(*entries), request_format, attribute_count=attribute_count)
-
-
-def pack(customers: DataFrame, attributes: Column, request_format: RequestFormat, **totals: Column) -> DataFrame:
-    """One row per request, with ``batch_id``, ``customer_count``, ``customer_ids`` and the JSON ``body``.
-
-    ``customers`` has one row per wallet, and ``attributes`` gives its JSON list. Wallets ascend within and across
-    the near-equal batches. No customers give no request. Each of ``totals`` is summed over a request's customers.
-    """
-    batched = assign_batches(customers, WALLET, request_format.limit)
-    customer = _json_object({CUSTOMER_ID: json_scalar(WALLET), ATTRIBUTE_LIST: attributes})
-    batches = batched.groupBy("batch_id").agg(
-        F.sort_array(F.collect_list(F.struct("position", WALLET, customer.alias("json")))).alias("members"),
-        *(F.sum(value).alias(name) for name, value in totals.items()),
-    )
-    callback = F.lit(json.dumps(request_format.callback_url))
-    return batches.select(
-        "batch_id",
-        F.size("members").cast("long").alias("customer_count"),
-        *totals,
-        F.col(f"members.{WALLET}").alias("customer_ids"),
-        _json_object({CUSTOMER_LIST: _json_list(F.col("members.json")), CALLBACK_URL: callback}).alias("body"),
-    )
-
-
-def attribute_entry(field_name: str, value: Column) -> Column:
+def _attribute_entry(field_name: str, value: Column) -> Column:
     """One element of an attribute list, as JSON. A null value is sent as null, never left out."""
     return _json_object({FIELD_NAME: F.lit(json.dumps(field_name)), VALUE: json_scalar(value)})
 
@@ -122,7 +131,7 @@ def _gathered_attributes(fields: Mapping[str, str]) -> Column:
             return F.struct(F.isnull(variant[column]), variant[column].alias("value"), variant["_copies"].alias("n"))
 
         def repeated(item: Column) -> Column:
-            return F.concat_ws(",", F.array_repeat(attribute_entry(name, item["value"]), item["n"].cast("int")))
+            return F.concat_ws(",", F.array_repeat(_attribute_entry(name, item["value"]), item["n"].cast("int")))
 
         return F.transform(F.sort_array(F.transform("variants", sortable)), repeated)
 

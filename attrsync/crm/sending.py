@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 import math
+import threading
 import time
 from collections.abc import Iterator
+from concurrent.futures import Future
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from attrsync.crm.endpoints import Endpoint, Request, StandInEndpoint
+from attrsync.crm.endpoints import Answer, Endpoint, Request, StandInEndpoint
 from attrsync.crm.protocol import CUSTOMER_LIST, DEFAULT_PAUSE_SECONDS, REJECTED, request_headers
 
 # Turns lie this much further apart than the pause, to allow for executors whose clocks differ a little.
@@ -91,7 +93,7 @@ class Sender:
         receipt = {"batch_id": batch_id, "attempt": attempt, "sent_at": datetime.now(UTC), "status_code": None}
         started = time.monotonic()
         try:
-            answer = connection.endpoint.post(request)
+            answer = _post_within_timeout(connection.endpoint, request)
         except OSError:
             return receipt
         return receipt | {
@@ -100,3 +102,17 @@ class Sender:
             # Error pages tend to echo the request's headers.
             "response": answer.text.replace(connection.api_key, "[API key]") if connection.api_key else answer.text,
         }
+
+
+def _post_within_timeout(endpoint: Endpoint, request: Request) -> Answer:
+    """Raise ``TimeoutError`` unless the whole answer is in on time. A socket's own timeout restarts with each byte."""
+    answer: Future[Answer] = Future()
+
+    def post() -> None:
+        try:
+            answer.set_result(endpoint.post(request))
+        except Exception as error:
+            answer.set_exception(error)
+
+    threading.Thread(target=post, daemon=True).start()
+    return answer.result(request.timeout_seconds)

@@ -7,6 +7,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from attrsync.functions.values import quotient
+
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
@@ -44,6 +46,15 @@ def parse_instant(column: str) -> Column:
     return F.when(text.rlike(_READABLE), F.concat(text, completion).try_cast("timestamp"))
 
 
+def may_be_from(column: str, moment: Column) -> Column:
+    """A cheap test that every readable date text from ``moment`` on passes. It reaches the scan; parsing does not.
+
+    Dates sort like their texts, and leaving out a leading zero only makes a text sort later. A day's margin
+    covers every zone.
+    """
+    return F.col(column) >= F.date_sub(utc_date(moment), 1).cast("string")
+
+
 def period_number(time: Column | str, length: timedelta) -> Column:
     """How many whole periods of ``length`` lie between the epoch and ``time``."""
     return F.floor(F.unix_seconds(time) / length.total_seconds())
@@ -91,4 +102,4 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
 
 def whole_seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """Completed seconds from ``earlier`` to ``later``."""
-    return F.call_function("div", micros_between(earlier, later), F.lit(1_000_000))
+    return quotient(micros_between(earlier, later), 1_000_000)

@@ -23,6 +23,16 @@ def differs(left: Column | str, right: Column | str) -> Column:
     return ~F.equal_null(left, right)
 
 
+def quotient(dividend: Column, divisor: int) -> Column:
+    """Integer division, which unlike ``/`` stays exact for large numbers."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def total(column: str) -> Column:
+    """An aggregate: the sum of ``column`` under the same name, 0 if there is nothing to add."""
+    return F.zeroifnull(F.sum(column)).alias(column)
+
+
 def any_true(condition: Column | str) -> Column:
     """An aggregate: whether ``condition`` holds for any row. Never null."""
     return F.coalesce(F.bool_or(condition), F.lit(False))

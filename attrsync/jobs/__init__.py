@@ -1,5 +1,5 @@
-"""Ready-made jobs over a folder of input tables.
+"""Ready-made jobs over the input tables.
 
-Every job is a function ``(spark, data_dir, **settings) -> DataFrame`` in the ``queries`` module of its area. Beside
+Every job is a function ``(spark, data, **settings) -> DataFrame`` in the ``queries`` module of its area. Beside
 it, a ``.sql`` file of the same name states its result in plain DuckDB SQL wherever SQL can.
 """

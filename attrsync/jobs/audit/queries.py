@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attrsync.jobs.workspace import AS_OF, Workspace
+from attrsync.jobs.workspace import AS_OF, Data, Workspace
 from attrsync.models import anomalies
 from attrsync.operators.rowsets import pool
 from attrsync.plans import activity, history
@@ -16,10 +16,10 @@ from attrsync.sync.store import append_for_run
 
 
 def audit_log_append(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, work_dir: str | None = None
+    spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, work_dir: str | None = None
 ) -> DataFrame:
     """Append the change set to a copy of the audit log under the run's time; doing so again adds nothing."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     log = workspace.copy_of("audit_log")
     append_for_run(log, workspace.changes(as_of), as_of)
     return log.read()
@@ -27,59 +27,59 @@ def audit_log_append(
 
 def audit_log_retention(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     cutoff: datetime = datetime(2024, 4, 3, tzinfo=UTC),
     work_dir: str | None = None,
 ) -> DataFrame:
     """Shrink a copy of the audit log while every state since ``cutoff`` stays restorable."""
-    log = Workspace(spark, data_dir, work_dir).copy_of("audit_log")
+    log = Workspace(spark, data, work_dir).copy_of("audit_log")
     return log.replace(history.retained_rows(log.read(), cutoff), "retention")
 
 
-def attribute_history(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def attribute_history(spark: SparkSession, data: Data, *, work_dir: str | None = None) -> DataFrame:
     """Store a history table with one validity period per version of each customer's attributes."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     return workspace.store("attribute_history", history.validity_periods(workspace["audit_log"]))
 
 
-def flapping_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def flapping_attributes(spark: SparkSession, data: Data) -> DataFrame:
     """Find attributes that keep flipping back and forth, a sign of shared wallets or competing feeds."""
-    return history.flapping(Workspace(spark, data_dir)["audit_log"])
+    return history.flapping(Workspace(spark, data)["audit_log"])
 
 
-def resend_waste(spark: SparkSession, data_dir: str) -> DataFrame:
+def resend_waste(spark: SparkSession, data: Data) -> DataFrame:
     """Measure per run how many customers were sent although nothing about them had changed."""
-    return activity.wasted_sends(Workspace(spark, data_dir)["audit_log"])
+    return activity.wasted_sends(Workspace(spark, data)["audit_log"])
 
 
-def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_runs(spark: SparkSession, data: Data) -> DataFrame:
     """Find the stretches of hours in which nothing was logged, and the backlog after each."""
-    return activity.gaps(Workspace(spark, data_dir)["audit_log"])
+    return activity.gaps(Workspace(spark, data)["audit_log"])
 
 
 def reconcile_hour_runs(
-    spark: SparkSession, data_dir: str, *, zone: str = ReconcileHour.zone, hour: int = ReconcileHour.hour
+    spark: SparkSession, data: Data, *, zone: str = ReconcileHour.zone, hour: int = ReconcileHour.hour
 ) -> DataFrame:
     """Mark the past runs that fell in the local reconcile hour, and count what each run sent."""
-    return runs_by_local_hour(Workspace(spark, data_dir)["audit_log"], ReconcileHour(zone, hour))
+    return runs_by_local_hour(Workspace(spark, data)["audit_log"], ReconcileHour(zone, hour))
 
 
-def approx_sync_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_sync_reach(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate how many distinct customers were sent on each day and in the week up to it."""
-    return activity.reach(Workspace(spark, data_dir)["audit_log"])
+    return activity.reach(Workspace(spark, data)["audit_log"])
 
 
-def approx_resend_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_resend_intervals(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate daily percentiles of the time between a customer's updates, to judge the hourly cadence."""
-    return activity.resend_intervals(Workspace(spark, data_dir)["audit_log"])
+    return activity.resend_intervals(Workspace(spark, data)["audit_log"])
 
 
 def abnormal_run_detection(
-    spark: SparkSession, data_dir: str, *, threshold: float = anomalies.DEFAULT_THRESHOLD, work_dir: str | None = None
+    spark: SparkSession, data: Data, *, threshold: float = anomalies.DEFAULT_THRESHOLD, work_dir: str | None = None
 ) -> DataFrame:
     """Learn and store the usual volume and mix of a run's changes, and judge every past run by them."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     changes = anomalies.change_measures(history.sends(workspace["audit_log"]))
     measures = materialize(pool([changes, anomalies.delivery_measures(workspace["receipts"])]))
     baseline = workspace.store("run_baseline", anomalies.learn_baseline(measures))

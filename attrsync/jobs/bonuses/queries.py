@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from attrsync.columns import GRANT, USERNAME
 from attrsync.functions.times import instant
-from attrsync.jobs.workspace import AS_OF, Workspace
+from attrsync.jobs.workspace import AS_OF, Data, Workspace
 from attrsync.models import propensity, segments
 from attrsync.operators.rowsets import tag_origin
 from attrsync.operators.sketches import frequent_values
@@ -20,37 +20,48 @@ from attrsync.sources.scratch import materialize
 logger = logging.getLogger(__name__)
 
 
-def active_grants(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def active_grants(spark: SparkSession, data: Data, *, as_of: datetime = AS_OF) -> DataFrame:
     """List the grants that are valid at ``as_of``, with their claims and their account's unclaimed total."""
-    return bonuses.grants_with_account_totals(Workspace(spark, data_dir)["bonuses"], as_of)
+    return bonuses.grants_with_account_totals(Workspace(spark, data)["bonuses"], as_of)
 
 
-def bonus_count_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def unclaimed_active_count(spark: SparkSession, data: Data, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Count the unclaimed active grants of every account that has an active grant, eligible or not."""
+    owned = Workspace(spark, data)["bonuses"].dropna(subset=USERNAME)
+    return bonuses.unclaimed_counts(bonuses.grants_active_at(owned, as_of))
+
+
+def double_counted_grants(spark: SparkSession, data: Data, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Find bonuses that inflate the count sent to the CRM because their start is spelled in several ways."""
+    return bonuses.double_counts(Workspace(spark, data)["bonuses"], as_of)
+
+
+def bonus_count_timeline(spark: SparkSession, data: Data) -> DataFrame:
     """Trace each account's number of unclaimed bonuses over time, to show when the clock alone makes a sync due."""
-    return bonuses.unclaimed_timeline(Workspace(spark, data_dir)["bonuses"])
+    return bonuses.unclaimed_timeline(Workspace(spark, data).inputs.spread("bonuses"))
 
 
-def campaign_claim_rates(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def campaign_claim_rates(spark: SparkSession, data: Data, *, as_of: datetime = AS_OF) -> DataFrame:
     """Report per campaign and week how many grants were claimed, are still open or have lapsed."""
-    return bonuses.claim_rates(Workspace(spark, data_dir)["bonuses"], as_of)
+    return bonuses.claim_rates(Workspace(spark, data).inputs.spread("bonuses"), as_of)
 
 
-def grants_while_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
+def grants_while_blocked(spark: SparkSession, data: Data) -> DataFrame:
     """Find grants to customers whom the sync had already reported as barred from bonuses or at a limit."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data)
     return bonuses.grants_to_blocked_customers(workspace["bonuses"], workspace["user_accounts"], workspace["audit_log"])
 
 
-def approx_heavy_bonus_keys(spark: SparkSession, data_dir: str, *, one_in: int = 1000) -> DataFrame:
+def approx_heavy_bonus_keys(spark: SparkSession, data: Data, *, one_in: int = 1000) -> DataFrame:
     """Find the accounts and campaigns that hold at least one in ``one_in`` bonus rows, such as house accounts."""
-    rows = Workspace(spark, data_dir)["bonuses"]
+    rows = Workspace(spark, data)["bonuses"]
     heavy = tag_origin("dimension", **{name: frequent_values(rows, name, one_in) for name in (USERNAME, "tag_name")})
     return heavy.selectExpr("dimension", "value AS key_value", "rows AS estimated_rows", "total AS total_rows")
 
 
 def bonus_claim_propensity(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     learn_before: datetime = datetime(2024, 3, 15, tzinfo=UTC),
     settled_before: datetime = datetime(2024, 4, 1, tzinfo=UTC),
@@ -61,8 +72,8 @@ def bonus_claim_propensity(
     The table ``quality`` rates the scores of grants that start before ``settled_before``; newer grants have had
     too little time to be claimed.
     """
-    workspace = Workspace(spark, data_dir, work_dir)
-    grants = materialize(bonuses.dated_grants(workspace["bonuses"]).drop("expires_at"))
+    workspace = Workspace(spark, data, work_dir)
+    grants = materialize(bonuses.dated_grants(workspace.inputs.spread("bonuses")).drop("expires_at"))
     is_history = F.col("starts_at") < instant(learn_before)
     model_folder = f"{workspace.folder}/model"
     propensity.train(grants.where(is_history), model_folder)
@@ -72,8 +83,8 @@ def bonus_claim_propensity(
     return scored.select(*GRANT, "claimed", "claim_probability")
 
 
-def bonus_habit_segments(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def bonus_habit_segments(spark: SparkSession, data: Data, *, work_dir: str | None = None) -> DataFrame:
     """Sort accounts into five learned segments by how many bonuses they get and claim; store the centres."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     habits = materialize(segments.bonus_habits(workspace["bonuses"]))
     return segments.assign_segments(habits, workspace.store("segments", segments.learn_segments(habits)))

@@ -11,10 +11,10 @@ from attrsync.columns import BARRED, WALLET
 from attrsync.crm.archive import body_summaries
 from attrsync.crm.delivery import RECEIPT_SCHEMA, Delivery, last_attempts
 from attrsync.crm.endpoints import Request, StandInEndpoint, in_turn
-from attrsync.crm.payloads import requests_for
+from attrsync.crm.payloads import Payload
 from attrsync.crm.protocol import ATTRIBUTE_LIST, CUSTOMER_LIST, FIELD_NAME, FIELD_NAMES, REJECTED, SUCCESS, VALUE
 from attrsync.crm.sending import Connection
-from attrsync.jobs.workspace import AS_OF, Workspace
+from attrsync.jobs.workspace import AS_OF, Data, Workspace
 from attrsync.operators.joins import lookup, matching
 from attrsync.operators.rowsets import upsert
 from attrsync.plans.receipts import acknowledged_customers, request_endings, run_health, unacknowledged_updates
@@ -41,56 +41,56 @@ def _refuse_misspelled_flags(request: Request) -> int:
 
 
 def deliver_requests(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, work_dir: str | None = None
+    spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, work_dir: str | None = None
 ) -> DataFrame:
     """Post the change set to a stand-in that gives every kind of answer; return each receipt beside what arrived."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     answers = in_turn(200, 201, 202, 429, None, 500)
     endpoint = StandInEndpoint(answers).keeping_requests(spark, f"{workspace.folder}/received")
-    receipts = _delivery(workspace, endpoint, as_of).post(requests_for(workspace.changes(as_of)))
+    receipts = _delivery(workspace, endpoint, as_of).post(Payload.of(workspace.changes(as_of)).requests())
     arrived = body_summaries(endpoint.received(spark).select("batch_id", "body")).distinct()
     return lookup(receipts, arrived, ["batch_id"]).select(*arrived.columns, "status_code", "outcome")
 
 
 def retry_until_acknowledged(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, work_dir: str | None = None
+    spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, work_dir: str | None = None
 ) -> DataFrame:
     """Resend the change set in fresh batches to a throttling stand-in, and tell when each wallet got through."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     changes = workspace.store("changes", workspace.changes(as_of))
-    receipts = _delivery(workspace, StandInEndpoint(_throttle_every_other), as_of).post_until_acknowledged(changes)
-    acknowledged = acknowledged_customers(receipts)
+    delivery = _delivery(workspace, StandInEndpoint(_throttle_every_other), as_of)
+    acknowledged = acknowledged_customers(delivery.post_until_acknowledged(Payload.of(changes)))
     state = workspace.copy_of("sync_state")
     state.replace(upsert(state.read(), matching(changes, acknowledged, [WALLET]), [WALLET]))
     return acknowledged.selectExpr(WALLET, "attempt AS attempts", "batch_id")
 
 
 def isolate_rejected_customers(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, work_dir: str | None = None
+    spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, work_dir: str | None = None
 ) -> DataFrame:
     """Send the daily feed to a stand-in that refuses bad flags, halving requests until the culprits stand alone.
 
     The rows of the customers who stay undelivered go to a quarantine table.
     """
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     rows = workspace["daily_feed"].distinct()
     delivery = _delivery(workspace, StandInEndpoint(_refuse_misspelled_flags), as_of)
-    outcomes = last_attempts(delivery.post(requests_for(rows), split_rejected=True))
+    outcomes = last_attempts(delivery.post(Payload.of(rows).requests(), split_rejected=True))
     workspace.store("quarantine", matching(rows, outcomes.where("NOT delivered"), [WALLET]))
     return outcomes
 
 
-def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_outcomes(spark: SparkSession, data: Data) -> DataFrame:
     """Classify the CRM's answers and tell how each request ended over all its attempts."""
-    return request_endings(Workspace(spark, data_dir)["receipts"])
+    return request_endings(Workspace(spark, data)["receipts"])
 
 
-def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_health(spark: SparkSession, data: Data) -> DataFrame:
     """Report per run how many requests and customers reached the CRM, and whether the requests kept their pace."""
-    return run_health(Workspace(spark, data_dir)["receipts"])
+    return run_health(Workspace(spark, data)["receipts"])
 
 
-def lost_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def lost_updates(spark: SparkSession, data: Data) -> DataFrame:
     """Find the customers whose latest logged update was never acknowledged."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data)
     return unacknowledged_updates(workspace["audit_log"], workspace["receipts"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from attrsync.columns import WALLET
 from attrsync.functions.times import instant
-from attrsync.jobs.workspace import AS_OF, Workspace
+from attrsync.jobs.workspace import AS_OF, Data, Workspace
 from attrsync.operators.rowsets import pool
 from attrsync.operators.sketches import MembershipFilter
 from attrsync.plans.bonuses import with_load_verdict
@@ -49,20 +49,20 @@ GROUP BY wallet_username
 
 def sql_extract(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     as_of: datetime = AS_OF,
     statement: str = RECENT_REVIEWS_PER_WALLET,
     tables: tuple[str, ...] = ("user_accounts", "known_customers", "reviews"),
 ) -> DataFrame:
     """Run a SQL statement that reads each of ``tables`` as ``IDENTIFIER(:name)`` and the time as ``:run_time``."""
-    locations = Workspace(spark, data_dir).inputs.locations
+    locations = Workspace(spark, data).inputs.locations
     return run_statement(spark, statement, {role: locations[role] for role in tables}, as_of)
 
 
 def csv_staged_load(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     split_at: datetime = datetime(2024, 1, 1, tzinfo=UTC),
     work_dir: str | None = None,
@@ -71,43 +71,44 @@ def csv_staged_load(
 
     The table that results equals the input, value for value.
     """
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     accounts = workspace["user_accounts"]
     target = workspace.table("user_accounts", accounts.schema)
     is_early = F.coalesce(F.col("signup_date") < instant(split_at), F.lit(False))
-    for mode, rows in (("append", accounts), ("replace", accounts.where(is_early)), ("append", accounts.where(~is_early))):
+    loads = [("append", accounts), ("replace", accounts.where(is_early)), ("append", accounts.where(~is_early))]
+    for mode, rows in loads:
         load_through_csv(rows, target, mode, f"{workspace.folder}/staged")
     return target.read()
 
 
-def bonus_typed_load(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def bonus_typed_load(spark: SparkSession, data: Data, *, work_dir: str | None = None) -> DataFrame:
     """Load bonus rows into a table with typed dates; rows with an unreadable date go to a quarantine table."""
-    workspace = Workspace(spark, data_dir, work_dir)
-    rows = with_load_verdict(workspace["bonuses"])
+    workspace = Workspace(spark, data, work_dir)
+    rows = with_load_verdict(workspace.inputs.spread("bonuses"))
     tables = {"typed_bonuses": True, "quarantine": False}
     return pool(table.read() for table in replace_split(rows, F.col("verdict") == "loaded", workspace.folder, tables))
 
 
-def sync_key_check(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, strict: bool = False) -> DataFrame:
+def sync_key_check(spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, strict: bool = False) -> DataFrame:
     """List the null, repeated and conflicting wallets of the snapshot, the state and the daily feed.
 
     A table with missing or mistyped columns stops the job. With ``strict``, null and conflicting wallets do too.
     """
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data)
     workspace.inputs.check(*Sources._fields, "sync_state", "daily_feed")
     tables = {"snapshot": workspace.snapshot(as_of), "state": workspace["sync_state"], "daily": workspace["daily_feed"]}
     return key_problems(tables, strict)
 
 
-def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_quality_report(spark: SparkSession, data: Data) -> DataFrame:
     """Profile every column of the sync's six inputs for nulls, untidy text and repeated rows."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data)
     return column_profiles({role: workspace[role] for role in (*Sources._fields, "sync_state", "daily_feed")})
 
 
-def approx_known_customer_filter(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def approx_known_customer_filter(spark: SparkSession, data: Data, *, work_dir: str | None = None) -> DataFrame:
     """Store a Bloom filter of the CRM's customer list and screen every wallet against it. It misses nobody."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     built = MembershipFilter.build(workspace["known_customers"], "playerid")
     stored = MembershipFilter(workspace.store("known_customer_filter", built.words))
     wallets = workspace["user_accounts"].dropna(subset=WALLET).groupBy(WALLET).agg(F.count("*").alias("account_rows"))

@@ -8,71 +8,73 @@ from pyspark.sql import DataFrame, SparkSession
 
 from attrsync.crm import archive, payloads
 from attrsync.crm.protocol import CUSTOMERS_PER_REQUEST, RequestFormat
-from attrsync.jobs.workspace import AS_OF, Workspace
+from attrsync.jobs.workspace import AS_OF, Data, Workspace
 from attrsync.operators import batching
 from attrsync.plans.changes import changed_customers
 from attrsync.sources.scratch import materialize
 
 
 def build_requests(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, request_format: RequestFormat = RequestFormat()
+    spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, request_format: RequestFormat = RequestFormat()
 ) -> DataFrame:
     """Turn the change set into the CRM's JSON requests, in near-equal batches under the customer limit."""
-    return payloads.requests_for(Workspace(spark, data_dir).changes(as_of), request_format).drop("customer_ids")
+    changes = Workspace(spark, data).changes(as_of)
+    return payloads.Payload.of(changes, request_format).requests().drop("customer_ids")
 
 
 def sparse_requests(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, request_format: RequestFormat = RequestFormat()
+    spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, request_format: RequestFormat = RequestFormat()
 ) -> DataFrame:
     """Build smaller requests in which each customer lists only the attributes that changed."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data)
     pairs = changed_customers(workspace.snapshot(as_of), workspace["sync_state"])
     return payloads.sparse_requests_for(pairs, request_format).drop("customer_ids")
 
 
-def unpivot_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpivot_attributes(spark: SparkSession, data: Data) -> DataFrame:
     """Turn each state row into one row per column under the CRM's field names, keeping nulls and value types."""
-    return payloads.long_rows(Workspace(spark, data_dir)["sync_state"])
+    return payloads.long_rows(Workspace(spark, data)["sync_state"])
 
 
-def nest_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def nest_attributes(spark: SparkSession, data: Data) -> DataFrame:
     """Gather the daily feed's values into one ordered JSON attribute list per customer."""
-    return payloads.attribute_lists(Workspace(spark, data_dir)["daily_feed"])
+    return payloads.attribute_lists(Workspace(spark, data)["daily_feed"])
 
 
-def assign_batches(spark: SparkSession, data_dir: str, *, limit: int = CUSTOMERS_PER_REQUEST) -> DataFrame:
+def assign_batches(spark: SparkSession, data: Data, *, limit: int = CUSTOMERS_PER_REQUEST) -> DataFrame:
     """Split all customers that the CRM knows into ordered, near-equal batches of at most ``limit``."""
-    customers = Workspace(spark, data_dir)["known_customers"].dropna().distinct()
+    customers = Workspace(spark, data)["known_customers"].dropna().distinct()
     return batching.assign_batches(customers, "playerid", limit)
 
 
-def parse_request_archive(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def parse_request_archive(spark: SparkSession, data: Data, *, work_dir: str | None = None) -> DataFrame:
     """Read archived requests back as one row per attribute; unreadable bodies go to a quarantine table."""
-    workspace = Workspace(spark, data_dir, work_dir)
-    parsed = materialize(archive.parse_bodies(workspace["request_archive"]))
+    workspace = Workspace(spark, data, work_dir)
+    parsed = materialize(archive.parse_bodies(workspace.inputs.spread("request_archive")))
     workspace.store("quarantine", archive.unreadable_requests(parsed))
     return archive.attribute_entries(parsed).select(
         "request_id", "customer_pos", "attribute_pos", "customer_id", "field_name", "value_type", "value_text"
     )
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_requests(spark: SparkSession, data: Data) -> DataFrame:
     """Check each archived request against the CRM's rules on shape, size, repeats, callback and field names."""
-    return archive.validate(Workspace(spark, data_dir)["request_archive"])
+    return archive.validate(Workspace(spark, data).inputs.spread("request_archive"))
 
 
-def replay_failed_requests(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def replay_failed_requests(spark: SparkSession, data: Data, *, work_dir: str | None = None) -> DataFrame:
     """Fill an outbox with new requests for the customers whose newest archived values were never acknowledged.
 
     Unacknowledged requests that cannot be read, and so not be replayed, are reported in the table ``beyond_replay``.
     """
-    workspace = Workspace(spark, data_dir, work_dir)
-    parsed, receipts = materialize(archive.parse_bodies(workspace["request_archive"])), workspace["receipts"]
+    workspace = Workspace(spark, data, work_dir)
+    parsed = materialize(archive.parse_bodies(workspace.inputs.spread("request_archive")))
+    receipts = workspace["receipts"]
     workspace.store("beyond_replay", archive.beyond_replay(parsed, receipts))
     return workspace.store("outbox", archive.replay_requests(parsed, receipts)).drop("customer_ids")
 
 
-def crm_view_from_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def crm_view_from_requests(spark: SparkSession, data: Data) -> DataFrame:
     """Work out what the CRM holds from the acknowledged archived requests, in the order of their delivery."""
-    workspace = Workspace(spark, data_dir)
-    return archive.crm_view(workspace["request_archive"], workspace["receipts"])
+    workspace = Workspace(spark, data)
+    return archive.crm_view(workspace.inputs.spread("request_archive"), workspace["receipts"])

@@ -4,24 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attrsync.jobs.workspace import Workspace
+from attrsync.jobs.workspace import Data, Workspace
 from attrsync.plans import reviews
 from attrsync.plans.eligibility import Eligibility
 
 
 def latest_review(
-    spark: SparkSession, data_dir: str, *, brand_markers: tuple[str, ...] = Eligibility.brand_markers
+    spark: SparkSession, data: Data, *, brand_markers: tuple[str, ...] = Eligibility.brand_markers
 ) -> DataFrame:
     """Keep the newest review version of each username of the brand."""
-    return reviews.latest_reviews(Workspace(spark, data_dir)["reviews"].where(Eligibility(brand_markers).has_brand()))
+    return reviews.latest_reviews(Workspace(spark, data)["reviews"].where(Eligibility(brand_markers).has_brand()))
 
 
-def review_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_transitions(spark: SparkSession, data: Data) -> DataFrame:
     """Count the moves between review groups, and how long accounts stayed before they moved."""
-    return reviews.transition_summary(Workspace(spark, data_dir)["reviews"])
+    return reviews.transition_summary(Workspace(spark, data)["reviews"])
 
 
-def review_sync_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_sync_lag(spark: SparkSession, data: Data) -> DataFrame:
     """Measure how long each review decision took to be sent to the CRM, and find those that never were."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data)
     return reviews.sync_lags(workspace["reviews"], workspace["user_accounts"], workspace["audit_log"])

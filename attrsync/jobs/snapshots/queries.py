@@ -9,80 +9,91 @@ from pyspark.sql import DataFrame, SparkSession
 
 from attrsync.crm.protocol import CUSTOMERS_PER_REQUEST
 from attrsync.functions.times import DAY, in_utc
-from attrsync.jobs.workspace import AS_OF, Workspace
+from attrsync.jobs.workspace import AS_OF, Data, Workspace
 from attrsync.operators.rowsets import pool
-from attrsync.plans.eligibility import Eligibility, departures, verdicts
-from attrsync.plans.identity import identity_clusters
+from attrsync.plans.eligibility import Eligibility, departures, near_misses, verdicts
+from attrsync.plans.identity import disagreements, identity_clusters
 from attrsync.plans.series import SnapshotSeries
-from attrsync.plans.snapshot import accounts_due, audiences, brand_snapshots, snapshot
+from attrsync.plans.snapshot import account_attributes, accounts_due, audiences, brand_snapshots, snapshot
 from attrsync.sources.tables import replace_split
 
 
 def attribute_snapshot(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     as_of: datetime = AS_OF,
     brand_markers: tuple[str, ...] = Eligibility.brand_markers,
     erasure_mark: str = Eligibility.erasure_mark,
 ) -> DataFrame:
     """Derive the four attributes of every eligible account from accounts, reviews and bonuses."""
-    return snapshot(Workspace(spark, data_dir).sources(), as_of, Eligibility(brand_markers, erasure_mark))
+    return snapshot(Workspace(spark, data).sources(), as_of, Eligibility(brand_markers, erasure_mark))
 
 
 def multi_brand_snapshot(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     as_of: datetime = AS_OF,
     brand_markers: tuple[str, ...] = ("BETR", "KZNO", "LTQA"),
     work_dir: str | None = None,
 ) -> DataFrame:
     """Derive and batch the snapshots of several brands at once, and store each in its own folder."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     rows = brand_snapshots(workspace.sources(), as_of, Eligibility(brand_markers), CUSTOMERS_PER_REQUEST)
     folders = {f"brand-{quote(marker, safe='')}": marker for marker in brand_markers}
     return pool(table.read() for table in replace_split(rows, "brand", workspace.folder, folders))
 
 
 def snapshot_backfill(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: int = 7, work_dir: str | None = None
+    spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, days: int = 7, work_dir: str | None = None
 ) -> DataFrame:
     """Store a snapshot for each of the ``days`` up to ``as_of``, with only the reviews known at the time.
 
     Each day has its own folder, so a rerun with the same ``work_dir`` replaces just the days that it covers.
     """
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     times = [in_utc(as_of) - DAY * back for back in reversed(range(days))]
     rows = SnapshotSeries.derive(workspace.sources(), times, only_known_reviews=True).stacked().distinct()
     folders = {f"day-{time:%Y-%m-%d}": time for time in times}
     return pool(table.read() for table in replace_split(rows, "as_of", workspace.folder, folders))
 
 
-def eligibility_verdicts(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def eligibility_verdicts(spark: SparkSession, data: Data, *, as_of: datetime = AS_OF) -> DataFrame:
     """Tell for every account row whether it is synced or which rule keeps it out."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data)
     return verdicts(workspace["user_accounts"], workspace["known_customers"], as_of)
 
 
-def departed_customers(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def held_back_customers(spark: SparkSession, data: Data, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Explain why a run holds wallets back: how many accounts share each, and on which attributes they disagree."""
+    return disagreements(account_attributes(Workspace(spark, data).sources(), as_of))
+
+
+def near_miss_wallets(spark: SparkSession, data: Data, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Find wallets that go unsynced only because the CRM spells them with other padding or case."""
+    workspace = Workspace(spark, data)
+    return near_misses(workspace["user_accounts"], workspace["known_customers"], as_of)
+
+
+def departed_customers(spark: SparkSession, data: Data, *, as_of: datetime = AS_OF) -> DataFrame:
     """List the customers who linger in the state and the CRM though they are no longer eligible, and why."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data)
     return departures(workspace["sync_state"], workspace["user_accounts"], workspace["known_customers"], as_of)
 
 
 def due_for_resync(
-    spark: SparkSession, data_dir: str, *, since: datetime = AS_OF - DAY, as_of: datetime = AS_OF
+    spark: SparkSession, data: Data, *, since: datetime = AS_OF - DAY, as_of: datetime = AS_OF
 ) -> DataFrame:
     """List the accounts that a review, a bonus date or the signup cutoff may have changed between two times."""
-    return accounts_due(Workspace(spark, data_dir).sources(), since, as_of)
+    return accounts_due(Workspace(spark, data).sources(), since, as_of)
 
 
-def audience_sizes(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def audience_sizes(spark: SparkSession, data: Data, *, as_of: datetime = AS_OF) -> DataFrame:
     """Count the customers in each audience that the attributes define, with every subtotal."""
-    return audiences(Workspace(spark, data_dir).snapshot(as_of))
+    return audiences(Workspace(spark, data).snapshot(as_of))
 
 
-def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_accounts(spark: SparkSession, data: Data) -> DataFrame:
     """Group wallets that shared usernames tie together, the cause of conflicting customer rows."""
-    return identity_clusters(Workspace(spark, data_dir)["user_accounts"])
+    return identity_clusters(Workspace(spark, data)["user_accounts"])

@@ -7,10 +7,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from attrsync.columns import WALLET
+from attrsync.crm.archive import crm_view
 from attrsync.crm.protocol import CUSTOMERS_PER_REQUEST
-from attrsync.jobs.workspace import AS_OF, Workspace
+from attrsync.jobs.workspace import AS_OF, Data, Workspace
 from attrsync.operators.rowsets import upsert
-from attrsync.plans.changes import changed_customers, per_attribute, run_sizes
+from attrsync.plans.changes import changed_customers, full_refresh_rows, per_attribute, run_sizes
 from attrsync.plans.eligibility import erased_wallets
 from attrsync.plans.history import drift, mark_resends, state_at
 from attrsync.plans.reconcile import reconcile, reconcile_effects, unmatched_rows
@@ -19,75 +20,91 @@ from attrsync.sync.erasure import purge
 
 
 def change_set(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, work_dir: str | None = None
+    spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, work_dir: str | None = None
 ) -> DataFrame:
     """Replace the changes table with the distinct snapshot rows that the state does not hold."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     return workspace.store("changes", workspace.changes(as_of))
 
 
-def attribute_changes(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def change_set_resend_all(spark: SparkSession, data: Data, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Preview a full refresh: every snapshot row without a twin, tagged with its origin."""
+    return full_refresh_rows(Workspace(spark, data).snapshot(as_of))
+
+
+def attribute_changes(spark: SparkSession, data: Data, *, as_of: datetime = AS_OF) -> DataFrame:
     """Preview the next run: each attribute that it would change, with its old and its new value."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data)
     changes = per_attribute(changed_customers(workspace.snapshot(as_of), workspace["sync_state"]))
     return changes.selectExpr(WALLET, "attribute", "old_value", "new_value", "old IS NULL AS is_new")
 
 
-def run_counts(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def run_counts(spark: SparkSession, data: Data, *, as_of: datetime = AS_OF) -> DataFrame:
     """Size a run before anything is sent: its state, snapshot and change rows and the requests that it needs."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data)
     return run_sizes(workspace.snapshot(as_of), workspace["sync_state"], CUSTOMERS_PER_REQUEST)
 
 
-def upsert_state(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def upsert_state(spark: SparkSession, data: Data, *, work_dir: str | None = None) -> DataFrame:
     """Merge the daily feed's rows into the state: whole rows are replaced by wallet, and nobody is deleted."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     state = workspace.copy_of("sync_state")
     return state.replace(upsert(state.read(), workspace["daily_feed"], [WALLET]))
 
 
-def reconcile_daily(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def reconcile_daily(spark: SparkSession, data: Data, *, work_dir: str | None = None) -> DataFrame:
     """Replace the state with a version whose attributes are corrected from the daily feed."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     state = workspace.copy_of("sync_state", CUSTOMER)
     return state.replace(reconcile(state.read(), workspace["daily_feed"]))
 
 
-def reconcile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_report(spark: SparkSession, data: Data) -> DataFrame:
     """Count, per attribute, what a reconcile would override, leave alone, or miss because of a null."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data)
     return reconcile_effects(workspace["sync_state"], workspace["daily_feed"])
 
 
-def state_daily_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_daily_mismatch(spark: SparkSession, data: Data) -> DataFrame:
     """List the rows of the state and of the daily feed that have no twin, each with its side."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data)
     return unmatched_rows(workspace["sync_state"], workspace["daily_feed"])
 
 
-def state_log_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_log_drift(spark: SparkSession, data: Data) -> DataFrame:
     """Find wallets whose state is not what the audit log last recorded, the trace of a load that failed silently."""
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data)
     return drift(workspace["audit_log"], workspace["sync_state"])
 
 
+def crm_state_drift(spark: SparkSession, data: Data) -> DataFrame:
+    """Find attributes for which the last acknowledged archived request left the CRM with another value than the state.
+
+    No run repairs these by itself, since runs compare with the state. Wallets with conflicting state rows are left out.
+    """
+    workspace = Workspace(spark, data)
+    held = crm_view(workspace.inputs.spread("request_archive"), workspace["receipts"]).drop("applied_at")
+    differences = per_attribute(changed_customers(held, workspace["sync_state"]).dropna(subset="old"))
+    return differences.selectExpr(WALLET, "attribute", "old_value AS state_value", "new_value AS crm_value")
+
+
 def restore_state_from_log(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     restore_point: datetime = datetime(2024, 4, 3, 12, tzinfo=UTC),
     work_dir: str | None = None,
 ) -> DataFrame:
     """Store the state as of an earlier time as a new version, and mark the customers that a rollback must resend."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     state = workspace.copy_of("sync_state", declare(CUSTOMER, update_time=TIME))
     current = state.read()
     return mark_resends(state.replace(state_at(workspace["audit_log"], restore_point), "restore"), current)
 
 
-def erasure_purge(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def erasure_purge(spark: SparkSession, data: Data, *, work_dir: str | None = None) -> DataFrame:
     """Remove erased customers from the state, the daily feed, the log and the receipts, and count the removals."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     tables = {
         "state_rows": workspace.copy_of("sync_state"),
         "daily_rows": workspace.copy_of("daily_feed"),

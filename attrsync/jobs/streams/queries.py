@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attrsync.jobs.workspace import AS_OF, Workspace
+from attrsync.jobs.workspace import AS_OF, Data, Workspace
 from attrsync.plans.eligibility import Eligibility, eligible_accounts
 from attrsync.sources.schemas import SCHEMAS
 from attrsync.streaming.attributes import live_review_groups, live_unclaimed_counts
@@ -23,11 +23,10 @@ def _replayed(workspace: Workspace, role: str) -> DataFrame:
     return stream_table(workspace.spark, location, SCHEMAS[role], f"{workspace.folder}/replay/{role}")
 
 
-def stream_sync(spark: SparkSession, data_dir: str, *, stop_after: int = 3, work_dir: str | None = None) -> DataFrame:
+def stream_sync(spark: SparkSession, data: Data, *, stop_after: int = 3, work_dir: str | None = None) -> DataFrame:
     """Sync the feed's snapshots as they arrive, with a stop and a restart on the way, and return the final state."""
-    workspace = Workspace(spark, data_dir, work_dir)
-    settings, store = workspace.rehearsal(reconcile_hour=None)
-    store.state.adopt(settings.tables["sync_state"])
+    workspace = Workspace(spark, data, work_dir)
+    settings, _ = workspace.rehearsal(without=["audit_log"], reconcile_hour=None)
     arrivals = SnapshotArrivals(workspace["snapshot_feed"], f"{workspace.folder}/replay")
     arrivals.release(stop_after)
     live_sync(spark, settings, arrivals.landing).catch_up()
@@ -35,38 +34,38 @@ def stream_sync(spark: SparkSession, data_dir: str, *, stop_after: int = 3, work
     return live_sync(spark, settings, arrivals.landing).catch_up()
 
 
-def stream_change_log(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def stream_change_log(spark: SparkSession, data: Data, *, work_dir: str | None = None) -> DataFrame:
     """Turn a stream of snapshot rows, arriving in any order, into one event per changed attribute."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     return live_change_events(_replayed(workspace, "snapshot_feed"), workspace.folder).catch_up()
 
 
 def stream_review_groups(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, work_dir: str | None = None
+    spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, work_dir: str | None = None
 ) -> DataFrame:
     """Keep each eligible customer's review group current as review versions stream in."""
-    workspace, rules = Workspace(spark, data_dir, work_dir), Eligibility()
+    workspace, rules = Workspace(spark, data, work_dir), Eligibility()
     accounts = eligible_accounts(workspace["user_accounts"], workspace["known_customers"], as_of, rules)
     reviews = _replayed(workspace, "reviews").where(rules.has_brand())
     return live_review_groups(reviews, accounts, workspace.folder).catch_up()
 
 
 def stream_unclaimed_bonuses(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, work_dir: str | None = None
+    spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, work_dir: str | None = None
 ) -> DataFrame:
     """Keep each account's number of unclaimed active bonuses current as offers and claims stream in."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     return live_unclaimed_counts(_replayed(workspace, "bonuses"), as_of, workspace.folder).catch_up()
 
 
-def stream_delivery_errors(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def stream_delivery_errors(spark: SparkSession, data: Data, *, work_dir: str | None = None) -> DataFrame:
     """Track the error rate of deliveries over sliding three-hour windows as receipts stream in."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     return live_error_rates(_replayed(workspace, "receipts"), workspace.folder).catch_up()
 
 
-def stream_unacknowledged_requests(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def stream_unacknowledged_requests(spark: SparkSession, data: Data, *, work_dir: str | None = None) -> DataFrame:
     """Match streams of requests and receipts, and flag requests not acknowledged before the next hourly run."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     requests, receipts = _replayed(workspace, "request_archive"), _replayed(workspace, "receipts")
     return live_overdue_requests(requests, receipts, workspace.folder).catch_up()

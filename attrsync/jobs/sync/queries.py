@@ -12,23 +12,14 @@ from attrsync.crm.archive import customer_entries, parse_bodies
 from attrsync.crm.endpoints import StandInEndpoint, in_turn
 from attrsync.functions.times import HOUR, instant
 from attrsync.functions.values import first_label
-from attrsync.jobs.workspace import AS_OF, Workspace
+from attrsync.jobs.workspace import AS_OF, Data, Workspace
 from attrsync.operators.joins import lookup, mark_matching
 from attrsync.operators.rowsets import tag_origin, upsert
 from attrsync.plans.changes import changed_rows
 from attrsync.plans.snapshot import snapshot
 from attrsync.sources.schemas import TIME, customer_schema, declare
 from attrsync.sync.run import SyncRun, catch_up, run_sync
-from attrsync.sync.settings import Mode, SyncSettings
-from attrsync.sync.store import SyncStore
-
-
-def _running_sync(workspace: Workspace, **options) -> tuple[SyncSettings, SyncStore]:
-    """A rehearsal that carries on from copies of the input state and audit log."""
-    settings, store = workspace.rehearsal(**options)
-    store.state.adopt(settings.tables["sync_state"])
-    store.log.adopt(settings.tables["audit_log"])
-    return settings, store
+from attrsync.sync.settings import Mode
 
 
 def _marked(state: DataFrame, run_time: datetime, flag: str = "sent") -> DataFrame:
@@ -36,38 +27,44 @@ def _marked(state: DataFrame, run_time: datetime, flag: str = "sent") -> DataFra
 
 
 def hourly_sync(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, mode: str = Mode.CHANGED, work_dir: str | None = None
+    spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, mode: str = Mode.CHANGED, work_dir: str | None = None
 ) -> DataFrame:
     """Do one hourly run and return the published state, with ``sent`` marking the rows that the run delivered."""
-    settings, store = _running_sync(Workspace(spark, data_dir, work_dir), mode=mode)
+    settings, store = Workspace(spark, data, work_dir).rehearsal(mode=mode)
     run_sync(spark, settings, as_of)
     return _marked(store.state.read(), as_of)
 
 
 def hourly_sync_with_reconcile(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     as_of: datetime = datetime(2024, 4, 11, 2, tzinfo=UTC),
     work_dir: str | None = None,
 ) -> DataFrame:
     """Do the run in the reconcile hour, which first corrects the state from the daily feed."""
-    return hourly_sync(spark, data_dir, as_of=as_of, work_dir=work_dir)
+    return hourly_sync(spark, data, as_of=as_of, work_dir=work_dir)
 
 
 def hourly_sync_resend_all(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, work_dir: str | None = None
+    spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, work_dir: str | None = None
 ) -> DataFrame:
     """Do a run as a full refresh, which sends customers changed or not, with their origin tag."""
-    return hourly_sync(spark, data_dir, as_of=as_of, mode=Mode.RESEND_ALL, work_dir=work_dir)
+    return hourly_sync(spark, data, as_of=as_of, mode=Mode.RESEND_ALL, work_dir=work_dir)
+
+
+def sync_run(spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, work_dir: str | None = None) -> DataFrame:
+    """Do one hourly run and return its summary: rows held back, sent and acknowledged, and requests made."""
+    settings, _ = Workspace(spark, data, work_dir).rehearsal()
+    return run_sync(spark, settings, as_of).summary()
 
 
 def sync_with_failed_requests(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, work_dir: str | None = None
+    spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, work_dir: str | None = None
 ) -> DataFrame:
     """Do a run in which three requests in five fail, and return the state with each row's ``delivery``."""
     failing = StandInEndpoint(in_turn(200, 500, 202, 204, None))
-    settings, store = _running_sync(Workspace(spark, data_dir, work_dir), endpoint=failing)
+    settings, store = Workspace(spark, data, work_dir).rehearsal(failing)
     result = run_sync(spark, settings, as_of)
     state = mark_matching(_marked(store.state.read(), as_of), result.changes, [WALLET], "tried")
     delivery = first_label({"acknowledged": F.col("sent"), "failed": F.col("tried")}, "not_sent")
@@ -75,10 +72,10 @@ def sync_with_failed_requests(
 
 
 def sync_restart(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, work_dir: str | None = None
+    spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, work_dir: str | None = None
 ) -> DataFrame:
     """Stop a run just before it publishes, start it twice more, and count each wallet's state and log rows."""
-    settings, store = _running_sync(Workspace(spark, data_dir, work_dir))
+    settings, store = Workspace(spark, data, work_dir).rehearsal()
     SyncRun(spark, settings, as_of).deliver_and_log()
     run_sync(spark, settings, as_of)
     run_sync(spark, settings, as_of)
@@ -88,12 +85,12 @@ def sync_restart(
 
 
 def initial_sync(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, work_dir: str | None = None
+    spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, work_dir: str | None = None
 ) -> DataFrame:
     """Do the very first run, and return the new state with the batch in which the CRM received each wallet."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     endpoint = StandInEndpoint(in_turn(202)).keeping_requests(spark, f"{workspace.folder}/received")
-    settings, store = workspace.rehearsal(endpoint)
+    settings, store = workspace.rehearsal(endpoint, without=["sync_state", "audit_log"])
     run_sync(spark, settings, as_of)
     received = customer_entries(parse_bodies(endpoint.received(spark)))
     batches = received.select(F.col("customer_id").alias(WALLET), "batch_id").distinct()
@@ -102,7 +99,7 @@ def initial_sync(
 
 def hourly_catch_up(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     first_run: datetime = datetime(2024, 4, 10, 22, tzinfo=UTC),
     runs: int = 6,
@@ -112,22 +109,21 @@ def hourly_catch_up(
 
     Started again with the same ``work_dir``, it goes on with the first unfinished run.
     """
-    settings, store = Workspace(spark, data_dir, work_dir).rehearsal()
-    store.state.adopt(settings.tables["sync_state"])
+    settings, store = Workspace(spark, data, work_dir).rehearsal(without=["audit_log"])
     catch_up(spark, settings, (first_run + HOUR * hours for hours in range(runs)))
     return store.log.read().select(UPDATE_TIME, *CUSTOMER_COLUMNS)
 
 
 def sync_new_attribute(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     as_of: datetime = AS_OF,
     attributes: tuple[str, ...] = (*ATTRIBUTES, "email_type"),
     work_dir: str | None = None,
 ) -> DataFrame:
     """Widen the state by a further attribute, with ``changed`` marking the customers who must be sent again."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data, work_dir)
     state = workspace.copy_of("sync_state", declare(customer_schema(attributes), synced_as_of=TIME))
     current = snapshot(workspace.sources(), as_of, attributes=attributes)
     changes = workspace.store("changes", changed_rows(current, state.read()))

@@ -1,7 +1,8 @@
-"""What every job starts from: the input tables in one folder, and a place to write."""
+"""What every job starts from: its input tables and a place to write."""
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from datetime import UTC, datetime
 from functools import cached_property
 
@@ -12,7 +13,7 @@ from attrsync.crm.endpoints import StandInEndpoint
 from attrsync.crm.sending import Connection
 from attrsync.plans.changes import changed_rows
 from attrsync.plans.snapshot import Sources, snapshot
-from attrsync.sources.inputs import Inputs
+from attrsync.sources.inputs import Inputs, Location, locations_in
 from attrsync.sources.schemas import SCHEMAS
 from attrsync.sources.scratch import fresh_folder
 from attrsync.sources.tables import Table
@@ -23,13 +24,16 @@ from attrsync.sync.store import SyncStore
 # same extract always gives the same result.
 AS_OF = datetime(2024, 4, 10, 12, tzinfo=UTC)
 
+# A job's input: a folder that holds each table as ``<role>.parquet``, or the location of each table by its role.
+Data = str | Mapping[str, Location]
+
 
 class Workspace:
-    """Reads ``<data_dir>/<role>.parquet`` and writes under ``work_dir``, by default a new shared folder."""
+    """Reads tables by role and writes under ``work_dir``, by default a new shared folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, data: Data, work_dir: str | None = None) -> None:
         self.spark = spark
-        self.inputs = Inputs.in_folder(spark, data_dir)
+        self.inputs = Inputs(spark, data if isinstance(data, Mapping) else locations_in(data))
         self._work_dir = work_dir
 
     def __getitem__(self, role: str) -> DataFrame:
@@ -64,7 +68,10 @@ class Workspace:
         """A stored copy of an input table that the job may change."""
         return self.table(role, schema or SCHEMAS[role]).adopt(self.inputs.locations[role])
 
-    def rehearsal(self, endpoint: StandInEndpoint = StandInEndpoint(), **options) -> tuple[SyncSettings, SyncStore]:
-        """The settings and the store of a sync that reads these inputs and posts to a stand-in."""
-        settings = SyncSettings(self.inputs.locations, self.folder, Connection.to_stand_in(endpoint), **options)
+    def rehearsal(
+        self, endpoint: StandInEndpoint = StandInEndpoint(), without: Collection[str] = (), **options
+    ) -> tuple[SyncSettings, SyncStore]:
+        """The settings and the store of a sync that posts to a stand-in and has all inputs but those in ``without``."""
+        tables = {role: location for role, location in self.inputs.locations.items() if role not in without}
+        settings = SyncSettings(tables, self.folder, Connection.to_stand_in(endpoint), **options)
         return settings, SyncStore(self.spark, settings)

@@ -11,28 +11,37 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from attrsync.columns import AT_LIMIT, BARRED, GROUP, NO_GROUP, UNCLAIMED, UPDATE_TIME
 from attrsync.functions.times import utc_hour
 from attrsync.functions.values import first_label
 from attrsync.operators.joins import lookup
+from attrsync.plans.changes import paired_attributes
 from attrsync.plans.receipts import is_acknowledged
+from attrsync.sources.schemas import INT, LONG, TEXT, declare
 
-# What each attribute becomes when its source says nothing about a customer.
-_DEFAULTS = {BARRED: "FALSE", AT_LIMIT: False, UNCLAIMED: 0, GROUP: NO_GROUP}
+# What each attribute becomes when its source says nothing about a customer; null counts as the same.
+_DEFAULTS = {BARRED: "FALSE", AT_LIMIT: False, UNCLAIMED: 0, GROUP: NO_GROUP, "email_type": ""}
 _CLEARED = "_cleared"
 _FAILED = "failed_requests"
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _DEVIATION_TO_SPREAD = 1.4826
-# A measure is abnormal this many spreads above its usual level.
+# Even a measure that has been perfectly steady may move by this share.
+_LEAST_SPREAD = 0.1
+# A measure is abnormal this many standard deviations above its usual amount.
 DEFAULT_THRESHOLD = 6.0
 
+BROKEN_SOURCE = "broken_source"
+BASELINE_SCHEMA = declare(measure=TEXT, hour=INT, usual=LONG, spread=DoubleType())
+
 
 def change_measures(pairs: DataFrame) -> DataFrame:
     """The ``amount`` of each ``measure`` per run, from its customers' ``old`` and ``new`` attributes."""
     counts = [F.count("*").alias("customers")]
-    for name, default in _DEFAULTS.items():
+    for name in paired_attributes(pairs):
+        default = _DEFAULTS[name]
         old, new = (F.coalesce(f"{side}.{name}", F.lit(default)) for side in ("old", "new"))
         changed, cleared = F.isnotnull("old") & (old != new), new == default
         counts.append(F.count_if(changed & cleared).alias(name + _CLEARED))
@@ -50,18 +59,16 @@ def delivery_measures(receipts: DataFrame) -> DataFrame:
 
 
 def learn_baseline(measures: DataFrame) -> DataFrame:
-    """The ``usual`` logarithm of each measure in each UTC ``hour``, and the measure's ``spread`` around it."""
-    levels = measures.select("measure", utc_hour(UPDATE_TIME).alias("hour"), F.log1p("amount").alias("level"))
-    usual = levels.groupBy("measure", "hour").agg(_median(F.col("level")).alias("usual"))
-    overall = (
-        lookup(levels, usual, ["measure", "hour"])
-        .groupBy("measure")
-        .agg(
-            _median(F.col("level")).alias("all_day"),
-            (_median(F.abs(F.col("level") - F.col("usual"))) * _DEVIATION_TO_SPREAD).alias("spread"),
-        )
+    """The ``usual`` amount of each measure in each UTC ``hour``, and its relative ``spread`` beyond mere chance."""
+    runs = measures.withColumn("hour", utc_hour(UPDATE_TIME))
+    usual = runs.groupBy("measure", "hour").agg(_median(F.col("amount")).alias("usual"))
+    all_day = _median(F.col("amount"))
+    observed_spread = _median(F.abs(F.log1p("amount") - F.log1p("usual"))) * _DEVIATION_TO_SPREAD
+    spread = F.sqrt(F.greatest(observed_spread**2 - 1 / (all_day + 1), F.lit(_LEAST_SPREAD**2)))
+    overall = lookup(runs, usual, ["measure", "hour"]).groupBy("measure")
+    hours = overall.agg(all_day.alias("all_day"), spread.alias("spread")).withColumn(
+        "hour", F.explode(F.sequence(F.lit(0), F.lit(23)))
     )
-    hours = overall.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
     return lookup(hours, usual, ["measure", "hour"]).select(
         "measure", "hour", F.coalesce("usual", "all_day").alias("usual"), "spread"
     )
@@ -69,25 +76,32 @@ def learn_baseline(measures: DataFrame) -> DataFrame:
 
 def judge_runs(measures: DataFrame, baseline: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Each run with its ``score``, that of its most unusual measure, its ``abnormal_measures`` and a ``verdict``."""
-    # Small counts vary by chance alone, even if they happened not to in the past.
-    chance_variance = F.exp(-F.col("usual"))
-    score = (F.log1p("amount") - F.col("usual")) / F.sqrt(F.col("spread") ** 2 + chance_variance)
-    scored = lookup(measures.withColumn("hour", utc_hour(UPDATE_TIME)), baseline, ["measure", "hour"])
-    measure, is_abnormal = F.col("measure"), score > threshold
-    is_volume = measure == "customers"
+    compared = lookup(measures.withColumn("hour", utc_hour(UPDATE_TIME)), baseline, ["measure", "hour"])
+    scored = compared.withColumn("score", _in_standard_deviations("amount") - _in_standard_deviations("usual"))
+    measure, is_abnormal = F.col("measure"), F.col("score") > threshold
     verdicts = {
-        "broken_source": F.bool_or(is_abnormal & measure.endswith(_CLEARED)),
+        BROKEN_SOURCE: F.bool_or(is_abnormal & measure.endswith(_CLEARED)),
         "delivery_outage": F.bool_or(is_abnormal & (measure == _FAILED)),
         "surge": F.bool_or(is_abnormal),
     }
+
+    def value_of(name: str, column: str) -> Column:
+        return F.zeroifnull(F.max(F.when(measure == name, F.col(column))))
+
     return scored.groupBy(UPDATE_TIME).agg(
-        F.zeroifnull(F.max(F.when(is_volume, F.col("amount")))).alias("customers"),
-        F.max(F.when(is_volume, F.rint(F.expm1("usual")).cast("long"))).alias("usual_customers"),
-        F.max(score).alias("score"),
+        value_of("customers", "amount").alias("customers"),
+        value_of("customers", "usual").alias("usual_customers"),
+        value_of(_FAILED, "amount").alias(_FAILED),
+        F.max("score").alias("score"),
         F.concat_ws(",", F.sort_array(F.collect_set(F.when(is_abnormal, measure)))).alias("abnormal_measures"),
         first_label(verdicts, "normal").alias("verdict"),
     )
 
 
+def _in_standard_deviations(count: str) -> Column:
+    """Anscombe's transform for over-dispersed counts: like a square root for small ones, a logarithm for large."""
+    return 2 / F.col("spread") * F.asinh(F.col("spread") * F.sqrt(count))
+
+
 def _median(value: Column) -> Column:
     return F.percentile_approx(value, 0.5)

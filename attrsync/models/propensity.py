@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrsync.columns import USERNAME
+from attrsync.concurrency import together
 from attrsync.operators.joins import lookup
 from attrsync.sources.scratch import materialize
 
@@ -70,17 +71,23 @@ def train(grants: DataFrame, folder: str) -> None:
     neutral = grants.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), _features(F.lit(0.0), F.lit(0.0))
     )
-    regression = LogisticRegression(regParam=1e-4, tol=1e-4).fit(training.unionByName(neutral))
-
-    campaigns.select("tag_name", "campaign_effect").write.parquet(f"{folder}/campaigns")
-    accounts.selectExpr(USERNAME, "all_surprise / all_information AS account_effect").write.parquet(f"{folder}/accounts")
-    regression.save(f"{folder}/regression")
+    regression = LogisticRegression(regParam=1e-4, tol=1e-4)
+    account_effects = accounts.selectExpr(USERNAME, "all_surprise / all_information AS account_effect")
+    together(
+        grants.sparkSession,
+        lambda: regression.fit(training.unionByName(neutral)).save(f"{folder}/regression"),
+        lambda: campaigns.select("tag_name", "campaign_effect").write.parquet(f"{folder}/campaigns"),
+        lambda: account_effects.write.parquet(f"{folder}/accounts"),
+    )
 
 
 def quality(scored: DataFrame) -> DataFrame:
     """One row on how well ``claim_probability`` predicts ``claimed``: area under the ROC curve and Brier score."""
     labelled = scored.select(F.col("claimed").cast("double").alias("label"), "claim_probability")
-    area = None if scored.isEmpty() else BinaryClassificationEvaluator(rawPredictionCol="claim_probability").evaluate(labelled)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="claim_probability")
+    # The evaluator shuffles and sorts every distinct score, so they are thinned out to four decimals.
+    coarse = labelled.withColumn("claim_probability", F.rint(F.col("claim_probability") * 10_000) / 10_000)
+    area = None if scored.isEmpty() else evaluator.evaluate(coarse)
     return labelled.agg(
         F.count("*").alias("grants"),
         F.avg("label").alias("claim_rate"),

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from attrsync.columns import GRANT, USERNAME
+from attrsync.concurrency import together
 from attrsync.plans.bonuses import is_claim
 from attrsync.sources.scratch import materialize
 
@@ -39,7 +42,8 @@ def learn_segments(habits: DataFrame, segments: int = 5) -> DataFrame:
     if not points.isEmpty():
         weighted = points.select(array_to_vector(F.array(*_standardised(scaling))).alias("features"), "count")
         starts = (KMeans(k=segments, weightCol="count", seed=seed, maxIter=_MOST_ITERATIONS) for seed in _SEEDS)
-        best = min((start.fit(weighted) for start in starts), key=lambda model: model.summary.trainingCost)
+        models = together(habits.sparkSession, *(partial(start.fit, weighted) for start in starts))
+        best = min(models, key=lambda model: model.summary.trainingCost)
         centres = sorted(centre.tolist() for centre in best.clusterCenters())
     return habits.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("segment", "centre"),

@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from attrsync.operators.joins import lookup
+from attrsync.functions.values import quotient
 from attrsync.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits and names the partition above them.
@@ -19,58 +16,51 @@ _ROW_BITS = 33
 
 def batches_needed(total: Column, limit: int) -> Column:
     """The number of batches for ``total`` keys: one if they fit, else ``total div limit + 1``."""
-    return F.least(total, F.when(total <= limit, 1).otherwise(_div(total, F.lit(limit)) + 1))
+    return F.least(total, F.when(total <= limit, 1).otherwise(quotient(total, limit) + 1))
 
 
-def assign_batches(rows: DataFrame, key: str, limit: int, within: Sequence[str] = ()) -> DataFrame:
+def assign_batches(rows: DataFrame, key: str, limit: int, within: str | None = None) -> DataFrame:
     """Add ``batch_id``, ``position`` (both from 0) and ``batch_size`` to rows whose ``key`` is unique.
 
     Batches follow the key order, and the first ones take the remainder: 2,000 keys under a limit of 1,000 give
-    667, 667 and 666. ``within`` names columns of few values, such as a brand, that are batched separately.
+    667, 667 and 666. ``within`` names a non-null column of few values, such as brands, that are batched separately.
     """
     if limit < 1:
         raise ValueError(f"a batch must hold at least one key, not {limit}")
-    rank, total = F.col("_rank"), F.col("_total")
-    batches = batches_needed(total, limit)
-    small_size, large_batches = _div(total, batches), total % batches
-    in_large_batch = rank < large_batches * (small_size + 1)
-    size = small_size + in_large_batch.cast("long")
-    # Behind the large batches, leaving out their one extra key each makes all batches count as small.
-    offset = F.when(in_large_batch, rank).otherwise(rank - large_batches)
-    placed = {"batch_id": _div(offset, size), "position": offset % size, "batch_size": size}
-    return _ranked(rows, key, within).withColumns(placed).select(*rows.columns, *placed)
-
-
-def _ranked(rows: DataFrame, key: str, within: Sequence[str]) -> DataFrame:
+    ranked = _ranked(rows, key, within).withColumn("_batches", batches_needed(F.col("_total"), limit))
+    # The first ``_large`` batches hold one key more than ``_small``. Behind them, leaving out those extra keys
+    # makes all batches count as small.
+    sized = ranked.selectExpr("*", "_total div _batches AS _small", "_total % _batches AS _large").selectExpr(
+        "*",
+        "if(_rank < _large * (_small + 1), _small + 1, _small) AS batch_size",
+        "if(_rank < _large * (_small + 1), _rank, _rank - _large) AS _offset",
+    )
+    placed = [F.expr("_offset div batch_size AS batch_id"), F.expr("_offset % batch_size AS position")]
+    return sized.select(*rows.columns, *placed, "batch_size")
+
+
+def _ranked(rows: DataFrame, key: str, within: str | None) -> DataFrame:
     """Add each row's ``_rank`` in key order, from 0, and the ``_total`` of its group.
 
-    Tasks number their own key range. The numbers are stored, so that the loss of an executor cannot shift them,
-    and one count per range turns them into overall ranks.
+    Tasks number their own key range. The numbers are stored, so that the loss of an executor cannot shift them.
+    Only one count per range and group is collected, to turn them into overall ranks.
     """
-    order = [*within, key]
+    order = [within, key] if within else [key]
     numbered = materialize(
         rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
-    ).withColumn("_range", F.shiftright("_id", _ROW_BITS))
-    # One row per shuffle partition and group, whatever the size of the data.
-    shifts = F.broadcast(_range_shifts(numbered, within))
-    shifted = lookup(numbered, shifts, [*within, "_range"], "inner", nulls_match=True)
-    return shifted.withColumn("_rank", F.col("_id") + F.col("_shift"))
-
-
-def _range_shifts(numbered: DataFrame, within: Sequence[str]) -> DataFrame:
-    ranges = numbered.groupBy(*within, "_range").agg(F.min("_id").alias("first_id"), F.count("*").alias("size"))
-    spans = sorted(ranges.collect(), key=lambda span: span.first_id)
-    groups = [span[: len(within)] for span in spans]
-    totals: Counter[tuple] = Counter()
-    shifts = []
-    for span, group in zip(spans, groups):
-        shifts.append(totals[group] - span.first_id)
-        totals[group] += span.size
-    columns = {name: [span[name] for span in spans] for name in (*within, "_range")}
-    schema = StructType([ranges.schema[name] for name in columns]).add("_shift", "long").add("_total", "long")
-    table = pa.table({**columns, "_shift": shifts, "_total": [totals[group] for group in groups]})
-    return numbered.sparkSession.createDataFrame(table, schema)
-
-
-def _div(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+    )
+    key_range, group = F.shiftright("_id", _ROW_BITS).cast("int"), F.col(within) if within else F.lit("")
+    shifts, starts, totals = {}, {}, Counter()
+    for number, name, size in sorted(numbered.groupBy(key_range, group).count().collect()):
+        shifts.setdefault(number, totals.total() - (number << _ROW_BITS))
+        starts.setdefault(name, totals.total())
+        totals[name] += size
+    if not totals:
+        return numbered.limit(0).withColumns({"_rank": F.col("_id"), "_total": F.col("_id")})
+
+    def of_group(values: dict) -> Column:
+        return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[group].cast("long")
+
+    by_range = F.expr(f"array({', '.join(f'{shifts.get(number, 0)}L' for number in range(max(shifts) + 1))})")
+    rank = F.col("_id") + by_range[key_range] - of_group(starts)
+    return numbered.withColumns({"_rank": rank, "_total": of_group(totals)})

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrsync.columns import AT_LIMIT, BARRED, GRANT, UNCLAIMED, UPDATE_TIME, USERNAME, WALLET
-from attrsync.functions.times import DAY, HOUR, in_utc, instant, parse_instant, period_number, utc_date
+from attrsync.functions.times import HOUR, instant, may_be_from, parse_instant, period_number, utc_date
 from attrsync.functions.values import any_true, first_label
-from attrsync.operators.joins import as_of_join, lookup
+from attrsync.operators.joins import as_of_join, lookup, matching
 from attrsync.operators.sequences import scan
 from attrsync.plans.identity import account_links
 from attrsync.sources.scratch import materialize
@@ -45,9 +45,7 @@ def is_active(first: datetime, last: datetime | None = None) -> Column:
 
 def active_rows(bonuses: DataFrame, first: datetime, last: datetime | None = None) -> DataFrame:
     """The typed rows that are valid at ``first``, or may be at some time up to ``last``."""
-    # Readable text starts with its year. Unlike the parsed dates, this bound lets the scan skip past years.
-    recent = bonuses.where(F.col("expiration_date") >= f"{(in_utc(first) - DAY).year:04d}")
-    return with_validity(recent).where(is_active(first, last))
+    return with_validity(bonuses.where(may_be_from("expiration_date", instant(first)))).where(is_active(first, last))
 
 
 def grants_active_at(bonuses: DataFrame, as_of: datetime) -> DataFrame:
@@ -137,14 +135,30 @@ def claim_rates(bonuses: DataFrame, as_of: datetime) -> DataFrame:
 
 def grants_to_blocked_customers(bonuses: DataFrame, accounts: DataFrame, log: DataFrame) -> DataFrame:
     """Grants that started while the wallet's last logged report had it barred from bonuses or at a limit."""
-    reports = log.groupBy(WALLET, F.col(UPDATE_TIME).alias("reported_at")).agg(
-        any_true(F.col(BARRED) == "TRUE").alias("barred"), any_true(AT_LIMIT).alias("at_limit")
-    )
-    blocked = F.col("barred") | F.col("at_limit")
-    # Few wallets were ever blocked, so narrowing the links first spares most grants the join by time.
-    first_blocks = reports.where(blocked).groupBy(WALLET).agg(F.min("reported_at").alias("first_blocked"))
+    barred = F.col(BARRED) == "TRUE"
+    blocks = log.where(barred | F.col(AT_LIMIT))
+    # Only a grant after its wallet's first block can qualify, which spares most grants the join by time.
+    first_blocks = blocks.groupBy(WALLET).agg(F.min(UPDATE_TIME).alias("first_blocked"))
     links = lookup(account_links(accounts), first_blocks, [WALLET], "inner")
-    suspects = lookup(dated_grants(bonuses), links, [USERNAME], "inner").where("starts_at >= first_blocked")
+    grants = dated_grants(bonuses.where(may_be_from("insert_date", blocks.agg(F.min(UPDATE_TIME)).scalar())))
+    suspects = lookup(grants, links, [USERNAME], "inner").where("starts_at >= first_blocked")
     suspects = materialize(suspects.select(*GRANT, WALLET, "starts_at", "claimed"))
+    reports = (
+        matching(log, suspects, [WALLET])
+        .groupBy(WALLET, F.col(UPDATE_TIME).alias("reported_at"))
+        .agg(any_true(barred).alias("barred"), any_true(AT_LIMIT).alias("at_limit"))
+    )
     reported = as_of_join(suspects, reports, [WALLET], "starts_at", "reported_at")
-    return reported.where(blocked).select(*GRANT, WALLET, "reported_at", "barred", "at_limit", "claimed")
+    return reported.where("barred OR at_limit").select(*GRANT, WALLET, "reported_at", "barred", "at_limit", "claimed")
+
+
+def double_counts(bonuses: DataFrame, as_of: datetime) -> DataFrame:
+    """Active bonuses that count as unclaimed too often, because their start is spelled in several ways."""
+    return (
+        grants_active_at(bonuses.dropna(subset=USERNAME), as_of)
+        .groupBy(USERNAME, "tag_name", parse_instant("insert_date").alias("starts_at"))
+        .agg(F.count("*").alias("spellings"), F.count_if(F.col("claimed_count") == 0).alias("counted"))
+        # Taken as one grant, it would count once, or not at all if it was claimed under any spelling.
+        .withColumn("overcount", F.expr("counted - if(counted = spellings, 1, 0)"))
+        .where("overcount > 0")
+    )

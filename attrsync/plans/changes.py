@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrsync.columns import FROM_DATABASE, STATUS, WALLET
-from attrsync.functions.values import differs
+from attrsync.functions.values import differs, total
 from attrsync.operators.batching import batches_needed
 from attrsync.operators.joins import mark_matching
 from attrsync.operators.rowsets import presence, singletons, tag_origin, tally
@@ -97,10 +97,6 @@ def run_sizes(snapshot: DataFrame, state: DataFrame, request_limit: int) -> Data
             F.count_if(F.expr("in_snapshot = 1")).alias("resend_all_rows"),
         )
     )
-
-    def total(name: str) -> Column:
-        return F.zeroifnull(F.sum(name)).alias(name)
-
     sizes = per_wallet.agg(
         total("state_rows"),
         total("snapshot_rows"),

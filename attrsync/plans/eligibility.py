@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from attrsync.columns import USERNAME, WALLET
 from attrsync.functions.times import instant, utc_midnight
 from attrsync.functions.values import any_true, first_label
-from attrsync.operators.joins import mark_matching, matching
+from attrsync.operators.joins import lookup, mark_matching, matching, not_matching
 from attrsync.operators.rowsets import tag_origin
 
 
@@ -79,6 +79,17 @@ def verdicts(
     return marked.select(USERNAME, WALLET, first_label(exclusions, "eligible").alias("verdict"))
 
 
+def near_misses(
+    accounts: DataFrame, known_customers: DataFrame, as_of: datetime, rules: Eligibility = Eligibility()
+) -> DataFrame:
+    """Otherwise eligible wallets that the CRM knows only in other padding or case, with its least such spelling."""
+    tidy = F.upper(F.trim(WALLET)).alias("tidy")
+    known = known_wallets(known_customers)
+    unknown = not_matching(accounts.where(rules.admits(as_of)).select(WALLET).distinct(), known, [WALLET])
+    spellings = known.distinct().groupBy(tidy).agg(F.min(WALLET).alias("playerid"), F.count("*").alias("spellings"))
+    return lookup(unknown.select(WALLET, tidy), spellings, ["tidy"], "inner").drop("tidy")
+
+
 def departures(
     state: DataFrame,
     accounts: DataFrame,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attrsync.columns import USERNAME, WALLET
+from attrsync.columns import ATTRIBUTES, USERNAME, WALLET
 from attrsync.operators.components import connected_components
 from attrsync.operators.joins import lookup
 from attrsync.sources.scratch import materialize
@@ -16,6 +16,17 @@ def account_links(accounts: DataFrame) -> DataFrame:
     return accounts.select(USERNAME, WALLET).dropna().distinct()
 
 
+def disagreements(account_attributes: DataFrame) -> DataFrame:
+    """The wallets whose account rows disagree, with their number of ``accounts`` and the ``attributes`` at issue."""
+    at_issue = [
+        F.when((F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1), name) for name in ATTRIBUTES
+    ]
+    wallets = account_attributes.groupBy(WALLET).agg(
+        F.count_distinct(USERNAME).alias("accounts"), F.concat_ws(",", *at_issue).alias("attributes")
+    )
+    return wallets.where("attributes != ''")
+
+
 def identity_clusters(accounts: DataFrame) -> DataFrame:
     """Each wallet with the cluster that shared usernames tie it into, named by its least wallet.
 

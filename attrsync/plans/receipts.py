@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from attrsync.columns import UPDATE_TIME, WALLET
 from attrsync.crm.protocol import ACCEPTED, ACKNOWLEDGING, DEFAULT_PAUSE_SECONDS, SUCCESS
 from attrsync.functions.times import HOUR, micros, micros_between, period_number, shifted
-from attrsync.functions.values import any_true, first_label, newest_first, nulls_last
+from attrsync.functions.values import any_true, first_label, newest_first, nulls_last, total
 from attrsync.operators.joins import lookup
 from attrsync.operators.rowsets import pool
 from attrsync.operators.sequences import scan
@@ -76,10 +76,6 @@ def run_health(receipts: DataFrame, pace: timedelta = timedelta(seconds=DEFAULT_
     )
     requests = distinct_items(receipts, "request_id", "requests")
     customers = distinct_items(per_customer(receipts).dropna(subset=WALLET), WALLET, "customers")
-
-    def total(name: str) -> Column:
-        return F.zeroifnull(F.sum(name)).alias(name)
-
     return (
         pool([requests, customers, paced])
         .groupBy("run_time")

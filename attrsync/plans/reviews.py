@@ -89,7 +89,7 @@ def sync_lags(reviews: DataFrame, accounts: DataFrame, log: DataFrame) -> DataFr
     logged_links = matching(account_links(accounts), log, [WALLET])
     awaited = materialize(lookup(in_span, logged_links, [USERNAME], "inner"))
 
-    sent_groups = log.select(WALLET, GROUP, UPDATE_TIME).distinct()
+    sent_groups = matching(log.select(WALLET, GROUP, UPDATE_TIME), awaited, [WALLET, GROUP]).distinct()
     matched = as_of_join(awaited, sent_groups, [WALLET, GROUP], "reviewed_at", UPDATE_TIME, forward=True)
     overtaken = F.col(UPDATE_TIME) >= F.col("next_reviewed_at")
     synced_at = F.when(overtaken, None).otherwise(F.col(UPDATE_TIME))

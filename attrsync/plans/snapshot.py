@@ -7,7 +7,7 @@ from datetime import datetime
 from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrsync.columns import (
@@ -21,7 +21,7 @@ from attrsync.columns import (
     USERNAME,
     WALLET,
 )
-from attrsync.functions.times import instant
+from attrsync.functions.times import instant, may_be_from
 from attrsync.functions.values import any_true, flag_to_text
 from attrsync.operators.batching import assign_batches
 from attrsync.operators.joins import lookup
@@ -80,7 +80,7 @@ def brand_snapshots(sources: Sources, as_of: datetime, rules: Eligibility, batch
     markers = F.filter(F.lit(list(rules.brand_markers)), lambda marker: F.contains(USERNAME, marker))
     branded = account_attributes(sources, as_of, rules).select(F.explode(markers).alias("brand"), *CUSTOMER_COLUMNS)
     rows = materialize(branded.distinct())
-    batches = assign_batches(rows.select("brand", WALLET).distinct(), WALLET, batch_limit, within=["brand"])
+    batches = assign_batches(rows.select("brand", WALLET).distinct(), WALLET, batch_limit, within="brand")
     return lookup(rows, batches.select("brand", WALLET, "batch_id"), ["brand", WALLET])
 
 
@@ -102,14 +102,15 @@ def audiences(customers: DataFrame) -> DataFrame:
 def accounts_due(sources: Sources, since: datetime, until: datetime, rules: Eligibility = Eligibility()) -> DataFrame:
     """The brand's accounts whose attributes may have moved from ``since`` to ``until``, both included, and why."""
 
-    def in_period(time: str):
+    def in_period(time: str) -> Column:
         return F.col(time).between(instant(since), instant(until))
 
     crossed_cutoff = signed_up_before_day(until) & ~signed_up_before_day(since)
     accounts = sources.user_accounts.withColumns({"has_account": F.lit(True), "passed_cutoff": crossed_cutoff})
     reviews = sources.reviews.where(in_period(REVIEWED_AT)).withColumn("new_review", F.lit(True))
+    is_recent = may_be_from("insert_date", instant(since)) | may_be_from("expiration_date", instant(since))
     bonuses = (
-        with_validity(sources.bonuses.where(rules.has_brand()))
+        with_validity(sources.bonuses.where(rules.has_brand() & is_recent))
         .withColumns({"bonus_started": in_period("starts_at"), "bonus_expired": in_period("expires_at")})
         .where("(bonus_started OR bonus_expired) AND starts_at IS NOT NULL AND expires_at IS NOT NULL")
     )

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets Spark drop the checkpoints of finished runs in a long-lived session.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One run compiles more than the default of 100 classes, so without this every run would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than most small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

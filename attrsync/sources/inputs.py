@@ -2,54 +2,65 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from attrsync.concurrency import together
 from attrsync.sources.schemas import SCHEMAS, check_schema
 
+# Where a table is: the name of a catalog table, a Parquet path (which holds a slash), or several such paths.
+Location = str | Sequence[str]
+
 
 def locations_in(folder: str) -> dict[str, str]:
     """The locations of the input tables in a folder that holds each as ``<role>.parquet``."""
     return {role: f"{folder}/{role}.parquet" for role in SCHEMAS}
 
 
-def is_path(location: str) -> bool:
-    """Whether ``location`` names Parquet files rather than a catalog table."""
-    return "/" in location
+def parquet_paths(location: Location) -> list[str] | None:
+    """The paths that ``location`` names, or None if it names a catalog table."""
+    if isinstance(location, str):
+        return [location] if "/" in location else None
+    return list(location)
+
+
+def read_as_stored(spark: SparkSession, location: Location) -> DataFrame:
+    """The table at ``location``, with the schema found there."""
+    paths = parquet_paths(location)
+    return spark.table(location) if paths is None else spark.read.parquet(*paths)
 
 
-def read_as_stored(spark: SparkSession, location: str) -> DataFrame:
-    """The Parquet files or catalog table at ``location``, with the schema found there."""
-    return spark.read.parquet(location) if is_path(location) else spark.table(location)
+def read_declared(spark: SparkSession, location: Location, schema: StructType) -> DataFrame:
+    """The table at ``location`` with its columns matched to ``schema`` by name. No paths make an empty table."""
+    paths = parquet_paths(location)
+    if paths is None:
+        return spark.table(location).to(schema)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.range(0).select().to(schema).limit(0)
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads tables with their declared schemas: ``inputs["reviews"]``.
-
-    ``locations`` maps each role to a Parquet path or to the name of a catalog table.
-    """
+    """Reads the tables at ``locations`` by their role, with their declared schemas: ``inputs["reviews"]``."""
 
     spark: SparkSession
-    locations: Mapping[str, str]
-
-    @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> Inputs:
-        """The tables stored as ``<folder>/<role>.parquet``."""
-        return cls(spark, locations_in(folder))
+    locations: Mapping[str, Location]
 
     def __getitem__(self, role: str) -> DataFrame:
-        location = self.locations[role]
-        if is_path(location):
-            return self.spark.read.schema(SCHEMAS[role]).parquet(location)
-        return self.spark.table(location).to(SCHEMAS[role])
+        return read_declared(self.spark, self.locations[role], SCHEMAS[role])
+
+    def spread(self, role: str) -> DataFrame:
+        """A table for heavy work per row. One that is stored in too few pieces to busy the cores is dealt out first."""
+        rows, cores = self[role], self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
     def check(self, *roles: str) -> None:
         """Raise ``SchemaMismatch`` if a table differs from its declaration.
 
         A missing column would be read as nulls, and a sync would pass those on to every customer.
         """
-        for role in roles:
-            check_schema(role, read_as_stored(self.spark, self.locations[role]).schema, SCHEMAS[role])
+        stored = together(self.spark, *(partial(read_as_stored, self.spark, self.locations[role]) for role in roles))
+        for role, table in zip(roles, stored):
+            check_schema(role, table.schema, SCHEMAS[role])

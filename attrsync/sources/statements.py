@@ -9,12 +9,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from attrsync.functions.times import instant
-from attrsync.sources.inputs import read_as_stored
+from attrsync.sources.inputs import Location, read_as_stored
 
 RUN_TIME_PARAMETER = "run_time"
 
 
-def run_statement(spark: SparkSession, statement: str, tables: Mapping[str, str], run_time: datetime) -> DataFrame:
+def run_statement(spark: SparkSession, statement: str, tables: Mapping[str, Location], run_time: datetime) -> DataFrame:
     """The result of a Spark SQL query, which may hold named and nested subqueries.
 
     ``tables`` maps parameter names to Parquet paths or catalog tables. The statement reads them as

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from attrsync.sources.files import SUCCESS_MARKER, Files
+from attrsync.sources.inputs import Location, parquet_paths, read_declared
 from attrsync.sources.schemas import declare
 
 _LABEL = r"[A-Za-z0-9-]*"
 _VERSION_NAME = re.compile(rf"v(\d+)_(adopt|replace|append)_({_LABEL})_[0-9a-f]+")
-_ADOPTED_LOCATION = "_location"
+_ADOPTED_PATHS = "_paths"
 
 
 class Version(NamedTuple):
@@ -66,6 +67,10 @@ class Table:
         live = set(self.live_versions())
         return [version.folder for version in self.versions() if version not in live]
 
+    def location(self) -> Location:
+        """The Parquet folders that make up the table now, for other readers."""
+        return self._paths(self.live_versions())
+
     def has(self, label: str) -> bool:
         """Whether a write with this label was completed."""
         return any(version.label == label for version in self.versions())
@@ -89,14 +94,20 @@ class Table:
         """Add ``rows`` without touching earlier files. Returns the added rows as stored."""
         return self._write(rows, "append", label)
 
-    def adopt(self, location: str) -> Table:
-        """Start a new table as a copy of the Parquet data at ``location``; an existing table stays as it is.
+    def adopt(self, location: Location) -> Table:
+        """Start a new table as a copy of the data at ``location``; a table that exists already stays as it is.
 
-        The copy shares the original's files until it is first replaced, and never writes to them.
+        A copy of Parquet files shares them with the original until it is first replaced, and never writes to them.
         """
-        if not self.versions():
+        if self.versions():
+            return self
+        paths = parquet_paths(location)
+        if paths is None:
+            self.replace(self.spark.table(location))
+        else:
             folder = self._next_folder("adopt", "")
-            self._files.create(f"{folder}/{_ADOPTED_LOCATION}", Files(self.spark, location).qualified(location))
+            listing = "\n".join(Files(self.spark, path).qualified(path) for path in paths)
+            self._files.create(f"{folder}/{_ADOPTED_PATHS}", listing)
             self._files.create(f"{folder}/{SUCCESS_MARKER}")
         return self
 
@@ -119,13 +130,13 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def _read(self, versions: list[Version]) -> DataFrame:
-        if not versions:
-            return self.spark.range(0).select().to(self.schema).limit(0)
-        locations = [
-            self._files.read_text(f"{folder}/{_ADOPTED_LOCATION}") if kind == "adopt" else folder
-            for _, kind, _, folder in versions
-        ]
-        return self.spark.read.schema(self.schema).parquet(*locations)
+        return read_declared(self.spark, self._paths(versions), self.schema)
+
+    def _paths(self, versions: list[Version]) -> list[str]:
+        paths = []
+        for _, kind, _, folder in versions:
+            paths += self._files.read_text(f"{folder}/{_ADOPTED_PATHS}").splitlines() if kind == "adopt" else [folder]
+        return paths
 
 
 def replace_split(rows: DataFrame, by: Column | str, root: str, folders: Mapping[str, object]) -> list[Table]:

@@ -48,6 +48,7 @@ def live_unclaimed_counts(bonuses: DataFrame, as_of: datetime, folder: str) -> L
     shown = F.when(is_claim(), F.lit(["exists", "claimed"])).otherwise(F.lit(["exists"]))
     facts = active_rows(bonuses.dropna(subset=USERNAME), as_of).select(*GRANT, F.explode(shown).alias("fact"))
     grants, claimed = (F.count_if(F.col("fact") == fact) for fact in ("exists", "claimed"))
-    counts = distinct_rows(facts).groupBy(USERNAME).agg(grants.alias("active_grants"), (grants - claimed).alias(UNCLAIMED))
+    accounts = distinct_rows(facts).groupBy(USERNAME)
+    counts = accounts.agg(grants.alias("active_grants"), (grants - claimed).alias(UNCLAIMED))
     table = KeyedTable(bonuses.sparkSession, f"{folder}/counts", counts.schema, [USERNAME])
     return LiveTable(counts, folder, table.upsert, table.read)

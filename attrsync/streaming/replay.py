@@ -9,25 +9,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from attrsync.sources.files import Files
+from attrsync.sources.inputs import Location, parquet_paths, read_declared
 from attrsync.sources.tables import Table
 
 # Bounds the size of a micro-batch however large the table is.
 _MOST_FILES_PER_PORTION = 4_000
 
 
-def stream_table(spark: SparkSession, location: str, schema: StructType, folder: str, portions: int = 3) -> DataFrame:
-    """The Parquet table at ``location`` as a stream that arrives in several portions.
+def stream_table(
+    spark: SparkSession, location: Location, schema: StructType, folder: str, portions: int = 3
+) -> DataFrame:
+    """The table at ``location`` as a stream that arrives in several portions.
 
-    A table of enough files is read where it is. A smaller one is first dealt out into files under ``folder``.
+    One folder of enough files is read where it is. Anything else is first dealt out into files under ``folder``.
     """
-    rows = spark.read.schema(schema).parquet(location)
-    if len(rows.inputFiles()) < portions:
+    rows, paths = read_declared(spark, location, schema), parquet_paths(location) or []
+    if len(paths) != 1 or len(rows.inputFiles()) < portions:
         dealt = Table(spark, folder, schema)
         if not dealt.versions():
-            dealt.replace(rows.repartition(portions * min(spark.sparkContext.defaultParallelism, 4)))
-        location, rows = dealt.versions()[-1].folder, dealt.read()
+            dealt.replace(rows.repartition(portions * spark.sparkContext.defaultParallelism))
+        rows, paths = dealt.read(), dealt.location()
     files_per_portion = min(max(math.ceil(len(rows.inputFiles()) / portions), 1), _MOST_FILES_PER_PORTION)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_portion).parquet(location)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_portion).parquet(paths[0])
 
 
 class SnapshotArrivals:

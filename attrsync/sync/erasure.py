@@ -7,11 +7,13 @@ have been expired as well, which the library leaves to the storage's retention p
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrsync.columns import WALLET
+from attrsync.concurrency import together
 from attrsync.operators.joins import lookup
 from attrsync.operators.rowsets import tally
 from attrsync.plans.receipts import per_customer
@@ -33,8 +35,7 @@ def purge(erased: DataFrame, tables: Mapping[str, Table]) -> DataFrame:
     """
     erased = materialize(erased.select(WALLET).dropna().distinct())
     removals = materialize(_occurrences(erased, tables))
-    for table in tables.values():
-        table.replace(_without(table.read(), erased), "erasure")
+    together(erased.sparkSession, *(partial(_rewrite, table, erased) for table in tables.values()))
     if not _occurrences(erased, tables).where(sum(map(F.col, tables)) > 0).isEmpty():
         raise IncompletePurge("erased wallets remain; was a table written to during the purge?")
     return removals
@@ -49,6 +50,10 @@ def _occurrences(erased: DataFrame, tables: Mapping[str, Table]) -> DataFrame:
     return tally([WALLET], _erased=erased, **found).drop("_erased")
 
 
+def _rewrite(table: Table, erased: DataFrame) -> None:
+    table.replace(_without(table.read(), erased), "erasure")
+
+
 def _without(rows: DataFrame, erased: DataFrame) -> DataFrame:
     if _CUSTOMER_LIST not in rows.columns:
         return lookup(rows, erased, [WALLET], "left_anti")

@@ -14,19 +14,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrsync.columns import STATUS, SYNCED_AS_OF, WALLET
+from attrsync.columns import STATUS, SYNCED_AS_OF, UPDATE_TIME, WALLET
+from attrsync.concurrency import together
 from attrsync.crm.delivery import Delivery, rejected_alone
-from attrsync.crm.payloads import requests_for
+from attrsync.crm.payloads import Payload
 from attrsync.functions.times import in_utc, instant
+from attrsync.models import anomalies
 from attrsync.operators.joins import matching, not_matching
 from attrsync.operators.rowsets import tally, upsert
-from attrsync.plans.changes import changed_or_conflicting_rows, full_refresh_rows
+from attrsync.plans.changes import changed_customers, changed_or_conflicting_rows, full_refresh_rows
 from attrsync.plans.receipts import acknowledged_customers, is_acknowledged
 from attrsync.plans.reconcile import reconcile
 from attrsync.plans.series import SnapshotSeries
 from attrsync.plans.snapshot import Sources, snapshot
 from attrsync.sources.inputs import Inputs
 from attrsync.sources.scratch import materialize
+from attrsync.sources.tables import Table
 from attrsync.sync.settings import Mode, Retry, SyncSettings
 from attrsync.sync.store import SyncStore, append_for_run, run_label, runs_written_to
 
@@ -36,6 +39,10 @@ logger = logging.getLogger(__name__)
 _RUNS_PER_PASS = 24
 
 
+class RunRefused(RuntimeError):
+    """A run stopped before it sent anything, because sending would have done harm."""
+
+
 @dataclass(frozen=True)
 class RunResult:
     """What a run did. All four tables are backed by stored data, so reading them sends nothing."""
@@ -78,16 +85,25 @@ class SyncRun:
     def deliver_and_log(self, current: DataFrame | None = None) -> RunResult:
         """Do everything but publish the new state."""
         settings = self.settings
+        if (finished := self.store.last_finished_run()) and finished > self.run_time:
+            raise RunRefused(f"the run at {self.run_time} would undo the later one at {finished}")
+        self.store.take_over()
         if current is None:
             current = snapshot(_checked_sources(self.inputs), self.run_time, settings.eligibility, settings.attributes)
         if settings.reconcile_hour and settings.reconcile_hour.includes(self.run_time):
             self._reconcile()
         to_send, held_back = self._select(current.select(WALLET, *settings.attributes))
-        self.hold_back(held_back, "conflict")
-        changes = self.store.changes.replace(to_send, self._label)
+        if settings.baseline:
+            self._refuse_broken_source(to_send.drop(STATUS))
+        changes, _ = together(
+            self.inputs.spark,
+            lambda: self.store.changes.replace(to_send, self._label),
+            lambda: self.hold_back(held_back, "conflict"),
+        )
         logger.info("%s: delivering", self._label)
         receipts = self._deliver(changes)
-        acknowledged = matching(changes, acknowledged_customers(receipts), [WALLET])
+        all_arrived = receipts.where(~is_acknowledged()).isEmpty()
+        acknowledged = changes if all_arrived else matching(changes, acknowledged_customers(receipts), [WALLET])
         append_for_run(self.store.log, acknowledged, self.run_time)
         return RunResult(self.run_time, held_back, changes, receipts, acknowledged)
 
@@ -133,14 +149,23 @@ class SyncRun:
         in_doubt = not_matching(self.store.changes.read(), settled, [WALLET])
         return state if in_doubt.isEmpty() else not_matching(state, in_doubt, [WALLET])
 
+    def _refuse_broken_source(self, to_send: DataFrame) -> None:
+        baseline = Table(self.inputs.spark, self.settings.baseline, anomalies.BASELINE_SCHEMA)
+        if not baseline.versions():
+            raise RunRefused(f"there is no baseline in {baseline.path}")
+        pairs = changed_customers(to_send, self.store.state.read()).withColumn(UPDATE_TIME, instant(self.run_time))
+        judged = anomalies.judge_runs(anomalies.change_measures(pairs), baseline.read()).first()
+        if judged and judged.verdict == anomalies.BROKEN_SOURCE:
+            raise RunRefused(f"a source looks broken; far above the usual: {judged.abnormal_measures}")
+
     def _deliver(self, changes: DataFrame) -> DataFrame:
         settings = self.settings
         delivery = Delivery(settings.connection, self.store.receipts, self.run_time)
-        unique_wallets = settings.mode == Mode.CHANGED
+        payload = Payload.of(changes, settings.request_format, unique_wallets=settings.mode == Mode.CHANGED)
         if settings.retry == Retry.UNTIL_ACKNOWLEDGED:
-            return delivery.post_until_acknowledged(changes, settings.request_format, unique_wallets)
+            return delivery.post_until_acknowledged(payload)
         splitting = settings.retry == Retry.SPLIT_REJECTED
-        receipts = delivery.post(requests_for(changes, settings.request_format, unique_wallets), split_rejected=splitting)
+        receipts = delivery.post(payload.requests(), split_rejected=splitting)
         if splitting:
             self.hold_back(matching(changes, rejected_alone(receipts), [WALLET]), "rejected")
         return receipts

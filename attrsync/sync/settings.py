@@ -13,6 +13,7 @@ from attrsync.crm.protocol import RequestFormat
 from attrsync.crm.sending import Connection
 from attrsync.plans.eligibility import Eligibility
 from attrsync.plans.reconcile import ReconcileHour
+from attrsync.sources.inputs import Location
 from attrsync.sources.schemas import ATTRIBUTE_TYPES
 
 
@@ -33,9 +34,13 @@ class Retry(StrEnum):
 
 @dataclass(frozen=True)
 class SyncSettings:
-    """``tables`` maps the roles of the inputs to Parquet paths or catalog names; ``store`` is the sync's folder."""
+    """``tables`` maps the roles of the inputs to Parquet paths or catalog names; ``store`` is the sync's folder.
 
-    tables: Mapping[str, str]
+    ``baseline`` may name the folder of a learned run baseline. A run that clears far more values than usual is
+    then refused.
+    """
+
+    tables: Mapping[str, Location]
     store: str
     connection: Connection
     mode: Mode = Mode.CHANGED
@@ -44,6 +49,7 @@ class SyncSettings:
     eligibility: Eligibility = Eligibility()
     request_format: RequestFormat = field(default_factory=RequestFormat)
     reconcile_hour: ReconcileHour | None = ReconcileHour()
+    baseline: str | None = None
 
     def __post_init__(self) -> None:
         for value, choices in ((self.mode, Mode), (self.retry, Retry)):

@@ -10,6 +10,7 @@ from attrsync.columns import UPDATE_TIME
 from attrsync.crm.delivery import RECEIPT_SCHEMA
 from attrsync.functions.times import in_utc, instant
 from attrsync.operators.joins import not_matching
+from attrsync.sources.inputs import Location
 from attrsync.sources.schemas import TEXT, TIME, customer_schema, declare
 from attrsync.sources.tables import Table
 from attrsync.sync.settings import Mode, SyncSettings
@@ -53,6 +54,7 @@ class SyncStore:
         customer = customer_schema(settings.attributes)
         tagged = declare(customer, status=TEXT)
         sent = tagged if settings.mode == Mode.RESEND_ALL else customer
+        self._inputs = settings.tables
         self.state = Table(spark, f"{settings.store}/state", declare(sent, synced_as_of=TIME))
         self.changes = Table(spark, f"{settings.store}/changes", sent)
         self.receipts = Table(spark, f"{settings.store}/receipts", RECEIPT_SCHEMA)
@@ -62,3 +64,21 @@ class SyncStore:
     def last_finished_run(self) -> datetime | None:
         """The time of the newest run that published its state."""
         return max(runs_written_to(self.state), default=None)
+
+    def tables(self) -> dict[str, Table]:
+        """All five tables by name."""
+        return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
+
+    def take_over(self) -> None:
+        """Start the state and the log from the inputs ``sync_state`` and ``audit_log``, if the settings name them.
+
+        This is how a sync moves here from elsewhere. Once the store has its own, those inputs are ignored.
+        """
+        for role, table in (("sync_state", self.state), ("audit_log", self.log)):
+            if role in self._inputs:
+                table.adopt(self._inputs[role])
+
+    def as_inputs(self) -> dict[str, Location]:
+        """The sync's inputs together with its current state, log and receipts, as reports read them."""
+        own = {"sync_state": self.state, "audit_log": self.log, "receipts": self.receipts}
+        return {**self._inputs, **{role: table.location() or self._inputs.get(role, []) for role, table in own.items()}}
