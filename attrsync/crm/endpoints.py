@@ -9,7 +9,7 @@ from contextlib import closing
 from dataclasses import dataclass, field
 from http.client import HTTPConnection, HTTPException, HTTPSConnection
 from typing import NamedTuple, Protocol
-from urllib.parse import urlsplit, urlunsplit
+from urllib.parse import quote, urlsplit, urlunsplit
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -103,7 +103,7 @@ class StandInEndpoint:
         return Answer(status_code, json.dumps({"status": status_code}))
 
     def _keep(self, request: Request) -> None:
-        system, folder = fs.FileSystem.from_uri(self.inbox.replace("s3a://", "s3://", 1))
+        system, folder = fs.FileSystem.from_uri(quote(self.inbox.replace("s3a://", "s3://", 1), safe=":/@"))
         name = f"{request.batch_id}-{uuid.uuid4().hex}.json"
         record = {"batch_id": request.batch_id, "attempt": request.attempt, "body": request.body}
         # Hidden until it is whole, in case the executor is lost while writing.

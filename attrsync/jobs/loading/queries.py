@@ -26,8 +26,8 @@ WITH recent AS (
     FROM (
         SELECT DISTINCT username, group_type, email_type, dwh_insert_timestamp
         FROM IDENTIFIER(:reviews)
-        WHERE dwh_insert_timestamp >= timestamp_micros(unix_micros(:run_time) - 30 * 86400000000)
-          AND dwh_insert_timestamp < :run_time
+        WHERE dwh_insert_timestamp >= timestamp_micros(unix_micros(timestamp(:run_time)) - 30 * 86400000000)
+          AND dwh_insert_timestamp < timestamp(:run_time)
     )
     GROUP BY username
 ),
@@ -55,7 +55,7 @@ def sql_extract(
     statement: str = RECENT_REVIEWS_PER_WALLET,
     tables: tuple[str, ...] = ("user_accounts", "known_customers", "reviews"),
 ) -> DataFrame:
-    """Run a SQL statement that reads each of ``tables`` as ``IDENTIFIER(:name)`` and the time as ``:run_time``."""
+    """Run a SQL statement over ``tables``, each named as ``IDENTIFIER(:role)``, at ``timestamp(:run_time)``."""
     locations = Workspace(spark, data).inputs.locations
     return run_statement(spark, statement, {role: locations[role] for role in tables}, as_of)
 

@@ -36,15 +36,9 @@ def learn_segments(habits: DataFrame, segments: int = 5) -> DataFrame:
     points = materialize(habits.groupBy("grants", "claim_share").count().orderBy("grants", "claim_share"))
     scaling = habits.agg(
         F.array(*(F.zeroifnull(F.avg(axis)) for axis in _axes())).alias("mean"),
-        F.array(*(F.zeroifnull(F.stddev_pop(axis)) for axis in _axes())).alias("spread"),
+        F.array(*(_spread(axis) for axis in _axes())).alias("spread"),
     ).first()
-    centres = []
-    if not points.isEmpty():
-        weighted = points.select(array_to_vector(F.array(*_standardised(scaling))).alias("features"), "count")
-        starts = (KMeans(k=segments, weightCol="count", seed=seed, maxIter=_MOST_ITERATIONS) for seed in _SEEDS)
-        models = together(habits.sparkSession, *(partial(start.fit, weighted) for start in starts))
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        centres = sorted(centre.tolist() for centre in best.clusterCenters())
+    centres = sorted(_centres(points.select(F.array(*_standardised(scaling)).alias("point"), "count"), segments))
     return habits.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("segment", "centre"),
         F.lit(scaling.mean).alias("mean"),
@@ -65,6 +59,22 @@ def assign_segments(habits: DataFrame, learned: DataFrame) -> DataFrame:
     return habits.withColumn("segment", nearest)
 
 
+def _centres(points: DataFrame, segments: int) -> list[list[float]]:
+    first_points = points.take(segments + 1)
+    if len(first_points) <= segments:
+        return [row.point for row in first_points]
+    weighted = points.withColumn("features", array_to_vector(F.col("point")))
+    starts = (KMeans(k=segments, weightCol="count", seed=seed, maxIter=_MOST_ITERATIONS) for seed in _SEEDS)
+    models = together(points.sparkSession, *(partial(start.fit, weighted) for start in starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
+def _spread(axis: Column) -> Column:
+    """The standard deviation; for a constant axis exactly 0, rather than floating-point noise."""
+    return F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)).otherwise(0.0)
+
+
 def _axes() -> list[Column]:
     return [F.log("grants"), F.col("claim_share")]
 

@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attrsync.functions.times import instant
+from attrsync.functions.times import in_utc
 from attrsync.sources.inputs import Location, read_as_stored
 
 RUN_TIME_PARAMETER = "run_time"
@@ -18,8 +18,8 @@ def run_statement(spark: SparkSession, statement: str, tables: Mapping[str, Loca
     """The result of a Spark SQL query, which may hold named and nested subqueries.
 
     ``tables`` maps parameter names to Parquet paths or catalog tables. The statement reads them as
-    ``IDENTIFIER(:name)`` and the run time as ``:run_time``. All are bound as parameters, so no setting can
-    alter what the statement does.
+    ``IDENTIFIER(:name)`` and the run time as ``timestamp(:run_time)``. All are bound as parameters, so no
+    setting can alter what the statement does.
     """
     if RUN_TIME_PARAMETER in tables:
         raise ValueError(f"the parameter name {RUN_TIME_PARAMETER!r} is taken by the run time")
@@ -27,7 +27,8 @@ def run_statement(spark: SparkSession, statement: str, tables: Mapping[str, Loca
     try:
         for name, view in views.items():
             read_as_stored(spark, tables[name]).createTempView(view)
-        return spark.sql(statement, args={**views, RUN_TIME_PARAMETER: instant(run_time)})
+        # As text with its offset: Spark binds a timestamp by its local time, which is ambiguous when clocks go back.
+        return spark.sql(statement, args={**views, RUN_TIME_PARAMETER: in_utc(run_time).isoformat()})
     finally:
         for view in views.values():
             spark.catalog.dropTempView(view)
