@@ -7,11 +7,13 @@ JSON under its own type and the pieces are joined as text, all inside the JVM.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from attrsync.columns import WALLET
 from attrsync.crm.protocol import (
@@ -25,10 +27,23 @@ from attrsync.crm.protocol import (
 )
 from attrsync.functions.values import json_scalar
 from attrsync.operators.batching import assign_batches
-from attrsync.plans.changes import attribute_changed, attributes_of, paired_attributes
+from attrsync.plans.changes import attribute_changed, attributes_of
 
-# The CRM's name for the kind of value that each column type holds.
-_VALUE_TYPES = {"string": "string", "boolean": "boolean", "int": "integer", "bigint": "integer"}
+# The kinds of value that the CRM takes, by the column types that hold them.
+_KINDS = {"string": "string", "boolean": "boolean", "int": "integer", "bigint": "integer"}
+
+
+class _Field(NamedTuple):
+    """An attribute column under its name in the CRM."""
+
+    column: str
+    name: str
+    kind: str
+
+    def entry(self, value: Column) -> Column:
+        """One element of an attribute list, as JSON. A null value is sent as null, never left out."""
+        encoded = json_scalar(value) if self.kind == "string" else F.coalesce(value.cast("string"), F.lit("null"))
+        return _json_object({FIELD_NAME: F.lit(json.dumps(self.name)), VALUE: encoded})
 
 
 @dataclass(frozen=True)
@@ -47,10 +62,9 @@ class Payload:
         cls, rows: DataFrame, request_format: RequestFormat = RequestFormat(), unique_wallets: bool = False
     ) -> Payload:
         """Every column of ``rows``. ``unique_wallets`` promises one row per non-null wallet and saves two shuffles."""
-        fields = request_format.fields_for(attributes_of(rows))
+        fields = _fields(rows.schema, request_format)
         if unique_wallets:
-            entries = (_attribute_entry(name, F.col(column)) for column, name in fields.items())
-            return cls(rows, _json_list(*entries), request_format)
+            return cls(rows, _json_list(*(field.entry(F.col(field.column)) for field in fields)), request_format)
         return cls(_gather(rows), _gathered_attributes(fields), request_format)
 
     def requests(self, **totals: Column) -> DataFrame:
@@ -59,11 +73,15 @@ class Payload:
         Wallets ascend within and across the near-equal batches, and no customers give no request. Each of
         ``totals`` is summed over a request's customers.
         """
-        batched = assign_batches(self.customers, WALLET, self.request_format.limit)
         customer = _json_object({CUSTOMER_ID: json_scalar(WALLET), ATTRIBUTE_LIST: self.attributes})
-        batches = batched.groupBy("batch_id").agg(
-            F.sort_array(F.collect_list(F.struct("position", WALLET, customer.alias("json")))).alias("members"),
-            *(F.sum(value).alias(name) for name, value in totals.items()),
+        batches = (
+            assign_batches(self.customers, WALLET, self.request_format.limit)
+            .withColumn("member", F.struct("position", WALLET, customer.alias("json")))
+            .groupBy("batch_id")
+            .agg(
+                F.sort_array(F.collect_list("member")).alias("members"),
+                *(F.sum(value).alias(name) for name, value in totals.items()),
+            )
         )
         callback = F.lit(json.dumps(self.request_format.callback_url))
         return batches.select(
@@ -77,23 +95,22 @@ class Payload:
 
 def sparse_requests_for(pairs: DataFrame, request_format: RequestFormat = RequestFormat()) -> DataFrame:
     """Requests with only the attributes that differ between ``old`` and ``new``, and their ``attribute_count``."""
-    fields = request_format.fields_for(paired_attributes(pairs))
-    changed = {column: attribute_changed(column) for column in fields}
-    entries = (F.when(changed[column], _attribute_entry(fields[column], F.col(f"new.{column}"))) for column in fields)
-    attribute_count = sum(flag.cast("int") for flag in changed.values())
+    fields = _fields(pairs.schema["new"].dataType, request_format)
+    changed = {field: attribute_changed(field.column) for field in fields}
+    entries = (F.when(differs, field.entry(F.col(f"new.{field.column}"))) for field, differs in changed.items())
+    attribute_count = sum(differs.cast("int") for differs in changed.values())
     return Payload(pairs, _json_list(*entries), request_format).requests(attribute_count=attribute_count)
 
 
 def long_rows(customers: DataFrame, request_format: RequestFormat = RequestFormat()) -> DataFrame:
     """One row per customer row and attribute under the CRM's names, with the value as text beside its type."""
-    kinds = dict(customers.dtypes)
     entries = [
         F.struct(
             F.lit(name).alias(FIELD_NAME),
             F.col(column).cast("string").alias(VALUE),
-            F.when(F.isnull(column), "null").otherwise(_VALUE_TYPES[kinds[column]]).alias("value_type"),
+            F.when(F.isnull(column), "null").otherwise(kind).alias("value_type"),
         )
-        for column, name in request_format.fields_for(attributes_of(customers)).items()
+        for column, name, kind in _fields(customers.schema, request_format)
     ]
     return customers.select(F.col(WALLET).alias(CUSTOMER_ID), F.inline(F.array(*entries)))
 
@@ -103,7 +120,7 @@ def attribute_lists(customers: DataFrame, request_format: RequestFormat = Reques
 
     A wallet with several rows lists each field once per row before the next field, values ascending, null last.
     """
-    fields = request_format.fields_for(attributes_of(customers))
+    fields = _fields(customers.schema, request_format)
     return _gather(customers).select(
         F.col(WALLET).alias(CUSTOMER_ID),
         (F.col("row_count") * len(fields)).alias("attribute_count"),
@@ -111,9 +128,11 @@ def attribute_lists(customers: DataFrame, request_format: RequestFormat = Reques
     )
 
 
-def _attribute_entry(field_name: str, value: Column) -> Column:
-    """One element of an attribute list, as JSON. A null value is sent as null, never left out."""
-    return _json_object({FIELD_NAME: F.lit(json.dumps(field_name)), VALUE: json_scalar(value)})
+def _fields(schema: StructType, request_format: RequestFormat) -> list[_Field]:
+    types = {field.name: field.dataType.simpleString() for field in schema if field.name != WALLET}
+    if unfit := [f"{column} ({kind})" for column, kind in types.items() if kind not in _KINDS]:
+        raise TypeError(f"the CRM takes only text, booleans and integers, not {', '.join(unfit)}")
+    return [_Field(column, name, _KINDS[types[column]]) for column, name in request_format.fields_for(types).items()]
 
 
 def _gather(customers: DataFrame) -> DataFrame:
@@ -125,23 +144,28 @@ def _gather(customers: DataFrame) -> DataFrame:
     )
 
 
-def _gathered_attributes(fields: Mapping[str, str]) -> Column:
-    def entries(column: str, name: str) -> Column:
+def _gathered_attributes(fields: Sequence[_Field]) -> Column:
+    def sorted_entries(field: _Field) -> Column:
         def sortable(variant: Column) -> Column:
-            return F.struct(F.isnull(variant[column]), variant[column].alias("value"), variant["_copies"].alias("n"))
+            value = variant[field.column]
+            return F.struct(F.isnull(value), value.alias("value"), variant["_copies"].cast("int").alias("copies"))
 
         def repeated(item: Column) -> Column:
-            return F.concat_ws(",", F.array_repeat(_attribute_entry(name, item["value"]), item["n"].cast("int")))
+            return F.concat_ws(",", F.array_repeat(field.entry(item["value"]), item["copies"]))
 
         return F.transform(F.sort_array(F.transform("variants", sortable)), repeated)
 
-    return _json_list(*(entries(column, name) for column, name in fields.items()))
+    # Nearly every wallet has a single row, and skipping the array functions renders it several times faster.
+    only_row = F.get("variants", 0)
+    single = _json_list(*(field.entry(only_row[field.column]) for field in fields))
+    return F.when(F.col("row_count") == 1, single).otherwise(_json_list(*map(sorted_entries, fields)))
 
 
 def _json_object(members: Mapping[str, Column]) -> Column:
     pieces = []
     for index, (key, value) in enumerate(members.items()):
-        pieces += [F.lit(f"{',' if index else '{'}{json.dumps(key)}:"), value]
+        opening = "," if index else "{"
+        pieces += [F.lit(f"{opening}{json.dumps(key)}:"), value]
     return F.concat(*pieces, F.lit("}"))
 
 

@@ -71,16 +71,16 @@ def approx_sync_reach(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def approx_resend_intervals(spark: SparkSession, data: Data) -> DataFrame:
-    """Estimate daily percentiles of the time between a customer's updates, to judge the hourly cadence."""
+    """Estimate daily percentiles of the time between a customer's updates, to see if hourly runs fit."""
     return activity.resend_intervals(Workspace(spark, data)["audit_log"])
 
 
 def abnormal_run_detection(
     spark: SparkSession, data: Data, *, threshold: float = anomalies.DEFAULT_THRESHOLD, work_dir: str | None = None
 ) -> DataFrame:
-    """Learn and store the usual volume and mix of a run's changes, and judge every past run by them."""
+    """Learn and store the usual volume and mix of a run's changes, and rate every past run by them."""
     workspace = Workspace(spark, data, work_dir)
     changes = anomalies.change_measures(history.sends(workspace["audit_log"]))
     measures = materialize(pool([changes, anomalies.delivery_measures(workspace["receipts"])]))
     baseline = workspace.store("run_baseline", anomalies.learn_baseline(measures))
-    return anomalies.judge_runs(measures, baseline, threshold)
+    return anomalies.rate_runs(measures, baseline, threshold)

@@ -1,7 +1,10 @@
 -- uses: review_decisions
 WITH awaited AS (
     SELECT *
-    FROM (SELECT *, lead(reviewed_at) OVER (PARTITION BY username ORDER BY reviewed_at) AS next_at FROM review_decisions)
+    FROM (
+        SELECT *, lead(reviewed_at) OVER (PARTITION BY username ORDER BY reviewed_at) AS next_at
+        FROM review_decisions
+    )
     JOIN (SELECT DISTINCT username, wallet_username FROM user_accounts) USING (username)
     WHERE reviewed_at BETWEEN (SELECT min(update_time) FROM audit_log) AND (SELECT max(update_time) FROM audit_log)
       AND wallet_username IN (SELECT wallet_username FROM audit_log)

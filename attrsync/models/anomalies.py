@@ -74,7 +74,7 @@ def learn_baseline(measures: DataFrame) -> DataFrame:
     )
 
 
-def judge_runs(measures: DataFrame, baseline: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def rate_runs(measures: DataFrame, baseline: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Each run with its ``score``, that of its most unusual measure, its ``abnormal_measures`` and a ``verdict``."""
     compared = lookup(measures.withColumn("hour", utc_hour(UPDATE_TIME)), baseline, ["measure", "hour"])
     scored = compared.withColumn("score", _in_standard_deviations("amount") - _in_standard_deviations("usual"))

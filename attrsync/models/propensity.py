@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +25,8 @@ _CAMPAIGN_PRIOR_GRANTS = 10
 # The precision of the normal prior on an account's effect, in log-odds.
 _ACCOUNT_PRIOR_PRECISION = 1.0
 
+_EFFECTS = ("campaign_effect", "account_effect")
+
 
 @dataclass(frozen=True)
 class ClaimModel:
@@ -43,9 +45,9 @@ class ClaimModel:
     def score(self, grants: DataFrame) -> DataFrame:
         """Add ``claim_probability``."""
         effects = lookup(lookup(grants, self.campaigns, ["tag_name"], nulls_match=True), self.accounts, [USERNAME])
-        features = _features(F.zeroifnull("campaign_effect"), F.zeroifnull("account_effect"))
-        scored = self.regression.transform(effects.select(*grants.columns, features))
-        return scored.select(*grants.columns, vector_to_array(F.col("probability"))[1].alias("claim_probability"))
+        weighted = (float(weight) * F.zeroifnull(name) for weight, name in zip(self.regression.coefficients, _EFFECTS))
+        log_odds = sum(weighted) + self.regression.intercept
+        return effects.select(*grants.columns, (1 / (1 + F.exp(-log_odds))).alias("claim_probability"))
 
 
 def train(grants: DataFrame, folder: str) -> None:
@@ -64,18 +66,11 @@ def train(grants: DataFrame, folder: str) -> None:
     )
     # An example sees only its account's other grants, as a future grant will.
     from_other_grants = F.expr("(all_surprise - surprise) / (all_information - information)")
-    training = lookup(residuals, accounts, [USERNAME]).select(
-        "label", _features(F.col("campaign_effect"), from_other_grants)
-    )
-    # One neutral example of each outcome keeps the fit finite when there is little or no history.
-    neutral = grants.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double").alias("label"), _features(F.lit(0.0), F.lit(0.0))
-    )
-    regression = LogisticRegression(regParam=1e-4, tol=1e-4)
+    training = lookup(residuals, accounts, [USERNAME]).withColumn("account_effect", from_other_grants)
     account_effects = accounts.selectExpr(USERNAME, "all_surprise / all_information AS account_effect")
     together(
         grants.sparkSession,
-        lambda: regression.fit(training.unionByName(neutral)).save(f"{folder}/regression"),
+        lambda: _weigh_effects(training).save(f"{folder}/regression"),
         lambda: campaigns.select("tag_name", "campaign_effect").write.parquet(f"{folder}/campaigns"),
         lambda: account_effects.write.parquet(f"{folder}/accounts"),
     )
@@ -84,10 +79,9 @@ def train(grants: DataFrame, folder: str) -> None:
 def quality(scored: DataFrame) -> DataFrame:
     """One row on how well ``claim_probability`` predicts ``claimed``: area under the ROC curve and Brier score."""
     labelled = scored.select(F.col("claimed").cast("double").alias("label"), "claim_probability")
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="claim_probability")
-    # The evaluator shuffles and sorts every distinct score, so they are thinned out to four decimals.
-    coarse = labelled.withColumn("claim_probability", F.rint(F.col("claim_probability") * 10_000) / 10_000)
-    area = None if scored.isEmpty() else evaluator.evaluate(coarse)
+    histogram = labelled.groupBy("label", _to_decimals("claim_probability", 4)).count()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="claim_probability", weightCol="count")
+    area = None if scored.isEmpty() else evaluator.evaluate(histogram)
     return labelled.agg(
         F.count("*").alias("grants"),
         F.avg("label").alias("claim_rate"),
@@ -97,6 +91,16 @@ def quality(scored: DataFrame) -> DataFrame:
     )
 
 
+def _weigh_effects(examples: DataFrame) -> LogisticRegressionModel:
+    """Fit on the counts of examples whose effects agree to two decimals, so that no iteration reads all grants."""
+    coarse = examples.select("label", *(_to_decimals(name, 2) for name in _EFFECTS))
+    # One neutral example of each outcome keeps the fit finite when there is little or no history.
+    neutral = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", "0d", "0d")
+    cells = materialize(coarse.union(neutral).groupBy("label", *_EFFECTS).count())
+    regression = LogisticRegression(weightCol="count", regParam=1e-4)
+    return regression.fit(cells.withColumn("features", array_to_vector(F.array(*_EFFECTS))))
+
+
 def _campaign_rates(examples: DataFrame) -> DataFrame:
     counts = materialize(examples.groupBy("tag_name").agg(F.sum("label").alias("claims"), F.count("*").alias("grants")))
     claims, grants = counts.agg(F.zeroifnull(F.sum("claims")), F.zeroifnull(F.sum("grants"))).first()
@@ -110,5 +114,5 @@ def _log_odds(probability: Column) -> Column:
     return F.log(probability / (1 - probability))
 
 
-def _features(campaign_effect: Column, account_effect: Column) -> Column:
-    return array_to_vector(F.array(campaign_effect, account_effect)).alias("features")
+def _to_decimals(column: str, decimals: int) -> Column:
+    return (F.rint(F.col(column) * 10**decimals) / 10**decimals).alias(column)

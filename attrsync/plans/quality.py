@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrsync.columns import CUSTOMER_COLUMNS, WALLET
-from attrsync.functions.values import first_label
+from attrsync.functions.values import first_label, total
 from attrsync.operators.rowsets import pool, tag_origin
 from attrsync.sources.schemas import CUSTOMER, check_schema
 from attrsync.sources.scratch import materialize
@@ -44,32 +44,36 @@ def key_problems(tables: Mapping[str, DataFrame], strict: bool = False) -> DataF
 
 
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact counts of rows, surplus copies, nulls, distinct values and untidy text for each column of each table."""
-    return pool(_profile(name, table) for name, table in tables.items())
+    """Exact counts of rows, surplus copies, nulls, distinct values and untidy text for each column of each table.
 
+    Each table is read once and reduced to its distinct rows, and their cells to each column's distinct values.
+    """
+    columns = [(name, column) for name, table in tables.items() for column in table.columns]
+    cells = pool(_cells(table, columns.index((name, table.columns[0]))) for name, table in tables.items())
+    # A weightless cell per column gives an empty table its rows in the report.
+    placeholders = cells.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS number")
+    values = (
+        pool([cells, placeholders])
+        .groupBy("number", "value")
+        .agg(total("copies"), F.count("copies").alias("distinct_rows"))
+    )
+    table_names, column_names = (F.lit(list(names))[F.col("number")] for names in zip(*columns))
+    profiles = values.groupBy("number").agg(
+        table_names.alias("table_name"),
+        column_names.alias("column_name"),
+        F.expr("sum(copies) AS row_count"),
+        F.expr("sum(copies - distinct_rows) AS surplus_rows"),
+        F.expr("sum(if(value IS NULL, copies, 0)) AS null_count"),
+        F.expr("count(value) AS distinct_count"),
+        F.expr("sum(if(value = '' OR startswith(value, ' ') OR endswith(value, ' '), copies, 0)) AS untidy_count"),
+    )
+    return profiles.drop("number")
 
-def _profile(name: str, table: DataFrame) -> DataFrame:
-    def rows_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("_copies"))))
 
-    row_count = F.zeroifnull(F.sum("_copies"))
-    surplus_rows = row_count - F.count("*")
-    columns = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            row_count.alias("row_count"),
-            surplus_rows.alias("surplus_rows"),
-            rows_where(F.isnull(column)).alias("null_count"),
-            F.count_distinct(column).alias("distinct_count"),
-            rows_where(_is_untidy(column) if kind == "string" else F.lit(False)).alias("untidy_count"),
-        )
-        for column, kind in table.dtypes
-    ]
+def _cells(table: DataFrame, first_number: int) -> DataFrame:
+    """Each cell of the table's distinct rows: its column's ``number``, its ``value`` as text, the row's ``copies``."""
+    # As local text, two instants would look alike in the hour in which clocks go back.
+    values = [F.unix_micros(name) if kind == "timestamp" else F.col(name) for name, kind in table.dtypes]
     distinct_rows = table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
-    profile = distinct_rows.agg(F.array(*columns).alias("columns"))
-    return profile.select(F.lit(name).alias("table_name"), F.inline("columns"))
-
-
-def _is_untidy(column: str) -> Column:
-    text = F.col(column)
-    return (text == "") | text.startswith(" ") | text.endswith(" ")
+    cells = distinct_rows.select(F.posexplode(F.array(*(value.cast("string") for value in values))), "_copies")
+    return cells.selectExpr(f"pos + {first_number} AS number", "col AS value", "_copies AS copies")

@@ -21,14 +21,16 @@ _DIALECT = {
     "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
+# By default Spark writes only milliseconds. It reads this form without being told to.
+_TO_THE_MICROSECOND = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def write_staged(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` as CSV files into a new folder."""
-    _replace_in_text(rows, _ESCAPES).write.options(**_DIALECT).csv(folder, quoteAll=True)
+    escaped = _replace_in_text(rows, _ESCAPES)
+    escaped.write.options(**_DIALECT).csv(folder, quoteAll=True, timestampFormat=_TO_THE_MICROSECOND)
 
 
 def read_staged(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -39,22 +39,22 @@ def live_error_rates(receipts: DataFrame, folder: str, length: str = "3 hours",
 def live_overdue_requests(requests: DataFrame, receipts: DataFrame, folder: str, grace: timedelta = HOUR) -> LiveTable:
     """Alerts for the requests that were not acknowledged within ``grace`` of their run.
 
-    An outer join of two streams needs a watermark, which would drop late receipts and never judge the newest
-    requests. Instead, both streams' ids and times are stored, and each batch judges the requests that it touches
+    An outer join of two streams needs a watermark, which would drop late receipts and never settle the newest
+    requests. Instead, both streams' ids and times are stored, and each batch assesses the requests that it touches
     again. A receipt that turns up late thus withdraws its alert.
     """
     spark = requests.sparkSession
     events = pool([requests.select("request_id", "run_time"), receipts.select(*ATTEMPT)])
     seen = Table(spark, f"{folder}/seen", events.schema)
 
-    def judge(rows: DataFrame) -> DataFrame:
+    def assess(rows: DataFrame) -> DataFrame:
         return deadline_status(rows.dropna(subset="run_time"), rows.dropna(subset="sent_at"), grace)
 
-    verdicts = KeyedTable(spark, f"{folder}/alerts", judge(seen.read()).schema, ["request_id"])
+    verdicts = KeyedTable(spark, f"{folder}/alerts", assess(seen.read()).schema, ["request_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = seen.append(batch.distinct())
-        verdicts.upsert(judge(matching(seen.read(), arrived, ["request_id"])), batch_id)
+        verdicts.upsert(assess(matching(seen.read(), arrived, ["request_id"])), batch_id)
         compact(seen, DataFrame.distinct)
 
     return LiveTable(events, folder, update, lambda: verdicts.read().where("overdue").drop("overdue"))

@@ -154,9 +154,9 @@ class SyncRun:
         if not baseline.versions():
             raise RunRefused(f"there is no baseline in {baseline.path}")
         pairs = changed_customers(to_send, self.store.state.read()).withColumn(UPDATE_TIME, instant(self.run_time))
-        judged = anomalies.judge_runs(anomalies.change_measures(pairs), baseline.read()).first()
-        if judged and judged.verdict == anomalies.BROKEN_SOURCE:
-            raise RunRefused(f"a source looks broken; far above the usual: {judged.abnormal_measures}")
+        rated = anomalies.rate_runs(anomalies.change_measures(pairs), baseline.read()).first()
+        if rated and rated.verdict == anomalies.BROKEN_SOURCE:
+            raise RunRefused(f"a source looks broken; far above the usual: {rated.abnormal_measures}")
 
     def _deliver(self, changes: DataFrame) -> DataFrame:
         settings = self.settings

@@ -13,8 +13,8 @@ from tests.support import utc
 # The last two sort one way by code point and the other way by UTF-16 code unit.
 WALLETS = [*(f"W{number}" for number in range(24)), "", " W1", "w1", 'W"\\\n', "[W]", "Ｗ", "\U0001d416"]
 USERNAMES = [*(f"BETR_{number}" for number in range(24)), "xBETRx", "betr_1", "KZNO_1", "LTQA_BETR", "", "W1", None]
-GROUPS = ["-", "WATCH", "watch", "WATCH ", "", "RÉV", "RÉV", 'a,"b"\\\n', "null"]
-NAMES = ["", "NULL", "\\N", ' a,"b" \r\n', "%0A", "﻿名", "Deleted:gdpr", "deleted:gdpr", None]
+GROUPS = ["-", "WATCH", "watch", "WATCH ", "", "RÉV", "RE\u0301V", 'a,"b"\\\n', "null"]
+NAMES = ["", "NULL", "\\N", ' a,"b" \r\n', "%0A", "\ufeff名", "Deleted:gdpr", "deleted:gdpr", None]
 TIMES = [
     utc(text)
     for text in (
@@ -45,7 +45,8 @@ STARTS = [
 EXPIRIES = [*STARTS[3:], "2024-04-09T23:30:00-13:00", "2024-04-10 12:00:00.1", "2024-4-11 02:00:00", "2099-12-31"]
 UNREADABLE = [None, "", "2024", "10:00:00", "2024-02-30", " 2024-03-01", "2024-03-01\n", "2024-05-01 24:00:00"]
 RUNS = [
-    *(utc(text) for text in ("2024-03-30 03:30", "2024-03-31 02:30", "2024-03-31 03:30", "2024-04-03", "2024-04-03 12:00")),
+    *(utc(text) for text in ("2024-03-30 03:30", "2024-03-31 02:30", "2024-03-31 03:30")),
+    *(utc(text) for text in ("2024-04-03 00:00", "2024-04-03 12:00")),
     *(utc("2024-04-02 20:03") + timedelta(hours=hours) for hours in (0, 1, 2, 3, 4, 5, 8, 9, 10, 170)),
 ]
 
@@ -59,14 +60,22 @@ def awkward_tables(seed):
         if chance.random() < 0.5:
             return "FALSE", False, 0, "-"
         null = [None] if nullable else []
-        return pick(["TRUE", "FALSE", "true", *null]), pick([True, False, None]), pick([0, 2, 10, *null]), pick(GROUPS + null)
+        barred = pick(["TRUE", "FALSE", "true", *null])
+        return barred, pick([True, False, None]), pick([0, 2, 10, *null]), pick(GROUPS + null)
 
     def repeated(rows):
         return rows + chance.sample(rows, len(rows) // 8)
 
     def account(username, wallet):
         name = pick(NAMES) if chance.random() < 0.6 else "Ann"
-        return username, wallet, name, pick([*TIMES[:3], *TIMES, None]), pick([True, False, None]), pick([False, None, True])
+        signup_date = pick([*TIMES[:3], *TIMES, None])
+        return username, wallet, name, signup_date, pick([True, False, None]), pick([False, None, True])
+
+    def review():
+        return pick(USERNAMES[10:]), pick([*GROUPS, None]), pick(["a", "b", None]), pick([*TIMES, None])
+
+    def customer():
+        return pick([*WALLETS, None]), *attributes(nullable=True)
 
     def bonus():
         start, expiry = (pick(texts if chance.random() < 0.9 else UNREADABLE) for texts in (STARTS, EXPIRIES))
@@ -86,14 +95,13 @@ def awkward_tables(seed):
 
     accounts = [account(*pair) for pair in zip(USERNAMES, reversed(WALLETS))]
     accounts += [account(pick(USERNAMES), pick([*WALLETS, None])) for _ in range(14)]
-    reviews = [(pick(USERNAMES[10:]), pick([*GROUPS, None]), pick(["a", "b", None]), pick([*TIMES, None])) for _ in range(150)]
     return {
         "user_accounts": repeated(accounts),
         "known_customers": repeated([(wallet,) for wallet in [*WALLETS[2:], None]]),
-        "reviews": repeated(reviews),
+        "reviews": repeated([review() for _ in range(150)]),
         "bonuses": repeated([bonus() for _ in range(500)]),
-        "sync_state": repeated([(pick([*WALLETS, None]), *attributes(True), pick(["database", None])) for _ in range(40)]),
-        "daily_feed": repeated([(pick([*WALLETS, None]), *attributes(True)) for _ in range(50)]),
+        "sync_state": repeated([(*customer(), pick(["database", None])) for _ in range(40)]),
+        "daily_feed": repeated([customer() for _ in range(50)]),
         "audit_log": repeated([logged() for _ in range(250)]),
         "snapshot_feed": repeated([(pick(WALLETS), *attributes(False), pick(RUNS[5:9])) for _ in range(110)]),
         "receipts": repeated([receipt() for _ in range(120)]),
@@ -115,5 +123,5 @@ def _body(chance):
     ]
     envelope = {"CallbackURL": pick(["https://example.invalid", "x", "x", "", None, 1])}
     text = json.dumps(envelope | {"CustomerNewAttributesValuesList": customers}, ensure_ascii=pick([True, False]))
-    corrupted = [None, "", "[]", text[:-9], f"{text} x", text.replace("-7", "1.5"), text.replace("Value\"", "value\"", 1)]
+    corrupted = [None, "", "[]", text[:-9], f"{text} x", text.replace("-7", "1.5"), text.replace("ID", "Id", 1)]
     return text if chance.random() < 0.8 else pick(corrupted)

@@ -123,8 +123,12 @@ def test_callbacks_settle_accepted_requests(spark):
         (4, utc("2024-04-11"), True, []),
         (9, answered, True, []),
     ]
-    tables = frame(spark, "receipts", sent), frame(spark, CALLBACK_SCHEMA, callbacks), frame(spark, "request_archive", [(3,)])
-    outcomes = accepted_request_outcomes(*tables, NOW)
+    outcomes = accepted_request_outcomes(
+        frame(spark, "receipts", sent),
+        frame(spark, CALLBACK_SCHEMA, callbacks),
+        frame(spark, "request_archive", [(3,)]),
+        NOW,
+    )
     assert bag(outcomes.select("request_id", "outcome", "applied_customers", "wait_seconds", "archived")) == bag(
         [
             (1, "applied", 2, 60, False),

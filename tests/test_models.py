@@ -78,7 +78,7 @@ def test_planted_incidents_are_told_apart_and_ordinary_runs_pass(spark, tmp_path
         for hour in range(240)
         for number in range(20)
     ]
-    judged = abnormal_run_detection(spark, write_tables(tmp_path, audit_log=log, receipts=receipts))
+    rated = abnormal_run_detection(spark, write_tables(tmp_path, audit_log=log, receipts=receipts))
     incidents = {campaign: "surge", broken: "broken_source", outage: "delivery_outage"}
     expected = [(start + hour * HOUR, incidents.get(hour, "normal")) for hour in range(240)]
-    assert bag(judged.select("update_time", "verdict")) == bag(expected)
+    assert bag(rated.select("update_time", "verdict")) == bag(expected)

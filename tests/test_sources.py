@@ -5,7 +5,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import functions as F
 
 from attrsync.sources import csv_staging
 from attrsync.sources.inputs import Inputs
@@ -66,8 +65,8 @@ def test_a_split_replaces_only_the_named_tables(spark, tmp_path):
 
 def test_csv_staging_alters_no_value(spark, tmp_path):
     # Text made up to trip CSV readers.
-    texts = [None, "", " ", "\\N", "NULL", '"', '""', 'a,"b"', "\\", "\r", "x\r\ny\n", "%0A", "%", "\0", "﻿a", "#", "text"]
-    texts += ["\t名\U0001f600 ", "long" * 100_000]
+    texts = [None, "", " ", "\\N", "NULL", '"', '""', 'a,"b"', "\\", "\r", "x\r\ny\n", "%0A", "%", "\0"]
+    texts += ["\ufeffa", "#", "text", "\t名\U0001f600 ", "long" * 100_000]
     moments = [None, utc("2024-11-03 04:30:00.000001"), utc("1850-01-01"), utc("9999-12-31 23:59:59.999999")]
     wide = frame(spark, "text string, at timestamp", [(text, moment) for text in texts for moment in moments])
     for number, rows in enumerate([wide, wide.select("text")]):
@@ -109,7 +108,8 @@ def test_settings_cannot_alter_a_statement(spark):
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -118,4 +118,4 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 
 def test_labels_cannot_leave_the_table_folder(spark, table):
     with pytest.raises(ValueError, match="label"):
-        table.append(spark.range(1).select(F.col("id")), "../elsewhere")
+        table.append(spark.range(1), "../elsewhere")
