@@ -58,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     missed.add_argument("--last", type=_time, default=now, help="no run after this time (default: now)")
     add("follow", _follow).add_argument("landing", help="the folder into which whole snapshots are moved")
     add("purge", _purge)
+    add("compact", _compact).add_argument("--cutoff", type=_time, required=True, help="keep the log whole from here on")
     add("jobs", _list_jobs, needs_settings=False)
     job = add("run", _run_job, needs_settings=False)
     job.add_argument("job", choices=all_jobs(), metavar="job")
@@ -97,8 +98,14 @@ def _purge(options: argparse.Namespace) -> None:
     tables = store.tables()
     erased = erased_wallets(Inputs(spark, settings.tables)["user_accounts"], settings.eligibility)
     removed = purge(erased, tables).agg(*map(total, tables)).first().asDict()
-    superseded = [folder for table in tables.values() for folder in table.superseded_folders()]
-    print(json.dumps({"removed": removed, "folders_to_expire": superseded}))
+    print(json.dumps({"removed": removed, "folders_to_expire": store.superseded_folders()}))
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Thin out the old audit log, merge the small writes of past runs, and list the folders no longer needed."""
+    store = SyncStore(get_session(), options.settings)
+    store.compact(options.cutoff)
+    print(json.dumps({"folders_to_expire": store.superseded_folders()}))
 
 
 def _list_jobs(options: argparse.Namespace) -> None:

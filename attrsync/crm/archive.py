@@ -20,7 +20,7 @@ from attrsync.crm.protocol import (
 from attrsync.functions.values import first_label
 from attrsync.operators.joins import lookup, not_matching
 from attrsync.plans.receipts import acknowledged_customers, is_acknowledged
-from attrsync.sources.schemas import ATTRIBUTE_TYPES, LONG, declare
+from attrsync.sources.schemas import ATTRIBUTE_TYPES, TEXT, declare
 
 # Leaves are variants: a string field would take numbers and objects too, and hide a missing key behind a null.
 _LEAF = VariantType()
@@ -28,7 +28,10 @@ _ATTRIBUTE = declare(**{FIELD_NAME: _LEAF, VALUE: _LEAF})
 _CUSTOMER = declare(**{CUSTOMER_ID: _LEAF, ATTRIBUTE_LIST: ArrayType(_ATTRIBUTE)})
 REQUEST_SCHEMA = declare(**{CUSTOMER_LIST: ArrayType(_CUSTOMER), CALLBACK_URL: _LEAF})
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark stops reading after the first JSON value. To notice text beyond it, a body is read as the first of two list
+# elements; the second is a seal with the body's own hash, which the body cannot forge.
+_SEALED = declare(elements=ArrayType(declare(REQUEST_SCHEMA, _seal=TEXT)), malformed=TEXT)
+_STRICT_JSON = {"allowSingleQuotes": False, "allowNonNumericNumbers": False, "columnNameOfCorruptRecord": "malformed"}
 # The variant types of whole numbers; those beyond 64 bits are read as decimals.
 _WHOLE_NUMBER_TYPES = ("BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39)))
 
@@ -39,15 +42,12 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     A body is readable if it is exactly one JSON object of the request's shape, with text for ids and field names
     and text, booleans, integers or null for values. Other keys are ignored.
     """
-    # Spark stops reading after the first JSON value. To notice text beyond it, the body is read as the first of
-    # two list elements; the second holds the body's own hash, which the body cannot forge.
-    seal = F.xxhash64("body")
-    sealed = F.concat(F.lit("["), "body", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    elements = F.from_json(sealed, ArrayType(declare(REQUEST_SCHEMA, _seal=LONG)), _STRICT_JSON)
-    # Behind a generator, so that the optimizer cannot copy the parsing into every expression that uses it.
-    parsed = requests.withColumn("_elements", F.explode(F.array(elements)))
-    request = F.get("_elements", 0)
-    is_whole = (F.size("_elements") == 2) & (F.get("_elements", 1)["_seal"] == seal)
+    seal = F.xxhash64("body").cast("string")
+    sealed = F.concat(F.lit('{"elements":['), "body", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    # Both costly steps sit behind a generator, so that the optimizer cannot copy them into each of their uses.
+    parsed = requests.select("*", F.inline(F.array(F.from_json(sealed, _SEALED, _STRICT_JSON))))
+    request = F.get("elements", 0)
+    is_whole = F.isnull("malformed") & (F.size("elements") == 2) & (F.get("elements", 1)["_seal"] == seal)
     readable = is_whole & F.forall(request[CUSTOMER_LIST], _is_customer)
     return parsed.select(
         *requests.columns,

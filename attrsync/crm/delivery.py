@@ -7,6 +7,7 @@ so receiving it twice does no harm.
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -40,6 +41,8 @@ _POSTED = declare(
     }
 )
 
+_REQUESTS_PER_TASK = 100
+
 # The sending code travels with its tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
 
@@ -58,14 +61,13 @@ class Delivery:
         With ``split_rejected``, a request that is refused for its content is halved again and again, within its
         task, until the offending customers stand alone.
         """
-        requests = requests.select("batch_id", "customer_ids", "body")
-        if lanes := self.connection.lanes:
-            requests = requests.repartitionById(lanes, (F.col("batch_id") % lanes).cast("int"))
-            requests = requests.sortWithinPartitions("batch_id")
-        posted = requests.mapInArrow(partial(_send_lane, self.connection, attempt, split_rejected), _POSTED)
+        send = partial(_send_lane, self.connection, attempt, split_rejected)
         run_time = instant(self.run_time)
         identified = {"request_id": F.xxhash64(run_time, "customer_ids"), "run_time": run_time, "outcome": outcome()}
-        return self.receipts.append(posted.withColumns(identified))
+        label = f"post-{uuid.uuid4().hex}"
+        for wave in _waves(requests.select("batch_id", "customer_ids", "body"), self.connection.lanes):
+            self.receipts.append(wave.mapInArrow(send, _POSTED).withColumns(identified), label)
+        return self.receipts.read_labelled(label)
 
     def post_until_acknowledged(self, payload: Payload, patience: int = 3) -> DataFrame:
         """Batch and post the unacknowledged customers anew until none is left.
@@ -99,6 +101,21 @@ def rejected_alone(receipts: DataFrame) -> DataFrame:
     return per_customer(receipts.where((F.col("status_code") == REJECTED) & (F.size("customer_ids") == 1)))
 
 
+def _waves(requests: DataFrame, lanes: int | None) -> Iterator[DataFrame]:
+    """The requests in portions to be posted one after another, each with one partition per lane.
+
+    However many requests there are, a task then holds few, and losing it means sending only those again.
+    """
+    if lanes is None:
+        yield requests
+        return
+    requests, batch_id = materialize(requests), F.col("batch_id")
+    batches, size = requests.agg(F.zeroifnull(F.max(batch_id) + 1)).first()[0], lanes * _REQUESTS_PER_TASK
+    for first in range(0, batches, size):
+        wave = requests.where(batch_id.between(first, first + size - 1))
+        yield wave.repartitionById(lanes, (batch_id % lanes).cast("int")).sortWithinPartitions(batch_id)
+
+
 def _send_lane(
     connection: Connection, attempt: int, split_rejected: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -35,8 +35,10 @@ class Connection:
     def __post_init__(self) -> None:
         if self.pause_seconds < 0 or self.timeout_seconds <= 0:
             raise ValueError("the pause must not be negative and the timeout must be positive")
-        if self.pause_seconds and not self.lanes:
+        if self.lanes is None and self.pause_seconds:
             raise ValueError("a pause needs a fixed number of lanes")
+        if self.lanes is not None and self.lanes < 1:
+            raise ValueError("sending needs at least one lane")
         # An HTTP client would quote such a key in its error message.
         if not (self.api_key.isascii() and self.api_key.isprintable()):
             raise ValueError("the API key holds characters that no header can")

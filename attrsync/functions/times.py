@@ -15,7 +15,7 @@ DAY = timedelta(days=1)
 # A readable date: a full day, then optionally a time, a fraction and a zone. Spark's own cast is more lenient and
 # would read '2024' as New Year and '10:00:00' as today.
 _READABLE = (
-    r"\A\d{4}-\d\d?-\d\d?"
+    r"\A(?!0000)\d{4}-\d\d?-\d\d?"
     r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?(?:Z| UTC|[+-]\d\d:\d\d)?)?\z"
 )
 _LONGEST_BARE_DAY = len("2024-01-01")

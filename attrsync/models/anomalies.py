@@ -9,6 +9,8 @@ The usual level of each measure is learned per hour of the day, from medians, so
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -26,12 +28,12 @@ _DEFAULTS = {BARRED: "FALSE", AT_LIMIT: False, UNCLAIMED: 0, GROUP: NO_GROUP, "e
 _CLEARED = "_cleared"
 _FAILED = "failed_requests"
 
-# Scales a median absolute deviation to the standard deviation of a normal distribution.
-_DEVIATION_TO_SPREAD = 1.4826
+# The spread is read off this quantile of the runs, so that recurring events such as campaigns count as ordinary.
+_ORDINARY_SHARE = 0.95
 # Even a measure that has been perfectly steady may move by this share.
 _LEAST_SPREAD = 0.1
 # A measure is abnormal this many standard deviations above its usual amount.
-DEFAULT_THRESHOLD = 6.0
+DEFAULT_THRESHOLD = 5.0
 
 BROKEN_SOURCE = "broken_source"
 BASELINE_SCHEMA = declare(measure=TEXT, hour=INT, usual=LONG, spread=DoubleType())
@@ -63,7 +65,8 @@ def learn_baseline(measures: DataFrame) -> DataFrame:
     runs = measures.withColumn("hour", utc_hour(UPDATE_TIME))
     usual = runs.groupBy("measure", "hour").agg(_median(F.col("amount")).alias("usual"))
     all_day = _median(F.col("amount"))
-    observed_spread = _median(F.abs(F.log1p("amount") - F.log1p("usual"))) * _DEVIATION_TO_SPREAD
+    ordinary_excess = F.percentile_approx(F.log1p("amount") - F.log1p("usual"), _ORDINARY_SHARE)
+    observed_spread = ordinary_excess / NormalDist().inv_cdf(_ORDINARY_SHARE)
     spread = F.sqrt(F.greatest(observed_spread**2 - 1 / (all_day + 1), F.lit(_LEAST_SPREAD**2)))
     overall = lookup(runs, usual, ["measure", "hour"]).groupBy("measure")
     hours = overall.agg(all_day.alias("all_day"), spread.alias("spread")).withColumn(

@@ -17,6 +17,7 @@ from attrsync.sources.scratch import materialize
 # k-means can settle on a poor split, so the best of several starts is kept.
 _SEEDS = (1, 2, 3)
 _MOST_ITERATIONS = 60
+_ROWS_FOR_ALL_ACCOUNTS = 10_000
 
 
 def bonus_habits(bonuses: DataFrame) -> DataFrame:
@@ -63,8 +64,12 @@ def _centres(points: DataFrame, segments: int) -> list[list[float]]:
     first_points = points.take(segments + 1)
     if len(first_points) <= segments:
         return [row.point for row in first_points]
-    weighted = points.withColumn("features", array_to_vector(F.col("point")))
-    starts = (KMeans(k=segments, weightCol="count", seed=seed, maxIter=_MOST_ITERATIONS) for seed in _SEEDS)
+    # k-means picks its starting centres by rows, not by weights, and would waste one on a lone outlier. So a
+    # common point is spread over several rows.
+    copies = F.ceil(F.col("count") * _ROWS_FOR_ALL_ACCOUNTS / points.agg(F.sum("count")).first()[0]).cast("int")
+    weights = F.explode(F.array_repeat(F.col("count") / copies, copies))
+    weighted = materialize(points.select(array_to_vector(F.col("point")).alias("features"), weights.alias("weight")))
+    starts = (KMeans(k=segments, weightCol="weight", seed=seed, maxIter=_MOST_ITERATIONS) for seed in _SEEDS)
     models = together(points.sparkSession, *(partial(start.fit, weighted) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]

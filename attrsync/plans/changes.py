@@ -42,7 +42,7 @@ def changed_or_conflicting_rows(snapshot: DataFrame, state: DataFrame) -> DataFr
 
 def full_refresh_rows(snapshot: DataFrame) -> DataFrame:
     """The rows of a full refresh: those without a twin in the snapshot, changed or not, tagged with their origin."""
-    return singletons(snapshot).withColumn(STATUS, F.lit(FROM_DATABASE))
+    return singletons(snapshot.dropna(subset=WALLET)).withColumn(STATUS, F.lit(FROM_DATABASE))
 
 
 def changed_customers(snapshot: DataFrame, state: DataFrame) -> DataFrame:

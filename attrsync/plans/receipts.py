@@ -115,8 +115,8 @@ def unacknowledged_updates(log: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def deadline_status(requests: DataFrame, receipts: DataFrame, grace: timedelta = HOUR) -> DataFrame:
-    """Each request with its attempts between its run and its deadline, and whether it is ``overdue``."""
+def overdue_requests(requests: DataFrame, receipts: DataFrame, grace: timedelta = HOUR) -> DataFrame:
+    """The requests that were not acknowledged between their run and their deadline, with the attempts in that time."""
     due = requests.select("request_id", "run_time").distinct().withColumn("deadline", shifted("run_time", grace))
     attempts = lookup(receipts.select(*ATTEMPT), due, ["request_id"], "inner")
     timely = attempts.where("sent_at >= run_time AND sent_at < deadline")
@@ -126,6 +126,8 @@ def deadline_status(requests: DataFrame, receipts: DataFrame, grace: timedelta =
         .agg(
             F.count_distinct("sent_at").alias("attempts"),
             F.max("sent_at").alias("last_attempt"),
-            (~F.bool_or(is_acknowledged())).alias("overdue"),
+            F.bool_or(is_acknowledged()).alias("acknowledged"),
         )
+        .where("NOT acknowledged")
+        .drop("acknowledged")
     )

@@ -11,7 +11,8 @@ class Files:
     """The Hadoop file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -24,7 +25,12 @@ class Files:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match ``pattern``, sorted."""
-        return sorted(status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or ())
+        found = self._system.globStatus(self._path(pattern))
+        if not found:
+            return []
+        # Joined inside the JVM: fetching thousands of paths one by one would take seconds.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return sorted(getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n"))
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from attrsync.functions.times import HOUR
 from attrsync.operators.joins import matching
 from attrsync.operators.rowsets import pool
-from attrsync.plans.receipts import ATTEMPT, deadline_status, outcome
+from attrsync.plans.receipts import ATTEMPT, outcome, overdue_requests
 from attrsync.sources.tables import Table
 from attrsync.streaming.copies import distinct_rows
 from attrsync.streaming.sinks import KeyedTable, LiveTable, compact
@@ -47,14 +48,14 @@ def live_overdue_requests(requests: DataFrame, receipts: DataFrame, folder: str,
     events = pool([requests.select("request_id", "run_time"), receipts.select(*ATTEMPT)])
     seen = Table(spark, f"{folder}/seen", events.schema)
 
-    def assess(rows: DataFrame) -> DataFrame:
-        return deadline_status(rows.dropna(subset="run_time"), rows.dropna(subset="sent_at"), grace)
+    def overdue(rows: DataFrame) -> DataFrame:
+        return overdue_requests(rows.dropna(subset="run_time"), rows.dropna(subset="sent_at"), grace)
 
-    verdicts = KeyedTable(spark, f"{folder}/alerts", assess(seen.read()).schema, ["request_id"])
+    alerts = KeyedTable(spark, f"{folder}/alerts", overdue(seen.read()).schema, ["request_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = seen.append(batch.distinct())
-        verdicts.upsert(assess(matching(seen.read(), arrived, ["request_id"])), batch_id)
+        touched = partial(matching, other=seen.append(batch.distinct()), keys=["request_id"])
+        alerts.revise(touched(alerts.read()), overdue(touched(seen.read())), batch_id)
         compact(seen, DataFrame.distinct)
 
-    return LiveTable(events, folder, update, lambda: verdicts.read().where("overdue").drop("overdue"))
+    return LiveTable(events, folder, update, alerts.read)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from attrsync.operators.rowsets import first_per_key
-from attrsync.sources.schemas import LONG, declare
+from attrsync.operators.rowsets import first_per_key, presence
+from attrsync.sources.schemas import FLAG, LONG, declare
 from attrsync.sources.tables import Table
 
 # A table is rewritten as a whole once it consists of this many writes.
@@ -45,24 +45,35 @@ class LiveTable:
 
 
 class KeyedTable:
-    """One row per key. An upsert writes just its own rows, and readers take each key's latest."""
+    """One row per key. A batch writes just the rows that it changes, and readers take each key's latest.
+
+    Repeating a batch changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
-        self._table = Table(spark, path, declare(schema, _batch=LONG))
+        self._table = Table(spark, path, declare(schema, _batch=LONG, _withdrawn=FLAG))
         self._columns = schema.names
         self._keys = keys
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Replace or insert ``rows``, which are unique by key. Repeating a batch changes nothing."""
-        self._table.append(rows.withColumn("_batch", F.lit(batch_id)))
-        compact(self._table, self._latest)
+        """Replace or insert ``rows``, which are unique by key."""
+        self._write(rows.withColumn("_withdrawn", F.lit(False)), batch_id)
+
+    def revise(self, stored: DataFrame, wanted: DataFrame, batch_id: int) -> None:
+        """Turn ``stored``, a part of this table, into ``wanted``: write what is new and withdraw what is gone."""
+        differences = presence(self._columns, _stored=stored, _wanted=wanted).where("_stored != _wanted")
+        self._write(differences.withColumnRenamed("_stored", "_withdrawn"), batch_id)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._latest(self._table.read()).select(*self._columns)
+        return self._standing(self._table.read()).select(*self._columns)
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        self._table.append(rows.withColumn("_batch", F.lit(batch_id)))
+        compact(self._table, self._standing)
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self._keys, [F.negative("_batch")])
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self._keys, [F.negative("_batch"), F.col("_withdrawn")]).where("NOT _withdrawn")
 
 
 def compact(table: Table, condense: Callable[[DataFrame], DataFrame]) -> None:

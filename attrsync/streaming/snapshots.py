@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,34 +64,29 @@ def live_change_events(snapshots: DataFrame, folder: str) -> LiveTable:
     """
     spark = snapshots.sparkSession
     observations = Table(spark, f"{folder}/observations", snapshots.schema)
-    schema = _comparisons(observations.read(), _EPOCH).schema
-    comparisons = KeyedTable(spark, f"{folder}/events", schema, [WALLET, "as_of"])
+    schema = _events_since(observations.read(), _EPOCH).schema
+    events = KeyedTable(spark, f"{folder}/events", schema, [WALLET, "as_of", "attribute"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = observations.append(batch)
         if times := _snapshot_times(arrived):
-            comparisons.upsert(_comparisons(matching(observations.read(), arrived, [WALLET]), times[0]), batch_id)
+            touched = partial(matching, other=arrived, keys=[WALLET])
+            stored = touched(events.read().where(F.col("as_of") >= instant(times[0])))
+            events.revise(stored, _events_since(touched(observations.read()), times[0]), batch_id)
         compact(observations, DataFrame.distinct)
 
-    def events() -> DataFrame:
-        changes = per_attribute(comparisons.read().where("old != new"))
-        return changes.select(WALLET, "as_of", "attribute", "previous_as_of", "old_value", "new_value")
+    return LiveTable(snapshots, folder, update, events.read)
 
-    return LiveTable(snapshots, folder, update, events)
 
-
-def _comparisons(rows: DataFrame, since: datetime) -> DataFrame:
-    """Each observation from ``since`` on beside the one before it; of conflicting rows the least counts."""
-    is_open = F.col("as_of") >= instant(since)
-    # All older rows of a wallet share one slot, so only the latest of them is shuffled.
-    slotted = rows.withColumn("slot", F.when(is_open, F.col("as_of")))
+def _events_since(rows: DataFrame, since: datetime) -> DataFrame:
+    """Compare each observation from ``since`` on with the one before it; of conflicting rows the least counts."""
+    # All older rows of a wallet share one slot, so its window holds the latest of them and one row per snapshot.
+    slotted = rows.withColumn("slot", F.when(F.col("as_of") >= instant(since), F.col("as_of")))
     resolved = first_per_key(slotted, [WALLET, "slot"], [*newest_first("as_of"), *nulls_last(*ATTRIBUTES)])
     order = Window.partitionBy(WALLET).orderBy("as_of")
     values = F.struct(*ATTRIBUTES)
-    return resolved.select(
-        WALLET,
-        "as_of",
-        F.lag("as_of").over(order).alias("previous_as_of"),
-        F.lag(values).over(order).alias("old"),
-        values.alias("new"),
-    ).where(is_open)
+    pairs = resolved.withColumns(
+        {"previous_as_of": F.lag("as_of").over(order), "old": F.lag(values).over(order), "new": values}
+    )
+    changes = per_attribute(pairs.where("old != new"))
+    return changes.select(WALLET, "as_of", "attribute", "previous_as_of", "old_value", "new_value")

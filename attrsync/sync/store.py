@@ -10,6 +10,7 @@ from attrsync.columns import UPDATE_TIME
 from attrsync.crm.delivery import RECEIPT_SCHEMA
 from attrsync.functions.times import in_utc, instant
 from attrsync.operators.joins import not_matching
+from attrsync.plans.history import retained_rows
 from attrsync.sources.inputs import Location
 from attrsync.sources.schemas import TEXT, TIME, customer_schema, declare
 from attrsync.sources.tables import Table
@@ -78,6 +79,17 @@ class SyncStore:
             if role in self._inputs:
                 table.adopt(self._inputs[role])
 
+    def compact(self, cutoff: datetime) -> None:
+        """Rewrite the tables that grow with every run. The log keeps what restores any state from ``cutoff`` on."""
+        self.take_over()
+        self.log.replace(retained_rows(self.log.read(), cutoff), "retention")
+        for table in (self.receipts, self.quarantine):
+            table.replace(table.read().hint("rebalance"))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of all five tables that only earlier versions need."""
+        return [folder for table in self.tables().values() for folder in table.superseded_folders()]
+
     def as_inputs(self) -> dict[str, Location]:
         """The sync's inputs together with its current state, log and receipts, as reports read them."""
         own = {"sync_state": self.state, "audit_log": self.log, "receipts": self.receipts}

@@ -88,7 +88,8 @@ def test_turns_keep_their_distance_whenever_lanes_ask(requests):
     assert all(later - earlier >= 2 for earlier, later in pairwise(starts))
 
 
-def test_the_pause_holds_across_tasks(payload, receipts):
+def test_the_pause_holds_across_tasks_and_waves(payload, receipts, monkeypatch):
+    monkeypatch.setattr("attrsync.crm.delivery._REQUESTS_PER_TASK", 1)
     connection = Connection(StandInEndpoint(), API_KEY, pause_seconds=1, lanes=3)
     sent_at = values(Delivery(connection, receipts, NOW).post(payload.requests()), "sent_at")
     assert len(sent_at) == 6

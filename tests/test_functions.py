@@ -32,6 +32,7 @@ UNREADABLE = [
     "2023-02-29",
     "2024-13-01",
     "0000-00-00 00:00:00",
+    "0000-01-01",
     "2024-03-01Z",
     "2024-03-01 10:00",
     "2024-03-01 24:00:00",

@@ -62,6 +62,7 @@ def test_anything_but_one_well_shaped_object_is_unreadable(spark):
     texts += [f'{good},{{"_seal":0}}]', good.replace('"', "'"), good.replace("CustomerID", "customerid")]
     texts += [good.replace(": 1}", f": {value}}}") for value in ("1.0", "1e2", "01", "NaN", "[]", "{}")]
     texts += [good.replace(', "Value": 1', ""), good.replace('"w"', "5"), good.replace('"f"', "null")]
+    texts += [good.replace("{", '{"CustomerNewAttributesValuesList": [null}], ', 1)]
     shapes = [None, 1, [], {"CustomerID": "w"}, *({"CustomerID": "w", "Attributes": a} for a in ("", {}, [None], [1]))]
     texts += [json.dumps(envelope(customer("fine"), shape)) for shape in shapes]
     parsed = archive.parse_bodies(archived(spark, [*texts, good]))

@@ -80,7 +80,8 @@ def test_a_late_receipt_withdraws_its_alert(spark, tmp_path):
     assert bag(alerts.catch_up()) == bag([(2, NOON, NOON + HOUR, 1, NOON)])
 
 
-def test_a_late_observation_rewrites_the_events_around_it(spark, tmp_path):
+def test_a_late_observation_rewrites_the_events_around_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("attrsync.streaming.sinks._COMPACT_AFTER", 2)
     feed = Landing(spark, tmp_path, "snapshot_feed")
     events = live_change_events(feed.stream, str(tmp_path))
     feed.receive(observed("w", 1, 0), observed("w", 2, 2))

@@ -1,5 +1,6 @@
 """Whole runs: what they store, and that no failure loses an update."""
 
+import shutil
 from dataclasses import replace
 
 import pytest
@@ -147,6 +148,17 @@ def test_a_catch_up_resumes_with_the_first_unfinished_run(spark, settings, store
     assert bag(store.log.read().drop("status")) == bag([(*row("a", 1), NOON), (*row("a", 0), NOON + HOUR)])
 
 
+def test_a_store_carries_on_after_it_is_compacted_and_its_old_folders_expire(sync, store):
+    for hour in range(2):
+        sync([row("a", hour), row("b")], NOON + hour * HOUR)
+    store.compact(cutoff=NOON + 2 * HOUR)
+    for folder in store.superseded_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert [len(table.versions()) for table in store.tables().values()] == [1] * 5
+    assert customers_in(store.log) == bag([row("a", 1), row("b")]) and store.receipts.read().count() == 2
+    assert sync([row("a", 1), row("b")], NOON + 2 * HOUR).changes.isEmpty()
+
+
 def test_a_purge_removes_erased_wallets_and_nothing_else(spark, tmp_path):
     state = Table(spark, str(tmp_path / "state"), CUSTOMER)
     state.replace(frame(spark, CUSTOMER, [row("gone"), row("gone"), row("GONE"), row(None), row(None)]))
