@@ -17,9 +17,9 @@ from attrsync.crm.protocol import (
     VALUE,
     RequestFormat,
 )
+from attrsync.crm.receipts import acknowledged_customers, is_acknowledged
 from attrsync.functions.values import first_label
 from attrsync.operators.joins import lookup, not_matching
-from attrsync.plans.receipts import acknowledged_customers, is_acknowledged
 from attrsync.sources.schemas import ATTRIBUTE_TYPES, TEXT, declare
 
 # Leaves are variants: a string field would take numbers and objects too, and hide a missing key behind a null.

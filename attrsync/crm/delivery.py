@@ -23,11 +23,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from attrsync.columns import WALLET
 from attrsync.crm.payloads import Payload
 from attrsync.crm.protocol import REJECTED
+from attrsync.crm.receipts import is_acknowledged, outcome, per_customer
 from attrsync.crm.sending import Connection, Sender
 from attrsync.functions.times import instant
 from attrsync.operators.joins import lookup
 from attrsync.operators.rowsets import pool
-from attrsync.plans.receipts import is_acknowledged, outcome, per_customer
 from attrsync.sources.schemas import INT, LONG, SCHEMAS, TEXT, declare
 from attrsync.sources.scratch import materialize
 from attrsync.sources.tables import Table

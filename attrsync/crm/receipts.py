@@ -131,3 +131,41 @@ def overdue_requests(requests: DataFrame, receipts: DataFrame, grace: timedelta
         .where("NOT acknowledged")
         .drop("acknowledged")
     )
+
+
+def stale_deliveries(receipts: DataFrame) -> DataFrame:
+    """The wallets whose last acknowledged request was a late retry that overwrote the values of a newer run."""
+    wallets = (
+        acknowledged_customers(receipts)
+        .dropna(subset=WALLET)
+        .groupBy(WALLET)
+        .agg(F.max(F.struct("sent_at", "run_time")).alias("last"), F.max("run_time").alias("overwritten_run"))
+    )
+    return wallets.where("last.run_time < overwritten_run").selectExpr(
+        WALLET, "last.run_time AS stale_run", "overwritten_run", "last.sent_at AS overwritten_at"
+    )
+
+
+def outages(receipts: DataFrame, min_attempts: int = 5) -> DataFrame:
+    """The stretches in which at least ``min_attempts`` attempts in a row failed, whatever their run.
+
+    ``recovered_at`` is the next acknowledgement, and null while the outage lasts.
+    """
+    instants = (
+        receipts.select(*ATTEMPT)
+        .distinct()
+        .groupBy("sent_at")
+        .agg(F.count("*").alias("attempts"), F.max(is_acknowledged().cast("int")).alias("answers"))
+    )
+    # Failures belong together if the same number of acknowledgements came before them.
+    ordered = scan(instants, [], "sent_at", period_number("sent_at", HOUR), following=["sent_at"], totals=["answers"])
+    stretches = (
+        ordered.where("answers = 0")
+        .groupBy("total_answers")
+        .agg(
+            F.min("sent_at").alias("started_at"),
+            F.max_by("next_sent_at", "sent_at").alias("recovered_at"),
+            F.sum("attempts").alias("failed_attempts"),
+        )
+    )
+    return stretches.where(F.col("failed_attempts") >= min_attempts).drop("total_answers")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import math
 import threading
 import time
@@ -14,6 +15,8 @@ from datetime import UTC, datetime
 from attrsync.crm.endpoints import Answer, Endpoint, Request, StandInEndpoint
 from attrsync.crm.protocol import CUSTOMER_LIST, DEFAULT_PAUSE_SECONDS, REJECTED, request_headers
 
+logger = logging.getLogger(__name__)
+
 # Turns lie this much further apart than the pause, to allow for executors whose clocks differ a little.
 _CLOCK_MARGIN = 1.05
 
@@ -96,7 +99,9 @@ class Sender:
         started = time.monotonic()
         try:
             answer = _post_within_timeout(connection.endpoint, request)
-        except OSError:
+        except OSError as error:
+            # Only the kind of error: its message might quote the request's headers.
+            logger.warning("batch %d got no answer: %s", batch_id, type(error).__name__)
             return receipt
         return receipt | {
             "status_code": answer.status_code,

@@ -13,11 +13,18 @@ from attrsync.crm.delivery import RECEIPT_SCHEMA, Delivery, last_attempts
 from attrsync.crm.endpoints import Request, StandInEndpoint, in_turn
 from attrsync.crm.payloads import Payload
 from attrsync.crm.protocol import ATTRIBUTE_LIST, CUSTOMER_LIST, FIELD_NAME, FIELD_NAMES, REJECTED, SUCCESS, VALUE
+from attrsync.crm.receipts import (
+    acknowledged_customers,
+    outages,
+    request_endings,
+    run_health,
+    stale_deliveries,
+    unacknowledged_updates,
+)
 from attrsync.crm.sending import Connection
 from attrsync.jobs.workspace import AS_OF, Data, Workspace
 from attrsync.operators.joins import lookup, matching
 from attrsync.operators.rowsets import upsert
-from attrsync.plans.receipts import acknowledged_customers, request_endings, run_health, unacknowledged_updates
 
 _TOO_MANY_REQUESTS = 429
 
@@ -94,3 +101,13 @@ def lost_updates(spark: SparkSession, data: Data) -> DataFrame:
     """Find the customers whose latest logged update was never acknowledged."""
     workspace = Workspace(spark, data)
     return unacknowledged_updates(workspace["audit_log"], workspace["receipts"])
+
+
+def stale_overwrites(spark: SparkSession, data: Data) -> DataFrame:
+    """Find the customers for whom a late retry of an older request overwrote newer values in the CRM."""
+    return stale_deliveries(Workspace(spark, data)["receipts"])
+
+
+def delivery_outages(spark: SparkSession, data: Data, *, min_attempts: int = 5) -> DataFrame:
+    """List the stretches in which the CRM acknowledged nothing, with their failed attempts and their end."""
+    return outages(Workspace(spark, data)["receipts"], min_attempts)

@@ -13,7 +13,7 @@ from attrsync.jobs.workspace import AS_OF, Data, Workspace
 from attrsync.operators.rowsets import pool
 from attrsync.operators.sketches import MembershipFilter
 from attrsync.plans.bonuses import with_load_verdict
-from attrsync.plans.quality import column_profiles, key_problems
+from attrsync.plans.quality import column_profiles, key_problems, orphans
 from attrsync.plans.snapshot import Sources
 from attrsync.sources.csv_staging import load_through_csv
 from attrsync.sources.statements import run_statement
@@ -106,6 +106,12 @@ def source_quality_report(spark: SparkSession, data: Data) -> DataFrame:
     return column_profiles({role: workspace[role] for role in (*Sources._fields, "sync_state", "daily_feed")})
 
 
+def orphan_source_rows(spark: SparkSession, data: Data) -> DataFrame:
+    """Count the reviews and bonus rows that reach no customer, because no account has their username."""
+    workspace = Workspace(spark, data)
+    return orphans(workspace["user_accounts"], review_rows=workspace["reviews"], bonus_rows=workspace["bonuses"])
+
+
 def approx_known_customer_filter(spark: SparkSession, data: Data, *, work_dir: str | None = None) -> DataFrame:
     """Store a Bloom filter of the CRM's customer list and screen every wallet against it. It misses nobody."""
     workspace = Workspace(spark, data, work_dir)

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from attrsync.columns import AT_LIMIT, BARRED, GROUP, NO_GROUP, UNCLAIMED, UPDATE_TIME
+from attrsync.crm.receipts import is_acknowledged
 from attrsync.functions.times import utc_hour
 from attrsync.functions.values import first_label
 from attrsync.operators.joins import lookup
 from attrsync.plans.changes import paired_attributes
-from attrsync.plans.receipts import is_acknowledged
 from attrsync.sources.schemas import INT, LONG, TEXT, declare
 
 # What each attribute becomes when its source says nothing about a customer; null counts as the same.

@@ -37,7 +37,8 @@ def sends(log: DataFrame) -> DataFrame:
 def validity_periods(log: DataFrame) -> DataFrame:
     """One row per stretch of a wallet's sends with equal attributes. Values that return start a new version."""
     order = along_sends()
-    sends_from_here = F.count("*").over(Window.partitionBy(WALLET).orderBy(F.desc(UPDATE_TIME)))
+    all_sends = F.count("*").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    sends_from_here = all_sends - F.row_number().over(order) + 1
     starts = sends(log).withColumn("remaining", sends_from_here).where(differs("old", "new"))
     return starts.select(
         WALLET,

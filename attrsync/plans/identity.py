@@ -36,10 +36,16 @@ def identity_clusters(accounts: DataFrame) -> DataFrame:
     links = accounts.select(USERNAME, WALLET).dropna(subset=WALLET).distinct()
     anchors = links.groupBy(USERNAME).agg(F.min(WALLET).alias("anchor"))
     anchored = materialize(lookup(links, anchors, [USERNAME]).select(WALLET, "anchor"))
-    roots = connected_components(anchored, WALLET, "anchor").toDF(WALLET, "root")
+    below_roots = connected_components(anchored, WALLET, "anchor").toDF(WALLET, "cluster_id")
+    linked = below_roots.union(below_roots.selectExpr(f"cluster_id AS {WALLET}", "cluster_id").distinct())
 
     # Counting a username at its anchor alone counts it once per cluster.
     wallets = anchored.groupBy(WALLET).agg(F.count_if(F.col(WALLET) == F.col("anchor")).alias("anchored"))
-    members = lookup(wallets, roots, [WALLET]).withColumn("cluster_id", F.coalesce("root", WALLET))
-    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("wallets"), F.sum("anchored").alias("usernames"))
-    return lookup(members, sizes, ["cluster_id"]).select(WALLET, "cluster_id", "wallets", "usernames")
+    members = materialize(lookup(wallets, linked, [WALLET]))
+    alone, clustered = members.where("cluster_id IS NULL"), members.where("cluster_id IS NOT NULL")
+    sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("wallets"), F.sum("anchored").alias("usernames"))
+    return (
+        lookup(clustered, sizes, ["cluster_id"])
+        .select(WALLET, "cluster_id", "wallets", "usernames")
+        .union(alone.selectExpr(WALLET, f"{WALLET} AS cluster_id", "1L AS wallets", "anchored AS usernames"))
+    )

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attrsync.columns import CUSTOMER_COLUMNS, WALLET
+from attrsync.columns import CUSTOMER_COLUMNS, USERNAME, WALLET
 from attrsync.functions.values import first_label, total
-from attrsync.operators.rowsets import pool, tag_origin
+from attrsync.operators.rowsets import pool, tag_origin, tally
 from attrsync.sources.schemas import CUSTOMER, check_schema
 from attrsync.sources.scratch import materialize
 
@@ -43,6 +43,12 @@ def key_problems(tables: Mapping[str, DataFrame], strict: bool = False) -> DataF
     return problems
 
 
+def orphans(accounts: DataFrame, **tables: DataFrame) -> DataFrame:
+    """The usernames, null included, that no account matches, with their number of rows in each named table."""
+    counts = tally([USERNAME], _accounts=accounts.dropna(subset=USERNAME), **tables)
+    return counts.where("_accounts = 0").drop("_accounts")
+
+
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts of rows, surplus copies, nulls, distinct values and untidy text for each column of each table.
 

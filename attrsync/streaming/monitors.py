@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from attrsync.crm.receipts import ATTEMPT, outcome, overdue_requests
 from attrsync.functions.times import HOUR
 from attrsync.operators.joins import matching
 from attrsync.operators.rowsets import pool
-from attrsync.plans.receipts import ATTEMPT, outcome, overdue_requests
 from attrsync.sources.tables import Table
 from attrsync.streaming.copies import distinct_rows
 from attrsync.streaming.sinks import KeyedTable, LiveTable, compact

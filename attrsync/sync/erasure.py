@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from attrsync.columns import WALLET
 from attrsync.concurrency import together
+from attrsync.crm.receipts import per_customer
 from attrsync.operators.joins import lookup
 from attrsync.operators.rowsets import tally
-from attrsync.plans.receipts import per_customer
 from attrsync.sources.scratch import materialize
 from attrsync.sources.tables import Table
 

@@ -18,12 +18,12 @@ from attrsync.columns import STATUS, SYNCED_AS_OF, UPDATE_TIME, WALLET
 from attrsync.concurrency import together
 from attrsync.crm.delivery import Delivery, rejected_alone
 from attrsync.crm.payloads import Payload
+from attrsync.crm.receipts import acknowledged_customers, is_acknowledged
 from attrsync.functions.times import in_utc, instant
 from attrsync.models import anomalies
 from attrsync.operators.joins import matching, not_matching
 from attrsync.operators.rowsets import tally, upsert
 from attrsync.plans.changes import changed_customers, changed_or_conflicting_rows, full_refresh_rows
-from attrsync.plans.receipts import acknowledged_customers, is_acknowledged
 from attrsync.plans.reconcile import reconcile
 from attrsync.plans.series import SnapshotSeries
 from attrsync.plans.snapshot import Sources, snapshot
@@ -132,7 +132,8 @@ class SyncRun:
         """The rows to send and the rows to hold back."""
         if self.settings.mode == Mode.RESEND_ALL:
             return full_refresh_rows(current), current.limit(0)
-        rows = materialize(changed_or_conflicting_rows(current, self._trusted_state()))
+        # Few rows are left of partitions sized for the whole snapshot; unbalanced, each would become a tiny file.
+        rows = materialize(changed_or_conflicting_rows(current, self._trusted_state()).hint("rebalance"))
         return rows.where("NOT conflicting").drop("conflicting"), rows.where("conflicting").drop("conflicting")
 
     def _trusted_state(self) -> DataFrame:

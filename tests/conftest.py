@@ -21,7 +21,8 @@ def spark():
         # No result may depend on the session's zone, so the tests run in one with an odd offset and summer time.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = get_session("local[*]", settings)
+    # A failed task gets a second attempt, as on a cluster.
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

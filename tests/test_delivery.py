@@ -1,6 +1,7 @@
 """Sending requests: headers, pace, timeouts, retries and receipts. No test opens a socket."""
 
 import json
+import os
 import threading
 from http.client import BadStatusLine
 from itertools import pairwise
@@ -10,6 +11,7 @@ from unittest import mock
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from attrsync.columns import WALLET
 from attrsync.crm.callbacks import CALLBACK_SCHEMA, accepted_request_outcomes
@@ -106,6 +108,18 @@ def test_bodies_arrive_unchanged_once_however_often_receipts_are_read(spark, pay
     assert bag(endpoint.received(spark).select("batch_id", "body")) == bag(requests.select("batch_id", "body"))
 
 
+def test_a_task_that_dies_midway_leaves_one_receipt_per_request(spark, payload, receipts, tmp_path):
+    def die_once(request):
+        if request.batch_id == 3 and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return 200
+
+    endpoint = StandInEndpoint(die_once).keeping_requests(spark, str(tmp_path / "inbox"))
+    stored = Delivery(Connection.to_stand_in(endpoint), receipts, NOW).post(payload.requests())
+    assert bag(stored.select("batch_id", "outcome")) == bag([(batch_id, "success") for batch_id in range(6)])
+    assert values(endpoint.received(spark), "batch_id").count(3) == 2
+
+
 def test_retrying_stops_when_the_crm_stays_down(payload, receipts):
     delivery = Delivery(Connection.to_stand_in(StandInEndpoint(in_turn(503))), receipts, NOW)
     assert values(delivery.post_until_acknowledged(payload, patience=2), "attempt") == [1] * 6 + [2] * 6
