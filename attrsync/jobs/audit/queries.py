@@ -34,7 +34,7 @@ def audit_log_retention(
 ) -> DataFrame:
     """Shrink a copy of the audit log while every state since ``cutoff`` stays restorable."""
     log = Workspace(spark, data, work_dir).copy_of("audit_log")
-    return log.replace(history.retained_rows(log.read(), cutoff), "retention")
+    return log.rewrite(lambda rows: history.retained_rows(rows, cutoff))
 
 
 def attribute_history(spark: SparkSession, data: Data, *, work_dir: str | None = None) -> DataFrame:

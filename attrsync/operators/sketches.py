@@ -16,6 +16,9 @@ _BITS_PER_KEY = 20
 _BITS_SET_PER_KEY = 6
 _WORD_BITS = 64
 
+# Each task yields one summary of frequent values and a single task merges them, so their number is bounded.
+_MOST_SUMMARIES = 8_000
+
 
 @dataclass(frozen=True)
 class MembershipFilter:
@@ -69,9 +72,7 @@ def frequent_values(rows: DataFrame, column: str, one_in: int) -> DataFrame:
     A second pass counts the candidates exactly and all other values as one, so the long tail is never shuffled.
     """
     values = rows.select(F.col(column).alias("value")).dropna()
-    # One summary per core rather than per file, since a single task merges them.
-    per_core = values.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    found = per_core.freqItems(["value"], support=1 / (2 * one_in)).first()[0]
+    found = values.coalesce(_MOST_SUMMARIES).freqItems(["value"], support=1 / (2 * one_in)).first()[0]
     # At most 2 * one_in rows.
     candidates = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"value": found}), values.schema))
     counts = (

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +42,8 @@ class Table:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        if re.search(r"[*?\[\]{}\\]", path):
+            raise ValueError(f"Spark would read this path as a pattern and not find the table again: {path}")
         self.spark = spark
         self.path = path
         self.schema = declare(**{field.name: field.dataType for field in schema})
@@ -59,6 +61,8 @@ class Table:
     def live_versions(self, up_to: int | None = None) -> list[Version]:
         """The writes that make up the table now, or as it stood after write number ``up_to``."""
         versions = [version for version in self.versions() if up_to is None or version.number <= up_to]
+        if up_to is not None and not any(version.number == up_to for version in versions):
+            raise LookupError(f"{self.path} has no version {up_to}; it may have expired")
         replacements = [index for index, version in enumerate(versions) if version.kind != "append"]
         return versions[max(replacements, default=0) :]
 
@@ -94,6 +98,11 @@ class Table:
         """Add ``rows`` without touching earlier files. Returns the added rows as stored."""
         return self._write(rows, "append", label)
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the table with ``change`` of it, as upkeep does. The last label carries over, to outlive expiry."""
+        versions = self.versions()
+        return self.replace(change(self.read()), versions[-1].label if versions else "")
+
     def adopt(self, location: Location) -> Table:
         """Start a new table as a copy of the data at ``location``; a table that exists already stays as it is.
 

@@ -27,7 +27,8 @@ def stream_table(
     if len(paths) != 1 or len(rows.inputFiles()) < portions:
         dealt = Table(spark, folder, schema)
         if not dealt.versions():
-            dealt.replace(rows.repartition(portions * spark.sparkContext.defaultParallelism))
+            files = max(rows.rdd.getNumPartitions(), portions * spark.sparkContext.defaultParallelism)
+            dealt.replace(rows.repartition(files))
         rows, paths = dealt.read(), dealt.location()
     files_per_portion = min(max(math.ceil(len(rows.inputFiles()) / portions), 1), _MOST_FILES_PER_PORTION)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_portion).parquet(paths[0])

@@ -79,4 +79,4 @@ class KeyedTable:
 def compact(table: Table, condense: Callable[[DataFrame], DataFrame]) -> None:
     """Fold a table's many small writes into one, so that reading it does not get slower with every batch."""
     if len(table.live_versions()) >= _COMPACT_AFTER:
-        table.replace(condense(table.read()))
+        table.rewrite(condense)

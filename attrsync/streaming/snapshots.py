@@ -38,7 +38,8 @@ def live_sync(spark: SparkSession, settings: SyncSettings, landing: str) -> Live
 
     def update(batch: DataFrame, batch_id: int) -> None:
         for as_of in _snapshot_times(batch):
-            run, rows = SyncRun(spark, settings, as_of), batch.where(F.col("as_of") == instant(as_of)).drop("as_of")
+            run = SyncRun(spark, settings, as_of, partial_snapshot=True)
+            rows = batch.where(F.col("as_of") == instant(as_of)).drop("as_of")
             # Tells a snapshot that this very batch synced before a stop from rows that really are late.
             claim = f"{folder}/claims/{batch_id}-{run_label(as_of)}"
             finished = store.last_finished_run()

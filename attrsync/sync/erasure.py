@@ -35,7 +35,8 @@ def purge(erased: DataFrame, tables: Mapping[str, Table]) -> DataFrame:
     """
     erased = materialize(erased.select(WALLET).dropna().distinct())
     removals = materialize(_occurrences(erased, tables))
-    together(erased.sparkSession, *(partial(_rewrite, table, erased) for table in tables.values()))
+    without_erased = partial(_without, erased=erased)
+    together(erased.sparkSession, *(partial(table.rewrite, without_erased) for table in tables.values()))
     if not _occurrences(erased, tables).where(sum(map(F.col, tables)) > 0).isEmpty():
         raise IncompletePurge("erased wallets remain; was a table written to during the purge?")
     return removals
@@ -50,10 +51,6 @@ def _occurrences(erased: DataFrame, tables: Mapping[str, Table]) -> DataFrame:
     return tally([WALLET], _erased=erased, **found).drop("_erased")
 
 
-def _rewrite(table: Table, erased: DataFrame) -> None:
-    table.replace(_without(table.read(), erased), "erasure")
-
-
 def _without(rows: DataFrame, erased: DataFrame) -> DataFrame:
     if _CUSTOMER_LIST not in rows.columns:
         return lookup(rows, erased, [WALLET], "left_anti")

@@ -31,7 +31,7 @@ from attrsync.sources.inputs import Inputs
 from attrsync.sources.scratch import materialize
 from attrsync.sources.tables import Table
 from attrsync.sync.settings import Mode, Retry, SyncSettings
-from attrsync.sync.store import SyncStore, append_for_run, run_label, runs_written_to
+from attrsync.sync.store import SyncStore, append_for_run, run_label
 
 logger = logging.getLogger(__name__)
 
@@ -67,11 +67,18 @@ class RunResult:
 
 
 class SyncRun:
-    """The steps of the run at ``run_time``. Each may be repeated after a stop at any point."""
+    """The steps of the run at ``run_time``. Each may be repeated after a stop at any point.
 
-    def __init__(self, spark: SparkSession, settings: SyncSettings, run_time: datetime) -> None:
+    A customer whom a snapshot lacks is taken to be no longer eligible. With ``partial_snapshot``, absence means
+    nothing, so what the run before failed to deliver for such a customer is sent again.
+    """
+
+    def __init__(
+        self, spark: SparkSession, settings: SyncSettings, run_time: datetime, partial_snapshot: bool = False
+    ) -> None:
         self.settings = settings
         self.run_time = in_utc(run_time)
+        self.partial_snapshot = partial_snapshot
         self.inputs = Inputs(spark, settings.tables)
         self.store = SyncStore(spark, settings)
         self._label = run_label(run_time)
@@ -130,26 +137,19 @@ class SyncRun:
 
     def _select(self, current: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows to send and the rows to hold back."""
+        state = self.store.state.read()
+        if (unsettled := self.store.unsettled_changes()) is not None:
+            # The CRM may have applied a request that got no answer. If the source then went back to the state's
+            # value, trusting the state would leave the CRM wrong for good.
+            state = not_matching(state, unsettled, [WALLET])
+            if self.partial_snapshot:
+                current = upsert(unsettled.select(*current.columns), current, [WALLET])
         if self.settings.mode == Mode.RESEND_ALL:
             return full_refresh_rows(current), current.limit(0)
         # Few rows are left of partitions sized for the whole snapshot; unbalanced, each would become a tiny file.
-        rows = materialize(changed_or_conflicting_rows(current, self._trusted_state()).hint("rebalance"))
+        rows = materialize(changed_or_conflicting_rows(current, state).hint("rebalance"))
         return rows.where("NOT conflicting").drop("conflicting"), rows.where("conflicting").drop("conflicting")
 
-    def _trusted_state(self) -> DataFrame:
-        """The state without the wallets that the previous run set out to send but did not settle.
-
-        The CRM may have applied a request that got no answer. If the source then went back to the state's value,
-        a plain comparison would see no change and leave the CRM wrong for good.
-        """
-        state = self.store.state.read()
-        earlier_runs = runs_written_to(self.store.changes)
-        if not earlier_runs:
-            return state
-        settled = state.where(F.col(SYNCED_AS_OF) == instant(earlier_runs[-1]))
-        in_doubt = not_matching(self.store.changes.read(), settled, [WALLET])
-        return state if in_doubt.isEmpty() else not_matching(state, in_doubt, [WALLET])
-
     def _refuse_broken_source(self, to_send: DataFrame) -> None:
         baseline = Table(self.inputs.spark, self.settings.baseline, anomalies.BASELINE_SCHEMA)
         if not baseline.versions():

@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from attrsync.columns import UPDATE_TIME
+from attrsync.columns import SYNCED_AS_OF, UPDATE_TIME, WALLET
 from attrsync.crm.delivery import RECEIPT_SCHEMA
 from attrsync.functions.times import in_utc, instant
 from attrsync.operators.joins import not_matching
@@ -33,12 +34,12 @@ def runs_written_to(table: Table) -> list[datetime]:
 
 def append_for_run(table: Table, rows: DataFrame, run_time: datetime) -> None:
     """Append ``rows`` stamped with the run time, except those that an earlier attempt of the run has appended."""
-    label = run_label(run_time)
+    label, stamp = run_label(run_time), instant(run_time)
     if table.has(label):
-        rows = not_matching(rows, table.read_labelled(label), rows.columns, nulls_match=True)
+        rows = not_matching(rows, table.read().where(F.col(UPDATE_TIME) == stamp), rows.columns, nulls_match=True)
         if rows.isEmpty():
             return
-    table.append(rows.withColumn(UPDATE_TIME, instant(run_time)), label)
+    table.append(rows.withColumn(UPDATE_TIME, stamp), label)
 
 
 class SyncStore:
@@ -66,6 +67,15 @@ class SyncStore:
         """The time of the newest run that published its state."""
         return max(runs_written_to(self.state), default=None)
 
+    def unsettled_changes(self) -> DataFrame | None:
+        """The rows that the latest run set out to send but did not get into the state, or None if there are none."""
+        runs = runs_written_to(self.changes)
+        if not runs:
+            return None
+        settled = self.state.read().where(F.col(SYNCED_AS_OF) == instant(runs[-1]))
+        unsettled = not_matching(self.changes.read(), settled, [WALLET])
+        return None if unsettled.isEmpty() else unsettled
+
     def tables(self) -> dict[str, Table]:
         """All five tables by name."""
         return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
@@ -82,9 +92,9 @@ class SyncStore:
     def compact(self, cutoff: datetime) -> None:
         """Rewrite the tables that grow with every run. The log keeps what restores any state from ``cutoff`` on."""
         self.take_over()
-        self.log.replace(retained_rows(self.log.read(), cutoff), "retention")
+        self.log.rewrite(lambda rows: retained_rows(rows, cutoff))
         for table in (self.receipts, self.quarantine):
-            table.replace(table.read().hint("rebalance"))
+            table.rewrite(lambda rows: rows.hint("rebalance"))
 
     def superseded_folders(self) -> list[str]:
         """The folders of all five tables that only earlier versions need."""

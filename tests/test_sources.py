@@ -34,6 +34,8 @@ def test_a_table_is_its_last_replacement_plus_later_appends(spark, table):
     assert values(table.read(version=1), "id") == [0, 1]
     assert values(table.read_labelled("extra"), "id") == [5]
     assert table.superseded_folders() == [table.versions()[0].folder]
+    with pytest.raises(LookupError, match="no version 9"):
+        table.read(version=9)
 
 
 @pytest.mark.parametrize("write", [Table.replace, Table.append])
@@ -119,3 +121,11 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 def test_labels_cannot_leave_the_table_folder(spark, table):
     with pytest.raises(ValueError, match="label"):
         table.append(spark.range(1), "../elsewhere")
+
+
+def test_odd_folder_names_work_unless_they_look_like_patterns(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "a b%2Fé"), declare(id=LONG))
+    table.append(spark.range(1))
+    assert values(table.read(), "id") == [0]
+    with pytest.raises(ValueError, match="pattern"):
+        Table(spark, str(tmp_path / "run[1]"), table.schema)

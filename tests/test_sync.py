@@ -78,6 +78,13 @@ def test_a_value_that_may_have_arrived_is_corrected_when_the_source_goes_back(sy
     assert bag(sync([row("a", 1), row("b", 1)], NOON + 2 * HOUR).changes) == bag([row("a", 1)])
 
 
+@pytest.mark.parametrize(("partial_snapshot", "resent"), [(True, ["a", "b"]), (False, ["b"])])
+def test_an_absent_customer_is_retried_only_if_absence_means_nothing(spark, settings, sync, partial_snapshot, resent):
+    sync([row("a", 1), row("b", 1)], connection=answering(in_turn(500)))
+    result = SyncRun(spark, settings, NOON + HOUR, partial_snapshot).execute(frame(spark, CUSTOMER, [row("b", 2)]))
+    assert values(result.acknowledged, WALLET) == resent and row("b", 2) in bag(result.acknowledged)
+
+
 def test_a_stop_before_publishing_keeps_the_state_and_logs_nothing_twice(spark, settings, sync, store):
     sync([row("a")], NOON - HOUR)
     SyncRun(spark, settings, NOON).deliver_and_log(frame(spark, CUSTOMER, [row("a", 1)]))
@@ -148,15 +155,17 @@ def test_a_catch_up_resumes_with_the_first_unfinished_run(spark, settings, store
     assert bag(store.log.read().drop("status")) == bag([(*row("a", 1), NOON), (*row("a", 0), NOON + HOUR)])
 
 
-def test_a_store_carries_on_after_it_is_compacted_and_its_old_folders_expire(sync, store):
-    for hour in range(2):
-        sync([row("a", hour), row("b")], NOON + hour * HOUR)
+def test_a_store_remembers_its_runs_after_upkeep_and_the_expiry_of_old_folders(spark, sync, store):
+    sync([row("a"), row("b"), row("c")])
+    sync([row("a", 1), row("b", 1), row("c", 1)], NOON + HOUR, connection=answering(in_turn(200, None)))
+    purge(frame(spark, CUSTOMER, [row("b")]), store.tables())
     store.compact(cutoff=NOON + 2 * HOUR)
     for folder in store.superseded_folders():
         shutil.rmtree(folder.removeprefix("file:"))
     assert [len(table.versions()) for table in store.tables().values()] == [1] * 5
-    assert customers_in(store.log) == bag([row("a", 1), row("b")]) and store.receipts.read().count() == 2
-    assert sync([row("a", 1), row("b")], NOON + 2 * HOUR).changes.isEmpty()
+    assert customers_in(store.log) == bag([row("a", 1), row("c")]) and store.receipts.read().count() == 4
+    assert store.last_finished_run() == NOON + HOUR
+    assert bag(sync([row("a", 1), row("c")], NOON + 2 * HOUR).changes) == bag([row("c")])
 
 
 def test_a_purge_removes_erased_wallets_and_nothing_else(spark, tmp_path):
