@@ -43,7 +43,9 @@ def parse_instant(column: str) -> Column:
     text = F.col(column)
     has_zone = F.substring(text, -1, 1).isin("Z", "C") | F.substring(text, -6, 1).isin("+", "-")
     completion = F.when(F.octet_length(text) <= _LONGEST_BARE_DAY, "T00:00:00Z").when(has_zone, "").otherwise("Z")
-    return F.when(text.rlike(_READABLE), F.concat(text, completion).try_cast("timestamp"))
+    # The cast reads a text without a zone in the session's. The optimizer drops the completion where that is UTC.
+    unambiguous = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text).otherwise(F.concat(text, completion))
+    return F.when(text.rlike(_READABLE), unambiguous.try_cast("timestamp"))
 
 
 def may_be_from(column: str, moment: Column) -> Column:

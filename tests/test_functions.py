@@ -46,7 +46,9 @@ UNREADABLE = [
 ]
 
 
-def test_only_whole_existing_dates_are_readable(spark):
+@pytest.mark.parametrize("session_zone", ["UTC", "America/St_Johns"])
+def test_only_whole_existing_dates_are_readable(spark, configured, session_zone):
+    configured({"spark.sql.session.timeZone": session_zone})
     texts = frame(spark, "text string", [(text,) for text in [*READABLE, *UNREADABLE]])
     expected = [(text, utc(moment)) for text, moment in READABLE.items()] + [(text, None) for text in UNREADABLE]
     assert bag(texts.select("text", times.parse_instant("text"))) == bag(expected)

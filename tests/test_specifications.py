@@ -1,11 +1,10 @@
 """Every job with a SQL specification returns what DuckDB computes from it."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
 
-from attrsync.concurrency import together
 from attrsync.jobs.catalog import all_jobs, specification
 from tests.support import bag, in_duckdb
 
@@ -13,24 +12,40 @@ JOBS = all_jobs()
 SPECIFIED = [name for name in JOBS if specification(name)]
 
 
+@pytest.fixture(scope="module")
+def folders(sample_data, awkward_data, empty_data):
+    return {"sample": sample_data, "awkward": awkward_data, "empty": empty_data}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The pending result of each selected case. One small job leaves most cores idle, so several run at once."""
+
+    def run(name, dataset):
+        return JOBS[name](spark, folders[dataset]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    cases = [(case["name"], case["dataset"]) for case in selected]
+    threads = ThreadPoolExecutor(6)
+    yield {case: threads.submit(run, *case) for case in cases}
+    threads.shutdown(cancel_futures=True)
+
+
 def column_types(table):
     return [(field.name, "instant" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
 
 
+@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_job_matches_its_specification(spark, sample_data, awkward_data, empty_data, name):
-    def result(folder):
-        return JOBS[name](spark, folder).toArrow()
-
-    folders = (sample_data, awkward_data, empty_data)
-    for folder, actual in zip(folders, together(spark, *(partial(result, folder) for folder in folders))):
-        expected = in_duckdb(folder, specification(name))
-        assert column_types(actual) == column_types(expected)
-        actual_rows, expected_rows = bag(actual), bag(expected)
-        assert (actual_rows - expected_rows, expected_rows - actual_rows) == ({}, {}), folder
+def test_job_matches_its_specification(results, folders, name, dataset):
+    actual, expected = results[name, dataset].result(), in_duckdb(folders[dataset], specification(name))
+    assert column_types(actual) == column_types(expected)
+    actual_rows, expected_rows = bag(actual), bag(expected)
+    assert (actual_rows - expected_rows, expected_rows - actual_rows) == ({}, {})
+    assert actual_rows or dataset != "sample"
 
 
+@pytest.mark.parametrize("dataset", ["awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in SPECIFIED])
-def test_estimates_and_models_cope_with_awkward_and_empty_tables(spark, awkward_data, empty_data, name):
-    assert JOBS[name](spark, awkward_data).toArrow().num_rows > 0
-    assert JOBS[name](spark, empty_data).toArrow().num_rows == 0
+def test_estimates_and_models_cope_with_awkward_and_empty_tables(results, name, dataset):
+    assert (results[name, dataset].result().num_rows == 0) == (dataset == "empty")
