@@ -75,7 +75,7 @@ def bonus_claim_propensity(
     workspace = Workspace(spark, data, work_dir)
     grants = materialize(bonuses.dated_grants(workspace.inputs.spread("bonuses")).drop("expires_at"))
     is_history = F.col("starts_at") < instant(learn_before)
-    model_folder = f"{workspace.folder}/model"
+    model_folder = f"{workspace.folder}/model-{datetime.now(UTC):%Y%m%dT%H%M%S}"
     propensity.train(grants.where(is_history), model_folder)
     scored = workspace.store("scores", propensity.ClaimModel.load(spark, model_folder).score(grants.where(~is_history)))
     report = workspace.store("quality", propensity.quality(scored.where(F.col("starts_at") < instant(settled_before))))

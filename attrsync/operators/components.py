@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from attrsync.operators.joins import lookup
 from attrsync.operators.rowsets import tally
-from attrsync.sources.scratch import materialize
+from attrsync.sources.scratch import as_written
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -20,9 +20,9 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     links = edges.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
-    links = materialize(links.distinct())
+    links = as_written(links.distinct(), "links")
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = as_written(_small_star(_large_star(links)), "links")
     return links.toDF("node", "root")
 
 

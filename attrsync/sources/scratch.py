@@ -37,3 +37,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def as_written(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but through a Parquet table, for loops that join a result with itself.
+
+    A checkpoint keeps the planner's size estimate. Each join multiplies that, until after a dozen passes planning
+    does little but arithmetic on huge numbers. A table has its true size.
+    """
+    folder = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -53,7 +53,8 @@ def live_sync(spark: SparkSession, settings: SyncSettings, landing: str) -> Live
 
 
 def _snapshot_times(rows: DataFrame) -> list[datetime]:
-    found = rows.select(F.unix_micros("as_of")).distinct().collect()
+    """The times of the snapshots that ``rows`` belong to, in order."""
+    found = rows.select(F.unix_micros("as_of").alias("micros")).dropna().distinct().collect()
     return sorted(_EPOCH + timedelta(microseconds=micros) for (micros,) in found)
 
 
@@ -70,10 +71,10 @@ def live_change_events(snapshots: DataFrame, folder: str) -> LiveTable:
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = observations.append(batch)
-        if times := _snapshot_times(arrived):
+        if oldest := _snapshot_times(arrived.agg(F.min("as_of").alias("as_of"))):
             touched = partial(matching, other=arrived, keys=[WALLET])
-            stored = touched(events.read().where(F.col("as_of") >= instant(times[0])))
-            events.revise(stored, _events_since(touched(observations.read()), times[0]), batch_id)
+            stored = touched(events.read().where(F.col("as_of") >= instant(oldest[0])))
+            events.revise(stored, _events_since(touched(observations.read()), oldest[0]), batch_id)
         compact(observations, DataFrame.distinct)
 
     return LiveTable(snapshots, folder, update, events.read)

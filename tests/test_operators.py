@@ -122,6 +122,11 @@ def test_components_cover_long_chains_hubs_and_cycles(spark):
     assert bag(connected_components(frame(spark, "a int, b int", edges), "a", "b")) == bag(expected)
 
 
+def test_components_finish_a_chain_that_takes_many_passes(spark):
+    chain = spark.range(20_000).selectExpr("id", "id + 1 AS next")
+    assert bag(connected_components(chain, "id", "next").select("root")) == {(0,): 20_000}
+
+
 def test_membership_filter_misses_nobody_and_passes_few_strangers(spark):
     members = spark.range(60_000).selectExpr("concat('W', id % 20000) AS key")
     everyone = spark.range(50_000).selectExpr("concat('W', id) AS key", "id < 20000 AS member")
