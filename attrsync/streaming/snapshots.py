@@ -5,22 +5,22 @@ from __future__ import annotations
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from attrsync.columns import ATTRIBUTES, WALLET
 from attrsync.functions.times import instant
 from attrsync.functions.values import newest_first, nulls_last
-from attrsync.operators.joins import matching
+from attrsync.operators.joins import matching, not_matching
 from attrsync.operators.rowsets import first_per_key
 from attrsync.plans.changes import per_attribute
-from attrsync.sources.files import Files
 from attrsync.sources.schemas import TIME, customer_schema, declare
 from attrsync.sources.tables import Table
 from attrsync.streaming.sinks import KeyedTable, LiveTable, compact
 from attrsync.sync.run import SyncRun
 from attrsync.sync.settings import SyncSettings
-from attrsync.sync.store import SyncStore, run_label
+from attrsync.sync.store import SyncStore
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
@@ -28,28 +28,32 @@ _EPOCH = datetime.fromtimestamp(0, UTC)
 def live_sync(spark: SparkSession, settings: SyncSettings, landing: str) -> LiveTable:
     """The state, kept in sync with the snapshots that arrive in ``landing``: one run per ``as_of``, in order.
 
-    A snapshot must appear all at once, as a folder that is moved in. Rows that turn up after their snapshot or a
-    newer one was synced would send stale values, so they go to the quarantine table as 'late'.
+    Rows that turn up after their snapshot was synced are still sent, unless a newer snapshot has overtaken them.
+    A late row cannot take back what was sent, so a conflict holds a wallet back only if its rows arrive together.
     """
-    store, folder = SyncStore(spark, settings), f"{settings.store}/stream"
-    files = Files(spark, folder)
+    store = SyncStore(spark, settings)
     schema = declare(customer_schema(settings.attributes), as_of=TIME)
-    stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(landing)
+
+    def landed(reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return reader.schema(schema).option("recursiveFileLookup", True).parquet(landing)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        for as_of in _snapshot_times(batch):
-            run = SyncRun(spark, settings, as_of, partial_snapshot=True)
-            rows = batch.where(F.col("as_of") == instant(as_of)).drop("as_of")
-            # Tells a snapshot that this very batch synced before a stop from rows that really are late.
-            claim = f"{folder}/claims/{batch_id}-{run_label(as_of)}"
-            finished = store.last_finished_run()
-            if finished is None or as_of > finished:
-                files.make_folder(claim)
-                run.execute(rows)
-            elif not files.exists(claim):
-                run.hold_back(rows.distinct(), "late")
-
-    return LiveTable(stream, folder, update, store.state.read)
+        # A run that was cut short goes first, or another would deliver its rows under the wrong time.
+        last_started = store.last_started_run()
+        for as_of in sorted(_snapshot_times(batch), key=lambda time: time != last_started):
+            rows = batch.where(F.col("as_of") == instant(as_of))
+            if (finished := store.last_finished_run()) and as_of <= finished:
+                rows = _still_current(matching(landed(spark.read), rows, [WALLET]), as_of, finished)
+            SyncRun(spark, settings, as_of, partial_snapshot=True).execute(rows)
+
+    return LiveTable(landed(spark.readStream), f"{settings.store}/stream", update, store.state.read)
+
+
+def _still_current(rows: DataFrame, as_of: datetime, synced_until: datetime) -> DataFrame:
+    """The rows of the snapshot ``as_of`` whose wallets have no unambiguous row in a newer one that was synced."""
+    newer = rows.where((F.col("as_of") > instant(as_of)) & (F.col("as_of") <= instant(synced_until)))
+    overtaken = newer.distinct().groupBy(WALLET, "as_of").count().where("count = 1")
+    return not_matching(rows.where(F.col("as_of") == instant(as_of)), overtaken, [WALLET])
 
 
 def _snapshot_times(rows: DataFrame) -> list[datetime]:

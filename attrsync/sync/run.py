@@ -70,7 +70,8 @@ class SyncRun:
     """The steps of the run at ``run_time``. Each may be repeated after a stop at any point.
 
     A customer whom a snapshot lacks is taken to be no longer eligible. With ``partial_snapshot``, absence means
-    nothing, so what the run before failed to deliver for such a customer is sent again.
+    nothing, so what the run before failed to deliver for such a customer is sent again. The caller then also
+    vouches that the rows are current, even if a later run has finished.
     """
 
     def __init__(
@@ -92,7 +93,8 @@ class SyncRun:
     def deliver_and_log(self, current: DataFrame | None = None) -> RunResult:
         """Do everything but publish the new state."""
         settings = self.settings
-        if (finished := self.store.last_finished_run()) and finished > self.run_time:
+        finished = self.store.last_finished_run()
+        if finished and finished > self.run_time and not self.partial_snapshot:
             raise RunRefused(f"the run at {self.run_time} would undo the later one at {finished}")
         self.store.take_over()
         if current is None:
@@ -120,7 +122,9 @@ class SyncRun:
         if state.has(self._label) and result.acknowledged.isEmpty():
             return
         synced = result.acknowledged.withColumn(SYNCED_AS_OF, instant(self.run_time))
-        state.replace(upsert(state.read(), synced, [WALLET]), self._label)
+        # The label tells how far the sync has come, so late rows of an earlier run must not turn it back.
+        newest = max(self.run_time, self.store.last_finished_run() or self.run_time)
+        state.replace(upsert(state.read(), synced, [WALLET]), run_label(newest))
         logger.info("%s: state published", self._label)
 
     def hold_back(self, rows: DataFrame, reason: str) -> None:

@@ -26,7 +26,7 @@ def run_label(run_time: datetime) -> str:
     return in_utc(run_time).strftime(_RUN_LABEL)
 
 
-def runs_written_to(table: Table) -> list[datetime]:
+def _runs_written_to(table: Table) -> list[datetime]:
     """The times of the runs that wrote to ``table``, in the order of writing."""
     labels = [version.label for version in table.versions() if version.label.startswith(_RUN_PREFIX)]
     return [datetime.strptime(label, _RUN_LABEL).replace(tzinfo=UTC) for label in labels]
@@ -63,16 +63,21 @@ class SyncStore:
         self.log = Table(spark, f"{settings.store}/audit_log", declare(tagged, update_time=TIME))
         self.quarantine = Table(spark, f"{settings.store}/quarantine", declare(customer, reason=TEXT, update_time=TIME))
 
+    def last_started_run(self) -> datetime | None:
+        """The time of the run whose rows are in the changes table."""
+        runs = _runs_written_to(self.changes)
+        return runs[-1] if runs else None
+
     def last_finished_run(self) -> datetime | None:
         """The time of the newest run that published its state."""
-        return max(runs_written_to(self.state), default=None)
+        return max(_runs_written_to(self.state), default=None)
 
     def unsettled_changes(self) -> DataFrame | None:
         """The rows that the latest run set out to send but did not get into the state, or None if there are none."""
-        runs = runs_written_to(self.changes)
-        if not runs:
+        run_time = self.last_started_run()
+        if run_time is None:
             return None
-        settled = self.state.read().where(F.col(SYNCED_AS_OF) == instant(runs[-1]))
+        settled = self.state.read().where(F.col(SYNCED_AS_OF) == instant(run_time))
         unsettled = not_matching(self.changes.read(), settled, [WALLET])
         return None if unsettled.isEmpty() else unsettled
 

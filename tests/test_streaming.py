@@ -15,6 +15,7 @@ from attrsync.streaming.monitors import live_error_rates, live_overdue_requests
 from attrsync.streaming.replay import stream_table
 from attrsync.streaming.sinks import KeyedTable, LiveTable
 from attrsync.streaming.snapshots import live_change_events, live_sync
+from attrsync.sync.store import run_label
 from tests.support import bag, frame, utc, write_tables
 
 NOON = utc("2024-04-10 12:00")
@@ -90,7 +91,7 @@ def test_a_late_observation_rewrites_the_events_around_it(spark, tmp_path, monke
     assert bag(events.catch_up()) == bag([("w", NOON + HOUR, UNCLAIMED, NOON, "1", "2")])
 
 
-def test_the_sync_survives_a_crash_within_a_batch_and_quarantines_stragglers(spark, tmp_path):
+def test_the_sync_survives_a_crash_within_a_batch(spark, tmp_path):
     feed = Landing(spark, tmp_path, "snapshot_feed")
     settings = SyncSettings({}, str(tmp_path / "store"), Connection.to_stand_in(), reconcile_hour=None)
     store, state = SyncStore(spark, settings), live_sync(spark, settings, str(feed.folder))
@@ -101,14 +102,27 @@ def test_the_sync_survives_a_crash_within_a_batch_and_quarantines_stragglers(spa
             raise OSError("made-up crash")
         publish(run, result)
 
-    feed.receive(observed("w", 2, 1), observed("w", 1, 0), observed("x", 1, 0))
+    final_rows = [observed("w", 2, 1), observed("only early", 1, 0), observed("only later", 1, 1)]
+    feed.receive(*final_rows, observed("w", 1, 0))
     with mock.patch.object(SyncRun, "publish", crash_in_second_run), pytest.raises(StreamingQueryException):
         state.catch_up()
-    feed.receive(observed("w", 9, 0))
-    synced = state.catch_up()
-    assert bag(synced) == bag([observed("w", 2, 1), observed("x", 1, 0)])
-    assert bag(store.log.read().drop("status")) == bag([observed("w", 1, 0), observed("x", 1, 0), observed("w", 2, 1)])
-    assert bag(store.quarantine.read().select(WALLET, UNCLAIMED, "reason")) == bag([("w", 9, "late")])
+    assert bag(state.catch_up()) == bag(final_rows)
+    assert bag(store.log.read().drop("status")) == bag([observed("w", 1, 0), *final_rows])
+
+
+def test_late_snapshot_rows_are_sent_unless_they_were_overtaken(spark, tmp_path):
+    feed = Landing(spark, tmp_path, "snapshot_feed")
+    settings = SyncSettings({}, str(tmp_path / "store"), Connection.to_stand_in(), reconcile_hour=None)
+    store, state = SyncStore(spark, settings), live_sync(spark, settings, str(feed.folder))
+    on_time = [observed("repeated", 1, 0), observed("contested", 1, 0), observed("overtaken", 1, 1)]
+    feed.receive(*on_time, observed("ambiguous later", 1, 1), observed("ambiguous later", 2, 1))
+    state.catch_up()
+
+    still_current = [observed("new", 5, 0), observed("ambiguous later", 5, 0)]
+    feed.receive(*still_current, observed("repeated", 1, 0), observed("contested", 5, 0), observed("overtaken", 5, 0))
+    assert bag(state.catch_up()) == bag(store.log.read().drop("status")) == bag(on_time + still_current)
+    assert bag(store.quarantine.read().select(WALLET)) == {("ambiguous later",): 2, ("contested",): 2}
+    assert store.state.versions()[-1].label == run_label(NOON + HOUR)
 
 
 @pytest.mark.parametrize("files", [1, 6])
