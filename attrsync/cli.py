@@ -64,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("job", choices=all_jobs(), metavar="job")
     tables = job.add_mutually_exclusive_group(required=True)
     tables.add_argument("--data", help="a folder that holds each input table as <role>.parquet")
-    tables.add_argument("--settings", type=_settings, help="read the inputs and the store of this sync")
+    tables.add_argument("--settings", type=_settings, help="read the inputs and the store of this sync, as of now")
     job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job")
     job.add_argument("--output", help="a new folder for the result as Parquet (default: show its first rows)")
     return parser
@@ -120,6 +120,8 @@ def _run_job(options: argparse.Namespace) -> None:
     """Run one ready-made job."""
     job = all_jobs()[options.job]
     job_settings = dict(_job_setting(job, assignment) for assignment in options.set)
+    if options.settings and "as_of" in inspect.signature(job).parameters:
+        job_settings.setdefault("as_of", datetime.now(UTC))
     spark = get_session()
     data = options.data or SyncStore(spark, options.settings).as_inputs()
     result = job(spark, data, **job_settings)

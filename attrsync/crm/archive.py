@@ -140,6 +140,7 @@ def crm_view(archive: DataFrame, receipts: DataFrame, request_format: RequestFor
     applied = receipts.where(is_acknowledged()).groupBy("request_id").agg(F.max("sent_at").alias("applied_at"))
     fields = request_format.fields_for(ATTRIBUTES)
     entries = customer_entries(parse_bodies(lookup(archive, applied, ["request_id"], "inner")))
+    # Reversed, so that the first match for a field is its last mention.
     entries = entries.withColumn("attributes", F.reverse("attributes"))
     entries = entries.withColumn("names", F.col(f"attributes.{FIELD_NAME}").cast("array<string>"))
 

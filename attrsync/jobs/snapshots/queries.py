@@ -8,7 +8,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from attrsync.crm.protocol import CUSTOMERS_PER_REQUEST
-from attrsync.functions.times import DAY, in_utc
+from attrsync.functions.times import DAY, HOUR, in_utc
 from attrsync.jobs.workspace import AS_OF, Data, Workspace
 from attrsync.operators.rowsets import pool
 from attrsync.plans.eligibility import Eligibility, departures, near_misses, verdicts
@@ -82,11 +82,9 @@ def departed_customers(spark: SparkSession, data: Data, *, as_of: datetime = AS_
     return departures(workspace["sync_state"], workspace["user_accounts"], workspace["known_customers"], as_of)
 
 
-def due_for_resync(
-    spark: SparkSession, data: Data, *, since: datetime = AS_OF - DAY, as_of: datetime = AS_OF
-) -> DataFrame:
-    """List the accounts that a review, a bonus date or the signup cutoff may have changed between two times."""
-    return accounts_due(Workspace(spark, data).sources(), since, as_of)
+def due_for_resync(spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, hours: int = 24) -> DataFrame:
+    """List the accounts that a review, a bonus date or the signup cutoff may have changed in the last ``hours``."""
+    return accounts_due(Workspace(spark, data).sources(), in_utc(as_of) - HOUR * hours, as_of)
 
 
 def audience_sizes(spark: SparkSession, data: Data, *, as_of: datetime = AS_OF) -> DataFrame:

@@ -57,7 +57,8 @@ def _without(rows: DataFrame, erased: DataFrame) -> DataFrame:
     # Receipts have no key, so a list is found again by its hash. Lists that share a hash merely pool their
     # erased wallets, which removes nobody else.
     hashed = rows.withColumn("_list", F.xxhash64(_CUSTOMER_LIST))
-    hits = lookup(per_customer(hashed), erased, [WALLET], "left_semi")
+    entries = hashed.select("_list", F.explode(F.array_distinct(_CUSTOMER_LIST)).alias(WALLET))
+    hits = lookup(entries, erased, [WALLET], "left_semi")
     to_remove = hits.groupBy("_list").agg(F.collect_set(WALLET).alias("_erased"))
     kept = F.filter(_CUSTOMER_LIST, lambda wallet: ~F.coalesce(F.array_contains("_erased", wallet), F.lit(False)))
     return lookup(hashed, to_remove, ["_list"]).withColumn(_CUSTOMER_LIST, kept).select(*rows.columns)

@@ -71,6 +71,16 @@ def test_a_failed_delivery_shows_in_the_exit_status_and_in_reports_on_the_store(
     assert values(spark.read.parquet(f"{tmp_path}/report"), "last_status") == [503]
 
 
+def test_catching_up_runs_every_hour_and_compacting_frees_their_folders(settings_file, monkeypatch, capsys):
+    monkeypatch.setattr("attrsync.sync.settings.HttpEndpoint", lambda url: StandInEndpoint())
+    period = ["--first", "2024-04-10T14:00+02:00", "--last", "2024-04-10T13:59"]
+    assert main(["catch-up", str(settings_file), *period]) == 0
+    run_times = [json.loads(line)["run_time"] for line in capsys.readouterr().out.splitlines()]
+    assert run_times == ["2024-04-10T12:00:00+00:00", "2024-04-10T13:00:00+00:00"]
+    main(["compact", str(settings_file), "--cutoff", "2024-04-01"])
+    assert sum("/audit_log/" in folder for folder in json.loads(capsys.readouterr().out)["folders_to_expire"]) == 2
+
+
 def test_a_purge_names_the_folders_left_to_expire(spark, settings_file, capsys):
     main(["purge", str(settings_file)])
     report = json.loads(capsys.readouterr().out)

@@ -31,7 +31,10 @@ class Landing:
         self.stream = reader.parquet(str(self.folder))
 
     def receive(self, *rows):
-        write_tables(self.folder / uuid.uuid4().hex, **{self.role: rows})
+        # Written elsewhere and moved in, so that a running stream never sees half a file.
+        portion = self.folder.parent / uuid.uuid4().hex
+        write_tables(portion, **{self.role: rows})
+        portion.rename(self.folder / portion.name)
 
 
 def observed(wallet, bonuses, hour):
@@ -70,6 +73,18 @@ def test_error_rates_count_late_attempts_and_ignore_repeats(spark, tmp_path):
     assert bag(windows) == bag([(NOON - back * HOUR, 0.5) for back in range(3)])
 
 
+def test_a_followed_stream_picks_up_rows_while_it_runs(spark, tmp_path):
+    receipts = Landing(spark, tmp_path, "receipts")
+    rates = live_error_rates(receipts.stream, str(tmp_path))
+    query = rates.follow("1 second")
+    try:
+        receipts.receive((1, NOON, NOON, [], 500))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(rates.read().select("error_rate")) == {(1.0,): 3}
+
+
 def test_a_late_receipt_withdraws_its_alert(spark, tmp_path):
     requests, receipts = Landing(spark, tmp_path, "request_archive"), Landing(spark, tmp_path, "receipts")
     alerts = live_overdue_requests(requests.stream, receipts.stream, str(tmp_path))
