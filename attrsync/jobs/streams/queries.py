@@ -8,7 +8,9 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from attrsync.crm.receipts import ATTEMPT
 from attrsync.jobs.workspace import AS_OF, Data, Workspace
 from attrsync.plans.eligibility import Eligibility, eligible_accounts
 from attrsync.sources.schemas import SCHEMAS
@@ -18,9 +20,10 @@ from attrsync.streaming.replay import SnapshotArrivals, stream_table
 from attrsync.streaming.snapshots import live_change_events, live_sync
 
 
-def _replayed(workspace: Workspace, role: str) -> DataFrame:
-    location = workspace.inputs.locations[role]
-    return stream_table(workspace.spark, location, SCHEMAS[role], f"{workspace.folder}/replay/{role}")
+def _replayed(workspace: Workspace, role: str, *columns: str) -> DataFrame:
+    """An input table as a stream of the named columns, by default all."""
+    schema = StructType([field for field in SCHEMAS[role] if not columns or field.name in columns])
+    return stream_table(workspace.spark, workspace.inputs.locations[role], schema, f"{workspace.folder}/replay/{role}")
 
 
 def stream_sync(spark: SparkSession, data: Data, *, stop_after: int = 3, work_dir: str | None = None) -> DataFrame:
@@ -61,11 +64,12 @@ def stream_unclaimed_bonuses(
 def stream_delivery_errors(spark: SparkSession, data: Data, *, work_dir: str | None = None) -> DataFrame:
     """Track the error rate of deliveries over sliding three-hour windows as receipts stream in."""
     workspace = Workspace(spark, data, work_dir)
-    return live_error_rates(_replayed(workspace, "receipts"), workspace.folder).catch_up()
+    return live_error_rates(_replayed(workspace, "receipts", *ATTEMPT), workspace.folder).catch_up()
 
 
 def stream_unacknowledged_requests(spark: SparkSession, data: Data, *, work_dir: str | None = None) -> DataFrame:
     """Match streams of requests and receipts, and flag requests not acknowledged before the next hourly run."""
     workspace = Workspace(spark, data, work_dir)
-    requests, receipts = _replayed(workspace, "request_archive"), _replayed(workspace, "receipts")
+    requests = _replayed(workspace, "request_archive", "request_id", "run_time")
+    receipts = _replayed(workspace, "receipts", *ATTEMPT)
     return live_overdue_requests(requests, receipts, workspace.folder).catch_up()
