@@ -17,8 +17,9 @@ from attrsync.crm.protocol import CUSTOMER_LIST, DEFAULT_PAUSE_SECONDS, REJECTED
 
 logger = logging.getLogger(__name__)
 
-# Turns lie this much further apart than the pause, to allow for executors whose clocks differ a little.
-_CLOCK_MARGIN = 1.05
+# Turns lie further apart than the pause: by how late a request may start, and by how much clocks may differ.
+_LATE_START_SECONDS = 0.05
+_CLOCK_DIFFERENCE_SECONDS = 0.05
 
 
 @dataclass(frozen=True)
@@ -59,9 +60,18 @@ class Turns:
     """
 
     def __init__(self, lane: int, lanes: int, pause_seconds: float) -> None:
-        self._lane, self._lanes, self._length = lane, lanes, pause_seconds * _CLOCK_MARGIN
+        self._lane, self._lanes = lane, lanes
+        self._length = pause_seconds + _LATE_START_SECONDS + _CLOCK_DIFFERENCE_SECONDS
         self._last = -1
 
+    def wait(self) -> None:
+        """Sleep until the lane's next turn. A turn that was overslept is given up, as it would crowd the next."""
+        while True:
+            start = self.next_start(time.time())
+            time.sleep(max(start - time.time(), 0))
+            if time.time() - start <= _LATE_START_SECONDS:
+                return
+
     def next_start(self, now: float) -> float:
         """Take the lane's first unused turn from ``now`` on, and return when it starts."""
         earliest = max(math.ceil(now / self._length), self._last + 1)
@@ -93,8 +103,7 @@ class Sender:
         connection = self._connection
         request = Request(batch_id, attempt, body, request_headers(connection.api_key), connection.timeout_seconds)
         if self._turns:
-            now = time.time()
-            time.sleep(max(self._turns.next_start(now) - now, 0))
+            self._turns.wait()
         receipt = {"batch_id": batch_id, "attempt": attempt, "sent_at": datetime.now(UTC), "status_code": None}
         started = time.monotonic()
         try:

@@ -90,13 +90,23 @@ def test_turns_keep_their_distance_whenever_lanes_ask(requests):
     assert all(later - earlier >= 2 for earlier, later in pairwise(starts))
 
 
+def test_an_overslept_turn_is_given_up(monkeypatch):
+    clock, delays = SimpleNamespace(now=0.0), [1.5, 0]
+
+    def sleep(seconds):
+        clock.now += seconds + delays.pop(0)
+
+    monkeypatch.setattr("attrsync.crm.sending.time", SimpleNamespace(time=lambda: clock.now, sleep=sleep))
+    Turns(lane=0, lanes=2, pause_seconds=2).wait()
+    assert clock.now == pytest.approx(4.2)
+
+
 def test_the_pause_holds_across_tasks_and_waves(payload, receipts, monkeypatch):
     monkeypatch.setattr("attrsync.crm.delivery._REQUESTS_PER_TASK", 1)
     connection = Connection(StandInEndpoint(), API_KEY, pause_seconds=1, lanes=3)
     sent_at = values(Delivery(connection, receipts, NOW).post(payload.requests()), "sent_at")
     assert len(sent_at) == 6
-    # A busy machine may wake a task late, which shortens the gap to the next one.
-    assert min(later - earlier for earlier, later in pairwise(sent_at)).total_seconds() > 0.7
+    assert min(later - earlier for earlier, later in pairwise(sent_at)).total_seconds() >= 1
 
 
 def test_bodies_arrive_unchanged_once_however_often_receipts_are_read(spark, payload, receipts, tmp_path):
