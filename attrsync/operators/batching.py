@@ -27,7 +27,7 @@ def assign_batches(rows: DataFrame, key: str, limit: int, within: str | None = N
     """
     if limit < 1:
         raise ValueError(f"a batch must hold at least one key, not {limit}")
-    ranked = _ranked(rows, key, within).withColumn("_batches", batches_needed(F.col("_total"), limit))
+    ranked = with_rank(rows, key, within).withColumn("_batches", batches_needed(F.col("_total"), limit))
     # The first ``_large`` batches hold one key more than ``_small``. Behind them, leaving out those extra keys
     # makes all batches count as small.
     sized = ranked.selectExpr("*", "_total div _batches AS _small", "_total % _batches AS _large").selectExpr(
@@ -39,7 +39,7 @@ def assign_batches(rows: DataFrame, key: str, limit: int, within: str | None = N
     return sized.select(*rows.columns, *placed, "batch_size")
 
 
-def _ranked(rows: DataFrame, key: str, within: str | None) -> DataFrame:
+def with_rank(rows: DataFrame, key: str, within: str | None = None) -> DataFrame:
     """Add each row's ``_rank`` in key order, from 0, and the ``_total`` of its group.
 
     Tasks number their own key range. The numbers are stored, so that the loss of an executor cannot shift them.
