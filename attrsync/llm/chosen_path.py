@@ -95,7 +95,8 @@ class ChosenPathJoin:
         first = F.min(F.struct(*_SET, "size", "roots", "sketch")).alias("first")
         sets = materialize(named.groupBy("digest").agg(first, F.count("*").alias("copies")).select("digest", "copies", "first.*"))
 
-        clusters = connected_components(self._candidate_links(sets), "one", "other")
+        attached = connected_components(self._candidate_links(sets), "one", "other")
+        clusters = attached.union(attached.select("root", "root").distinct())
         checked = materialize(self._check(sets.select(*_SET, "size", "copies").join(clusters, "node"), texts))
         roots = connected_components(checked, "node", "linked_to")
         links = checked.groupBy(*_SET).agg(F.sum("links").alias("links"))
