@@ -87,6 +87,8 @@ class WordwiseEncoder:
             pairs = kinds[:-1] & (kinds[1:] >> 1)
             is_cut[:-2] = pairs & _SPACE
             is_cut[1:-1] |= (pairs & _LETTER).astype(bool)
+            # What follows a text's last byte belongs to the next text.
+            is_cut[borders - 1] = False
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
         parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
