@@ -79,9 +79,8 @@ def train(grants: DataFrame, folder: str) -> None:
 def quality(scored: DataFrame) -> DataFrame:
     """One row on how well ``claim_probability`` predicts ``claimed``: area under the ROC curve and Brier score."""
     labelled = scored.select(F.col("claimed").cast("double").alias("label"), "claim_probability")
-    histogram = labelled.groupBy("label", _to_decimals("claim_probability", 4)).count()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="claim_probability", weightCol="count")
-    area = None if scored.isEmpty() else evaluator.evaluate(histogram)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="claim_probability", numBins=0)
+    area = None if scored.isEmpty() else evaluator.evaluate(labelled)
     return labelled.agg(
         F.count("*").alias("grants"),
         F.avg("label").alias("claim_rate"),
@@ -92,13 +91,12 @@ def quality(scored: DataFrame) -> DataFrame:
 
 
 def _weigh_effects(examples: DataFrame) -> LogisticRegressionModel:
-    """Fit on the counts of examples whose effects agree to two decimals, so that no iteration reads all grants."""
-    coarse = examples.select("label", *(_to_decimals(name, 2) for name in _EFFECTS))
+    """Fit on every example as it is. Identical ones are counted instead of repeated."""
     # One neutral example of each outcome keeps the fit finite when there is little or no history.
     neutral = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", "0d", "0d")
-    cells = materialize(coarse.union(neutral).groupBy("label", *_EFFECTS).count())
+    counted = materialize(examples.select("label", *_EFFECTS).union(neutral).groupBy("label", *_EFFECTS).count())
     regression = LogisticRegression(weightCol="count", regParam=1e-4)
-    return regression.fit(cells.withColumn("features", array_to_vector(F.array(*_EFFECTS))))
+    return regression.fit(counted.withColumn("features", array_to_vector(F.array(*_EFFECTS))))
 
 
 def _campaign_rates(examples: DataFrame) -> DataFrame:
@@ -112,7 +110,3 @@ def _campaign_rates(examples: DataFrame) -> DataFrame:
 
 def _log_odds(probability: Column) -> Column:
     return F.log(probability / (1 - probability))
-
-
-def _to_decimals(column: str, decimals: int) -> Column:
-    return (F.rint(F.col(column) * 10**decimals) / 10**decimals).alias(column)
