@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrsync.functions.values import quotient
@@ -16,7 +16,7 @@ DAY = timedelta(days=1)
 # would read '2024' as New Year and '10:00:00' as today.
 _READABLE = (
     r"\A(?!0000)\d{4}-\d\d?-\d\d?"
-    r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?(?:Z| UTC|[+-]\d\d:\d\d)?)?\z"
+    r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?(?:Z| UTC|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?\z"
 )
 _LONGEST_BARE_DAY = len("2024-01-01")
 
@@ -45,7 +45,21 @@ def parse_instant(column: str) -> Column:
     completion = F.when(F.octet_length(text) <= _LONGEST_BARE_DAY, "T00:00:00Z").when(has_zone, "").otherwise("Z")
     # The cast reads a text without a zone in the session's. The optimizer drops the completion where that is UTC.
     unambiguous = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text).otherwise(F.concat(text, completion))
-    return F.when(text.rlike(_READABLE), unambiguous.try_cast("timestamp"))
+    return F.when(text.rlike(_READABLE), F.coalesce(unambiguous.try_cast("timestamp"), _less_offset(text)))
+
+
+def _less_offset(text: Column) -> Column:
+    """A readable text that ends in an offset, by arithmetic: the cast knows no offset beyond 18 hours."""
+    sign = F.when(F.substring(text, -6, 1) == "+", 1).when(F.substring(text, -6, 1) == "-", -1)
+    minutes = 60 * F.substring(text, -5, 2).try_cast("long") + F.substring(text, -2, 2).try_cast("long")
+    on_the_clock = F.overlay(text, F.lit("Z"), F.length(text) - 5, 6).try_cast("timestamp")
+    return F.timestamp_micros(F.unix_micros(on_the_clock) - sign * minutes * micros(timedelta(minutes=1)))
+
+
+def distinct_instants(rows: DataFrame, column: str) -> list[datetime]:
+    """The values of a timestamp column that has few, such as the times of runs, in order."""
+    found = rows.select(F.unix_micros(column).alias("micros")).dropna().distinct().collect()
+    return sorted(datetime.fromtimestamp(0, UTC) + timedelta(microseconds=row.micros) for row in found)
 
 
 def may_be_from(column: str, moment: Column) -> Column:

@@ -7,6 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_TO_THE_MICROSECOND = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_JSON_TIMES = {"timeZone": "UTC", "timestampFormat": f"{_TO_THE_MICROSECOND}XXX", "timestampNTZFormat": _TO_THE_MICROSECOND}
+
 
 def flag_to_text(flag: str) -> Column:
     """'TRUE' for a true flag and 'FALSE' otherwise; the CRM takes no third value, so null is 'FALSE'."""
@@ -57,9 +60,9 @@ def newest_first(time: str) -> list[Column]:
 
 
 def json_scalar(value: Column | str) -> Column:
-    """A string, boolean, number or null as JSON text.
+    """A scalar or null as JSON text. Dates and times become ISO 8601 strings, instants in UTC.
 
     ``to_json`` only takes containers, so the value is wrapped in an array and the brackets are cut off again.
     No JSON scalar starts or ends with a bracket.
     """
-    return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+    return F.btrim(F.to_json(F.array(value), _JSON_TIMES), F.lit("[]"))
