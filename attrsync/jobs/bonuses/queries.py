@@ -15,6 +15,7 @@ from attrsync.models import propensity, segments
 from attrsync.operators.rowsets import tag_origin
 from attrsync.operators.sketches import frequent_values
 from attrsync.plans import bonuses
+from attrsync.plans.eligibility import Eligibility, eligible_accounts
 from attrsync.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -33,7 +34,9 @@ def unclaimed_active_count(spark: SparkSession, data: Data, *, as_of: datetime =
 
 def double_counted_grants(spark: SparkSession, data: Data, *, as_of: datetime = AS_OF) -> DataFrame:
     """Find bonuses that inflate the count sent to the CRM because their start is spelled in several ways."""
-    return bonuses.double_counts(Workspace(spark, data)["bonuses"], as_of)
+    workspace = Workspace(spark, data)
+    synced = eligible_accounts(workspace["user_accounts"], workspace["known_customers"], as_of, Eligibility())
+    return bonuses.double_counts(workspace["bonuses"], synced, as_of)
 
 
 def bonus_count_timeline(spark: SparkSession, data: Data) -> DataFrame:

@@ -152,9 +152,9 @@ def grants_to_blocked_customers(bonuses: DataFrame, accounts: DataFrame, log: Da
     return reported.where("barred OR at_limit").select(*GRANT, WALLET, "reported_at", "barred", "at_limit", "claimed")
 
 
-def double_counts(bonuses: DataFrame, as_of: datetime) -> DataFrame:
-    """Active bonuses that count as unclaimed too often, because their start is spelled in several ways."""
-    return (
+def double_counts(bonuses: DataFrame, accounts: DataFrame, as_of: datetime) -> DataFrame:
+    """Active bonuses of ``accounts`` that count as unclaimed too often, because their start has several spellings."""
+    overcounted = (
         grants_active_at(bonuses.dropna(subset=USERNAME), as_of)
         .groupBy(USERNAME, "tag_name", parse_instant("insert_date").alias("starts_at"))
         .agg(F.count("*").alias("spellings"), F.count_if(F.col("claimed_count") == 0).alias("counted"))
@@ -162,3 +162,4 @@ def double_counts(bonuses: DataFrame, as_of: datetime) -> DataFrame:
         .withColumn("overcount", F.expr("counted - if(counted = spellings, 1, 0)"))
         .where("overcount > 0")
     )
+    return matching(overcounted, accounts, [USERNAME])
