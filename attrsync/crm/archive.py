@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
-from attrsync.columns import ATTRIBUTES, WALLET
+from attrsync.columns import ATTRIBUTES, CUSTOMER_COLUMNS, WALLET
 from attrsync.crm.payloads import Payload
 from attrsync.crm.protocol import (
     ATTRIBUTE_LIST,
@@ -18,8 +20,9 @@ from attrsync.crm.protocol import (
     RequestFormat,
 )
 from attrsync.crm.receipts import acknowledged_customers, is_acknowledged
-from attrsync.functions.values import first_label
+from attrsync.functions.values import differs, first_label
 from attrsync.operators.joins import lookup, not_matching
+from attrsync.operators.rowsets import singletons
 from attrsync.sources.schemas import ATTRIBUTE_TYPES, TEXT, declare
 
 # Leaves are variants: a string field would take numbers and objects too, and hide a missing key behind a null.
@@ -32,8 +35,11 @@ REQUEST_SCHEMA = declare(**{CUSTOMER_LIST: ArrayType(_CUSTOMER), CALLBACK_URL: _
 # elements; the second is a seal with the body's own hash, which the body cannot forge.
 _SEALED = declare(elements=ArrayType(declare(REQUEST_SCHEMA, _seal=TEXT)), malformed=TEXT)
 _STRICT_JSON = {"allowSingleQuotes": False, "allowNonNumericNumbers": False, "columnNameOfCorruptRecord": "malformed"}
-# The variant types of whole numbers; those beyond 64 bits are read as decimals.
-_WHOLE_NUMBER_TYPES = ("BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39)))
+# A variant cannot tell a long integer from a fraction that equals it, and rounds one of over 38 digits. So before a
+# body is parsed, long integers become strings behind a mark that no body can know. A quote after a letter always
+# closes a string, so the pattern never matches within one.
+_LONG_INTEGER = r'"(?<=(?:Value|\\u00[0-9a-fA-F]{2}[alue]{0,4})")\s*+:\s*+(-?[1-9]\d{18,}+)(?![.eE])'
+_INTEGER_MARK = uuid.uuid4().hex
 
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
@@ -43,7 +49,8 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     and text, booleans, integers or null for values. Other keys are ignored.
     """
     seal = F.xxhash64("body").cast("string")
-    sealed = F.concat(F.lit('{"elements":['), "body", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    body = F.regexp_replace("body", _LONG_INTEGER, f'":"{_INTEGER_MARK}$1"')
+    sealed = F.concat(F.lit('{"elements":['), body, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     # Both costly steps sit behind a generator, so that the optimizer cannot copy them into each of their uses.
     parsed = requests.select("*", F.inline(F.array(F.from_json(sealed, _SEALED, _STRICT_JSON))))
     request = F.get("elements", 0)
@@ -61,9 +68,18 @@ def _is_text(leaf: Column) -> Column:
     return F.schema_of_variant(leaf) == "STRING"
 
 
+def _type_of(value: Column) -> Column:
+    """The variant type of a value, where an integer of any length is a BIGINT."""
+    return F.when(value.cast("string").startswith(_INTEGER_MARK), "BIGINT").otherwise(F.schema_of_variant(value))
+
+
+def _text_of(value: Column) -> Column:
+    return F.substring_index(value.cast("string"), _INTEGER_MARK, -1)
+
+
 def _is_customer(customer: Column) -> Column:
     def is_attribute(entry: Column) -> Column:
-        is_scalar = F.schema_of_variant(entry[VALUE]).isin("STRING", "BOOLEAN", "VOID", *_WHOLE_NUMBER_TYPES)
+        is_scalar = F.schema_of_variant(entry[VALUE]).isin("STRING", "BOOLEAN", "VOID", "BIGINT")
         return _is_text(entry[FIELD_NAME]) & is_scalar
 
     return _is_text(customer[CUSTOMER_ID]) & F.forall(customer[ATTRIBUTE_LIST], is_attribute)
@@ -73,6 +89,13 @@ def _customer_ids() -> Column:
     return F.col(f"customers.{CUSTOMER_ID}").cast("array<string>")
 
 
+def customer_texts(body: str) -> Column:
+    """Each customer's object exactly as it stands in a compact body that this library has built."""
+    listed = F.regexp_extract(body, rf'(?s)\A\{{"{CUSTOMER_LIST}":\[(.*)\],"{CALLBACK_URL}":', 1)
+    # Quotes within strings are escaped, so this can only match between two customers.
+    return F.split(listed, rf',(?=\{{"{CUSTOMER_ID}":)')
+
+
 def body_summaries(requests: DataFrame) -> DataFrame:
     """Replace each ``body`` by its number of customers and its first and last customer."""
     ids = _customer_ids()
@@ -103,9 +126,9 @@ def attribute_entries(parsed: DataFrame) -> DataFrame:
     unpacked = {
         "field_name": F.col(f"_entry.{FIELD_NAME}").cast("string"),
         "value_type": first_label(kinds, "integer"),
-        "value_text": value.cast("string"),
+        "value_text": _text_of(value),
     }
-    typed = entries.withColumn("_kind", F.schema_of_variant(value))
+    typed = entries.withColumn("_kind", _type_of(value))
     return typed.withColumns(unpacked).drop("attributes", "_entry", "_kind")
 
 
@@ -132,11 +155,8 @@ def validate(archive: DataFrame, request_format: RequestFormat = RequestFormat()
     return counted.select("request_id", first_label(faults, "ok").alias("verdict"), *counts)
 
 
-def crm_view(archive: DataFrame, receipts: DataFrame, request_format: RequestFormat = RequestFormat()) -> DataFrame:
-    """What the CRM holds after applying the acknowledged requests in the order in which they were delivered.
-
-    A late retry of an older request wins and a null overwrites. A value of the wrong type reads as null.
-    """
+def _last_writes(archive: DataFrame, receipts: DataFrame, request_format: RequestFormat) -> DataFrame:
+    """Per wallet and attribute, the ``value`` and ``applied_at`` of its last acknowledged write; null if it has none."""
     applied = receipts.where(is_acknowledged()).groupBy("request_id").agg(F.max("sent_at").alias("applied_at"))
     fields = request_format.fields_for(ATTRIBUTES)
     entries = customer_entries(parse_bodies(lookup(archive, applied, ["request_id"], "inner")))
@@ -149,21 +169,53 @@ def crm_view(archive: DataFrame, receipts: DataFrame, request_format: RequestFor
         position = F.array_position("names", field_name)
         leaf = F.get("attributes", (position - 1).cast("int"))[VALUE]
         kind = ATTRIBUTE_TYPES[column]
-        value = F.when(F.schema_of_variant(leaf) == kind.simpleString().upper(), leaf.try_cast(kind))
+        value = F.when(_type_of(leaf) == kind.simpleString().upper(), _text_of(leaf).try_cast(kind))
         return F.when(position > 0, F.struct("applied_at", "request_id", "customer_pos", value.alias("value")))
 
     writes = entries.select(
         F.col("customer_id").alias(WALLET), *(write(column, name).alias(column) for column, name in fields.items())
     )
-    last_writes = writes.groupBy(WALLET).agg(*(F.max(column).alias(column) for column in fields))
-    view = last_writes.select(
+    return writes.groupBy(WALLET).agg(*(F.max(column).alias(column) for column in ATTRIBUTES))
+
+
+def crm_view(archive: DataFrame, receipts: DataFrame, request_format: RequestFormat = RequestFormat()) -> DataFrame:
+    """What the CRM holds after applying the acknowledged requests in the order in which they were delivered.
+
+    A late retry of an older request wins and a null overwrites. A value of the wrong type reads as null.
+    """
+    view = _last_writes(archive, receipts, request_format).select(
         WALLET,
-        *(F.col(f"{column}.value").alias(column) for column in fields),
-        F.greatest(*(f"{column}.applied_at" for column in fields)).alias("applied_at"),
+        *(F.col(f"{column}.value").alias(column) for column in ATTRIBUTES),
+        F.greatest(*(f"{column}.applied_at" for column in ATTRIBUTES)).alias("applied_at"),
     )
     return view.dropna(subset="applied_at")
 
 
+def drift_from_state(
+    archive: DataFrame, receipts: DataFrame, state: DataFrame, request_format: RequestFormat = RequestFormat()
+) -> DataFrame:
+    """The attributes for which the archive proves that the CRM holds another value than the state.
+
+    An attribute that no archived request sent is unknown, and so is one whose wallet was acknowledged again later.
+    Wallets with conflicting state rows are left out.
+    """
+    last_delivery = acknowledged_customers(receipts).groupBy(WALLET).agg(F.max("sent_at").alias("last_delivery"))
+    held = lookup(_last_writes(archive, receipts, request_format), last_delivery, [WALLET])
+    assumed = singletons(state.select(*CUSTOMER_COLUMNS).distinct(), [WALLET])
+    pairs = lookup(held, assumed.select(WALLET, F.struct(*ATTRIBUTES).alias("state")), [WALLET], "inner")
+
+    def drift(column: str) -> Column:
+        ours, theirs, applied_at = F.col("state")[column], F.col(column)["value"], F.col(column)["applied_at"]
+        found = F.struct(
+            F.lit(column).alias("attribute"),
+            ours.cast("string").alias("state_value"),
+            theirs.cast("string").alias("crm_value"),
+        )
+        return F.when((applied_at >= F.coalesce("last_delivery", applied_at)) & differs(ours, theirs), found)
+
+    return pairs.select(WALLET, F.inline(F.array_compact(F.array(*map(drift, ATTRIBUTES)))))
+
+
 def replay_requests(
     parsed: DataFrame, receipts: DataFrame, request_format: RequestFormat = RequestFormat()
 ) -> DataFrame:
@@ -173,7 +225,13 @@ def replay_requests(
     # An acknowledgement that covers the newest entry covers all older ones, so filtering first loses nothing.
     owed = lookup(entries, acknowledged, [WALLET]).where("acknowledged_run IS NULL OR acknowledged_run < run_time")
     newest = F.max_by(F.to_json("attributes"), F.struct("run_time", "request_id", "customer_pos"))
-    return Payload(owed.groupBy(WALLET).agg(newest.alias("attributes")), F.col("attributes"), request_format).requests()
+    unmarked = F.regexp_replace("attributes", f'"{_INTEGER_MARK}([-0-9]+)"', "$1")
+    return Payload(owed.groupBy(WALLET).agg(newest.alias("attributes")), unmarked, request_format).requests()
+
+
+def without_readable_bodies(parsed: DataFrame) -> DataFrame:
+    """Parsed requests to be stored: the raw body stays only where there is no parsed form."""
+    return parsed.withColumn("body", F.when(~F.col("readable"), F.col("body")))
 
 
 def unreadable_requests(parsed: DataFrame) -> DataFrame:

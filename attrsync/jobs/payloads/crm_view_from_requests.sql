@@ -1,17 +1,4 @@
--- uses: parse_request_archive
-WITH winners AS (
-    SELECT *
-    FROM parse_request_archive
-    JOIN (SELECT request_id, max(sent_at) AS applied_at FROM receipts WHERE status_code IN (200, 202) GROUP BY ALL)
-        USING (request_id)
-    WHERE field_name IN (
-        'DO_NOT_ALLOW_BONUS', 'HAS_REACHED_ANY_LIMIT', 'NUMBER_OF_UNCLAIMED_ACTIVE_BONUSES', 'UR_PLAYERS'
-    )
-    QUALIFY row_number() OVER (
-        PARTITION BY customer_id, field_name
-        ORDER BY applied_at DESC, request_id DESC, customer_pos DESC, attribute_pos DESC
-    ) = 1
-)
+-- uses: last_crm_writes
 SELECT customer_id AS wallet_username,
        max(value_text) FILTER (field_name = 'DO_NOT_ALLOW_BONUS' AND value_type = 'string') AS bonuses_not_allowed,
        (max(value_text) FILTER (field_name = 'HAS_REACHED_ANY_LIMIT' AND value_type = 'boolean'))::BOOLEAN
@@ -20,5 +7,5 @@ SELECT customer_id AS wallet_username,
            AS number_of_unclaimed_active_bonuses,
        max(value_text) FILTER (field_name = 'UR_PLAYERS' AND value_type = 'string') AS group_type,
        max(applied_at) AS applied_at
-FROM winners
+FROM last_crm_writes
 GROUP BY customer_id

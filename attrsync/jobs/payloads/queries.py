@@ -14,6 +14,11 @@ from attrsync.plans.changes import changed_customers
 from attrsync.sources.scratch import materialize
 
 
+def _parsed_archive(workspace: Workspace) -> DataFrame:
+    parsed = archive.parse_bodies(workspace.inputs.spread("request_archive"))
+    return materialize(archive.without_readable_bodies(parsed))
+
+
 def build_requests(
     spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, request_format: RequestFormat = RequestFormat()
 ) -> DataFrame:
@@ -50,7 +55,7 @@ def assign_batches(spark: SparkSession, data: Data, *, limit: int = CUSTOMERS_PE
 def parse_request_archive(spark: SparkSession, data: Data, *, work_dir: str | None = None) -> DataFrame:
     """Read archived requests back as one row per attribute; unreadable bodies go to a quarantine table."""
     workspace = Workspace(spark, data, work_dir)
-    parsed = materialize(archive.parse_bodies(workspace.inputs.spread("request_archive")))
+    parsed = _parsed_archive(workspace)
     workspace.store("quarantine", archive.unreadable_requests(parsed))
     return archive.attribute_entries(parsed).select(
         "request_id", "customer_pos", "attribute_pos", "customer_id", "field_name", "value_type", "value_text"
@@ -68,7 +73,7 @@ def replay_failed_requests(spark: SparkSession, data: Data, *, work_dir: str | N
     Unacknowledged requests that cannot be read, and so not be replayed, are reported in the table ``beyond_replay``.
     """
     workspace = Workspace(spark, data, work_dir)
-    parsed = materialize(archive.parse_bodies(workspace.inputs.spread("request_archive")))
+    parsed = _parsed_archive(workspace)
     receipts = workspace["receipts"]
     workspace.store("beyond_replay", archive.beyond_replay(parsed, receipts))
     return workspace.store("outbox", archive.replay_requests(parsed, receipts)).drop("customer_ids")

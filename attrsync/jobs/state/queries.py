@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from attrsync.columns import WALLET
-from attrsync.crm.archive import crm_view
+from attrsync.crm.archive import drift_from_state
 from attrsync.crm.protocol import CUSTOMERS_PER_REQUEST
 from attrsync.jobs.workspace import AS_OF, Data, Workspace
 from attrsync.operators.rowsets import upsert
@@ -80,12 +80,11 @@ def state_log_drift(spark: SparkSession, data: Data) -> DataFrame:
 def crm_state_drift(spark: SparkSession, data: Data) -> DataFrame:
     """Find attributes for which the last acknowledged archived request left the CRM with another value than the state.
 
-    No run repairs these by itself, since runs compare with the state. Wallets with conflicting state rows are left out.
+    No run repairs these by itself, since runs compare with the state. Only attributes that were sent count, and only
+    if the wallet has had no later acknowledged delivery. Wallets with conflicting state rows are left out.
     """
     workspace = Workspace(spark, data)
-    held = crm_view(workspace.inputs.spread("request_archive"), workspace["receipts"]).drop("applied_at")
-    differences = per_attribute(changed_customers(held, workspace["sync_state"]).dropna(subset="old"))
-    return differences.selectExpr(WALLET, "attribute", "old_value AS state_value", "new_value AS crm_value")
+    return drift_from_state(workspace.inputs.spread("request_archive"), workspace["receipts"], workspace["sync_state"])
 
 
 def restore_state_from_log(
