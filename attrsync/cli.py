@@ -22,12 +22,15 @@ from attrsync.sources.inputs import Inputs
 from attrsync.sources.scratch import fresh_folder
 from attrsync.streaming.snapshots import live_sync
 from attrsync.sync.erasure import purge
+from attrsync.sync.guard import RunRefused
 from attrsync.sync.run import RunResult, catch_up, run_sync
 from attrsync.sync.settings import SyncSettings
 from attrsync.sync.store import SyncStore
 
 # The exit status of a run that finished, but left customers unacknowledged for the next one.
 EXIT_INCOMPLETE = 3
+# The exit status of a run that sent nothing, because it would have done harm.
+EXIT_REFUSED = 4
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -35,7 +38,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return options.command(options) or 0
+    try:
+        return options.command(options) or 0
+    except RunRefused as refusal:
+        print(json.dumps({"refused": str(refusal), **vars(refusal)}))
+        return EXIT_REFUSED
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -75,7 +82,8 @@ def _sync(options: argparse.Namespace) -> int:
     spark, settings = get_session(), options.settings
     if options.dry_run:
         scratch, current_tables = fresh_folder(spark, "dry-run"), SyncStore(spark, settings).as_inputs()
-        settings = replace(settings, tables=current_tables, store=scratch, connection=Connection.to_stand_in())
+        stand_in = Connection.to_stand_in()
+        settings = replace(settings, tables=current_tables, store=scratch, names={}, connection=stand_in)
     return _report([run_sync(spark, settings, options.at)])
 
 

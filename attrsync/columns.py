@@ -29,3 +29,9 @@ NO_GROUP = "-"
 # A full refresh tags each row with its origin and sends the tag along.
 STATUS = "status"
 FROM_DATABASE = "database"
+
+# Marks a row that was sent and that the CRM may or may not have applied.
+IN_DOUBT = "in_doubt"
+
+# Columns that the tables of a sync add to its records, so no attribute can have their names.
+STORE_COLUMNS = (STATUS, SYNCED_AS_OF, UPDATE_TIME, IN_DOUBT, "reason", "conflicting", "batch_id", "batch_size", "position")

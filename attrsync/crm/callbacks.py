@@ -6,65 +6,50 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from attrsync.columns import WALLET
 from attrsync.crm.protocol import ACCEPTED, SUCCESS
-from attrsync.functions.times import HOUR, instant, shifted, whole_seconds_between
-from attrsync.functions.values import any_true, first_label, newest_first
+from attrsync.crm.receipts import acknowledged_customers, per_customer
+from attrsync.functions.times import HOUR, instant, shifted
+from attrsync.functions.values import first_label
 from attrsync.operators.joins import lookup, mark_matching
-from attrsync.operators.rowsets import first_per_key
-from attrsync.sources.schemas import FLAG, LONG, TEXT, TIME, declare
+from attrsync.operators.rowsets import latest_rows
 
-# One row per callback: whether the CRM worked through the request, and which customers it turned down.
-CALLBACK_SCHEMA = declare(request_id=LONG, received_at=TIME, processed=FLAG, rejected_ids=ArrayType(TEXT))
 
+def accepted_update_outcomes(receipts: DataFrame, callbacks: DataFrame, as_of: datetime) -> DataFrame:
+    """What had become by ``as_of`` of each wallet in each request that was answered 202.
 
-def accepted_request_outcomes(
-    receipts: DataFrame, callbacks: DataFrame, archive: DataFrame, as_of: datetime, grace: timedelta = HOUR
-) -> DataFrame:
-    """What had become of each request answered 202 by ``as_of``, going by its latest callback.
-
-    The ``outcome`` is 'applied' (also if another attempt was answered 200), 'partly_applied' or 'failed'. Without
-    a callback it is 'waiting', and 'overdue' once ``grace`` has passed; ``applied_customers`` is then null.
-    ``archived`` tells whether the body is there to be replayed.
+    ``accepted_at`` is the request's first such answer. A callback counts if it came from then to ``as_of`` and is
+    more than a progress note, and the latest decides; of simultaneous ones, the bad news counts. The ``outcome`` is
+    'failed' if the CRM dropped the request, 'rejected' if it refused the wallet, else 'applied', and 'unconfirmed'
+    without a callback.
     """
-    now = instant(as_of)
-    accepted_at = F.when(F.col("status_code") == ACCEPTED, F.col("sent_at"))
-    wallets = F.array_distinct(F.array_compact("customer_ids"))
-    accepted = (
-        receipts.where(F.col("sent_at") <= now)
-        .groupBy("request_id")
-        .agg(
-            F.min(accepted_at).alias("accepted_at"),
-            F.min_by(wallets, F.when(F.isnotnull(accepted_at), F.struct("sent_at", "customer_ids"))).alias("wallets"),
-            any_true(F.col("status_code") == SUCCESS).alias("succeeded"),
-        )
-        .dropna(subset="accepted_at")
+    accepted = receipts.where(F.col("status_code") == ACCEPTED)
+    requests = accepted.groupBy("request_id").agg(F.min("sent_at").alias("accepted_at"))
+    reports = lookup(callbacks.dropna(subset="processed"), requests, ["request_id"], "inner")
+    in_time = F.col("received_at").between(F.col("accepted_at"), instant(as_of))
+    deciding = latest_rows(reports.where(in_time), ["request_id"], "received_at")
+    decisions = deciding.groupBy("request_id").agg(F.max("received_at").alias("called_back_at"), F.min("processed").alias("processed"))
+    refusals = deciding.select("request_id", F.explode("rejected_ids").alias(WALLET))
+
+    updates = per_customer(accepted).select("request_id", WALLET).dropna(subset=WALLET).distinct()
+    decided = lookup(updates, lookup(requests, decisions, ["request_id"]), ["request_id"])
+    outcomes = {"unconfirmed": F.isnull("processed"), "failed": ~F.col("processed"), "rejected": F.col("refused")}
+    return mark_matching(decided, refusals, ["request_id", WALLET], "refused").select(
+        "request_id", WALLET, "accepted_at", "called_back_at", first_label(outcomes, "applied").alias("outcome")
     )
-    arrived = callbacks.select(*CALLBACK_SCHEMA.names).where(F.col("received_at") <= now).dropna(subset="processed")
-    # Of simultaneous callbacks, the bad news counts.
-    order = [*newest_first("received_at"), F.col("processed"), F.negative(F.zeroifnull(F.array_size("rejected_ids")))]
-    answered = lookup(accepted, first_per_key(arrived, ["request_id"], order), ["request_id"])
 
-    customers, applied = F.col("customers"), F.col("applied_customers")
-    rejected = F.zeroifnull(F.array_size(F.array_intersect("wallets", "rejected_ids")))
-    reported = F.when(F.col("processed"), customers - rejected).when(~F.col("processed"), 0)
-    counted = answered.withColumn("customers", F.array_size("wallets").cast("long")).withColumn(
-        "applied_customers", F.when(F.col("succeeded"), customers).otherwise(reported)
-    )
-    outcomes = {
-        "failed": ~F.col("succeeded") & (~F.col("processed") | ((applied == 0) & (customers > 0))),
-        "applied": applied == customers,
-        "partly_applied": applied < customers,
-        "overdue": shifted("accepted_at", grace) <= now,
-    }
-    return mark_matching(counted, archive, ["request_id"], "archived").select(
-        "request_id",
-        "accepted_at",
-        F.col("received_at").alias("called_back_at"),
-        whole_seconds_between("accepted_at", "received_at").alias("wait_seconds"),
-        first_label(outcomes, "waiting").alias("outcome"),
-        "customers",
-        "applied_customers",
-        "archived",
+
+def unapplied_updates(receipts: DataFrame, callbacks: DataFrame, as_of: datetime, grace: timedelta = HOUR) -> DataFrame:
+    """The wallets whose last acknowledged delivery was only accepted, and then not applied or for ``grace`` unconfirmed.
+
+    Of simultaneous deliveries, the greatest request is the last, and then the one that was answered 200.
+    """
+    last = F.max(F.struct("sent_at", "request_id", (F.col("status_code") == SUCCESS).alias("applied"))).alias("last")
+    queued = acknowledged_customers(receipts).groupBy(WALLET).agg(last).where("NOT last.applied")
+    outcomes = accepted_update_outcomes(receipts, callbacks, as_of)
+    overdue = (F.col("outcome") == "unconfirmed") & (shifted("accepted_at", grace) <= instant(as_of))
+    unapplied = outcomes.where(F.col("outcome").isin("failed", "rejected") | overdue)
+    return lookup(unapplied, queued.select(WALLET, "last.request_id"), ["request_id", WALLET], "left_semi").select(
+        WALLET, "request_id", "outcome"
     )

@@ -6,16 +6,17 @@ so receiving it twice does no harm.
 
 from __future__ import annotations
 
-import sys
+import logging
+import time
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 from itertools import count
 
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,12 +27,15 @@ from attrsync.crm.protocol import REJECTED
 from attrsync.crm.receipts import is_acknowledged, outcome, per_customer
 from attrsync.crm.sending import Connection, Sender
 from attrsync.functions.times import instant
+from attrsync.functions.values import quotient
 from attrsync.operators.joins import lookup
 from attrsync.operators.rowsets import pool
 from attrsync.sources.schemas import INT, LONG, SCHEMAS, TEXT, declare
-from attrsync.sources.scratch import materialize
+from attrsync.sources.scratch import fresh_folder, materialize
 from attrsync.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 # Stored receipts extend the declared input table, so that every report on receipts runs on them too.
 RECEIPT_SCHEMA = declare(SCHEMAS["receipts"], batch_id=LONG, attempt=INT, outcome=TEXT)
 _POSTED = declare(
@@ -42,18 +46,24 @@ _POSTED = declare(
 )
 
 _REQUESTS_PER_TASK = 100
+_MOST_DOUBLINGS = 6
+
 
-# The sending code travels with its tasks, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
+class DeliveryFailed(RuntimeError):
+    """The CRM acknowledged nothing for as many rounds as the connection allows."""
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The sending of one run. Each method posts at once and returns its receipts as stored in ``receipts``."""
+    """The sending of one run. Each method posts at once and returns its receipts as stored in ``receipts``.
+
+    A delivery that was interrupted goes on where it stopped if it is started again under the same ``label``.
+    """
 
     connection: Connection
     receipts: Table
     run_time: datetime
+    label: str = field(default_factory=lambda: f"post-{uuid.uuid4().hex}")
 
     def post(self, requests: DataFrame, attempt: int = 1, split_rejected: bool = False) -> DataFrame:
         """Post each request and go on after errors and timeouts. Reading the result sends nothing.
@@ -64,28 +74,35 @@ class Delivery:
         send = partial(_send_lane, self.connection, attempt, split_rejected)
         run_time = instant(self.run_time)
         identified = {"request_id": F.xxhash64(run_time, "customer_ids"), "run_time": run_time, "outcome": outcome()}
-        label = f"post-{uuid.uuid4().hex}"
-        for wave in _waves(requests.select("batch_id", "customer_ids", "body"), self.connection.lanes):
-            self.receipts.append(wave.mapInArrow(send, _POSTED).withColumns(identified), label)
-        return self.receipts.read_labelled(label)
-
-    def post_until_acknowledged(self, payload: Payload, patience: int = 3) -> DataFrame:
-        """Batch and post the unacknowledged customers anew until none is left.
-
-        A CRM that acknowledges nothing in ``patience`` attempts in a row is taken to be down; the receipts then
-        show who is still pending.
-        """
+        posted, labels = {version.label for version in self.receipts.versions() if version.kind == "append"}, []
+        for name, wave in _waves(requests.select("batch_id", "customer_ids", "body"), self.connection.lanes):
+            labels.append(f"{self.label}-{attempt}-{name}")
+            if labels[-1] not in posted:
+                self.receipts.append(wave.mapInArrow(send, _POSTED).withColumns(identified), labels[-1])
+        return self.receipts.read_labelled(*labels)
+
+    def post_until_acknowledged(self, payload: Payload) -> DataFrame:
+        """Batch and post the unacknowledged customers anew until none is left, backing off while the CRM is down."""
         pending, attempts, fruitless = payload.customers, [], 0
+        key = F.col(WALLET).cast(pending.schema[payload.key].dataType).alias(payload.key)
         for attempt in count(1):
             pending = materialize(pending)
             receipts = self.post(replace(payload, customers=pending).requests(), attempt)
             attempts.append(receipts)
             sent, acknowledged = receipts.agg(F.count("*"), F.count_if(is_acknowledged())).first()
+            if acknowledged == sent:
+                return pool(attempts)
             fruitless = 0 if acknowledged else fruitless + 1
-            if acknowledged == sent or fruitless >= patience:
-                break
-            pending = lookup(pending, per_customer(receipts.where(~is_acknowledged())), [WALLET], "left_semi")
-        return pool(attempts)
+            if fruitless:
+                self._back_off(fruitless)
+            pending = lookup(pending, per_customer(receipts.where(~is_acknowledged())).select(key), [payload.key], "left_semi")
+
+    def _back_off(self, fruitless: int) -> None:
+        if fruitless >= (self.connection.give_up_after or float("inf")):
+            raise DeliveryFailed(f"the CRM acknowledged nothing {fruitless} times in a row")
+        seconds = self.connection.backoff_seconds * 2 ** min(fruitless - 1, _MOST_DOUBLINGS)
+        logger.warning("nothing was acknowledged; trying again in %g s", seconds)
+        time.sleep(seconds)
 
 
 def last_attempts(split_receipts: DataFrame) -> DataFrame:
@@ -101,19 +118,23 @@ def rejected_alone(receipts: DataFrame) -> DataFrame:
     return per_customer(receipts.where((F.col("status_code") == REJECTED) & (F.size("customer_ids") == 1)))
 
 
-def _waves(requests: DataFrame, lanes: int | None) -> Iterator[DataFrame]:
-    """The requests in portions to be posted one after another, each with one partition per lane.
+def _waves(requests: DataFrame, lanes: int | None) -> Iterator[tuple[str, DataFrame]]:
+    """The requests in portions to be posted one after another, each named by its content, with a partition per lane.
 
-    However many requests there are, a task then holds few, and losing it means sending only those again.
+    However many requests there are, a task then holds few, and losing it means sending only those again. The
+    requests are written once, a folder per wave, so that each wave reads only its own.
     """
     if lanes is None:
-        yield requests
+        yield uuid.uuid4().hex[:16], requests
         return
-    requests, batch_id = materialize(requests), F.col("batch_id")
-    batches, size = requests.agg(F.zeroifnull(F.max(batch_id) + 1)).first()[0], lanes * _REQUESTS_PER_TASK
-    for first in range(0, batches, size):
-        wave = requests.where(batch_id.between(first, first + size - 1))
-        yield wave.repartitionById(lanes, (batch_id % lanes).cast("int")).sortWithinPartitions(batch_id)
+    spark, batch_id = requests.sparkSession, F.col("batch_id")
+    outbox = fresh_folder(spark, "outbox")
+    numbered = requests.withColumn("wave", quotient(batch_id, lanes * _REQUESTS_PER_TASK))
+    numbered.repartition("wave").write.partitionBy("wave").parquet(outbox)
+    digests = spark.read.schema(numbered.schema).parquet(outbox).groupBy("wave").agg(F.hex(F.bit_xor(F.xxhash64("body"))))
+    for number, digest in sorted(digests.collect()):
+        wave = spark.read.schema(requests.schema).parquet(f"{outbox}/wave={number}")
+        yield digest, wave.repartitionById(lanes, (batch_id % lanes).cast("int")).sortWithinPartitions(batch_id)
 
 
 def _send_lane(

@@ -30,7 +30,12 @@ from attrsync.operators.batching import assign_batches
 from attrsync.plans.changes import attribute_changed, attributes_of
 
 # The kinds of value that the CRM takes, by the column types that hold them.
-_KINDS = {"string": "string", "boolean": "boolean", "int": "integer", "bigint": "integer"}
+_KINDS = {
+    **dict.fromkeys(("string", "char", "varchar", "date", "timestamp", "timestamp_ntz", "binary"), "string"),
+    **dict.fromkeys(("byte", "short", "integer", "long"), "integer"),
+    **dict.fromkeys(("decimal", "float", "double"), "number"),
+    "boolean": "boolean",
+}
 
 
 class _Field(NamedTuple):
@@ -42,6 +47,9 @@ class _Field(NamedTuple):
 
     def entry(self, value: Column) -> Column:
         """One element of an attribute list, as JSON. A null value is sent as null, never left out."""
+        if self.kind == "number":
+            # JSON has no NaN and no infinity.
+            value = F.when(F.abs(value.cast("double")) < float("inf"), value)
         encoded = json_scalar(value) if self.kind == "string" else F.coalesce(value.cast("string"), F.lit("null"))
         return _json_object({FIELD_NAME: F.lit(json.dumps(self.name)), VALUE: encoded})
 
@@ -56,16 +64,21 @@ class Payload:
     customers: DataFrame
     attributes: Column
     request_format: RequestFormat
+    key: str = WALLET
 
     @classmethod
     def of(
-        cls, rows: DataFrame, request_format: RequestFormat = RequestFormat(), unique_wallets: bool = False
+        cls,
+        rows: DataFrame,
+        request_format: RequestFormat = RequestFormat(),
+        unique_wallets: bool = False,
+        key: str = WALLET,
     ) -> Payload:
         """Every column of ``rows``. ``unique_wallets`` promises one row per non-null wallet and saves two shuffles."""
-        fields = _fields(rows.schema, request_format)
+        fields = _fields(rows.schema, request_format, key)
         if unique_wallets:
-            return cls(rows, _json_list(*(field.entry(F.col(field.column)) for field in fields)), request_format)
-        return cls(_gather(rows), _gathered_attributes(fields), request_format)
+            return cls(rows, _json_list(*(field.entry(F.col(field.column)) for field in fields)), request_format, key)
+        return cls(_gather(rows, key), _gathered_attributes(fields), request_format, key)
 
     def requests(self, **totals: Column) -> DataFrame:
         """One row per request, with ``batch_id``, ``customer_count``, ``customer_ids`` and the JSON ``body``.
@@ -73,10 +86,10 @@ class Payload:
         Wallets ascend within and across the near-equal batches, and no customers give no request. Each of
         ``totals`` is summed over a request's customers.
         """
-        customer = _json_object({CUSTOMER_ID: json_scalar(WALLET), ATTRIBUTE_LIST: self.attributes})
+        customer = _json_object({CUSTOMER_ID: json_scalar(self.key), ATTRIBUTE_LIST: self.attributes})
         batches = (
-            assign_batches(self.customers, WALLET, self.request_format.limit)
-            .withColumn("member", F.struct("position", WALLET, customer.alias("json")))
+            assign_batches(self.customers, self.key, self.request_format.limit)
+            .withColumn("member", F.struct("position", F.col(self.key).cast("string").alias("id"), customer.alias("json")))
             .groupBy("batch_id")
             .agg(
                 F.sort_array(F.collect_list("member")).alias("members"),
@@ -88,7 +101,7 @@ class Payload:
             "batch_id",
             F.size("members").cast("long").alias("customer_count"),
             *totals,
-            F.col(f"members.{WALLET}").alias("customer_ids"),
+            F.col("members.id").alias("customer_ids"),
             _json_object({CUSTOMER_LIST: _json_list(F.col("members.json")), CALLBACK_URL: callback}).alias("body"),
         )
 
@@ -128,18 +141,18 @@ def attribute_lists(customers: DataFrame, request_format: RequestFormat = Reques
     )
 
 
-def _fields(schema: StructType, request_format: RequestFormat) -> list[_Field]:
-    types = {field.name: field.dataType.simpleString() for field in schema if field.name != WALLET}
+def _fields(schema: StructType, request_format: RequestFormat, key: str = WALLET) -> list[_Field]:
+    types = {field.name: field.dataType.typeName() for field in schema if field.name != key}
     if unfit := [f"{column} ({kind})" for column, kind in types.items() if kind not in _KINDS]:
-        raise TypeError(f"the CRM takes only text, booleans and integers, not {', '.join(unfit)}")
+        raise TypeError(f"the CRM takes only scalars, not {', '.join(unfit)}")
     return [_Field(column, name, _KINDS[types[column]]) for column, name in request_format.fields_for(types).items()]
 
 
-def _gather(customers: DataFrame) -> DataFrame:
+def _gather(customers: DataFrame, key: str = WALLET) -> DataFrame:
     """Each wallet's distinct rows as ``variants``. Copies are counted first, so they are never collected."""
-    variants = customers.dropna(subset=WALLET).groupBy(*customers.columns).agg(F.count("*").alias("_copies"))
-    return variants.groupBy(WALLET).agg(
-        F.collect_list(F.struct(*attributes_of(customers), "_copies")).alias("variants"),
+    variants = customers.dropna(subset=key).groupBy(*customers.columns).agg(F.count("*").alias("_copies"))
+    return variants.groupBy(key).agg(
+        F.collect_list(F.struct(*attributes_of(customers, key), "_copies")).alias("variants"),
         F.sum("_copies").alias("row_count"),
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from attrsync.columns import UPDATE_TIME, WALLET
 from attrsync.crm.protocol import ACCEPTED, ACKNOWLEDGING, DEFAULT_PAUSE_SECONDS, SUCCESS
-from attrsync.functions.times import HOUR, micros, micros_between, period_number, shifted
+from attrsync.functions.times import HOUR, micros, micros_between, period_number
 from attrsync.functions.values import any_true, first_label, newest_first, nulls_last, total
 from attrsync.operators.joins import lookup
 from attrsync.operators.rowsets import pool
@@ -24,6 +24,11 @@ def is_acknowledged() -> Column:
     return F.coalesce(F.col("status_code").isin(*ACKNOWLEDGING), F.lit(False))
 
 
+def leaves_doubt() -> Column:
+    """Whether a request may or may not have been applied: it was neither acknowledged nor refused with a 4xx."""
+    return ~is_acknowledged() & ~F.coalesce(F.col("status_code").between(400, 499), F.lit(False))
+
+
 def outcome(status_code: str = "status_code") -> Column:
     """'success' for 200, 'accepted' for 202 and 'error' for anything else."""
     code = F.col(status_code)
@@ -115,24 +120,6 @@ def unacknowledged_updates(log: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def overdue_requests(requests: DataFrame, receipts: DataFrame, grace: timedelta = HOUR) -> DataFrame:
-    """The requests that were not acknowledged between their run and their deadline, with the attempts in that time."""
-    due = requests.select("request_id", "run_time").distinct().withColumn("deadline", shifted("run_time", grace))
-    attempts = lookup(receipts.select(*ATTEMPT), due, ["request_id"], "inner")
-    timely = attempts.where("sent_at >= run_time AND sent_at < deadline")
-    return (
-        pool([due, timely])
-        .groupBy(*due.columns)
-        .agg(
-            F.count_distinct("sent_at").alias("attempts"),
-            F.max("sent_at").alias("last_attempt"),
-            F.bool_or(is_acknowledged()).alias("acknowledged"),
-        )
-        .where("NOT acknowledged")
-        .drop("acknowledged")
-    )
-
-
 def stale_deliveries(receipts: DataFrame) -> DataFrame:
     """The wallets whose last acknowledged request was a late retry that overwrote the values of a newer run."""
     wallets = (
@@ -146,7 +133,7 @@ def stale_deliveries(receipts: DataFrame) -> DataFrame:
     )
 
 
-def outages(receipts: DataFrame, min_attempts: int = 5) -> DataFrame:
+def outages(receipts: DataFrame, min_attempts: int = 1) -> DataFrame:
     """The stretches in which at least ``min_attempts`` attempts in a row failed, whatever their run.
 
     ``recovered_at`` is the next acknowledgement, and null while the outage lasts.

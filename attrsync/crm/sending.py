@@ -28,6 +28,10 @@ class Connection:
 
     Across the whole job, requests start at least ``pause_seconds`` apart. ``lanes`` tasks share the sending, so
     that one slow answer does not hold up the rest; without a pause it may be None, for as many as Spark likes.
+
+    Where customers are sent until they are acknowledged, a round that gets nothing through is followed by a wait of
+    ``backoff_seconds``, which doubles while the CRM stays down. Retrying goes on for as long as it takes, unless
+    ``give_up_after`` sets a number of such rounds in a row at which the run fails.
     """
 
     endpoint: Endpoint
@@ -35,10 +39,12 @@ class Connection:
     pause_seconds: float = DEFAULT_PAUSE_SECONDS
     timeout_seconds: float = 30.0
     lanes: int | None = 4
+    backoff_seconds: float = 5.0
+    give_up_after: int | None = None
 
     def __post_init__(self) -> None:
-        if self.pause_seconds < 0 or self.timeout_seconds <= 0:
-            raise ValueError("the pause must not be negative and the timeout must be positive")
+        if min(self.pause_seconds, self.backoff_seconds) < 0 or self.timeout_seconds <= 0:
+            raise ValueError("no wait may be negative and the timeout must be positive")
         if self.lanes is None and self.pause_seconds:
             raise ValueError("a pause needs a fixed number of lanes")
         if self.lanes is not None and self.lanes < 1:
@@ -50,7 +56,7 @@ class Connection:
     @classmethod
     def to_stand_in(cls, endpoint: StandInEndpoint = StandInEndpoint()) -> Connection:
         """A connection for a dry run: no real key, no pause."""
-        return cls(endpoint, api_key="stand-in-key", pause_seconds=0, lanes=None)
+        return cls(endpoint, api_key="stand-in-key", pause_seconds=0, lanes=None, backoff_seconds=0)
 
 
 class Turns:

@@ -3,4 +3,3 @@ SELECT min(failed.sent_at) AS started_at, answered.sent_at AS recovered_at, coun
 FROM (SELECT DISTINCT request_id, sent_at, status_code FROM receipts ANTI JOIN answered USING (sent_at)) failed
 ASOF LEFT JOIN answered ON failed.sent_at < answered.sent_at
 GROUP BY recovered_at
-HAVING failed_attempts >= 5

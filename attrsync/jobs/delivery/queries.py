@@ -6,9 +6,11 @@ import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from attrsync.columns import BARRED, WALLET
+from attrsync.columns import ATTRIBUTES, BARRED, WALLET
 from attrsync.crm.archive import body_summaries
+from attrsync.crm.callbacks import accepted_update_outcomes, unapplied_updates
 from attrsync.crm.delivery import RECEIPT_SCHEMA, Delivery, last_attempts
 from attrsync.crm.endpoints import Request, StandInEndpoint, in_turn
 from attrsync.crm.payloads import Payload
@@ -22,9 +24,11 @@ from attrsync.crm.receipts import (
     unacknowledged_updates,
 )
 from attrsync.crm.sending import Connection
+from attrsync.functions.values import first_label
 from attrsync.jobs.workspace import AS_OF, Data, Workspace
-from attrsync.operators.joins import lookup, matching
+from attrsync.operators.joins import lookup, mark_matching, matching
 from attrsync.operators.rowsets import upsert
+from attrsync.sync.run import resend
 
 _TOO_MANY_REQUESTS = 429
 
@@ -87,6 +91,26 @@ def isolate_rejected_customers(
     return outcomes
 
 
+def callback_outcomes(spark: SparkSession, data: Data, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Tell from the CRM's callbacks whether each wallet of a request answered 202 was really updated."""
+    workspace = Workspace(spark, data)
+    return accepted_update_outcomes(workspace["receipts"], workspace["callbacks"], as_of)
+
+
+def resend_unapplied_updates(
+    spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, work_dir: str | None = None
+) -> DataFrame:
+    """Send current values to the customers whose last update was accepted but never confirmed as applied."""
+    workspace = Workspace(spark, data, work_dir)
+    owed = workspace.store("unapplied", unapplied_updates(workspace["receipts"], workspace["callbacks"], as_of))
+    settings, _ = workspace.rehearsal(reconcile_hour=None)
+    result = resend(spark, settings, as_of, owed)
+    sent = lookup(result.changes, acknowledged_customers(result.receipts).select(WALLET, "batch_id"), [WALLET])
+    rows = mark_matching(lookup(owed, sent, [WALLET]), result.held_back, [WALLET], "conflicting")
+    action = first_label({"resent": F.isnotnull("batch_id"), "held_back": F.col("conflicting")}, "ineligible")
+    return rows.select(*owed.columns, action.alias("action"), "batch_id", *ATTRIBUTES)
+
+
 def request_outcomes(spark: SparkSession, data: Data) -> DataFrame:
     """Classify the CRM's answers and tell how each request ended over all its attempts."""
     return request_endings(Workspace(spark, data)["receipts"])
@@ -108,6 +132,6 @@ def stale_overwrites(spark: SparkSession, data: Data) -> DataFrame:
     return stale_deliveries(Workspace(spark, data)["receipts"])
 
 
-def delivery_outages(spark: SparkSession, data: Data, *, min_attempts: int = 5) -> DataFrame:
+def delivery_outages(spark: SparkSession, data: Data, *, min_attempts: int = 1) -> DataFrame:
     """List the stretches in which the CRM acknowledged nothing, with their failed attempts and their end."""
     return outages(Workspace(spark, data)["receipts"], min_attempts)

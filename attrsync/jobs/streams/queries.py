@@ -1,6 +1,7 @@
 """Replay stored tables as streams and return the table that each stream leaves behind.
 
-Started again with the same ``work_dir``, a job resumes from its stored progress.
+Started again with the same ``work_dir``, a job resumes from its stored progress and takes in the rows that have
+been added to its tables since.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from attrsync.jobs.workspace import AS_OF, Data, Workspace
 from attrsync.plans.eligibility import Eligibility, eligible_accounts
 from attrsync.sources.schemas import SCHEMAS
 from attrsync.streaming.attributes import live_review_groups, live_unclaimed_counts
+from attrsync.streaming.events import live_change_events
 from attrsync.streaming.monitors import live_error_rates, live_overdue_requests
 from attrsync.streaming.replay import SnapshotArrivals, stream_table
-from attrsync.streaming.snapshots import live_change_events, live_sync
+from attrsync.streaming.snapshots import live_sync
 
 
 def _replayed(workspace: Workspace, role: str, *columns: str) -> DataFrame:
@@ -30,7 +32,8 @@ def stream_sync(spark: SparkSession, data: Data, *, stop_after: int = 3, work_di
     """Sync the feed's snapshots as they arrive, with a stop and a restart on the way, and return the final state."""
     workspace = Workspace(spark, data, work_dir)
     settings, _ = workspace.rehearsal(without=["audit_log"], reconcile_hour=None)
-    arrivals = SnapshotArrivals(workspace["snapshot_feed"], f"{workspace.folder}/replay")
+    feed = workspace.inputs.locations["snapshot_feed"]
+    arrivals = SnapshotArrivals(spark, feed, SCHEMAS["snapshot_feed"], f"{workspace.folder}/replay")
     arrivals.release(stop_after)
     live_sync(spark, settings, arrivals.landing).catch_up()
     arrivals.release()

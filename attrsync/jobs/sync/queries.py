@@ -2,24 +2,43 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrsync.columns import ATTRIBUTES, CUSTOMER_COLUMNS, SYNCED_AS_OF, UPDATE_TIME, WALLET
-from attrsync.crm.archive import customer_entries, parse_bodies
+from attrsync.crm.archive import attribute_entries, customer_entries, customer_texts, parse_bodies
 from attrsync.crm.endpoints import StandInEndpoint, in_turn
-from attrsync.functions.times import HOUR, instant
+from attrsync.crm.protocol import CUSTOMER_ID, RequestFormat
+from attrsync.crm.receipts import per_customer
+from attrsync.crm.sending import Connection
+from attrsync.functions.times import DAY, HOUR, distinct_instants, instant
 from attrsync.functions.values import first_label
+from attrsync.jobs.loading.queries import RECENT_REVIEWS_PER_WALLET
 from attrsync.jobs.workspace import AS_OF, Data, Workspace
 from attrsync.operators.joins import lookup, mark_matching
-from attrsync.operators.rowsets import tag_origin, upsert
+from attrsync.operators.rowsets import pool, tag_origin, upsert
 from attrsync.plans.changes import changed_rows
 from attrsync.plans.snapshot import snapshot
-from attrsync.sources.schemas import TIME, customer_schema, declare
+from attrsync.sources.schemas import INT, LONG, TEXT, TIME, customer_schema, declare
 from attrsync.sync.run import SyncRun, catch_up, run_sync
-from attrsync.sync.settings import Mode
+from attrsync.sync.settings import Mode, SyncSettings
+from attrsync.sync.store import run_label
+
+# Each shop customer with their balance, their spending in whole cents and the UTC day of their last order.
+SPENDING_PER_CUSTOMER = """
+SELECT c_custkey, c_name, c_acctbal, int(c_acctbal < 0) AS has_reached_any_limit, total_spent, last_order_day
+FROM IDENTIFIER(:customer)
+LEFT JOIN (
+    SELECT o_custkey,
+           sum(CASE WHEN abs(o_totalprice) < 1e15 THEN CAST(o_totalprice AS DECIMAL(28, 2)) END) AS total_spent,
+           date_from_unix_date(int(floor(unix_seconds(max(o_orderdate)) / 86400))) AS last_order_day
+    FROM IDENTIFIER(:orders)
+    GROUP BY o_custkey
+) ON o_custkey = c_custkey
+"""
 
 
 def _marked(state: DataFrame, run_time: datetime, flag: str = "sent") -> DataFrame:
@@ -129,3 +148,82 @@ def sync_new_attribute(
     changes = workspace.store("changes", changed_rows(current, state.read()))
     widened = state.replace(upsert(state.read(), changes.withColumn(SYNCED_AS_OF, instant(as_of)), [WALLET]))
     return _marked(widened, as_of, "changed")
+
+
+def sync_after_unanswered_request(spark: SparkSession, data: Data, *, work_dir: str | None = None) -> DataFrame:
+    """Sync each snapshot of the feed to a stand-in that at times gives no answer, and tell why each row was sent.
+
+    A customer whose request went unanswered is 'in_doubt', and is sent again even if the state equals their row.
+    """
+    workspace, answers = Workspace(spark, data, work_dir), (200, None, 429, 202)
+    feed = workspace["snapshot_feed"]
+    observed = feed.select("as_of", *CUSTOMER_COLUMNS).schema
+    sent = workspace.table("sent", declare(observed, reason=TEXT, batch_id=LONG, status_code=INT))
+    for number, as_of in enumerate(distinct_instants(feed, "as_of")):
+        if sent.has(run_label(as_of)):
+            continue
+        turn = number % len(answers)
+        endpoint = StandInEndpoint(in_turn(*answers[turn:], *answers[:turn]))
+        settings, store = workspace.rehearsal(endpoint, without=["audit_log"], reconcile_hour=None)
+        store.take_over()
+        before = store.state.read()
+        result = SyncRun(spark, settings, as_of).execute(feed.where(F.col("as_of") == instant(as_of)))
+        rows = mark_matching(result.changes, before, CUSTOMER_COLUMNS, "unchanged", nulls_match=True)
+        explained = rows.withColumns({"as_of": instant(as_of), "reason": first_label({"in_doubt": F.col("unchanged")}, "changed")})
+        sent.append(lookup(explained, per_customer(result.receipts), [WALLET]), run_label(as_of))
+    return sent.read()
+
+
+def sync_to_named_tables(
+    spark: SparkSession,
+    data: Data,
+    *,
+    as_of: datetime = AS_OF,
+    runs: int = 2,
+    state_name: str | None = None,
+    changes_name: str | None = None,
+    log_name: str | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Do hourly runs that keep state, changes and log under catalog names, and return what plain SQL reads there.
+
+    A name that is not given is made up, in the database ``default``.
+    """
+    given, prefix = {"state": state_name, "changes": changes_name, "log": log_name}, f"default.sync_{uuid.uuid4().hex}"
+    names = {role: name or f"{prefix}_{role}" for role, name in given.items()}
+    settings, _ = Workspace(spark, data, work_dir).rehearsal(names=names)
+    catch_up(spark, settings, (as_of + HOUR * hours for hours in range(runs)))
+    read = {role: spark.sql(f"SELECT * FROM {name}") for role, name in names.items()}
+    return tag_origin("table_role", **read).select("table_role", *CUSTOMER_COLUMNS, UPDATE_TIME)
+
+
+def sql_driven_sync(spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, work_dir: str | None = None) -> DataFrame:
+    """Sync the result of a SQL statement on two successive days, and decode what the CRM received in each run."""
+    workspace, received = Workspace(spark, data, work_dir), []
+    options = {"statement": RECENT_REVIEWS_PER_WALLET, "request_format": RequestFormat({"recent_reviews": "RECENT_REVIEWS"})}
+    for run_time in (as_of - DAY, as_of):
+        endpoint = StandInEndpoint().keeping_requests(spark, f"{workspace.folder}/received/{run_label(run_time)}")
+        settings, store = workspace.rehearsal(endpoint, without=["sync_state", "audit_log", "daily_feed"], **options)
+        catch_up(spark, settings, [run_time])
+        received.append(endpoint.received(spark).withColumn(UPDATE_TIME, instant(run_time)))
+    entries = attribute_entries(parse_bodies(pool(received)))
+    names = F.sort_array(F.collect_set(F.struct("attribute_pos", "field_name")))["field_name"]
+    values = (
+        F.max(F.when(F.col("attribute_pos") == position, F.col("value_text"))).cast(field.dataType).alias(field.name)
+        for position, field in enumerate(store.record[1:])
+    )
+    customers = entries.groupBy(UPDATE_TIME, F.col("customer_id").alias(WALLET), "batch_id")
+    return customers.agg(F.array_join(names, ",").alias("fields"), *values)
+
+
+def sync_any_value_types(
+    spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, work_dir: str | None = None
+) -> DataFrame:
+    """Sync money, fractions and dates under a numeric key, and return each customer's JSON as the CRM received it."""
+    workspace, key = Workspace(spark, data, work_dir), "c_custkey"
+    endpoint = StandInEndpoint().keeping_requests(spark, f"{workspace.folder}/received")
+    tables = {role: workspace[role] for role in ("customer", "orders")}
+    connection = Connection.to_stand_in(endpoint)
+    run_sync(spark, SyncSettings(tables, workspace.folder, connection, statement=SPENDING_PER_CUSTOMER, key=key), as_of)
+    entries = endpoint.received(spark).select("batch_id", F.explode(customer_texts("body")).alias("entry")).distinct()
+    return entries.select(F.get_json_object("entry", f"$.{CUSTOMER_ID}").cast("long").alias(key), "batch_id", "entry")

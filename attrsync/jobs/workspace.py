@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from attrsync.crm.endpoints import StandInEndpoint
 from attrsync.crm.sending import Connection
 from attrsync.plans.changes import changed_rows
+from attrsync.plans.reconcile import ReconcileHour
 from attrsync.plans.snapshot import Sources, snapshot
 from attrsync.sources.inputs import Inputs, Location, locations_in
 from attrsync.sources.schemas import SCHEMAS
@@ -71,7 +72,11 @@ class Workspace:
     def rehearsal(
         self, endpoint: StandInEndpoint = StandInEndpoint(), without: Collection[str] = (), **options
     ) -> tuple[SyncSettings, SyncStore]:
-        """The settings and the store of a sync that posts to a stand-in and has all inputs but those in ``without``."""
+        """The settings and the store of a sync that posts to a stand-in and has all inputs but those in ``without``.
+
+        Unlike a live sync, it leaves repeated state rows as they are when it reconciles.
+        """
+        options = {"reconcile_hour": ReconcileHour(keep_repeats=True)} | options
         tables = {role: location for role, location in self.inputs.locations.items() if role not in without}
         settings = SyncSettings(tables, self.folder, Connection.to_stand_in(endpoint), **options)
         return settings, SyncStore(self.spark, settings)

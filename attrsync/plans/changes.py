@@ -17,9 +17,9 @@ from attrsync.operators.joins import mark_matching
 from attrsync.operators.rowsets import presence, singletons, tag_origin, tally
 
 
-def attributes_of(customers: DataFrame) -> list[str]:
-    """The columns of a customer table besides the wallet."""
-    return [name for name in customers.columns if name != WALLET]
+def attributes_of(customers: DataFrame, key: str = WALLET) -> list[str]:
+    """The columns of a customer table besides its key."""
+    return [name for name in customers.columns if name != key]
 
 
 def changed_rows(snapshot: DataFrame, state: DataFrame) -> DataFrame:
@@ -28,21 +28,21 @@ def changed_rows(snapshot: DataFrame, state: DataFrame) -> DataFrame:
     return compared.where("in_snapshot AND NOT in_state").select(*snapshot.columns)
 
 
-def changed_or_conflicting_rows(snapshot: DataFrame, state: DataFrame) -> DataFrame:
+def changed_or_conflicting_rows(snapshot: DataFrame, state: DataFrame, key: str = WALLET) -> DataFrame:
     """The changed rows, plus all distinct rows of wallets that have several, with ``conflicting`` telling which.
 
     A conflicting wallet must not be sent: each run would overwrite one of its rows with another. Rows without a
     wallet could be anyone's, so they count as conflicting too.
     """
     compared = presence(snapshot.columns, in_snapshot=snapshot, in_state=state).where("in_snapshot")
-    conflicts = compared.groupBy(WALLET).count().where(f"count > 1 OR {WALLET} IS NULL")
-    marked = mark_matching(compared, conflicts, [WALLET], "conflicting", nulls_match=True)
+    conflicts = compared.groupBy(key).count().where((F.col("count") > 1) | F.isnull(key))
+    marked = mark_matching(compared, conflicts, [key], "conflicting", nulls_match=True)
     return marked.where("conflicting OR NOT in_state").select(*snapshot.columns, "conflicting")
 
 
-def full_refresh_rows(snapshot: DataFrame) -> DataFrame:
+def full_refresh_rows(snapshot: DataFrame, key: str = WALLET) -> DataFrame:
     """The rows of a full refresh: those without a twin in the snapshot, changed or not, tagged with their origin."""
-    return singletons(snapshot.dropna(subset=WALLET)).withColumn(STATUS, F.lit(FROM_DATABASE))
+    return singletons(snapshot.dropna(subset=key)).withColumn(STATUS, F.lit(FROM_DATABASE))
 
 
 def changed_customers(snapshot: DataFrame, state: DataFrame) -> DataFrame:

@@ -80,10 +80,10 @@ def mark_resends(restored: DataFrame, state: DataFrame) -> DataFrame:
     return marked.select(*restored.columns, (~F.col("in_state")).alias("needs_resend"))
 
 
-def retained_rows(log: DataFrame, cutoff: datetime) -> DataFrame:
+def retained_rows(log: DataFrame, cutoff: datetime, key: str = WALLET) -> DataFrame:
     """The distinct log rows that keep every state from ``cutoff`` on restorable."""
     is_recent = F.col(UPDATE_TIME) >= instant(cutoff)
-    return pool([log.where(is_recent), latest_rows(log.where(~is_recent), [WALLET], UPDATE_TIME)]).distinct()
+    return pool([log.where(is_recent), latest_rows(log.where(~is_recent), [key], UPDATE_TIME)]).distinct()
 
 
 def drift(log: DataFrame, state: DataFrame) -> DataFrame:

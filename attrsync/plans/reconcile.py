@@ -19,26 +19,31 @@ from attrsync.plans.changes import attributes_of
 
 @dataclass(frozen=True)
 class ReconcileHour:
-    """The local hour, shortly after the daily load, in which a run reconciles first."""
+    """The local hour, shortly after the daily load, in which a run reconciles first.
+
+    Conflicting feed rows each give a state row, so a run then collapses identical rows. With ``keep_repeats`` it
+    does not; the rows of such a wallet then multiply day after day, which suits nothing but a single rehearsal.
+    """
 
     zone: str = "Europe/Amsterdam"
     hour: int = 4
+    keep_repeats: bool = False
 
     def includes(self, run_time: datetime) -> bool:
         """Whether a run at this time reconciles."""
         return in_utc(run_time).astimezone(ZoneInfo(self.zone)).hour == self.hour
 
 
-def reconcile(state: DataFrame, feed: DataFrame) -> DataFrame:
+def reconcile(state: DataFrame, feed: DataFrame, key: str = WALLET) -> DataFrame:
     """The state with each attribute taken from the feed where both have a value.
 
     No wallet is added or removed, and no null is filled. Conflicting feed rows each give a state row, since the
     CRM may hold any of them. Columns that the feed lacks stay as they are.
     """
-    fed = {name: f"_feed_{name}" for name in attributes_of(feed) if name in state.columns}
-    corrections = feed.select(WALLET, *fed).distinct().withColumnsRenamed(fed)
+    fed = {name: f"_feed_{name}" for name in attributes_of(feed, key) if name in state.columns}
+    corrections = feed.select(key, *fed).distinct().withColumnsRenamed(fed)
     corrected = {name: override_if_different(F.col(name), F.col(new)) for name, new in fed.items()}
-    return lookup(state, corrections, [WALLET]).withColumns(corrected).select(*state.columns)
+    return lookup(state, corrections, [key]).withColumns(corrected).select(*state.columns)
 
 
 def reconcile_effects(state: DataFrame, feed: DataFrame) -> DataFrame:

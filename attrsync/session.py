@@ -18,6 +18,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups of the logs.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The streams remember every fact for good, so their state lives on disk and only its changes are checkpointed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     # Lets Spark drop the checkpoints of finished runs in a long-lived session.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One run compiles more than the default of 100 classes, so without this every run would compile them again.

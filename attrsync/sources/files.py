@@ -23,6 +23,10 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at ``path``."""
+        return self._system.isDirectory(self._path(path))
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match ``pattern``, sorted."""
         found = self._system.globStatus(self._path(pattern))

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructType
 
 from attrsync.concurrency import together
-from attrsync.sources.schemas import SCHEMAS, check_schema
+from attrsync.operators.rowsets import pool
+from attrsync.sources.schemas import SCHEMAS, check_schema, retyped
 
-# Where a table is: the name of a catalog table, a Parquet path (which holds a slash), or several such paths.
-Location = str | Sequence[str]
+# Where a table is: the name of a catalog table, a Parquet path (which holds a slash), several such paths, or a
+# DataFrame that the caller has read in some other way.
+Location = str | Sequence[str] | DataFrame
 
 
 def locations_in(folder: str) -> dict[str, str]:
@@ -21,40 +24,56 @@ def locations_in(folder: str) -> dict[str, str]:
 
 
 def parquet_paths(location: Location) -> list[str] | None:
-    """The paths that ``location`` names, or None if it names a catalog table."""
+    """The paths that ``location`` names, or None if it is a catalog table or a DataFrame."""
+    if isinstance(location, DataFrame):
+        return None
     if isinstance(location, str):
         return [location] if "/" in location else None
     return list(location)
 
 
+def read_parts(spark: SparkSession, location: Location, schema: StructType | None = None) -> list[DataFrame]:
+    """One DataFrame for each path of ``location``. Read together, they could not be partitioned differently."""
+    paths = parquet_paths(location)
+    if paths is None:
+        return [location if isinstance(location, DataFrame) else spark.table(location)]
+    return [spark.read.load(path, "parquet", schema) for path in paths]
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(0).select().to(schema).limit(0)
+
+
 def read_as_stored(spark: SparkSession, location: Location) -> DataFrame:
     """The table at ``location``, with the schema found there."""
-    paths = parquet_paths(location)
-    return spark.table(location) if paths is None else spark.read.parquet(*paths)
+    return pool(read_parts(spark, location))
 
 
 def read_declared(spark: SparkSession, location: Location, schema: StructType) -> DataFrame:
-    """The table at ``location`` with its columns matched to ``schema`` by name. No paths make an empty table."""
-    paths = parquet_paths(location)
-    if paths is None:
-        return spark.table(location).to(schema)
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.range(0).select().to(schema).limit(0)
+    """The table at ``location`` with just the columns of ``schema``, matched by name. No paths make an empty table."""
+    parts = read_parts(spark, location, schema)
+    # The reader adds the partition columns that it discovers to any schema.
+    return pool(part.to(schema.toNullable()) for part in parts) if parts else no_rows(spark, schema)
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads the tables at ``locations`` by their role, with their declared schemas: ``inputs["reviews"]``."""
+    """Reads the tables at ``locations`` by their role, with their declared schemas: ``inputs["reviews"]``.
+
+    ``column_types`` declares other types for some columns, in whichever table they occur.
+    """
 
     spark: SparkSession
     locations: Mapping[str, Location]
+    column_types: Mapping[str, DataType] = field(default_factory=dict)
 
     def __getitem__(self, role: str) -> DataFrame:
-        return read_declared(self.spark, self.locations[role], SCHEMAS[role])
+        return read_declared(self.spark, self.locations[role], retyped(SCHEMAS[role], self.column_types))
 
     def spread(self, role: str) -> DataFrame:
         """A table for heavy work per row. One that is stored in too few pieces to busy the cores is dealt out first."""
-        rows, cores = self[role], self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+        return spread(self[role])
 
     def check(self, *roles: str) -> None:
         """Raise ``SchemaMismatch`` if a table differs from its declaration.
@@ -63,4 +82,10 @@ class Inputs:
         """
         stored = together(self.spark, *(partial(read_as_stored, self.spark, self.locations[role]) for role in roles))
         for role, table in zip(roles, stored):
-            check_schema(role, table.schema, SCHEMAS[role])
+            check_schema(role, table.schema, retyped(SCHEMAS[role], self.column_types))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """The rows of a stored table, dealt out if they lie in too few pieces to busy the cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -36,6 +37,11 @@ def declare(base: StructType | None = None, /, **columns: DataType) -> StructTyp
     return StructType([*(base or ()), *(StructField(name, kind) for name, kind in columns.items())])
 
 
+def retyped(schema: StructType, types: Mapping[str, DataType]) -> StructType:
+    """The same columns, of which those named in ``types`` get that type."""
+    return declare(**{field.name: types.get(field.name, field.dataType) for field in schema})
+
+
 def customer_schema(attributes: Sequence[str] = ATTRIBUTES) -> StructType:
     """The wallet followed by ``attributes``."""
     return declare(wallet_username=TEXT, **{name: ATTRIBUTE_TYPES[name] for name in attributes})
@@ -83,4 +89,7 @@ SCHEMAS = {
         response=TEXT,
     ),
     "request_archive": declare(request_id=LONG, run_time=TIME, body=TEXT),
+    "callbacks": declare(request_id=LONG, received_at=TIME, processed=FLAG, rejected_ids=ArrayType(TEXT)),
+    "customer": declare(c_custkey=LONG, c_name=TEXT, c_acctbal=DoubleType()),
+    "orders": declare(o_custkey=LONG, o_totalprice=DoubleType(), o_orderdate=TIME),
 }

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,12 @@ from attrsync.sources.inputs import Location, read_as_stored
 RUN_TIME_PARAMETER = "run_time"
 
 
+def tables_named_in(statement: str, names: Iterable[str]) -> list[str]:
+    """Those of ``names`` that a statement uses as parameters."""
+    used = set(re.findall(r":(\w+)", statement))
+    return [name for name in names if name in used]
+
+
 def run_statement(spark: SparkSession, statement: str, tables: Mapping[str, Location], run_time: datetime) -> DataFrame:
     """The result of a Spark SQL query, which may hold named and nested subqueries.
 

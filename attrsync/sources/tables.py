@@ -2,27 +2,35 @@
 
 Spark's ``overwrite`` empties a folder before it writes, so a job can neither replace a table that it reads nor
 fail safely. Here every write goes to a new numbered subfolder and counts once Spark has marked it complete. The
-table is its latest replacement plus the appends since. Nothing is ever deleted, and there is one writer at a time.
+table is its latest replacement plus the writes since. Nothing is ever deleted or moved, and there is one writer at
+a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from attrsync.operators.rowsets import pool, upsert
 from attrsync.sources.files import SUCCESS_MARKER, Files
-from attrsync.sources.inputs import Location, parquet_paths, read_declared
-from attrsync.sources.schemas import declare
+from attrsync.sources.inputs import Location, no_rows, parquet_paths, read_declared
+from attrsync.sources.schemas import FLAG, LONG, declare
 
 _LABEL = r"[A-Za-z0-9-]*"
-_VERSION_NAME = re.compile(rf"v(\d+)_(adopt|replace|append)_({_LABEL})_[0-9a-f]+")
-_ADOPTED_PATHS = "_paths"
+_VERSION_NAME = re.compile(rf"v(\d+)_(link|replace|append|merge)_({_LABEL})_[0-9a-f]+")
+_PATTERN_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+_MANIFEST = "_manifest.json"
+
+# A keyed table is rewritten as a whole when it would consist of more writes than this.
+_MOST_MERGES = 24
 
 
 class Version(NamedTuple):
@@ -38,15 +46,19 @@ class Table:
     """A table in the folder ``path``.
 
     Rows are matched to ``schema`` by name on both writing and reading: other columns are dropped and missing ones
-    are null, so data stored under an older schema stays readable.
+    are null, so data stored under an older schema stays readable. With a ``name``, the table is also a view in the
+    session's catalog, which moves on in one step after each write and so shows only current, complete rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        if re.search(r"[*?\[\]{}\\]", path):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, name: str | None = None) -> None:
+        if _PATTERN_CHARACTER.search(path):
             raise ValueError(f"Spark would read this path as a pattern and not find the table again: {path}")
+        if name and not re.fullmatch(r"\w+(\.\w+)*", name, re.ASCII):
+            raise ValueError(f"not a table name: {name!r}")
         self.spark = spark
         self.path = path
         self.schema = declare(**{field.name: field.dataType for field in schema})
+        self.name = name
         self._files = Files(spark, path)
 
     def versions(self) -> list[Version]:
@@ -61,24 +73,31 @@ class Table:
     def live_versions(self, up_to: int | None = None) -> list[Version]:
         """The writes that make up the table now, or as it stood after write number ``up_to``."""
         versions = [version for version in self.versions() if up_to is None or version.number <= up_to]
-        if up_to is not None and not any(version.number == up_to for version in versions):
+        if up_to and not any(version.number == up_to for version in versions):
             raise LookupError(f"{self.path} has no version {up_to}; it may have expired")
-        replacements = [index for index, version in enumerate(versions) if version.kind != "append"]
+        replacements = [index for index, version in enumerate(versions) if version.kind in ("link", "replace")]
         return versions[max(replacements, default=0) :]
 
     def superseded_folders(self) -> list[str]:
         """Folders that only earlier versions need. A retention policy may expire them."""
-        live = set(self.live_versions())
-        return [version.folder for version in self.versions() if version not in live]
+        live, folders = set(self.live_versions()), []
+        for version in self.versions():
+            if version not in live:
+                folders += [version.folder, *(root for root, files in self._manifest(version).items() if files is None)]
+        return folders
 
-    def location(self) -> Location:
-        """The Parquet folders that make up the table now, for other readers."""
-        return self._paths(self.live_versions())
+    def last_label(self) -> str | None:
+        """The label of the latest write, if there is one."""
+        return next((version.label for version in reversed(self.versions())), None)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label was completed."""
         return any(version.label == label for version in self.versions())
 
+    def is_blank(self) -> bool:
+        """Whether the table was never written or last cleared. Unlike a count of its rows, this starts no job."""
+        return all(version.kind == "link" and not self._manifest(version) for version in self.live_versions())
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood at ``version``; later writes do not alter the result.
 
@@ -86,83 +105,163 @@ class Table:
         """
         return self._read(self.live_versions(version))
 
-    def read_labelled(self, label: str) -> DataFrame:
-        """The rows written under ``label``."""
-        return self._read([version for version in self.versions() if version.label == label])
+    def read_labelled(self, *labels: str) -> DataFrame:
+        """The rows that were appended under any of ``labels``."""
+        wanted = set(labels)
+        return self._read([version for version in self.versions() if version.kind == "append" and version.label in wanted])
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows``, which may be derived from this table, its whole content. Returns them as stored."""
-        return self._write(rows, "replace", label)
+        return self._write(rows.to(self.schema), "replace", label)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows`` without touching earlier files. Returns the added rows as stored."""
-        return self._write(rows, "append", label)
+        return self._write(rows.to(self.schema), "append", label)
+
+    def clear(self, label: str = "") -> None:
+        """Empty the table without starting a job."""
+        self._link({}, label)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the table with ``change`` of it, as upkeep does. The last label carries over, to outlive expiry."""
-        versions = self.versions()
-        return self.replace(change(self.read()), versions[-1].label if versions else "")
+        return self.replace(change(self.read()), self.last_label() or "")
 
     def adopt(self, location: Location) -> Table:
         """Start a new table as a copy of the data at ``location``; a table that exists already stays as it is.
 
-        A copy of Parquet files shares them with the original until it is first replaced, and never writes to them.
+        An unnamed copy of Parquet paths shares the files that they hold now, until it is first replaced. It never
+        writes to them, and files that are added there later are no part of it.
         """
         if self.versions():
             return self
         paths = parquet_paths(location)
-        if paths is None:
-            self.replace(self.spark.table(location))
+        if paths is None or self.name:
+            self.replace(read_declared(self.spark, location, self.schema))
         else:
-            folder = self._next_folder("adopt", "")
-            listing = "\n".join(Files(self.spark, path).qualified(path) for path in paths)
-            self._files.create(f"{folder}/{_ADOPTED_PATHS}", listing)
-            self._files.create(f"{folder}/{SUCCESS_MARKER}")
+            reader = self.spark.read.schema(self.schema)
+            self._link({Files(self.spark, path).qualified(path): reader.parquet(path).inputFiles() for path in paths})
         return self
 
     def replace_with_files(self, staged: str) -> None:
-        """Make the finished Parquet files in the folder ``staged`` the table's content, by moving them in."""
-        folder = self._next_folder("replace", "")
-        self._files.move(staged, folder)
-        self._files.create(f"{folder}/{SUCCESS_MARKER}")
+        """Make the finished Parquet files in the folder ``staged`` the table's content, where they lie."""
+        self._link({self._files.qualified(staged): None})
+
+    def publish_name(self) -> None:
+        """Point the catalog view, if the table has a name, at the current versions."""
+        if not self.name:
+            return
+        live = self.live_versions()
+        if not live or live[0].kind != "replace" or self.spark.read.parquet(live[0].folder).columns != self.schema.names:
+            # A view takes its columns from the files, so it needs files of the present schema.
+            self.rewrite(lambda rows: rows)
+        else:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._statement(live)}")
+
+    def _statement(self, versions: Sequence[Version]) -> str:
+        """SQL that reads versions from their own folders."""
+        parent = versions[0].folder.rpartition("/")[0].replace("`", "``")
+        names = ",".join(version.folder.rpartition("/")[2] for version in versions)
+        return f"SELECT * FROM parquet.`{parent}/{{{names}}}`"
+
+    def _next_number(self) -> int:
+        return max((version.number for version in self.versions()), default=0) + 1
 
     def _next_folder(self, kind: str, label: str) -> str:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label holds only letters, digits and hyphens: {label!r}")
-        number = max((version.number for version in self.versions()), default=0) + 1
         # The random ending keeps a second try clear of what a failed write left behind.
-        return f"{self.path}/v{number:06d}_{kind}_{label}_{uuid.uuid4().hex[:8]}"
+        return f"{self.path}/v{self._next_number():06d}_{kind}_{label}_{uuid.uuid4().hex[:8]}"
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         folder = self._next_folder(kind, label)
-        rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        self.publish_name()
         return self.spark.read.schema(self.schema).parquet(folder)
 
-    def _read(self, versions: list[Version]) -> DataFrame:
-        return read_declared(self.spark, self._paths(versions), self.schema)
+    def _link(self, manifest: Mapping[str, Sequence[str] | None], label: str = "") -> None:
+        """Write a version that only lists files: under each root the given ones, or all if the table owns the root."""
+        folder = self._next_folder("link", label)
+        self._files.create(f"{folder}/{_MANIFEST}", json.dumps(manifest))
+        self._files.create(f"{folder}/{SUCCESS_MARKER}")
+        self.publish_name()
+
+    def _manifest(self, version: Version) -> dict[str, list[str] | None]:
+        return json.loads(self._files.read_text(f"{version.folder}/{_MANIFEST}")) if version.kind == "link" else {}
+
+    def _read(self, versions: Sequence[Version]) -> DataFrame:
+        own = [version.folder for version in versions if version.kind != "link"]
+        parts = [self.spark.read.schema(self.schema).parquet(*own)] if own else []
+        for root, files in (entry for version in versions for entry in self._manifest(version).items()):
+            paths = [root] if files is None else [_PATTERN_CHARACTER.sub(r"\\\g<0>", unquote(file)) for file in files]
+            # Partition columns are only found below a base path, which must be a folder.
+            base = {"basePath": root} if Files(self.spark, root).is_folder(root) else {}
+            parts.append(self.spark.read.schema(self.schema).options(**base).parquet(*paths).to(self.schema))
+        return pool(parts) if parts else no_rows(self.spark, self.schema)
+
+
+class MergedTable(Table):
+    """A table whose rows can also be replaced by ``key``, at the cost of writing just those rows.
+
+    Readers take each key's rows from the latest merge that names it. Now and then a merge rewrites the whole table,
+    so that reading does not get ever slower.
+    """
+
+    _CURRENT_ROWS = """
+        SELECT {columns} FROM {base} AS old
+        LEFT ANTI JOIN (SELECT DISTINCT {key} FROM {merges}) AS merged ON old.{key} <=> merged.{key}
+        UNION ALL
+        SELECT {columns} FROM (SELECT *, rank() OVER (PARTITION BY {key} ORDER BY _merge DESC) AS _age FROM {merges})
+        WHERE _age = 1 AND _removed IS NULL
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, name: str | None = None) -> None:
+        super().__init__(spark, path, schema, name)
+        self.key = key
+        self._merge_schema = declare(self.schema, _merge=LONG, _removed=FLAG)
+
+    def merge(self, rows: DataFrame, label: str = "", removed: DataFrame | None = None) -> None:
+        """Let ``rows`` replace all stored rows of their keys. Keys that are only in ``removed`` lose their rows."""
+        marked = pool([rows, *([] if removed is None else [removed.select(self.key, F.lit(True).alias("_removed"))])])
+        marked = marked.withColumn("_merge", F.lit(self._next_number())).to(self._merge_schema)
+        if 0 < len(self.live_versions()) <= _MOST_MERGES:
+            self._write(marked, "merge", label)
+        else:
+            self.replace(upsert(self.read(), marked, [self.key]).where(F.isnull("_removed")), label)
+
+    def _current_rows(self, base: str, merges: str) -> str:
+        *columns, key = ("`" + name.replace("`", "``") + "`" for name in (*self.schema.names, self.key))
+        return self._CURRENT_ROWS.format(columns=", ".join(columns), key=key, base=base, merges=merges)
+
+    def _statement(self, versions: Sequence[Version]) -> str:
+        base, *merges = versions
+        if not merges:
+            return super()._statement([base])
+        return self._current_rows(f"({super()._statement([base])})", f"({super()._statement(merges)})")
 
-    def _paths(self, versions: list[Version]) -> list[str]:
-        paths = []
-        for _, kind, _, folder in versions:
-            paths += self._files.read_text(f"{folder}/{_ADOPTED_PATHS}").splitlines() if kind == "adopt" else [folder]
-        return paths
+    def _read(self, versions: Sequence[Version]) -> DataFrame:
+        base = super()._read([version for version in versions if version.kind != "merge"])
+        if folders := [version.folder for version in versions if version.kind == "merge"]:
+            merges = self.spark.read.schema(self._merge_schema).parquet(*folders)
+            return self.spark.sql(self._current_rows("{base}", "{merges}"), base=base, merges=merges)
+        return base
 
 
 def replace_split(rows: DataFrame, by: Column | str, root: str, folders: Mapping[str, object]) -> list[Table]:
     """Replace one table per value of ``by`` in a single pass over ``rows``.
 
     ``folders`` maps the name of each table under ``root`` to the value whose rows it takes. A value without rows
-    empties its table, and tables that are not named stay as they are.
+    empties its table, and tables that are not named stay as they are. The files stay in the folder that they were
+    written to, one per table, since moving them would copy them on an object store.
     """
     spark = rows.sparkSession
-    staging = f"{root}/_staging/{uuid.uuid4().hex}"
+    written = f"{root}/split-{uuid.uuid4().hex}"
     part = F.array_position(F.lit(list(folders.values())), F.col(by) if isinstance(by, str) else by)
-    rows.withColumn("part", part).write.partitionBy("part").parquet(staging)
+    rows.withColumn("part", part).write.partitionBy("part").parquet(written)
     files = Files(spark, root)
     tables = [Table(spark, f"{root}/{name}", rows.schema) for name in folders]
     for number, table in enumerate(tables, start=1):
-        if files.exists(f"{staging}/part={number}"):
-            table.replace_with_files(f"{staging}/part={number}")
+        if files.exists(f"{written}/part={number}"):
+            table.replace_with_files(f"{written}/part={number}")
         else:
-            table.replace(rows.limit(0))
+            table.clear()
     return tables

@@ -2,41 +2,31 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attrsync.columns import GRANT, GROUP, REVIEWED_AT, UNCLAIMED, USERNAME, WALLET
+from attrsync.columns import GRANT, GROUP, REVIEWED_AT, UNCLAIMED, USERNAME
 from attrsync.operators.joins import lookup
 from attrsync.plans.bonuses import active_rows, is_claim
 from attrsync.plans.identity import account_links
 from attrsync.plans.reviews import group_or_default, latest_reviews
-from attrsync.sources.scratch import materialize
-from attrsync.streaming.copies import distinct_rows
-from attrsync.streaming.sinks import KeyedTable, LiveTable
+from attrsync.streaming.sinks import KeyedTable, LiveTable, live_distinct_counts
 
 
 def live_review_groups(reviews: DataFrame, accounts: DataFrame, folder: str) -> LiveTable:
     """The newest review group of each username and wallet of the static ``accounts``, from a stream of reviews.
 
-    The stream remembers each username's winning version, so a late, older one never overwrites it.
+    The stream remembers each username's winning version, so a late, older one never overwrites it. Groups are stored
+    by username and meet the accounts when they are read, so no batch has to scan those.
     """
     newest = latest_reviews(reviews, [GROUP]).select(
         USERNAME, group_or_default().alias(GROUP), F.col(REVIEWED_AT).alias("reviewed_at")
     )
-    links = materialize(account_links(accounts))
-
-    def per_wallet(groups: DataFrame) -> DataFrame:
-        return lookup(links, groups, [USERNAME], "inner")
-
-    table = KeyedTable(reviews.sparkSession, f"{folder}/groups", per_wallet(newest).schema, [USERNAME, WALLET])
-
-    def update(changed: DataFrame, batch_id: int) -> None:
-        # The join may skip a side, but the stream's state only advances if its batch is computed in full.
-        table.upsert(per_wallet(materialize(changed)), batch_id)
-
-    return LiveTable(newest, folder, update, table.read)
+    table = KeyedTable(reviews.sparkSession, f"{folder}/groups", newest.schema, [USERNAME])
+    return LiveTable(newest, folder, table.upsert, lambda: lookup(account_links(accounts), table.read(), [USERNAME], "inner"))
 
 
 def live_unclaimed_counts(bonuses: DataFrame, as_of: datetime, folder: str) -> LiveTable:
@@ -47,8 +37,6 @@ def live_unclaimed_counts(bonuses: DataFrame, as_of: datetime, folder: str) -> L
     """
     shown = F.when(is_claim(), F.lit(["exists", "claimed"])).otherwise(F.lit(["exists"]))
     facts = active_rows(bonuses.dropna(subset=USERNAME), as_of).select(*GRANT, F.explode(shown).alias("fact"))
-    grants, claimed = (F.count_if(F.col("fact") == fact) for fact in ("exists", "claimed"))
-    accounts = distinct_rows(facts).groupBy(USERNAME)
-    counts = accounts.agg(grants.alias("active_grants"), (grants - claimed).alias(UNCLAIMED))
-    table = KeyedTable(bonuses.sparkSession, f"{folder}/counts", counts.schema, [USERNAME])
-    return LiveTable(counts, folder, table.upsert, table.read)
+    counts = {"active_grants": F.col("fact") == "exists", "claimed": F.col("fact") == "claimed"}
+    live = live_distinct_counts(facts, F.col(USERNAME), counts, folder)
+    return replace(live, read=lambda: live.read().selectExpr(USERNAME, "active_grants", f"active_grants - claimed AS {UNCLAIMED}"))

@@ -1,61 +1,56 @@
-"""Watch deliveries as their receipts come in."""
+"""Watch deliveries as their receipts come in. A micro-batch costs only as much as its own rows."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attrsync.crm.receipts import ATTEMPT, outcome, overdue_requests
-from attrsync.functions.times import HOUR
-from attrsync.operators.joins import matching
+from attrsync.crm.receipts import ATTEMPT, is_acknowledged, outcome
+from attrsync.functions.times import HOUR, period_number, shifted
 from attrsync.operators.rowsets import pool
-from attrsync.sources.tables import Table
-from attrsync.streaming.copies import distinct_rows
-from attrsync.streaming.sinks import KeyedTable, LiveTable, compact
+from attrsync.streaming.sinks import KeyedTable, LiveTable, live_distinct_counts
 
-_OUTCOME_COUNTS = {"success": "successes", "accepted": "accepted", "error": "errors"}
+_OUTCOME_COUNTS = {"successes": "success", "accepted": "accepted", "errors": "error"}
 
 
 def live_error_rates(receipts: DataFrame, folder: str, length: str = "3 hours", slide: str = "1 hour") -> LiveTable:
     """The outcomes and the error rate of the distinct attempts in each sliding window of ``sent_at``."""
-    counts = [F.count_if(outcome() == kind).alias(name) for kind, name in _OUTCOME_COUNTS.items()]
-    windows = (
-        distinct_rows(receipts.select(*ATTEMPT))
-        .groupBy(F.window("sent_at", length, slide))
-        .agg(*counts, F.count("*").alias("attempts"))
-        .selectExpr(
-            "window.start AS window_start",
-            "window.end AS window_end",
-            *_OUTCOME_COUNTS.values(),
-            "errors / attempts AS error_rate",
-        )
-    )
-    table = KeyedTable(receipts.sparkSession, f"{folder}/windows", windows.schema, ["window_start"])
-    return LiveTable(windows, folder, table.upsert, table.read)
+    counts = {name: outcome() == kind for name, kind in _OUTCOME_COUNTS.items()}
+    live = live_distinct_counts(receipts.select(*ATTEMPT), F.window("sent_at", length, slide), counts, folder)
+    columns = ["window.start AS window_start", "window.end AS window_end", *counts, f"errors / ({' + '.join(counts)}) AS error_rate"]
+    return replace(live, read=lambda: live.read().selectExpr(*columns))
 
 
 def live_overdue_requests(requests: DataFrame, receipts: DataFrame, folder: str, grace: timedelta = HOUR) -> LiveTable:
     """Alerts for the requests that were not acknowledged within ``grace`` of their run.
 
     An outer join of two streams needs a watermark, which would drop late receipts and never settle the newest
-    requests. Instead, both streams' ids and times are stored, and each batch assesses the requests that it touches
-    again. A receipt that turns up late thus withdraws its alert.
+    requests. Instead, both streams feed one aggregation by request and period of its run. A receipt goes to the two
+    periods for whose runs it can be timely, so no entry of the state holds more than the attempts of two periods. A
+    batch assesses the entries that it changed, and a receipt that turns up late withdraws its alert.
     """
-    spark = requests.sparkSession
-    events = pool([requests.select("request_id", "run_time"), receipts.select(*ATTEMPT)])
-    seen = Table(spark, f"{folder}/seen", events.schema)
-
-    def overdue(rows: DataFrame) -> DataFrame:
-        return overdue_requests(rows.dropna(subset="run_time"), rows.dropna(subset="sent_at"), grace)
-
-    alerts = KeyedTable(spark, f"{folder}/alerts", overdue(seen.read()).schema, ["request_id"])
+    run, sent = period_number("run_time", grace), period_number("sent_at", grace)
+    due = requests.select("request_id", run.alias("period"), "run_time")
+    attempts = receipts.select(*ATTEMPT, F.explode(F.array(sent - 1, sent)).alias("period"))
+    known = pool([due, attempts]).groupBy("request_id", "period").agg(
+        F.collect_set("run_time").alias("runs"),
+        F.collect_set("sent_at").alias("tried"),
+        F.collect_set(F.when(is_acknowledged(), F.col("sent_at"))).alias("answered"),
+    )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        touched = partial(matching, other=seen.append(batch.distinct()), keys=["request_id"])
-        alerts.revise(touched(alerts.read()), overdue(touched(seen.read())), batch_id)
-        compact(seen, DataFrame.distinct)
+    def timely(times: str):
+        return F.filter(times, lambda time: (time >= F.col("run_time")) & (time < shifted("run_time", grace)))
 
-    return LiveTable(events, folder, update, alerts.read)
+    assessed = known.withColumn("run_time", F.explode("runs")).select(
+        "request_id",
+        "run_time",
+        shifted("run_time", grace).alias("deadline"),
+        F.size(timely("tried")).cast("long").alias("attempts"),
+        F.array_max(timely("tried")).alias("last_attempt"),
+        (F.size(timely("answered")) > 0).alias("in_time"),
+    )
+    alerts = KeyedTable(requests.sparkSession, f"{folder}/alerts", assessed.drop("in_time").schema, ["request_id", "run_time"])
+    return LiveTable(assessed, folder, lambda batch, number: alerts.upsert(batch, number, F.col("in_time")), alerts.read)

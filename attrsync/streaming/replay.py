@@ -1,52 +1,103 @@
-"""Feed a stream from a stored table, to backfill it or to rehearse it."""
+"""Feed a stream from a stored table, to backfill it or to rehearse it.
+
+Each start takes in what has been added to the table since the last one, whatever the table's size and layout.
+"""
 
 from __future__ import annotations
 
+import json
 import math
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from attrsync.sources.files import Files
-from attrsync.sources.inputs import Location, parquet_paths, read_declared
+from attrsync.operators.rowsets import pool
+from attrsync.sources.files import SUCCESS_MARKER, Files
+from attrsync.sources.inputs import Location, read_parts
 from attrsync.sources.tables import Table
 
 # Bounds the size of a micro-batch however large the table is.
 _MOST_FILES_PER_PORTION = 4_000
 
 
+def take_in(
+    spark: SparkSession, location: Location, schema: StructType, ledger: str, store: Callable[[DataFrame], object]
+) -> None:
+    """Pass to ``store`` the rows of the table's files that are new or changed, and then note those in ``ledger``.
+
+    A stop in between passes them again, and so does every call on a table that is not made of files, such as a view.
+    All streams of this library ignore repeated rows.
+    """
+    files = Files(spark, ledger)
+    entries = (marker.removesuffix(SUCCESS_MARKER) for marker in files.glob(f"{ledger}/*/{SUCCESS_MARKER}"))
+    known = {name for entry in entries for name in json.loads(files.read_text(f"{entry}files.json"))}
+    arrived, names = [], []
+    for part in read_parts(spark, location, schema):
+        if (identity := _file_identity(part)) is None:
+            arrived.append(part)
+        elif new := [name for (name,) in part.select(identity).distinct().collect() if name not in known]:
+            arrived.append(part.where(identity.isin(new)))
+            names += new
+    if arrived:
+        store(pool(part.to(schema.toNullable()) for part in arrived))
+        entry = f"{ledger}/{uuid.uuid4().hex}"
+        files.create(f"{entry}/files.json", json.dumps(names))
+        files.create(f"{entry}/{SUCCESS_MARKER}")
+
+
+def _file_identity(rows: DataFrame) -> Column | None:
+    """Path, size and time of the file that a row is in. A filter on it skips whole files."""
+    try:
+        file = rows.metadataColumn("_metadata")
+        identity = F.concat_ws(" ", file.file_path, file.file_size, F.unix_micros(file.file_modification_time))
+        rows.select(identity)
+    except AnalysisException:
+        return None
+    return identity
+
+
 def stream_table(
     spark: SparkSession, location: Location, schema: StructType, folder: str, portions: int = 3
 ) -> DataFrame:
-    """The table at ``location`` as a stream that arrives in several portions.
+    """The table at ``location`` as a stream, dealt out into files under ``folder`` to arrive in several portions."""
+    dealt = Table(spark, f"{folder}/rows", schema)
 
-    One folder of enough files is read where it is. Anything else is first dealt out into files under ``folder``.
-    """
-    rows, paths = read_declared(spark, location, schema), parquet_paths(location) or []
-    if len(paths) != 1 or len(rows.inputFiles()) < portions:
-        dealt = Table(spark, folder, schema)
-        if not dealt.versions():
-            files = max(rows.rdd.getNumPartitions(), portions * spark.sparkContext.defaultParallelism)
-            dealt.replace(rows.repartition(files))
-        rows, paths = dealt.read(), dealt.location()
-    files_per_portion = min(max(math.ceil(len(rows.inputFiles()) / portions), 1), _MOST_FILES_PER_PORTION)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_portion).parquet(paths[0])
+    def deal(rows: DataFrame) -> None:
+        dealt.append(rows.repartition(max(rows.rdd.getNumPartitions(), portions * spark.sparkContext.defaultParallelism)))
+
+    Files(spark, folder).make_folder(dealt.path)
+    take_in(spark, location, schema, f"{folder}/ledger", deal)
+    newest = sum(len(spark.read.schema(schema).parquet(last.folder).inputFiles()) for last in dealt.versions()[-1:])
+    files_per_portion = min(max(math.ceil(newest / portions), 1), _MOST_FILES_PER_PORTION)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_portion, recursiveFileLookup=True)
+    return reader.parquet(dealt.path)
 
 
 class SnapshotArrivals:
-    """Sorts a feed's rows into whole snapshots by ``as_of``, wherever they were stored, and lets them arrive."""
+    """Sorts a feed's new rows into whole snapshots by ``as_of``, wherever they were stored, and lets them arrive."""
 
-    def __init__(self, feed: DataFrame, folder: str) -> None:
+    def __init__(self, spark: SparkSession, feed: Location, schema: StructType, folder: str) -> None:
         self.landing = f"{folder}/landing"
         self._waiting = f"{folder}/waiting"
-        self._files = Files(feed.sparkSession, folder)
-        if not self._files.exists(self.landing):
-            feed.withColumn("snapshot", F.unix_micros("as_of")).write.partitionBy("snapshot").parquet(self._waiting)
-            self._files.make_folder(self.landing)
+        self._files = Files(spark, folder)
+        self._files.make_folder(self.landing)
+        take_in(spark, feed, schema, f"{folder}/ledger", self._sort)
+
+    def _sort(self, rows: DataFrame) -> None:
+        # Each intake has a folder of its own, which counts only once it is complete.
+        snapshots = rows.dropna(subset="as_of").withColumn("snapshot", F.unix_micros("as_of"))
+        writer = snapshots.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.partitionBy("snapshot").parquet(f"{self._waiting}/{uuid.uuid4().hex}")
 
     def release(self, count: int | None = None) -> None:
         """Move the next ``count`` snapshots, or all that are left, into the landing folder."""
-        waiting = {int(path.rpartition("=")[2]): path for path in self._files.glob(f"{self._waiting}/snapshot=*")}
-        for snapshot in sorted(waiting)[:count]:
-            self._files.move(waiting[snapshot], f"{self.landing}/{snapshot}")
+        intakes = [path.removesuffix(SUCCESS_MARKER) for path in self._files.glob(f"{self._waiting}/*/{SUCCESS_MARKER}")]
+        waiting = sorted((int(path.rpartition("=")[2]), path) for intake in intakes for path in self._files.glob(f"{intake}snapshot=*"))
+        due = set(sorted({snapshot for snapshot, _ in waiting})[:count])
+        for snapshot, path in waiting:
+            if snapshot in due:
+                self._files.move(path, f"{self.landing}/{snapshot}-{uuid.uuid4().hex}")

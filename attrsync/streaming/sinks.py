@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -55,9 +55,9 @@ class KeyedTable:
         self._columns = schema.names
         self._keys = keys
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Replace or insert ``rows``, which are unique by key."""
-        self._write(rows.withColumn("_withdrawn", F.lit(False)), batch_id)
+    def upsert(self, rows: DataFrame, batch_id: int, withdraw: Column | None = None) -> None:
+        """Replace or insert ``rows``, which are unique by key. Those for which ``withdraw`` holds remove their key."""
+        self._write(rows.withColumn("_withdrawn", F.lit(False) if withdraw is None else withdraw), batch_id)
 
     def revise(self, stored: DataFrame, wanted: DataFrame, batch_id: int) -> None:
         """Turn ``stored``, a part of this table, into ``wanted``: write what is new and withdraw what is gone."""
@@ -76,7 +76,41 @@ class KeyedTable:
         return first_per_key(rows, self._keys, [F.negative("_batch"), F.col("_withdrawn")]).where("NOT _withdrawn")
 
 
+def live_distinct_counts(stream: DataFrame, group: Column, counts: Mapping[str, Column], folder: str) -> LiveTable:
+    """For each ``group``, how many distinct rows of the stream meet each of the conditions in ``counts``.
+
+    Streaming deduplication would shuffle every copy of a row to the one task that remembers it. An aggregation
+    collapses copies where they are read instead; a row is new if the first batch that held it is also the latest.
+    Each batch stores what its new rows add to the counts.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
+
+    def increments(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(group).agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(rows.columns[0]).agg(*(F.sum(name).alias(name) for name in counts))
+
+    table = Table(stream.sparkSession, f"{folder}/counts", increments(stream).schema)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        label = f"batch-{batch_id}"
+        if table.has(label):
+            # The counts are in already, but the stream's state only advances if its batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(increments(batch.where("_new")), label)
+            compact(table, summed)
+
+    return LiveTable(seen, folder, update, lambda: summed(table.read()))
+
+
 def compact(table: Table, condense: Callable[[DataFrame], DataFrame]) -> None:
-    """Fold a table's many small writes into one, so that reading it does not get slower with every batch."""
-    if len(table.live_versions()) >= _COMPACT_AFTER:
+    """Fold a table's many small writes into one, so that reading it does not get slower with every batch.
+
+    The older the table, the more writes it waits for. All folding thus costs a fixed multiple of all writing.
+    """
+    live = table.live_versions()
+    if len(live) >= max(_COMPACT_AFTER, live[0].number // 4):
         table.rewrite(condense)

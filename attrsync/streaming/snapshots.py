@@ -1,98 +1,106 @@
-"""Streams of hourly snapshots: sync them as they arrive, or turn them into change events."""
+"""Sync hourly snapshots as they arrive."""
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
-from functools import partial
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from attrsync.columns import ATTRIBUTES, WALLET
-from attrsync.functions.times import instant
-from attrsync.functions.values import newest_first, nulls_last
-from attrsync.operators.joins import matching, not_matching
-from attrsync.operators.rowsets import first_per_key
-from attrsync.plans.changes import per_attribute
-from attrsync.sources.schemas import TIME, customer_schema, declare
-from attrsync.sources.tables import Table
-from attrsync.streaming.sinks import KeyedTable, LiveTable, compact
+from attrsync.columns import SYNCED_AS_OF
+from attrsync.functions.times import distinct_instants, instant
+from attrsync.operators.joins import mark_matching, matching, not_matching
+from attrsync.operators.rowsets import first_per_key, singletons, tally, upsert
+from attrsync.sources.files import Files
+from attrsync.sources.schemas import TIME, declare
+from attrsync.sources.scratch import materialize
+from attrsync.streaming.sinks import LiveTable
 from attrsync.sync.run import SyncRun
 from attrsync.sync.settings import SyncSettings
 from attrsync.sync.store import SyncStore
 
-_EPOCH = datetime.fromtimestamp(0, UTC)
+# A correction is a run of its own, this long after the last one.
+_CORRECTION_DELAY = timedelta(microseconds=1)
 
 
-def live_sync(spark: SparkSession, settings: SyncSettings, landing: str) -> LiveTable:
+def live_sync(spark: SparkSession, settings: SyncSettings, landing: str, files_per_batch: int = 10_000) -> LiveTable:
     """The state, kept in sync with the snapshots that arrive in ``landing``: one run per ``as_of``, in order.
 
-    Rows that turn up after their snapshot was synced are still sent, unless a newer snapshot has overtaken them.
-    A late row cannot take back what was sent, so a conflict holds a wallet back only if its rows arrive together.
+    The state always ends as if whole snapshots had arrived in order. When rows turn up after their snapshot's turn,
+    and only then, the landed history of their customers is gone through again and the CRM is sent the corrections.
+    A customer whose sent value turns out to be contested, and who has no single earlier value to go back to, is
+    reported in the quarantine table as 'no_earlier_value'.
     """
-    store = SyncStore(spark, settings)
-    schema = declare(customer_schema(settings.attributes), as_of=TIME)
+    store, keys = SyncStore(spark, settings), [settings.key]
+    schema = declare(store.record, as_of=TIME)
+    folder = f"{settings.store}/stream"
+    origin = _state_version_at_first_start(store, folder)
 
     def landed(reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.schema(schema).option("recursiveFileLookup", True).parquet(landing)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        # A run that was cut short goes first, or another would deliver its rows under the wrong time.
-        last_started = store.last_started_run()
-        for as_of in sorted(_snapshot_times(batch), key=lambda time: time != last_started):
-            rows = batch.where(F.col("as_of") == instant(as_of))
-            if (finished := store.last_finished_run()) and as_of <= finished:
-                rows = _still_current(matching(landed(spark.read), rows, [WALLET]), as_of, finished)
-            SyncRun(spark, settings, as_of, partial_snapshot=True).execute(rows)
-
-    return LiveTable(landed(spark.readStream), f"{settings.store}/stream", update, store.state.read)
-
-
-def _still_current(rows: DataFrame, as_of: datetime, synced_until: datetime) -> DataFrame:
-    """The rows of the snapshot ``as_of`` whose wallets have no unambiguous row in a newer one that was synced."""
-    newer = rows.where((F.col("as_of") > instant(as_of)) & (F.col("as_of") <= instant(synced_until)))
-    overtaken = newer.distinct().groupBy(WALLET, "as_of").count().where("count = 1")
-    return not_matching(rows.where(F.col("as_of") == instant(as_of)), overtaken, [WALLET])
-
-
-def _snapshot_times(rows: DataFrame) -> list[datetime]:
-    """The times of the snapshots that ``rows`` belong to, in order."""
-    found = rows.select(F.unix_micros("as_of").alias("micros")).dropna().distinct().collect()
-    return sorted(_EPOCH + timedelta(microseconds=micros) for (micros,) in found)
-
-
-def live_change_events(snapshots: DataFrame, folder: str) -> LiveTable:
-    """One event per attribute that differs from the wallet's previous observation in a stream of snapshot rows.
-
-    A late row can alter or cancel events that are already stored. So all observations are kept, and each batch
-    redoes the comparisons of its wallets from its oldest ``as_of`` on.
-    """
-    spark = snapshots.sparkSession
-    observations = Table(spark, f"{folder}/observations", snapshots.schema)
-    schema = _events_since(observations.read(), _EPOCH).schema
-    events = KeyedTable(spark, f"{folder}/events", schema, [WALLET, "as_of", "attribute"])
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = observations.append(batch)
-        if oldest := _snapshot_times(arrived.agg(F.min("as_of").alias("as_of"))):
-            touched = partial(matching, other=arrived, keys=[WALLET])
-            stored = touched(events.read().where(F.col("as_of") >= instant(oldest[0])))
-            events.revise(stored, _events_since(touched(observations.read()), oldest[0]), batch_id)
-        compact(observations, DataFrame.distinct)
-
-    return LiveTable(snapshots, folder, update, events.read)
-
-
-def _events_since(rows: DataFrame, since: datetime) -> DataFrame:
-    """Compare each observation from ``since`` on with the one before it; of conflicting rows the least counts."""
-    # All older rows of a wallet share one slot, so its window holds the latest of them and one row per snapshot.
-    slotted = rows.withColumn("slot", F.when(F.col("as_of") >= instant(since), F.col("as_of")))
-    resolved = first_per_key(slotted, [WALLET, "slot"], [*newest_first("as_of"), *nulls_last(*ATTRIBUTES)])
-    order = Window.partitionBy(WALLET).orderBy("as_of")
-    values = F.struct(*ATTRIBUTES)
-    pairs = resolved.withColumns(
-        {"previous_as_of": F.lag("as_of").over(order), "old": F.lag(values).over(order), "new": values}
-    )
-    changes = per_attribute(pairs.where("old != new"))
-    return changes.select(WALLET, "as_of", "attribute", "previous_as_of", "old_value", "new_value")
+        # Nothing may go before a run that was cut short, or it would deliver that run's rows under the wrong time.
+        finished, started = store.last_finished_run(), store.last_started_run()
+        times = distinct_instants(batch, "as_of")
+        late = [time for time in times if (finished and time <= finished) or (started and time < started)]
+        for as_of in times[len(late) :]:
+            SyncRun(spark, settings, as_of, partial_snapshot=True).execute(batch.where(F.col("as_of") == instant(as_of)))
+        if late:
+            until = max(filter(None, (store.last_finished_run(), started)))
+            touched = batch.where(F.col("as_of") <= instant(late[-1])).dropna(subset=keys).select(*keys)
+            history = matching(landed(spark.read).where(F.col("as_of") <= instant(until)), touched, keys)
+            _correct(settings, until + _CORRECTION_DELAY, touched, history, _state_at(store, origin))
+
+    return LiveTable(landed(spark.readStream.option("maxFilesPerTrigger", files_per_batch)), folder, update, store.state.read)
+
+
+def _state_version_at_first_start(store: SyncStore, folder: str) -> int:
+    """The version of the state that the stream began with, noted in the name of an empty file."""
+    files = Files(store.state.spark, folder)
+    if not files.glob(f"{folder}/origin-*"):
+        store.take_over()
+        files.create(f"{folder}/origin-{max((version.number for version in store.state.versions()), default=0)}")
+    return int(files.glob(f"{folder}/origin-*")[0].rpartition("-")[2])
+
+
+def _state_at(store: SyncStore, version: int) -> DataFrame:
+    """An earlier state. Once that has expired, only its rows that no run has replaced since are known."""
+    try:
+        return store.state.read(version)
+    except LookupError:
+        return store.state.read().where(F.isnull(SYNCED_AS_OF))
+
+
+def _last_sends(history: DataFrame, start: DataFrame, key: str) -> DataFrame:
+    """The last row that syncing ``history`` in order, from the state ``start``, sends for each customer."""
+    record = [name for name in history.columns if name != "as_of"]
+    usable = mark_matching(singletons(history.distinct(), [key, "as_of"]), start, record, "_known", nulls_match=True)
+    # A customer has one usable row per snapshot at most. Until the first send they are compared with the start.
+    earlier = Window.partitionBy(key).orderBy("as_of")
+    sent_before = F.max(~F.col("_known")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    sent = F.when(sent_before, F.struct(*record) != F.lag(F.struct(*record)).over(earlier)).otherwise(~F.col("_known"))
+    sends = usable.withColumn("_sent", sent).where("_sent").select(*record, F.col("as_of").alias(SYNCED_AS_OF))
+    return first_per_key(sends, [key], [F.negative(F.unix_micros(SYNCED_AS_OF))])
+
+
+def _correct(settings: SyncSettings, run_time: datetime, touched: DataFrame, history: DataFrame, start: DataFrame) -> None:
+    """Bring the CRM and the state of the ``touched`` customers to where their whole ``history`` leads."""
+    run, keys = SyncRun(touched.sparkSession, settings, run_time, partial_snapshot=True), [settings.key]
+    state, start = run.store.state, matching(start, touched, keys)
+    stored = matching(state.read(), touched, keys)
+    wanted = materialize(upsert(start, _last_sends(history, start, settings.key), keys))
+    wrong = materialize(tally(state.schema.names, _stored=stored, _wanted=wanted).where("_stored != _wanted").select(*keys))
+    if wrong.isEmpty():
+        return
+    wanted = matching(wanted, wrong, keys)
+    sendable = singletons(wanted.to(run.store.record).distinct(), keys)
+    result = run.execute(sendable)
+    stranded = not_matching(matching(stored, wrong, keys), sendable, keys)
+    run.hold_back(stranded, "no_earlier_value")
+    # Without state rows, a customer's next row is sent whatever it is. With several, that takes a doubt.
+    if not (ambiguous := not_matching(wanted, sendable, keys)).isEmpty():
+        run.store.doubt(ambiguous)
+    failed = not_matching(result.changes, result.acknowledged, keys)
+    state.merge(not_matching(wanted, failed, keys), state.last_label(), removed=stranded)

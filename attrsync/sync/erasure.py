@@ -27,13 +27,13 @@ class IncompletePurge(RuntimeError):
     """An erased wallet is still stored after a purge."""
 
 
-def purge(erased: DataFrame, tables: Mapping[str, Table]) -> DataFrame:
-    """Rewrite each table without the ``erased`` wallets and confirm that none remains.
+def purge(erased: DataFrame, tables: Mapping[str, Table], key: str = WALLET) -> DataFrame:
+    """Rewrite each table without the ``erased`` customers and confirm that none remains.
 
-    Tables with a wallet column lose those rows. Tables of receipts keep every row and lose the entries of their
-    customer lists. Returns each erased wallet with the number of removals under each name in ``tables``.
+    Tables with the column ``key`` lose those rows. Tables of receipts keep every row and lose the entries of their
+    customer lists. Returns each erased customer with the number of removals under each name in ``tables``.
     """
-    erased = materialize(erased.select(WALLET).dropna().distinct())
+    erased = materialize(erased.select(key).dropna().distinct())
     removals = materialize(_occurrences(erased, tables))
     without_erased = partial(_without, erased=erased)
     together(erased.sparkSession, *(partial(table.rewrite, without_erased) for table in tables.values()))
@@ -43,22 +43,25 @@ def purge(erased: DataFrame, tables: Mapping[str, Table]) -> DataFrame:
 
 
 def _occurrences(erased: DataFrame, tables: Mapping[str, Table]) -> DataFrame:
+    (key,) = erased.schema
+
     def mentions(rows: DataFrame) -> DataFrame:
-        wallets = (per_customer(rows) if _CUSTOMER_LIST in rows.columns else rows).select(WALLET)
-        return lookup(wallets, erased, [WALLET], "left_semi")
+        if _CUSTOMER_LIST in rows.columns:
+            rows = per_customer(rows).select(F.col(WALLET).cast(key.dataType).alias(key.name))
+        return lookup(rows.select(key.name), erased, [key.name], "left_semi")
 
     found = {name: mentions(table.read()) for name, table in tables.items()}
-    return tally([WALLET], _erased=erased, **found).drop("_erased")
+    return tally([key.name], _erased=erased, **found).drop("_erased")
 
 
 def _without(rows: DataFrame, erased: DataFrame) -> DataFrame:
     if _CUSTOMER_LIST not in rows.columns:
-        return lookup(rows, erased, [WALLET], "left_anti")
+        return lookup(rows, erased, erased.columns, "left_anti")
     # Receipts have no key, so a list is found again by its hash. Lists that share a hash merely pool their
     # erased wallets, which removes nobody else.
     hashed = rows.withColumn("_list", F.xxhash64(_CUSTOMER_LIST))
     entries = hashed.select("_list", F.explode(F.array_distinct(_CUSTOMER_LIST)).alias(WALLET))
-    hits = lookup(entries, erased, [WALLET], "left_semi")
+    hits = lookup(entries, erased.select(erased[0].cast("string").alias(WALLET)), [WALLET], "left_semi")
     to_remove = hits.groupBy("_list").agg(F.collect_set(WALLET).alias("_erased"))
     kept = F.filter(_CUSTOMER_LIST, lambda wallet: ~F.coalesce(F.array_contains("_erased", wallet), F.lit(False)))
     return lookup(hashed, to_remove, ["_list"]).withColumn(_CUSTOMER_LIST, kept).select(*rows.columns)

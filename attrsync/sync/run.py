@@ -1,7 +1,9 @@
 """One run of the sync: reconcile if due, compare, deliver, log, publish.
 
-The order is what keeps updates from getting lost. The state moves last, in one all-or-nothing write, and only for
-customers whom the CRM acknowledged. Whatever fails before that is still a difference when the run is started again.
+The order is what keeps updates from getting lost. The state moves after everything else that the run did, in one
+all-or-nothing write, and only for customers whom the CRM acknowledged. Whatever fails before that is still a
+difference when the run is started again. A customer whose request may or may not have been applied stays in doubt,
+and is sent whatever the state says, until the CRM acknowledges them.
 """
 
 from __future__ import annotations
@@ -14,24 +16,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrsync.columns import STATUS, SYNCED_AS_OF, UPDATE_TIME, WALLET
+from attrsync.columns import IN_DOUBT, STATUS, SYNCED_AS_OF, WALLET
 from attrsync.concurrency import together
 from attrsync.crm.delivery import Delivery, rejected_alone
 from attrsync.crm.payloads import Payload
-from attrsync.crm.receipts import acknowledged_customers, is_acknowledged
+from attrsync.crm.receipts import acknowledged_customers, is_acknowledged, leaves_doubt, per_customer
 from attrsync.functions.times import in_utc, instant
-from attrsync.models import anomalies
-from attrsync.operators.joins import matching, not_matching
-from attrsync.operators.rowsets import tally, upsert
-from attrsync.plans.changes import changed_customers, changed_or_conflicting_rows, full_refresh_rows
+from attrsync.operators.joins import mark_matching, matching, not_matching
+from attrsync.operators.rowsets import pool, tally, upsert
+from attrsync.plans.changes import changed_or_conflicting_rows, full_refresh_rows
 from attrsync.plans.reconcile import reconcile
 from attrsync.plans.series import SnapshotSeries
-from attrsync.plans.snapshot import Sources, snapshot
-from attrsync.sources.inputs import Inputs
 from attrsync.sources.scratch import materialize
-from attrsync.sources.tables import Table
+from attrsync.sync import guard
+from attrsync.sync.guard import Cause, RunRefused
+from attrsync.sync.records import Records
 from attrsync.sync.settings import Mode, Retry, SyncSettings
-from attrsync.sync.store import SyncStore, append_for_run, run_label
+from attrsync.sync.store import SyncStore, append_for_run, new_delivery_label, run_label
 
 logger = logging.getLogger(__name__)
 
@@ -39,10 +40,6 @@ logger = logging.getLogger(__name__)
 _RUNS_PER_PASS = 24
 
 
-class RunRefused(RuntimeError):
-    """A run stopped before it sent anything, because sending would have done harm."""
-
-
 @dataclass(frozen=True)
 class RunResult:
     """What a run did. All four tables are backed by stored data, so reading them sends nothing."""
@@ -52,6 +49,7 @@ class RunResult:
     changes: DataFrame
     receipts: DataFrame
     acknowledged: DataFrame
+    flawless: bool
 
     def summary(self) -> DataFrame:
         """One row with the run's counts."""
@@ -70,19 +68,20 @@ class SyncRun:
     """The steps of the run at ``run_time``. Each may be repeated after a stop at any point.
 
     A customer whom a snapshot lacks is taken to be no longer eligible. With ``partial_snapshot``, absence means
-    nothing, so what the run before failed to deliver for such a customer is sent again. The caller then also
-    vouches that the rows are current, even if a later run has finished.
+    nothing, so what earlier runs failed to deliver for such a customer is sent again.
     """
 
     def __init__(
         self, spark: SparkSession, settings: SyncSettings, run_time: datetime, partial_snapshot: bool = False
     ) -> None:
+        self.spark = spark
         self.settings = settings
         self.run_time = in_utc(run_time)
         self.partial_snapshot = partial_snapshot
-        self.inputs = Inputs(spark, settings.tables)
+        self.records = Records(spark, settings)
         self.store = SyncStore(spark, settings)
         self._label = run_label(run_time)
+        self._keys = [settings.key]
 
     def execute(self, current: DataFrame | None = None) -> RunResult:
         """Do the whole run, on the snapshot ``current`` or by default on the one derived from the sources."""
@@ -92,88 +91,114 @@ class SyncRun:
 
     def deliver_and_log(self, current: DataFrame | None = None) -> RunResult:
         """Do everything but publish the new state."""
-        settings = self.settings
-        finished = self.store.last_finished_run()
-        if finished and finished > self.run_time and not self.partial_snapshot:
-            raise RunRefused(f"the run at {self.run_time} would undo the later one at {finished}")
-        self.store.take_over()
-        if current is None:
-            current = snapshot(_checked_sources(self.inputs), self.run_time, settings.eligibility, settings.attributes)
-        if settings.reconcile_hour and settings.reconcile_hour.includes(self.run_time):
-            self._reconcile()
-        to_send, held_back = self._select(current.select(WALLET, *settings.attributes))
-        if settings.baseline:
-            self._refuse_broken_source(to_send.drop(STATUS))
-        changes, _ = together(
-            self.inputs.spark,
-            lambda: self.store.changes.replace(to_send, self._label),
-            lambda: self.hold_back(held_back, "conflict"),
-        )
-        logger.info("%s: delivering", self._label)
-        receipts = self._deliver(changes)
-        all_arrived = receipts.where(~is_acknowledged()).isEmpty()
-        acknowledged = changes if all_arrived else matching(changes, acknowledged_customers(receipts), [WALLET])
+        current = self._admit(current)
+        self._reconcile_if_due()
+        to_send, held_back = self._select(current)
+        if self.settings.baseline:
+            guard.require_usual_changes(to_send.drop(STATUS), self.store.state.read(), self.settings.baseline, self.run_time)
+        (changes, receipts), _ = together(self.spark, lambda: self._deliver(to_send), lambda: self.hold_back(held_back, "conflict"))
+        if self.settings.retry == Retry.SPLIT_REJECTED:
+            self.hold_back(matching(changes, self._keyed(rejected_alone(receipts)), self._keys), "rejected")
+        flawless = receipts.where(~is_acknowledged()).isEmpty()
+        acknowledged = changes if flawless else matching(changes, self._keyed(acknowledged_customers(receipts)), self._keys)
         append_for_run(self.store.log, acknowledged, self.run_time)
-        return RunResult(self.run_time, held_back, changes, receipts, acknowledged)
+        return RunResult(self.run_time, held_back, changes, receipts, acknowledged, flawless)
 
     def publish(self, result: RunResult) -> None:
-        """Advance the state for the acknowledged customers, which finishes the run."""
+        """Advance the state for the acknowledged customers, which finishes the run. No other row is written again."""
         state = self.store.state
-        if state.has(self._label) and result.acknowledged.isEmpty():
-            return
-        synced = result.acknowledged.withColumn(SYNCED_AS_OF, instant(self.run_time))
-        # The label tells how far the sync has come, so late rows of an earlier run must not turn it back.
-        newest = max(self.run_time, self.store.last_finished_run() or self.run_time)
-        state.replace(upsert(state.read(), synced, [WALLET]), run_label(newest))
-        logger.info("%s: state published", self._label)
+        if not (state.has(self._label) and result.acknowledged.isEmpty()):
+            state.merge(result.acknowledged.withColumn(SYNCED_AS_OF, instant(self.run_time)), self._label)
+            logger.info("%s: state published", self._label)
+        self._settle(result)
 
     def hold_back(self, rows: DataFrame, reason: str) -> None:
         """Put rows that are not sent into the quarantine table."""
-        append_for_run(self.store.quarantine, rows.drop(STATUS).withColumn("reason", F.lit(reason)), self.run_time)
-
-    def _reconcile(self) -> None:
-        # Only once per run: a second time would undo what the run has sent and multiply conflicting rows again.
-        label = f"reconcile-{self._label}"
-        if not self.store.state.has(label):
-            self.inputs.check("daily_feed")
-            self.store.state.replace(reconcile(self.store.state.read().drop(STATUS), self.inputs["daily_feed"]), label)
+        append_for_run(self.store.quarantine, rows.to(self.store.record).withColumn("reason", F.lit(reason)), self.run_time)
+
+    def _admit(self, current: DataFrame | None) -> DataFrame:
+        """The run's records, unless the run must be refused."""
+        finished = self.store.last_finished_run()
+        if finished and finished > self.run_time:
+            raise RunRefused(f"the run at {self.run_time} would undo the later one at {finished}", Cause.OUTDATED)
+        self.store.take_over()
+        if current is None:
+            if self.settings.guard:
+                guard.require_sound_sources(self.records)
+            current = self.records.at(self.run_time)
+        current = current.select(*self.store.record.names)
+        if self.settings.guard and not self.partial_snapshot:
+            current = materialize(current)
+            guard.require_nothing_cleared(current, self.store.current_state(), self.settings.key)
+        return current
+
+    def _reconcile_if_due(self) -> None:
+        # Only once per run: a second time would undo what the run has sent.
+        hour, label, inputs = self.settings.reconcile_hour, f"reconcile-{self._label}", self.records.inputs
+        fed = "daily_feed" in inputs.locations or not self.settings.statement
+        if hour and fed and hour.includes(self.run_time) and not self.store.state.has(label):
+            feed = self.records.open("daily_feed")
+            corrected = reconcile(self.store.current_state().drop(STATUS), feed, self.settings.key)
+            self.store.state.replace(corrected if hour.keep_repeats else corrected.distinct(), label)
             logger.info("%s: state reconciled with the daily feed", self._label)
 
     def _select(self, current: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows to send and the rows to hold back."""
-        state = self.store.state.read()
-        if (unsettled := self.store.unsettled_changes()) is not None:
+        state, key = self.store.current_state(), self.settings.key
+        if (unsettled := self.store.unsettled_rows()) is not None:
             # The CRM may have applied a request that got no answer. If the source then went back to the state's
             # value, trusting the state would leave the CRM wrong for good.
-            state = not_matching(state, unsettled, [WALLET])
+            state = not_matching(state, unsettled.where(IN_DOUBT), self._keys)
             if self.partial_snapshot:
-                current = upsert(unsettled.select(*current.columns), current, [WALLET])
+                current = upsert(unsettled.drop(IN_DOUBT), current, self._keys)
         if self.settings.mode == Mode.RESEND_ALL:
-            return full_refresh_rows(current), current.limit(0)
+            return full_refresh_rows(current, key), current.limit(0)
+        if self.partial_snapshot:
+            state = state.join(current, key, "left_semi")
         # Few rows are left of partitions sized for the whole snapshot; unbalanced, each would become a tiny file.
-        rows = materialize(changed_or_conflicting_rows(current, state).hint("rebalance"))
+        rows = materialize(changed_or_conflicting_rows(current, state, key).hint("rebalance"))
         return rows.where("NOT conflicting").drop("conflicting"), rows.where("conflicting").drop("conflicting")
 
-    def _refuse_broken_source(self, to_send: DataFrame) -> None:
-        baseline = Table(self.inputs.spark, self.settings.baseline, anomalies.BASELINE_SCHEMA)
-        if not baseline.versions():
-            raise RunRefused(f"there is no baseline in {baseline.path}")
-        pairs = changed_customers(to_send, self.store.state.read()).withColumn(UPDATE_TIME, instant(self.run_time))
-        rated = anomalies.rate_runs(anomalies.change_measures(pairs), baseline.read()).first()
-        if rated and rated.verdict == anomalies.BROKEN_SOURCE:
-            raise RunRefused(f"a source looks broken; far above the usual: {rated.abnormal_measures}")
-
-    def _deliver(self, changes: DataFrame) -> DataFrame:
+    def _store_changes(self, to_send: DataFrame) -> tuple[DataFrame, str]:
+        """The stored changes and their label. A delivery that was interrupted goes on if its rows are the same."""
+        store = self.store
+        if label := store.interrupted_delivery():
+            stored = store.changes.read()
+            differences = tally(stored.columns, _stored=stored, _wanted=to_send).where("_stored != _wanted")
+            if store.last_started_run() == self.run_time and differences.isEmpty():
+                return stored, label
+            store.doubt(stored)
+        label = new_delivery_label(self.run_time)
+        return store.changes.replace(to_send, label), label
+
+    def _deliver(self, to_send: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored changes and the receipts for them."""
         settings = self.settings
-        delivery = Delivery(settings.connection, self.store.receipts, self.run_time)
-        payload = Payload.of(changes, settings.request_format, unique_wallets=settings.mode == Mode.CHANGED)
+        changes, label = self._store_changes(to_send)
+        logger.info("%s: delivering", self._label)
+        delivery = Delivery(settings.connection, self.store.receipts, self.run_time, label)
+        request_format = self.records.request_format(changes.columns)
+        payload = Payload.of(changes, request_format, unique_wallets=settings.mode == Mode.CHANGED, key=settings.key)
         if settings.retry == Retry.UNTIL_ACKNOWLEDGED:
-            return delivery.post_until_acknowledged(payload)
-        splitting = settings.retry == Retry.SPLIT_REJECTED
-        receipts = delivery.post(payload.requests(), split_rejected=splitting)
-        if splitting:
-            self.hold_back(matching(changes, rejected_alone(receipts), [WALLET]), "rejected")
-        return receipts
+            return changes, delivery.post_until_acknowledged(payload)
+        return changes, delivery.post(payload.requests(), split_rejected=settings.retry == Retry.SPLIT_REJECTED)
+
+    def _settle(self, result: RunResult) -> None:
+        """Record who is still owed a delivery. Until this is done, all of the run's customers count as in doubt."""
+        pending, label = self.store.pending, self.store.changes.last_label()
+        if result.flawless and pending.is_blank():
+            pending.clear(label)
+            return
+        doubted = pending.read().where(IN_DOUBT)
+        unsure = pool([doubted, self._keyed(per_customer(result.receipts.where(leaves_doubt())))])
+        tried = mark_matching(result.changes.to(self.store.record), unsure, self._keys, IN_DOUBT)
+        if pending.replace(not_matching(upsert(doubted, tried, self._keys), result.acknowledged, self._keys), label).isEmpty():
+            pending.clear(label)
+
+    def _keyed(self, listed: DataFrame) -> DataFrame:
+        """The customers that receipts list as text, under the name and the type of the sync's key."""
+        key = self.settings.key
+        return listed.select(F.col(WALLET).cast(self.store.record[key].dataType).alias(key))
 
 
 def run_sync(spark: SparkSession, settings: SyncSettings, run_time: datetime) -> RunResult:
@@ -181,19 +206,25 @@ def run_sync(spark: SparkSession, settings: SyncSettings, run_time: datetime) ->
     return SyncRun(spark, settings, run_time).execute()
 
 
+def resend(spark: SparkSession, settings: SyncSettings, run_time: datetime, customers: DataFrame) -> RunResult:
+    """Do a run for just these ``customers``, and send their current rows even where the state equals them."""
+    run = SyncRun(spark, settings, run_time, partial_snapshot=True)
+    current = materialize(matching(run.records.at(run_time), customers, [settings.key]))
+    run.store.doubt(current)
+    return run.execute(current)
+
+
 def catch_up(spark: SparkSession, settings: SyncSettings, run_times: Iterable[datetime]) -> list[RunResult]:
     """Do the runs at ``run_times`` in order, each on the state of the one before, from the first unfinished one."""
     finished = SyncStore(spark, settings).last_finished_run()
     pending = sorted({time for time in map(in_utc, run_times) if finished is None or time > finished})
-    results = []
+    if settings.statement:
+        return [run_sync(spark, settings, time) for time in pending]
+    results, records = [], Records(spark, settings)
     for start in range(0, len(pending), _RUNS_PER_PASS):
         times = pending[start : start + _RUNS_PER_PASS]
-        sources = _checked_sources(Inputs(spark, settings.tables))
-        series = SnapshotSeries.derive(sources, times, settings.eligibility).materialized()
+        if settings.guard:
+            guard.require_sound_sources(records)
+        series = SnapshotSeries.derive(records.sources(), times, settings.eligibility).materialized()
         results += [SyncRun(spark, settings, time).execute(series.at(time, settings.attributes)) for time in times]
     return results
-
-
-def _checked_sources(inputs: Inputs) -> Sources:
-    inputs.check(*Sources._fields)
-    return Sources.read(inputs)

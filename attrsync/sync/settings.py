@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import StrEnum
 
-from attrsync.columns import ATTRIBUTES
+from attrsync.columns import ATTRIBUTES, WALLET
 from attrsync.crm.endpoints import HttpEndpoint
 from attrsync.crm.protocol import RequestFormat
 from attrsync.crm.sending import Connection
@@ -16,6 +16,9 @@ from attrsync.plans.reconcile import ReconcileHour
 from attrsync.sources.inputs import Location
 from attrsync.sources.schemas import ATTRIBUTE_TYPES
 
+# The tables of a store that can have a name in the catalog.
+NAMEABLE_TABLES = ("state", "changes", "log", "receipts", "quarantine")
+
 
 class Mode(StrEnum):
     """Which rows a run sends."""
@@ -36,8 +39,14 @@ class Retry(StrEnum):
 class SyncSettings:
     """``tables`` maps the roles of the inputs to Parquet paths or catalog names; ``store`` is the sync's folder.
 
-    ``baseline`` may name the folder of a learned run baseline. A run that clears far more values than usual is
-    then refused.
+    By default the sync derives ``attributes`` from accounts, reviews and bonuses. ``column_types`` may declare
+    another SQL type for a column that is only passed on, as in ``{"has_reached_any_limit": "int"}``. With a
+    ``statement`` (see ``run_statement``), it syncs that statement's result instead: ``key`` names the customer, and
+    every other column is an attribute of its own type.
+
+    ``names`` gives catalog names to any of ``NAMEABLE_TABLES``. With ``guard``, a run is refused if a source is
+    unreadable or empty, or if it would clear an attribute for everyone. ``baseline`` may name the folder of a learned
+    run baseline; a run that clears far more values than usual is then refused as well.
     """
 
     tables: Mapping[str, Location]
@@ -46,17 +55,27 @@ class SyncSettings:
     mode: Mode = Mode.CHANGED
     retry: Retry = Retry.NEXT_RUN
     attributes: tuple[str, ...] = ATTRIBUTES
+    column_types: Mapping[str, str] = field(default_factory=dict)
+    statement: str | None = None
+    key: str = WALLET
+    names: Mapping[str, str] = field(default_factory=dict)
     eligibility: Eligibility = Eligibility()
     request_format: RequestFormat = field(default_factory=RequestFormat)
     reconcile_hour: ReconcileHour | None = ReconcileHour()
+    guard: bool = False
     baseline: str | None = None
 
     def __post_init__(self) -> None:
-        for value, choices in ((self.mode, Mode), (self.retry, Retry)):
+        chosen = [(self.mode, Mode), (self.retry, Retry), *((table, NAMEABLE_TABLES) for table in self.names)]
+        for value, choices in chosen:
             if value not in list(choices):
                 raise ValueError(f"{value!r} is none of {', '.join(choices)}")
         if unknown := [name for name in self.attributes if name not in ATTRIBUTE_TYPES]:
-            raise ValueError(f"unknown attributes: {', '.join(unknown)}")
+            raise ValueError(f"unknown attributes: {', '.join(unknown)}; others need a statement")
+        if self.key != WALLET and not self.statement:
+            raise ValueError(f"another key than {WALLET} needs a statement")
+        if self.baseline and self.statement:
+            raise ValueError("a baseline describes the built-in attributes, not those of a statement")
 
     @classmethod
     def from_toml(cls, text: str, environment: Mapping[str, str]) -> SyncSettings:

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrsync.columns import SYNCED_AS_OF, UPDATE_TIME, WALLET
+from attrsync.columns import IN_DOUBT, UPDATE_TIME
 from attrsync.crm.delivery import RECEIPT_SCHEMA
 from attrsync.functions.times import in_utc, instant
 from attrsync.operators.joins import not_matching
+from attrsync.operators.rowsets import upsert
 from attrsync.plans.history import retained_rows
 from attrsync.sources.inputs import Location
-from attrsync.sources.schemas import TEXT, TIME, customer_schema, declare
-from attrsync.sources.tables import Table
+from attrsync.sources.schemas import FLAG, TEXT, TIME, declare
+from attrsync.sources.tables import MergedTable, Table
+from attrsync.sync.records import Records
 from attrsync.sync.settings import Mode, SyncSettings
 
-_RUN_PREFIX = "run-"
-_RUN_LABEL = f"{_RUN_PREFIX}%Y%m%dT%H%M%S-%f"
+_RUN_LABEL = "run-%Y%m%dT%H%M%S-%f"
+_STARTS_WITH_RUN = re.compile(r"run-\d{8}T\d{6}-\d{6}")
 
 
 def run_label(run_time: datetime) -> str:
@@ -26,9 +30,14 @@ def run_label(run_time: datetime) -> str:
     return in_utc(run_time).strftime(_RUN_LABEL)
 
 
+def new_delivery_label(run_time: datetime) -> str:
+    """A label for one set of changes. A run that is repeated may have several."""
+    return f"{run_label(run_time)}-{uuid.uuid4().hex[:8]}"
+
+
 def _runs_written_to(table: Table) -> list[datetime]:
     """The times of the runs that wrote to ``table``, in the order of writing."""
-    labels = [version.label for version in table.versions() if version.label.startswith(_RUN_PREFIX)]
+    labels = [found[0] for version in table.versions() if (found := _STARTS_WITH_RUN.match(version.label))]
     return [datetime.strptime(label, _RUN_LABEL).replace(tzinfo=UTC) for label in labels]
 
 
@@ -43,25 +52,30 @@ def append_for_run(table: Table, rows: DataFrame, run_time: datetime) -> None:
 
 
 class SyncStore:
-    """The five tables in a sync's folder.
+    """The six tables in a sync's folder.
 
-    - ``state``: what the CRM is assumed to hold, and which run last sent each wallet.
+    - ``state``: what the CRM is assumed to hold, and which run last sent each customer.
     - ``changes``: the rows that the latest run set out to send.
+    - ``pending``: rows that were sent but not acknowledged, with ``in_doubt`` if the CRM may have applied them.
     - ``receipts``: one row per request, with the CRM's answer.
     - ``log``: every acknowledged row with its run's time.
     - ``quarantine``: rows that a run held back, and why.
     """
 
     def __init__(self, spark: SparkSession, settings: SyncSettings) -> None:
-        customer = customer_schema(settings.attributes)
-        tagged = declare(customer, status=TEXT)
-        sent = tagged if settings.mode == Mode.RESEND_ALL else customer
-        self._inputs = settings.tables
-        self.state = Table(spark, f"{settings.store}/state", declare(sent, synced_as_of=TIME))
-        self.changes = Table(spark, f"{settings.store}/changes", sent)
-        self.receipts = Table(spark, f"{settings.store}/receipts", RECEIPT_SCHEMA)
-        self.log = Table(spark, f"{settings.store}/audit_log", declare(tagged, update_time=TIME))
-        self.quarantine = Table(spark, f"{settings.store}/quarantine", declare(customer, reason=TEXT, update_time=TIME))
+        self.record = Records(spark, settings).schema()
+        tagged = declare(self.record, status=TEXT)
+        sent = tagged if settings.mode == Mode.RESEND_ALL else self.record
+        logged = sent if settings.statement else tagged
+        folder, name = settings.store, settings.names.get
+        self._inputs, self._key = settings.tables, settings.key
+        self.state = MergedTable(spark, f"{folder}/state", declare(sent, synced_as_of=TIME), self._key, name("state"))
+        self.changes = Table(spark, f"{folder}/changes", sent, name("changes"))
+        self.pending = Table(spark, f"{folder}/pending", declare(self.record, in_doubt=FLAG))
+        self.receipts = Table(spark, f"{folder}/receipts", RECEIPT_SCHEMA, name("receipts"))
+        self.log = Table(spark, f"{folder}/audit_log", declare(logged, update_time=TIME), name("log"))
+        held_back = declare(self.record, reason=TEXT, update_time=TIME)
+        self.quarantine = Table(spark, f"{folder}/quarantine", held_back, name("quarantine"))
 
     def last_started_run(self) -> datetime | None:
         """The time of the run whose rows are in the changes table."""
@@ -72,40 +86,57 @@ class SyncStore:
         """The time of the newest run that published its state."""
         return max(_runs_written_to(self.state), default=None)
 
-    def unsettled_changes(self) -> DataFrame | None:
-        """The rows that the latest run set out to send but did not get into the state, or None if there are none."""
-        run_time = self.last_started_run()
-        if run_time is None:
-            return None
-        settled = self.state.read().where(F.col(SYNCED_AS_OF) == instant(run_time))
-        unsettled = not_matching(self.changes.read(), settled, [WALLET])
-        return None if unsettled.isEmpty() else unsettled
+    def current_state(self) -> DataFrame:
+        """The state as a run finds it: under its catalog name, if it has one."""
+        return self.state.spark.table(self.state.name) if self.state.name else self.state.read()
+
+    def interrupted_delivery(self) -> str | None:
+        """The label of the stored changes, if their run stopped before it recorded what became of them."""
+        label = self.changes.last_label()
+        return label if label and not self.pending.has(label) else None
+
+    def unsettled_rows(self) -> DataFrame | None:
+        """The pending rows, with those of an interrupted delivery counted as in doubt. None if there are none."""
+        if self.interrupted_delivery():
+            return self._pending_with_doubt(self.changes.read())
+        return None if self.pending.is_blank() else self.pending.read()
+
+    def doubt(self, rows: DataFrame) -> None:
+        """Note that the CRM may not hold what the state says of these rows' customers, until it acknowledges them."""
+        self.pending.replace(self._pending_with_doubt(rows), self.pending.last_label() or "")
+
+    def _pending_with_doubt(self, rows: DataFrame) -> DataFrame:
+        return upsert(self.pending.read(), rows.to(self.record).withColumn(IN_DOUBT, F.lit(True)), [self._key])
 
     def tables(self) -> dict[str, Table]:
-        """All five tables by name."""
+        """All six tables by name."""
         return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
 
     def take_over(self) -> None:
         """Start the state and the log from the inputs ``sync_state`` and ``audit_log``, if the settings name them.
 
-        This is how a sync moves here from elsewhere. Once the store has its own, those inputs are ignored.
+        This is how a sync moves here from elsewhere. Once the store has its own, those inputs are ignored. Catalog
+        names are brought up to date too, in case they are new or a run stopped just before moving one.
         """
         for role, table in (("sync_state", self.state), ("audit_log", self.log)):
             if role in self._inputs:
                 table.adopt(self._inputs[role])
+        for table in self.tables().values():
+            table.publish_name()
 
     def compact(self, cutoff: datetime) -> None:
         """Rewrite the tables that grow with every run. The log keeps what restores any state from ``cutoff`` on."""
         self.take_over()
-        self.log.rewrite(lambda rows: retained_rows(rows, cutoff))
-        for table in (self.receipts, self.quarantine):
+        self.log.rewrite(lambda rows: retained_rows(rows, cutoff, self._key))
+        for table in (self.state, self.receipts, self.quarantine):
             table.rewrite(lambda rows: rows.hint("rebalance"))
 
     def superseded_folders(self) -> list[str]:
-        """The folders of all five tables that only earlier versions need."""
+        """The folders of all tables that only earlier versions need."""
         return [folder for table in self.tables().values() for folder in table.superseded_folders()]
 
     def as_inputs(self) -> dict[str, Location]:
         """The sync's inputs together with its current state, log and receipts, as reports read them."""
         own = {"sync_state": self.state, "audit_log": self.log, "receipts": self.receipts}
-        return {**self._inputs, **{role: table.location() or self._inputs.get(role, []) for role, table in own.items()}}
+        written = {role: table.read() for role, table in own.items() if table.versions() or role not in self._inputs}
+        return {**self._inputs, **written}

@@ -44,6 +44,7 @@ STARTS = [
 ]
 EXPIRIES = [*STARTS[3:], "2024-04-09T23:30:00-13:00", "2024-04-10 12:00:00.1", "2024-4-11 02:00:00", "2099-12-31"]
 UNREADABLE = [None, "", "2024", "10:00:00", "2024-02-30", " 2024-03-01", "2024-03-01\n", "2024-05-01 24:00:00"]
+AMOUNTS = [0.0, -0.005, 1.005, 1e15, 1e-9, float("nan"), float("inf"), None]
 RUNS = [
     *(utc(text) for text in ("2024-03-30 03:30", "2024-03-31 02:30", "2024-03-31 03:30")),
     *(utc(text) for text in ("2024-04-03 00:00", "2024-04-03 12:00")),
@@ -93,6 +94,10 @@ def awkward_tables(seed):
         wallets = chance.choices([*WALLETS, None], k=chance.randrange(6))
         return request_id, run_time, sent_at, wallets, pick([200, 202, 201, 204, 500, None]), pick([5, 70, None]), None
 
+    def callback():
+        request_id, _, sent_at, wallets, *_ = receipt()
+        return request_id, sent_at, pick([True, True, False, None]), pick([wallets, WALLETS[::2], None])
+
     accounts = [account(*pair) for pair in zip(USERNAMES, reversed(WALLETS))]
     accounts += [account(pick(USERNAMES), pick([*WALLETS, None])) for _ in range(14)]
     return {
@@ -106,6 +111,9 @@ def awkward_tables(seed):
         "snapshot_feed": repeated([(pick(WALLETS), *attributes(False), pick(RUNS[5:9])) for _ in range(110)]),
         "receipts": repeated([receipt() for _ in range(120)]),
         "request_archive": [(number, RUNS[number % len(RUNS)], _body(chance)) for number in range(5, 70)],
+        "callbacks": repeated([callback() for _ in range(150)]),
+        "customer": [(number, pick(NAMES), pick(AMOUNTS)) for number in range(12)],
+        "orders": repeated([(pick([*range(9), None]), pick(AMOUNTS), pick([*TIMES, None])) for _ in range(40)]),
     }
 
 

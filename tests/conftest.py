@@ -42,14 +42,20 @@ def configured(spark):
         spark.conf.set(name, value)
 
 
+def _samples(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +66,13 @@ def awkward_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **{role: [] for role in SCHEMAS})
+
+
+@pytest.fixture(scope="session")
+def partitioned_data(tmp_path_factory):
+    """The rows of ``awkward_data`` under a date and an integer partition column."""
+    folder = tmp_path_factory.mktemp("partitioned")
+    for role, rows in awkward_tables(seed=7).items():
+        for part in range(3):
+            write_tables(folder / f"{role}.parquet" / f"dt=2024-01-0{part + 1}" / "shard=7", **{role: rows[part::3]})
+    return str(folder)

@@ -3,6 +3,7 @@
 import json
 import os
 import threading
+from dataclasses import replace
 from http.client import BadStatusLine
 from itertools import pairwise
 from types import SimpleNamespace
@@ -14,14 +15,13 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 
 from attrsync.columns import WALLET
-from attrsync.crm.callbacks import CALLBACK_SCHEMA, accepted_request_outcomes
-from attrsync.crm.delivery import RECEIPT_SCHEMA, Delivery
+from attrsync.crm.delivery import RECEIPT_SCHEMA, Delivery, DeliveryFailed
 from attrsync.crm.endpoints import Answer, HttpEndpoint, Request, StandInEndpoint, in_turn
 from attrsync.crm.payloads import Payload
 from attrsync.crm.protocol import RequestFormat
 from attrsync.crm.sending import Connection, Sender, Turns
 from attrsync.sources.tables import Table
-from tests.support import bag, frame, utc, values
+from tests.support import bag, utc, values
 
 # Made up for the tests.
 API_KEY = "not-a-real-key"
@@ -130,37 +130,11 @@ def test_a_task_that_dies_midway_leaves_one_receipt_per_request(spark, payload,
     assert values(endpoint.received(spark), "batch_id").count(3) == 2
 
 
-def test_retrying_stops_when_the_crm_stays_down(payload, receipts):
-    delivery = Delivery(Connection.to_stand_in(StandInEndpoint(in_turn(503))), receipts, NOW)
-    assert values(delivery.post_until_acknowledged(payload, patience=2), "attempt") == [1] * 6 + [2] * 6
-
-
-def test_callbacks_settle_accepted_requests(spark):
-    early, recent, answered = utc("2024-04-10 08:00"), utc("2024-04-10 11:30"), utc("2024-04-10 08:01")
-    sent = [(number, early, early, ["a", "b", "b", None], 202) for number in (1, 1, 2, 3, 4, 6)]
-    sent += [(5, recent, recent, ["a", "b"], 202), (6, early, answered, ["a", "b"], 200), (7, early, early, ["a"], 500)]
-    callbacks = [
-        (1, early, False),
-        (1, answered, True),
-        (2, answered, True, ["b", "stranger"]),
-        (3, answered, True, []),
-        (3, answered, False, []),
-        (4, utc("2024-04-11"), True, []),
-        (9, answered, True, []),
-    ]
-    outcomes = accepted_request_outcomes(
-        frame(spark, "receipts", sent),
-        frame(spark, CALLBACK_SCHEMA, callbacks),
-        frame(spark, "request_archive", [(3,)]),
-        NOW,
-    )
-    assert bag(outcomes.select("request_id", "outcome", "applied_customers", "wait_seconds", "archived")) == bag(
-        [
-            (1, "applied", 2, 60, False),
-            (2, "partly_applied", 1, 60, False),
-            (3, "failed", 0, 60, True),
-            (4, "overdue", None, None, False),
-            (5, "waiting", None, None, False),
-            (6, "applied", 2, None, False),
-        ]
-    )
+def test_retrying_backs_off_and_outlasts_an_outage(payload, receipts, monkeypatch):
+    waits, endpoint = [], StandInEndpoint(lambda request: 200 if request.attempt > 4 else 503)
+    monkeypatch.setattr("attrsync.crm.delivery.time", SimpleNamespace(sleep=waits.append))
+    connection = Connection(endpoint, API_KEY, pause_seconds=0, lanes=None, backoff_seconds=1)
+    stored = Delivery(connection, receipts, NOW).post_until_acknowledged(payload)
+    assert values(stored.where("outcome = 'success'"), "attempt") == [5] * 6 and waits == [1, 2, 4, 8]
+    with pytest.raises(DeliveryFailed, match="2 times"):
+        Delivery(replace(connection, give_up_after=2), receipts, NOW).post_until_acknowledged(payload)

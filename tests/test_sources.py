@@ -11,7 +11,7 @@ from attrsync.sources.inputs import Inputs
 from attrsync.sources.schemas import LONG, TEXT, SchemaMismatch, declare
 from attrsync.sources.scratch import shared_folder
 from attrsync.sources.statements import run_statement
-from attrsync.sources.tables import Table, replace_split
+from attrsync.sources.tables import MergedTable, Table, replace_split
 from tests.support import bag, frame, utc, values
 
 
@@ -58,6 +58,29 @@ def test_an_adopted_table_reads_an_older_schema_and_leaves_the_original_alone(sp
     assert table.read().isEmpty() and sorted(original.iterdir()) == files
 
 
+def test_a_partitioned_original_can_be_appended_to_and_its_later_files_are_ignored(spark, tmp_path):
+    rows, original = frame(spark, "id bigint, note string, dt int", [(1, "a:[b] c", 5), (2, "d", 6)]), str(tmp_path / "original")
+    rows.write.partitionBy("dt", "note").parquet(original)
+    table = Table(spark, str(tmp_path / "copy"), declare(id=LONG, note=TEXT)).adopt(original)
+    rows.write.mode("append").partitionBy("dt", "note").parquet(original)
+    table.append(spark.range(3, 4))
+    assert bag(table.read()) == bag([(1, "a:[b] c"), (2, "d"), (3, None)])
+
+
+def test_a_merge_writes_only_its_rows_until_the_table_is_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("attrsync.sources.tables._MOST_MERGES", 2)
+    schema = declare(key=TEXT, value=LONG)
+    table = MergedTable(spark, str(tmp_path), schema, "key")
+    table.merge(frame(spark, schema, [("a", 1), ("a", 2), ("b", 1), (None, 1), (None, 1)]))
+    table.merge(frame(spark, schema, [("a", 3), ("c", 3)]))
+    assert spark.read.parquet(table.versions()[-1].folder).count() == 2
+    table.merge(frame(spark, schema, [("c", 4), ("c", 5)]), removed=frame(spark, schema, [("b",), ("c",)]))
+    expected = bag([("a", 3), ("c", 4), ("c", 5), (None, 1), (None, 1)])
+    assert bag(table.read()) == expected and len(table.live_versions()) == 3
+    table.merge(frame(spark, schema, []))
+    assert bag(table.read()) == expected and len(table.live_versions()) == 1
+
+
 def test_a_split_replaces_only_the_named_tables(spark, tmp_path):
     rows = frame(spark, "day string, id int", [("a", 1), ("b", 2), ("c", 3)])
     tables = replace_split(rows, "day", str(tmp_path), {name: name for name in "abc"})

@@ -13,8 +13,8 @@ SPECIFIED = [name for name in JOBS if specification(name)]
 
 
 @pytest.fixture(scope="module")
-def folders(sample_data, awkward_data, empty_data):
-    return {"sample": sample_data, "awkward": awkward_data, "empty": empty_data}
+def folders(sample_data, awkward_data, empty_data, partitioned_data):
+    return {"sample": sample_data, "awkward": awkward_data, "empty": empty_data, "partitioned": partitioned_data}
 
 
 @pytest.fixture(scope="module")
@@ -25,8 +25,8 @@ def results(request, spark, folders):
         return JOBS[name](spark, folders[dataset]).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
-    cases = [(case["name"], case["dataset"]) for case in selected]
-    threads = ThreadPoolExecutor(6)
+    cases = dict.fromkeys((case["name"], dataset) for case in selected for dataset in case["dataset"].split(" and "))
+    threads = ThreadPoolExecutor(8)
     yield {case: threads.submit(run, *case) for case in cases}
     threads.shutdown(cancel_futures=True)
 
@@ -47,5 +47,12 @@ def test_job_matches_its_specification(results, folders, name, dataset):
 
 @pytest.mark.parametrize("dataset", ["awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in SPECIFIED])
-def test_estimates_and_models_cope_with_awkward_and_empty_tables(results, name, dataset):
+def test_jobs_without_a_specification_cope_with_awkward_and_empty_tables(results, name, dataset):
     assert (results[name, dataset].result().num_rows == 0) == (dataset == "empty")
+
+
+@pytest.mark.parametrize("dataset", ["awkward and partitioned"])
+@pytest.mark.parametrize("name", JOBS)
+def test_partitioned_tables_give_the_result_of_flat_ones(results, name, dataset):
+    flat, partitioned = (results[name, layout].result() for layout in dataset.split(" and "))
+    assert (column_types(partitioned), bag(partitioned)) == (column_types(flat), bag(flat))

@@ -5,7 +5,7 @@ import pytest
 from attrsync.functions.times import DAY
 from attrsync.jobs.catalog import all_jobs
 from attrsync.jobs.workspace import AS_OF, Workspace
-from attrsync.sources.schemas import CUSTOMER
+from attrsync.sources.schemas import CUSTOMER, TEXT, declare
 from tests.support import bag, values
 
 JOBS = all_jobs()
@@ -34,8 +34,9 @@ def test_a_restore_keeps_the_current_state_readable(spark, small_data, tmp_path)
 
 def test_unreadable_bonus_rows_are_kept_apart(spark, awkward_data, tmp_path):
     JOBS["bonus_typed_load"](spark, awkward_data, work_dir=str(tmp_path))
-    assert set(values(spark.read.parquet(f"{tmp_path}/typed_bonuses/*"), "verdict")) == {"loaded"}
-    assert set(values(spark.read.parquet(f"{tmp_path}/quarantine/*"), "verdict")) == {"bad_start", "bad_expiry"}
+    workspace, schema = Workspace(spark, awkward_data, str(tmp_path)), declare(verdict=TEXT)
+    assert set(values(workspace.table("typed_bonuses", schema).read(), "verdict")) == {"loaded"}
+    assert set(values(workspace.table("quarantine", schema).read(), "verdict")) == {"bad_start", "bad_expiry"}
 
 
 def test_unreadable_bodies_are_quarantined_and_reported_if_never_acknowledged(spark, awkward_data, tmp_path):

@@ -9,13 +9,15 @@ from pyspark.errors import StreamingQueryException
 from attrsync import Connection, SyncRun, SyncSettings, SyncStore
 from attrsync.columns import UNCLAIMED, WALLET
 from attrsync.functions.times import HOUR
+from attrsync.jobs.streams.queries import stream_sync
+from attrsync.sources.files import Files
 from attrsync.sources.schemas import INT, SCHEMAS, TEXT, declare
 from attrsync.streaming.attributes import live_review_groups, live_unclaimed_counts
+from attrsync.streaming.events import live_change_events
 from attrsync.streaming.monitors import live_error_rates, live_overdue_requests
 from attrsync.streaming.replay import stream_table
 from attrsync.streaming.sinks import KeyedTable, LiveTable
-from attrsync.streaming.snapshots import live_change_events, live_sync
-from attrsync.sync.store import run_label
+from attrsync.streaming.snapshots import live_sync
 from tests.support import bag, frame, utc, write_tables
 
 NOON = utc("2024-04-10 12:00")
@@ -103,7 +105,10 @@ def test_a_late_observation_rewrites_the_events_around_it(spark, tmp_path, monke
     feed.receive(observed("w", 1, 0), observed("w", 2, 2))
     assert bag(events.catch_up()) == bag([("w", NOON + 2 * HOUR, UNCLAIMED, NOON, "1", "2")])
     feed.receive(observed("w", 2, 1))
-    assert bag(events.catch_up()) == bag([("w", NOON + HOUR, UNCLAIMED, NOON, "1", "2")])
+    moved = ("w", NOON + HOUR, UNCLAIMED, NOON, "1", "2")
+    assert bag(events.catch_up()) == bag([moved])
+    feed.receive(observed("w", 3, 3))
+    assert bag(events.catch_up()) == bag([moved, ("w", NOON + 3 * HOUR, UNCLAIMED, NOON + 2 * HOUR, "2", "3")])
 
 
 def test_the_sync_survives_a_crash_within_a_batch(spark, tmp_path):
@@ -125,29 +130,51 @@ def test_the_sync_survives_a_crash_within_a_batch(spark, tmp_path):
     assert bag(store.log.read().drop("status")) == bag([observed("w", 1, 0), *final_rows])
 
 
-def test_late_snapshot_rows_are_sent_unless_they_were_overtaken(spark, tmp_path):
+def test_late_snapshot_rows_are_sent_unless_overtaken_and_late_conflicts_are_taken_back(spark, tmp_path):
     feed = Landing(spark, tmp_path, "snapshot_feed")
     settings = SyncSettings({}, str(tmp_path / "store"), Connection.to_stand_in(), reconcile_hour=None)
     store, state = SyncStore(spark, settings), live_sync(spark, settings, str(feed.folder))
-    on_time = [observed("repeated", 1, 0), observed("contested", 1, 0), observed("overtaken", 1, 1)]
-    feed.receive(*on_time, observed("ambiguous later", 1, 1), observed("ambiguous later", 2, 1))
+    standing = [observed("repeated", 1, 0), observed("overtaken", 1, 1), observed("taken back", 1, 0)]
+    contested = [observed("taken back", 2, 1), observed("stranded", 1, 0)]
+    feed.receive(*standing, *contested, observed("ambiguous later", 1, 1), observed("ambiguous later", 2, 1))
     state.catch_up()
 
     still_current = [observed("new", 5, 0), observed("ambiguous later", 5, 0)]
-    feed.receive(*still_current, observed("repeated", 1, 0), observed("contested", 5, 0), observed("overtaken", 5, 0))
-    assert bag(state.catch_up()) == bag(store.log.read().drop("status")) == bag(on_time + still_current)
-    assert bag(store.quarantine.read().select(WALLET)) == {("ambiguous later",): 2, ("contested",): 2}
-    assert store.state.versions()[-1].label == run_label(NOON + HOUR)
+    conflicting = [observed("taken back", 3, 1), observed("stranded", 5, 0)]
+    feed.receive(*still_current, *conflicting, observed("repeated", 1, 0), observed("overtaken", 5, 0))
+    assert bag(state.catch_up()) == bag(standing + still_current)
+    assert bag(store.changes.read().select(WALLET, UNCLAIMED)) == bag([("new", 5), ("ambiguous later", 5), ("taken back", 1)])
+    reported = bag(store.quarantine.read().select(WALLET, "reason"))
+    assert reported == {("ambiguous later", "conflict"): 2, ("stranded", "no_earlier_value"): 1}
+
+
+def test_a_stop_while_snapshots_are_sorted_changes_nothing(spark, tmp_path):
+    rows = [observed("w", 1, 0), observed("w", 2, 1)]
+    folder, work_dir = write_tables(tmp_path / "in", sync_state=[], snapshot_feed=rows), str(tmp_path / "work")
+    write_tables(tmp_path / "work/replay/waiting/unfinished/snapshot=0", snapshot_feed=[observed("half written", 1, 0)])
+    with mock.patch.object(Files, "create", side_effect=OSError("made-up crash")), pytest.raises(OSError):
+        stream_sync(spark, folder, work_dir=work_dir)
+    assert bag(stream_sync(spark, folder, work_dir=work_dir)) == bag(rows[1:])
+
+
+def test_a_repeated_batch_is_counted_once(spark, tmp_path):
+    receipts = Landing(spark, tmp_path, "receipts")
+    rates = live_error_rates(receipts.stream, str(tmp_path))
+    receipts.receive((1, NOON, NOON, [], 500))
+    with mock.patch("attrsync.streaming.sinks.compact", side_effect=OSError("made-up crash")):
+        pytest.raises(StreamingQueryException, rates.catch_up)
+    receipts.receive((1, NOON, NOON, [], 500))
+    assert bag(rates.catch_up().select("errors")) == {(1,): 3}
 
 
 @pytest.mark.parametrize("files", [1, 6])
-def test_a_replayed_table_arrives_whole_in_several_portions(spark, tmp_path, files):
+def test_a_replayed_table_arrives_whole_in_several_portions_and_only_once(spark, tmp_path, files):
     rows, location, sizes = spark.range(600, numPartitions=files), str(tmp_path / "table"), []
     rows.write.parquet(location)
-    stream = stream_table(spark, location, rows.schema, str(tmp_path / "dealt"))
-    LiveTable(stream, str(tmp_path), lambda batch, _: sizes.append(batch.count()), lambda: rows).catch_up()
+    for _ in range(2):
+        stream = stream_table(spark, location, rows.schema, str(tmp_path / "dealt"))
+        LiveTable(stream, str(tmp_path), lambda batch, _: sizes.append(batch.count()), lambda: rows).catch_up()
     assert len(sizes) == 3 and sum(sizes) == 600
-    assert (tmp_path / "dealt").exists() == (files == 1)
 
 
 def test_upserts_survive_repeats_and_compaction(spark, tmp_path, monkeypatch):

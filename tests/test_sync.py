@@ -4,11 +4,12 @@ import shutil
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from attrsync import Connection, RequestFormat, RunRefused, StandInEndpoint, SyncRun, SyncSettings, SyncStore, catch_up
-from attrsync.columns import CUSTOMER_COLUMNS, WALLET
+from attrsync.columns import CUSTOMER_COLUMNS, UNCLAIMED, WALLET
 from attrsync.crm.endpoints import in_turn
-from attrsync.functions.times import HOUR
+from attrsync.functions.times import DAY, HOUR
 from attrsync.models.anomalies import BASELINE_SCHEMA
 from attrsync.sources.inputs import locations_in
 from attrsync.sources.schemas import CUSTOMER, SCHEMAS, SchemaMismatch
@@ -85,6 +86,60 @@ def test_an_absent_customer_is_retried_only_if_absence_means_nothing(spark, sett
     assert values(result.acknowledged, WALLET) == resent and row("b", 2) in bag(result.acknowledged)
 
 
+def test_doubt_lasts_through_runs_that_hold_a_customer_back_or_lack_them(sync):
+    sync([row("a", 1)])
+    sync([row("a", 2)], NOON + HOUR, connection=answering(in_turn(None)))
+    later = [[row("a", 1), row("a", 2)], [], [row("a", 1)], [row("a", 1)]]
+    assert [sync(rows, NOON + (2 + hours) * HOUR).changes.count() for hours, rows in enumerate(later)] == [0, 0, 1, 0]
+
+
+def test_the_customers_of_an_interrupted_run_stay_in_doubt(spark, settings, sync):
+    sync([row("a", 1)])
+    SyncRun(spark, settings, NOON + HOUR).deliver_and_log(frame(spark, CUSTOMER, [row("a", 2)]))
+    sync([], NOON + 2 * HOUR)
+    assert bag(sync([row("a", 1)], NOON + 3 * HOUR).changes) == bag([row("a", 1)])
+
+
+def test_a_restarted_delivery_skips_the_waves_that_were_posted(spark, sync, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("attrsync.crm.delivery._REQUESTS_PER_TASK", 1)
+    rows, inbox = [row(wallet) for wallet in "abcde"], str(tmp_path / "inbox")
+    crashing = StandInEndpoint(lambda request: (200, 200)[request.batch_id])
+    with pytest.raises(PySparkException, match="IndexError"):
+        sync(rows, connection=Connection(crashing, "", pause_seconds=0, lanes=1))
+    working = StandInEndpoint().keeping_requests(spark, inbox)
+    sync(rows, connection=Connection(working, "", pause_seconds=0, lanes=1))
+    assert values(working.received(spark), "batch_id") == [2] and customers_in(store.state) == bag(rows)
+
+
+def test_a_run_writes_only_the_state_rows_that_it_sent(spark, sync, store):
+    sync([row("a"), row("b")])
+    for hours, expected in ((1, ["b"]), (2, [])):
+        sync([row("a"), row("b", 1)], NOON + hours * HOUR)
+        assert values(spark.read.parquet(store.state.versions()[-1].folder), WALLET) == expected
+
+
+def test_daily_reconciles_with_a_conflicting_feed_leave_the_state_bounded(sync, store, tmp_path):
+    folder = write_tables(tmp_path / "in", sync_state=[row("a", 1)], daily_feed=[row("a", 1), row("a", 5)], audit_log=[])
+    for day in range(10):
+        sync([row("a", 1)], utc("2024-04-11 02:10") + day * DAY, tables=locations_in(folder))
+    assert customers_in(store.state) == bag([row("a", 1), row("a", 5)])
+
+
+def test_a_guarded_run_names_the_broken_source_and_stores_nothing(spark, settings, sync, store, empty_data, tmp_path):
+    def refusal(run):
+        error = pytest.raises(RunRefused, run).value
+        return error.cause, error.culprit, error.affected_customers
+
+    sync([row("a", 1), row("b", 2), row("gone", 1)], NOON - HOUR)
+    before, tables = [table.versions() for table in store.tables().values()], locations_in(empty_data)
+    unreadable = replace(settings, guard=True, tables=tables | {"bonuses": str(tmp_path / "missing")})
+    assert refusal(SyncRun(spark, unreadable, NOON).execute) == ("read_error", "bonuses", None)
+    assert refusal(SyncRun(spark, replace(unreadable, tables=tables), NOON).execute) == ("empty", "user_accounts", None)
+    assert refusal(lambda: sync([row("a"), row("b"), row("c")], guard=True)) == ("cleared", UNCLAIMED, 2)
+    assert [table.versions() for table in store.tables().values()] == before
+    assert sync([row("a"), row("b", 2)], guard=True).changes.count() == 1
+
+
 def test_a_stop_before_publishing_keeps_the_state_and_logs_nothing_twice(spark, settings, sync, store):
     sync([row("a")], NOON - HOUR)
     SyncRun(spark, settings, NOON).deliver_and_log(frame(spark, CUSTOMER, [row("a", 1)]))
@@ -162,7 +217,7 @@ def test_a_store_remembers_its_runs_after_upkeep_and_the_expiry_of_old_folders(s
     store.compact(cutoff=NOON + 2 * HOUR)
     for folder in store.superseded_folders():
         shutil.rmtree(folder.removeprefix("file:"))
-    assert [len(table.versions()) for table in store.tables().values()] == [1] * 5
+    assert [len(table.versions()) for table in store.tables().values()] == [1] * 6
     assert customers_in(store.log) == bag([row("a", 1), row("c")]) and store.receipts.read().count() == 4
     assert store.last_finished_run() == NOON + HOUR
     assert bag(sync([row("a", 1), row("c")], NOON + 2 * HOUR).changes) == bag([row("c")])
