@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from attrsync.llm.batches import map_groups, map_rows
+from attrsync.llm.expressions import whole_row
 from attrsync.llm.shingles import COORDINATES, embedding, overlaps, shingle_set
 from attrsync.operators.components import connected_components
 from attrsync.operators.joins import lookup
@@ -91,9 +92,9 @@ class ChosenPathJoin:
         )
         schema = "node long, version int, digest binary, size long, roots array<long>, sketch binary"
         embedded = materialize(map_rows(texts, self._embed, schema))
-        named = embedded.dropna(subset="node")
         first = F.min(F.struct(*_SET, "size", "roots", "sketch")).alias("first")
-        sets = materialize(named.groupBy("digest").agg(first, F.count("*").alias("copies")).select("digest", "copies", "first.*"))
+        distinct = embedded.dropna(subset="node").groupBy("digest").agg(first, F.count("*").alias("copies"))
+        sets = materialize(distinct.select("digest", "copies", "first.*"))
 
         attached = connected_components(self._candidate_links(sets), "one", "other")
         clusters = attached.union(attached.select("root", "root").distinct())
@@ -106,7 +107,9 @@ class ChosenPathJoin:
             F.coalesce("root", "node").alias("class_id"),
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         )
-        rows = embedded.select(F.col("node").alias("doc_id"), F.when(F.isnotnull("node"), F.col("digest")).alias("digest"))
+        rows = embedded.select(
+            F.col("node").alias("doc_id"), F.when(F.isnotnull("node"), F.col("digest")).alias("digest")
+        )
         return lookup(rows, by_digest, ["digest"]).select("doc_id", "class_id", "n_links").fillna(0, "n_links")
 
     def representatives(self, docs: DataFrame) -> DataFrame:
@@ -115,7 +118,7 @@ class ChosenPathJoin:
         Rows with a null ``doc_id`` all stay.
         """
         others = self.classes(docs).where(F.col("doc_id") != F.col("class_id")).select("doc_id")
-        rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")).join(others, "doc_id", "left_anti")
+        rows = docs.select(F.col("doc_id").cast("long"), whole_row()).join(others, "doc_id", "left_anti")
         copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
         return rows.withColumn("copy", copy).where("copy = 1 OR doc_id IS NULL").select("row.*")
 
@@ -232,7 +235,9 @@ def _tiles(rows: DataFrame, group: str, blocks: Column, *columns: str) -> DataFr
     dealt = rows.select(
         group, *columns, F.pmod(F.xxhash64("node"), blocks).alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1))
     )
-    tiled = dealt.select(group, F.least("block", "col").alias("low"), F.greatest("block", "col").alias("high"), "block", *columns)
+    tiled = dealt.select(
+        group, F.least("block", "col").alias("low"), F.greatest("block", "col").alias("high"), "block", *columns
+    )
     return tiled.repartition(group, "low", "high").sortWithinPartitions(group, "low", "high", "block", "node")
 
 

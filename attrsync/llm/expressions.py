@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word is a run of anything but the space and U+0009 to U+000D, which is what ``\S`` means to the JVM.
@@ -24,6 +24,19 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def whole_row() -> Column:
+    """The caller's columns as the one column ``row``, where none of their names can clash with a working column."""
+    return F.struct("*").alias("row")
+
+
+def unwrapped(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
+    """The columns within ``row`` and the ``added`` ones, which replace any of the same name."""
+    row = F.col("row")
+    for name, value in added.items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def or_empty(text: str | Column) -> Column:
     """The text, with null read as empty."""
     return F.coalesce(text, F.lit(""))
@@ -36,7 +49,9 @@ def word_count(text: str | Column) -> Column:
 
 def url_host(url: str | Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case. Empty without ``://``."""
-    return F.translate(F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
+    return F.translate(
+        F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase
+    )
 
 
 def url_path(url: str | Column) -> Column:

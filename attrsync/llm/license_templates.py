@@ -74,7 +74,20 @@ TEMPLATES = (
 )
 
 # Stems of which every notice holds at least one in each stretch of a few lines.
-CUES = ("licens", "licenc", "copyright", "reserved", "permission", "redistribut", "public domain", "commons", "cc by", "cc-by", "cc0", "gpl")
+CUES = (
+    "licens",
+    "licenc",
+    "copyright",
+    "reserved",
+    "permission",
+    "redistribut",
+    "public domain",
+    "commons",
+    "cc by",
+    "cc-by",
+    "cc0",
+    "gpl",
+)
 
 # Words that change which licence is meant, or what it grants, when they are added or left out. So do versions.
 DECISIVE_WORDS = frozenset(

@@ -115,7 +115,9 @@ class Scanner:
         rest = list(words)
         while self._cue_pattern.search(" ".join(rest)):
             leaders = (entry for entry in self.ranking(rest)[:_LEADERS] if entry[0] > 0)
-            compared = [found for saved, number in leaders if (found := _compare(*self._templates[number], rest, saved))]
+            compared = [
+                found for saved, number in leaders if (found := _compare(*self._templates[number], rest, saved))
+            ]
             if not compared:
                 return
             best = max(compared, key=_merit)
@@ -162,6 +164,7 @@ def _compare(name: str, template: Sequence[str], words: Sequence[str], saved: in
     missing = [word for at, word in enumerate(template) if at not in pairs]
     added = [words[at] for at in range(start, end) if at not in used]
     added[:0] = [word for word in words[max(start - 2, 0) : start] if word in NEGATIONS]
-    decisive = any(word[0].isdigit() for word in missing) or not (DECISIVE_WORDS | NEGATIONS).isdisjoint(missing + added)
+    lacks_version = any(word[0].isdigit() for word in missing)
+    decisive = lacks_version or not (DECISIVE_WORDS | NEGATIONS).isdisjoint(missing + added)
     status = "altered" if decisive else "variant" if missing or added else "exact"
     return Finding(name, status, start, end, saved, len(pairs) / len(template), missing, added)

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 
 from attrsync.llm.batches import replace_columns
 
-# Its digest, its start and exclusive end in code points, and its children.
-Node = tuple[bytes, int, int, Sequence["Node"]]
+# Its digest, its start and exclusive end in code points and, unless it is a leaf, its children.
+Node = tuple[bytes, int, int] | tuple[bytes, int, int, Sequence["Node"]]
 
 _PARAGRAPH = re.compile(r"(?=.)[^\n]*+(?:\n(?:[ \t\r]*+\n)*+)?", re.DOTALL)
 _SENTENCE = re.compile(r"(?=.)(?:[^.!?。！？]++|[.!?](?!\s))*+.?\s*+", re.DOTALL)
@@ -26,10 +26,9 @@ _PARAGRAPHS_PER_SECTION = 8
 _DIGEST_BYTES = 16
 
 _SPANS = "array<struct<start: long, end: long>>"
-_LEAF = "struct<digest: binary, start: long, end: long>"
-_TREE = _LEAF
-for _level in ("sentences", "paragraphs", "sections"):
-    _TREE = f"struct<digest: binary, start: long, end: long, {_level}: array<{_TREE}>>"
+_NODE = "digest: binary, start: long, end: long"
+_SECTION = f"struct<{_NODE}, paragraphs: array<struct<{_NODE}, sentences: array<struct<{_NODE}>>>>>"
+_TREE = f"struct<{_NODE}, sections: array<{_SECTION}>>"
 
 
 def fingerprint(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -69,7 +68,9 @@ def build_tree(text: str | None) -> Node:
     for match in _PARAGRAPH.finditer(text):
         at, sentences = match.start(), []
         for sentence in _SENTENCE.findall(match[0]):
-            sentences.append((blake2b(sentence.encode(), digest_size=_DIGEST_BYTES).digest(), at, at := at + len(sentence)))
+            digest = blake2b(sentence.encode(), digest_size=_DIGEST_BYTES).digest()
+            sentences.append((digest, at, at + len(sentence)))
+            at += len(sentence)
         paragraphs.append(_parent(sentences, b"paragraph"))
         marked = match[0].count("\n") > 1 or text.startswith(("# ", "##"), at) or at == len(text)
         if marked or paragraphs[-1][0][0] % _PARAGRAPHS_PER_SECTION == 0:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from attrsync.llm.expressions import word_count
+from attrsync.llm.expressions import unwrapped, whole_row, word_count
 from attrsync.operators.batching import with_rank
 from attrsync.operators.joins import lookup
 from attrsync.sources.scratch import as_written, materialize
@@ -53,12 +53,12 @@ def plan_mix(
     """
     size = F.greatest(word_count("text") if size is None else size.cast("long"), F.lit(0))
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / (1 << 52)
-    given = [] if importance is None else [F.greatest(F.nanvl(importance.cast("double"), F.lit(0.0)), F.lit(0.0))]
-    rows = docs.select(
-        F.struct("*").alias("row"), "source", size.alias("size"), draw.alias("draw"), *(one.alias("importance") for one in given)
-    )
+    described = [whole_row(), "source", size.alias("size"), draw.alias("draw")]
     if importance is None:
-        rows = rows.withColumn("importance", F.log1p("size"))
+        rows = docs.select(*described).withColumn("importance", F.log1p("size"))
+    else:
+        usable = F.greatest(F.nanvl(importance.cast("double"), F.lit(0.0)), F.lit(0.0))
+        rows = docs.select(*described, usable.alias("importance"))
     items = materialize(rows.drop("row"))
     shares = _shares(items, weights, scale, max_copies)
     plan = as_written(_by_source(shares, _sample_ends(_by_source(items, shares))), "mix")
@@ -66,10 +66,7 @@ def plan_mix(
     drawn = (F.col("importance") > 0) & F.coalesce(_rank() <= F.col("last_rank"), F.lit(False))
     copies = F.when(F.col("size") > 0, F.col("whole") + drawn.cast("int")).otherwise(0)
     added = (F.col("size"), F.col("source_size"), F.col("target"), _inclusion(), copies, copies * F.col("size"))
-    row = F.col("row")
-    for name, value in zip(MIX_COLUMNS, added):
-        row = row.withField(name, value)
-    return _by_source(rows, plan).select(row.alias("row")).select("row.*")
+    return unwrapped(_by_source(rows, plan), dict(zip(MIX_COLUMNS, added)))
 
 
 def apply_mix(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from attrsync.llm.batches import map_groups, shuffle_partitions, slices
 from attrsync.llm.bin_evolution import Island
+from attrsync.llm.expressions import unwrapped, whole_row
 from attrsync.llm.tokens import Vocabulary
 from attrsync.operators.batching import with_rank
 from attrsync.sources.scratch import materialize
@@ -89,14 +90,15 @@ class GeneticPacker:
         length = F.greatest(F.col("length"), F.lit(0))
         order = F.struct((-length).alias("shortness"), "doc_id", "piece")
         # Range partitioning reads its input twice, which must not encode the texts twice.
-        rows = materialize(pieces.select(F.struct("*").alias("row"), length.alias("length"), order.alias("order")))
+        rows = materialize(pieces.select(whole_row(), length.alias("length"), order.alias("order")))
         ranked = with_rank(rows, "order")
         fills_sequence = F.col("length") >= self.capacity
         full, short = ranked.agg(F.count_if(fills_sequence), F.count_if(~fills_sequence)).first()
         shards = max(math.ceil(short / self.shard_size), 1)
 
         dealt = ranked.where(~fills_sequence).groupBy(((F.col("_rank") - full) % shards).alias("shard"))
-        best = self._evolve(dealt.agg(F.sort_array(F.collect_list(F.col("length").cast("int")), False).alias("lengths")), shards)
+        descending = F.sort_array(F.collect_list(F.col("length").cast("int")), asc=False)
+        best = self._evolve(dealt.agg(descending.alias("lengths")), shards)
         items = best.select("shard", F.posexplode(F.arrays_zip("lengths", "packing"))).select(
             (full + F.col("shard") + F.col("pos").cast("long") * shards).alias("_rank"),
             (full + F.col("shard") + F.col("col.packing").cast("long") * shards).alias("sequence_id"),
@@ -104,8 +106,7 @@ class GeneticPacker:
         )
         offset = F.sum("size").over(Window.partitionBy("sequence_id").orderBy("_rank")) - F.col("size")
         placed = ranked.join(items.withColumn("offset", offset), "_rank", "left")
-        row = F.col("row").withField("sequence_id", F.coalesce("sequence_id", "_rank"))
-        return placed.select(row.withField("offset", F.coalesce("offset", F.lit(0))).alias("row")).select("row.*")
+        return unwrapped(placed, {"sequence_id": F.coalesce("sequence_id", "_rank"), "offset": F.zeroifnull("offset")})
 
     def _evolve(self, shards: DataFrame, count: int) -> DataFrame:
         """Each shard's ``lengths`` with the best ``packing`` that any of its islands found."""
@@ -124,7 +125,8 @@ class GeneticPacker:
         (shard, number), (all_lengths, packings) = key, zip(*members)
         lengths = all_lengths[0]
         island = Island(lengths, self.capacity, [self.seed, shard, number, epoch])
-        survivors = island.evolve(packings if epoch else island.founders(self.population), self.population, self.generations)
+        parents = packings if epoch else island.founders(self.population)
+        survivors = island.evolve(parents, self.population, self.generations)
         yield shard, (number + 1) % self.islands, lengths, survivors[0], *island.cost(survivors[0])
         if epoch + 1 < self.epochs:
             yield from ((shard, number, lengths, packing, *island.cost(packing)) for packing in survivors)

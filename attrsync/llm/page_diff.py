@@ -7,12 +7,11 @@ that way and is recognised by its markup.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections import Counter, deque
 from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, chain, islice, repeat
+from itertools import chain, islice, repeat
 from os.path import commonprefix
 
 import numpy as np
@@ -22,12 +21,12 @@ from pyspark.sql import functions as F
 from attrsync.llm.batches import map_groups
 from attrsync.llm.expressions import or_empty, url_host, url_path
 from attrsync.llm.neighbours import overlapping_stretches
-from attrsync.llm.page_lines import HEADINGS, Line, page_lines
+from attrsync.llm.page_lines import HEADINGS, Line, page_lines, totals
 
 # A line that the markup calls part of the article goes only if at least so many partners all have it.
 _UNANIMOUS_PARTNERS = 3
-# Characters of host, path and query that decide a page's place. Longer addresses that tie go by ``page_id``.
-_ORDER_CHARS = 512
+# The least share of a page's remaining prose that an unmarked article holds.
+_SHARE_NEAR_TITLE, _SHARE_WITHOUT_TITLE = 0.2, 0.6
 
 
 @dataclass(slots=True)
@@ -52,21 +51,23 @@ def extract_main_text(pages: DataFrame, partners: int = 6) -> DataFrame:
     read whole, repeated rows each get a row, other columns are ignored, and an empty table gives an empty one. A
     large host is spread over many tasks, each of which holds only ``2 * partners + 1`` pages at a time.
     """
-    # Numbers are padded so that /9 comes next to /10.
     address = F.concat(url_path("url"), F.regexp_extract(or_empty("url"), r"\A[^?#]*+(\?[^#]*)", 1))
-    padded = F.regexp_replace(F.regexp_replace(F.left(address, F.lit(_ORDER_CHARS)), r"\d+", "00000000$0"), r"0*(\d{9,})", "$1")
-    rows = pages.select(F.col("page_id").cast("long"), "url", "html", url_host("url").alias("host"), padded.alias("address"))
-    order = F.concat_ws("\0", F.left("host", F.lit(_ORDER_CHARS)), "address", "page_id")
-    dealt = overlapping_stretches(rows.withColumn("order", order), "order", partners)
-    ordered = dealt.sortWithinPartitions("stretch", "order").select("stretch", "host", "address", "page_id", "url", "own", "html")
+    # Numbers are padded so that /9 comes next to /10.
+    padded = F.regexp_replace(F.regexp_replace(address, r"\d+", "00000000$0"), r"0*(\d{9,})", "$1")
+    rows = pages.select(
+        url_host("url").alias("host"), padded.alias("address"), F.col("page_id").cast("long"), "url", "html"
+    )
+    keyed = rows.withColumn("key", F.concat_ws("\0", "host", "address", "page_id"))
+    dealt = overlapping_stretches(keyed, "key", partners)
+    ordered = dealt.sortWithinPartitions("stretch", "key").select("stretch", *rows.columns, "own")
     schema = "page_id long, url string, text string, partner_ids array<long>, n_shared_lines long"
     return map_groups(ordered, 2, partial(_difference_pages, partners), schema)
 
 
 def _difference_pages(reach: int, key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-    def read(*fields) -> _Page:
-        lines = page_lines(fields[-1])
-        return _Page(*fields[:-1], lines, [(line.block.tag, line.text) for line in lines])
+    def read(address: str, page_id: int | None, url: str | None, html: str | None, own: bool) -> _Page:
+        lines = page_lines(html)
+        return _Page(address, page_id, url, own, lines, [(line.block.tag, line.text) for line in lines])
 
     around = deque(repeat(None, 2 * reach + 1), 2 * reach + 1)
     for newest in chain((read(*row) for row in rows), repeat(None, reach)):
@@ -75,7 +76,7 @@ def _difference_pages(reach: int, key: tuple, rows: Iterator[tuple]) -> Iterator
         if page and page.own:
             partners = _nearest(page, around, reach) if key[1] else []
             shared = _shared_lines(page, partners)
-            text = "\n".join(line.text for line in _main_lines([line for line in page.lines if line not in shared]))
+            text = "\n".join(line.text for line in _main_lines(page.lines, shared))
             yield page.page_id, page.url, text, [partner.page_id for partner in partners], len(shared)
 
 
@@ -133,28 +134,27 @@ def _lengths(rows: Sequence[int], columns: np.ndarray) -> np.ndarray:
     return lengths
 
 
-def _main_lines(lines: Sequence[Line]) -> list[Line]:
-    """Of the lines that differencing left, those of the article."""
-    lines = [line for line in lines if not line.furniture and not _is_link_list(line)]
-    titles = [line for line in lines if line.block.tag == "h1"]
-    if marked := [line for line in lines if line.in_article]:
-        above = [] if any(line.in_article for line in titles) else [line for line in titles if line.number < marked[0].number]
-        return above[-1:] + marked
-    body = [line for line in lines if line.block.tag not in HEADINGS]
-    if not body:
-        return lines
-    # Unmarked, the article is the least element around the title, or around the densest text, that has enough prose.
-    held = Counter()
-    for line in body:
-        held[line.block.parent or line.block] += len(line.text)
-    numbers, sizes = [line.number for line in body], [0, *accumulate(len(line.text) for line in body)]
-    seed, enough = (titles[0].block, 0.2) if titles else (max(held, key=held.get), 0.6)
-    for element in seed.ancestry():
-        if sizes[bisect_left(numbers, element.stop)] - sizes[bisect_left(numbers, element.first)] >= enough * sizes[-1]:
-            break
-    return [line for line in lines if element.first <= line.number < element.stop]
+def _main_lines(lines: Sequence[Line], shared: set[Line]) -> list[Line]:
+    """Of the lines that neither differencing nor the markup rules out, those of the article."""
+    left = [line for line in lines if not (line in shared or line.furniture or _is_link_list(line))]
+    titles = [line for line in left if line.block.tag == "h1"]
+    if marked := [line for line in left if line.in_article]:
+        above = [line for line in titles if line.number < marked[0].number]
+        return marked if any(line.in_article for line in titles) else above[-1:] + marked
+    prose, by_parent = {line: len(line.text) for line in left if line.block.tag not in HEADINGS}, Counter()
+    for line, size in prose.items():
+        by_parent[line.block.parent or line.block] += size
+    if not prose:
+        return left
+    # Unmarked, the article is the least element around its title, or around the densest text, that has enough prose.
+    densest, held = max(by_parent, key=by_parent.get), totals(lines, lambda line: prose.get(line, 0))
+    earlier = [line for line in titles if line.number < densest.stop]
+    seed, share = (earlier[-1].block, _SHARE_NEAR_TITLE) if earlier else (densest, _SHARE_WITHOUT_TITLE)
+    enough = share * by_parent.total()
+    article = next(element for element in seed.ancestry() if held(element) >= enough)
+    return [line for line in left if article.holds(line)]
 
 
 def _is_link_list(line: Line) -> bool:
-    prose = line.block.tag == "h1" or line.in_article and (line.block.tag == "p" or line.block.tag in HEADINGS)
-    return line.mostly_links and not prose
+    is_text = line.block.tag == "p" or line.block.tag in HEADINGS
+    return line.mostly_links and line.block.tag != "h1" and not (line.in_article and is_text)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate, islice
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -30,7 +31,14 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 # Elements whose start ends an open one of these kinds.
-_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDED_BY = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 # Words in a class, id or role that name furniture; that name an article; and that start a name for a mere state.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog aside banner breadcrumb breadcrumbs "
@@ -40,6 +48,8 @@ _FURNITURE_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _STATE_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
+# Browsers flatten markup that is nested deeper than this.
+_DEEPEST_NESTING = 512
 
 
 @dataclass(eq=False, slots=True)
@@ -62,6 +72,9 @@ class Element:
             yield element
             element = element.parent
 
+    def holds(self, line: Line) -> bool:
+        return self.first <= line.number < self.stop
+
 
 @dataclass(eq=False, slots=True)
 class Line:
@@ -106,7 +119,7 @@ def _read(html: str) -> tuple[list[Element], list[Line]]:
             if closed.tag == tag:
                 return
 
-    parts = iter([*_MARKUP.split(html.removeprefix("﻿")), None, None, None, None])
+    parts = iter([*_MARKUP.split(html.removeprefix("\ufeff")), None, None, None, None])
     for text, _, closing, tag, attributes in zip(parts, parts, parts, parts, parts):
         if text and not current.unseen:
             texts.append(_decoded(text))
@@ -135,7 +148,7 @@ def _decoded(text: str) -> str:
         return unescape(text)
     except ValueError:
         # A numeric reference of thousands of digits, which Python refuses to convert, names no character.
-        return unescape(re.sub(r"&#\d{100,};?", "�", text))
+        return unescape(re.sub(r"&#\d{100,};?", "\ufffd", text))
 
 
 def _open(tag: str, attributes: str, parent: Element, first: int) -> Element | None:
@@ -159,54 +172,61 @@ def _open(tag: str, attributes: str, parent: Element, first: int) -> Element | N
     return element
 
 
-def _running(values: Iterator[int]) -> list[int]:
-    totals = [0]
-    for value in values:
-        totals.append(totals[-1] + value)
-    return totals
+def totals(lines: Sequence[Line], measure: Callable[[Line], int]) -> Callable[[Element], int]:
+    """A function that sums ``measure`` over the lines of an element in constant time. ``lines`` are all of the page."""
+    running = list(accumulate(map(measure, lines), initial=0))
+    return lambda element: running[element.stop] - running[element.first]
 
 
-def _mark_furniture(elements: Sequence[Element], lines: Sequence[Line]) -> None:
-    """Pass furniture on to descendants, except from wrappers of the whole article, such as a page-wide form."""
-    chars = _running(len(line.text) for line in lines)
-    titles = _running(line.block.tag == "h1" for line in lines)
-    prose = _running(line.block.tag == "p" and not line.mostly_links for line in lines)
-    wrappers = set()
+def _with_descendants(elements: Sequence[Element], chosen: Callable[[Element], bool]) -> set[Element]:
+    found = set()
+    for element in elements:
+        if element.parent in found or chosen(element):
+            found.add(element)
+    return found
+
+
+def _wrappers(elements: Sequence[Element], lines: Sequence[Line]) -> set[Element]:
+    """The elements that evidently hold the article, whatever their tag or name says, such as a page-wide form."""
+    chars, titles = totals(lines, lambda line: len(line.text)), totals(lines, lambda line: line.block.tag == "h1")
+    paragraphs = totals(lines, lambda line: line.block.tag == "p" and not line.mostly_links)
+    found, page_chars = set(), chars(elements[0])
     for element in reversed(elements):
-        titled = titles[element.stop] > titles[element.first]
-        bulk = 2 * (chars[element.stop] - chars[element.first]) > chars[-1] and prose[element.stop] > prose[element.first] + 1
-        if element in wrappers or element.tag in ("main", "body") or element.tag == "article" and titled or titled and bulk:
-            wrappers.update((element, element.parent))
-    within_article, headers = set(), set()
-    for element in elements[1:]:
-        if element.parent in within_article or element.tag in ("article", "main") or element.names & _ARTICLE_WORDS and element.tag != "body":
-            within_article.add(element)
-        own = element.furniture and element not in wrappers
-        is_header = element.tag == "header" or element.names & _FURNITURE_WORDS == {"header"}
-        if own and is_header and element in within_article and not element.parent.furniture or element.parent in headers and not own:
-            headers.add(element)
-        element.furniture = own or element.parent.furniture
+        declared = element.tag in ("main", "body") or (element.tag == "article" and titles(element))
+        bulky = element.furniture and chars(element) > (0.5 if titles(element) else 0.95) * page_chars
+        if element in found or declared or (bulky and paragraphs(element) > 1):
+            found.update((element, element.parent))
+    return found
+
+
+def _is_article_header(element: Element) -> bool:
+    """Whether the only furniture around an element is the header of an article, as opposed to that of the site."""
+    around = list(islice(element.ancestry(), _DEEPEST_NESTING))
+    furniture = [one for one in around if one.furniture]
+    headers_only = all(one.tag == "header" or one.names & _FURNITURE_WORDS == {"header"} for one in furniture)
+    named = (one.tag in ("article", "main") or one.names & _ARTICLE_WORDS for one in around if one.tag != "body")
+    return headers_only and any(named)
+
+
+def _mark_furniture(elements: Sequence[Element], lines: Sequence[Line]) -> None:
+    """Mark the lines within furniture, but for the headings in an article's own header."""
+    for element in _wrappers(elements, lines) - {None}:
+        element.furniture = False
+    covered = _with_descendants(elements, lambda element: element.furniture)
     for line in lines:
-        # Of an article's own header, the headings belong to the article.
-        line.furniture = line.block.furniture and not (line.block in headers and line.block.tag in HEADINGS)
+        line.furniture = line.block in covered and not (line.block.tag in HEADINGS and _is_article_header(line.block))
 
 
 def _mark_article(elements: Sequence[Element], lines: Sequence[Line]) -> None:
     """Mark the lines of the page's main ``article``. Other articles, even within it, are comments or teasers."""
-    chars = _running(0 if line.furniture or line.mostly_links else len(line.text) for line in lines)
-    titles = _running(line.block.tag == "h1" and not line.furniture for line in lines)
-
-    def weight(element: Element) -> tuple[bool, int]:
-        return titles[element.stop] > titles[element.first], chars[element.stop] - chars[element.first]
-
-    articles = [element for element in elements if element.tag == "article" and not element.furniture]
-    main = max(articles, key=weight, default=None)
-    if main is None or weight(main) <= (False, chars[-1] / 2):
+    chars = totals(lines, lambda line: 0 if line.furniture or line.mostly_links else len(line.text))
+    titles = totals(lines, lambda line: line.block.tag == "h1" and not line.furniture)
+    articles = [element for element in elements if element.tag == "article"]
+    main = max(articles, key=lambda article: (titles(article) > 0, chars(article)), default=None)
+    if main is None or not (titles(main) or 2 * chars(main) > chars(elements[0])):
         return
-    around, foreign = set(main.ancestry()), set()
-    for element in elements[1:]:
-        if element.parent in foreign or element.tag == "article" and element not in around:
-            foreign.add(element)
+    others = set(articles) - set(main.ancestry())
+    foreign = _with_descendants(elements, others.__contains__) if others else set()
     for line in lines:
         line.furniture |= line.block in foreign
-        line.in_article = main.first <= line.number < main.stop and not line.furniture
+        line.in_article = main.holds(line) and not line.furniture

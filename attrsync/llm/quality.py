@@ -157,6 +157,8 @@ def _tied(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items that share their key with another. Items must sort by their key first."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
-        return F.filter(ordered, lambda item, at: key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
+        return F.filter(
+            ordered, lambda item, at: key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+        )
 
     return bind(F.sort_array(items), with_equal_neighbour)

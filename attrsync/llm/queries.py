@@ -77,11 +77,13 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     return scan_licenses(_table(spark, folder, "documents"))
 
 
-def stored_tokens(spark: SparkSession, folder: str, *, store: str | None = None, tokenizers: str | None = None) -> DataFrame:
+def stored_tokens(
+    spark: SparkSession, folder: str, *, store: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
     """Write all documents' token ids as ORC to ``store``, and return position, length and checksum as read back."""
     vocabulary = Vocabulary.named("word_bpe_49k.json", end_id=1, folder=tokenizers)
-    written = TokenStore(spark, store or fresh_folder(spark, "tokens")).write(_table(spark, folder, "documents"), vocabulary)
-    return written.checksums()
+    target = TokenStore(spark, store or fresh_folder(spark, "tokens"))
+    return target.write(_table(spark, folder, "documents"), vocabulary).checksums()
 
 
 def packing_plan(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:

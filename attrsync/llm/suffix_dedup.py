@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrsync.llm.batches import map_groups, map_rows, shuffle_partitions
-from attrsync.llm.expressions import bind, or_empty
+from attrsync.llm.expressions import bind, or_empty, unwrapped, whole_row
 from attrsync.llm.suffix_pieces import LONGEST_WINDOW, SHORTEST_WINDOW, Span, Windows
 from attrsync.llm.suffix_runs import decode_run, encode_run, merge_runs
 from attrsync.sources.scratch import materialize
@@ -56,10 +56,9 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 400, range_bytes: int = 24 <<
     spans = _repeated_spans(texts, Windows(min_bytes), range_bytes)
     by_document = spans.groupBy("document", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     merged = by_document.select("document", "version", _union(F.col("spans")).alias("removed"))
-    joined = docs.select(*name, F.struct("*").alias("row")).join(merged, ["document", "version"], "left")
-    marked = joined.select(F.col("row").withField("removed", F.coalesce("removed", F.array())).alias("row"))
+    joined = docs.select(*name, whole_row()).join(merged, ["document", "version"], "left")
     parts = bind(or_empty("text").cast("binary"), lambda text: _between(text, F.col("removed")))
-    return marked.select("row.*").withColumns(
+    return unwrapped(joined, {"removed": F.coalesce("removed", F.array())}).withColumns(
         {
             "kept_bytes": F.array_join(parts, "").cast("binary"),
             "kept_text": F.array_join(F.transform(parts, _whole_characters), ""),
@@ -183,7 +182,9 @@ def _union(spans: Column) -> Column:
         closing = F.filter(ends, lambda end, at: F.coalesce(end < F.get(starts, at + 1), F.lit(True)))
         return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
-    return bind(F.struct(F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends")), ranges)
+    return bind(
+        F.struct(F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends")), ranges
+    )
 
 
 def _between(text: Column, removed: Column) -> Column:
@@ -194,4 +195,4 @@ def _between(text: Column, removed: Column) -> Column:
 
 
 def _whole_characters(part: Column) -> Column:
-    return F.when(F.is_valid_utf8(part), part).otherwise(F.btrim(F.make_valid_utf8(part), F.lit("�")))
+    return F.when(F.is_valid_utf8(part), part).otherwise(F.btrim(F.make_valid_utf8(part), F.lit("\ufffd")))

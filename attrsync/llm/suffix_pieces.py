@@ -81,8 +81,8 @@ class Windows:
             far = min(near + step - 1, slack)
             first, last = max(cut - far, 0), min(cut - near, len(hull) - self.length)
             if first <= last:
-                part = hull[first : last + self.length], start + first, cut - near - first, cut - far + self.length - first
-                parts += self.narrowed(part, crowded)
+                core = cut - near - first, cut - far + self.length - first
+                parts += self.narrowed((hull[first : last + self.length], start + first, *core), crowded)
         return parts
 
     def repeats(self, merged: Run) -> Iterator[Span]:
@@ -105,7 +105,7 @@ class Windows:
             return
         for at, one in enumerate(family):
             for other, right in zip(family[at + 1 :], accumulate(shares[at:], min)):
-                left = _common_ending(one[1], other[1])
+                left = common_prefix(one[1][::-1], other[1][::-1])
                 if left + right >= self.length:
                     yield _around(one, left, right)
                     yield _around(other, left, right)
@@ -138,12 +138,6 @@ class Windows:
             yield from self._bisect(family, middle + 1, far)
 
 
-def _common_ending(one: bytes, other: bytes) -> int:
-    limit = min(len(one), len(other))
-    difference = int.from_bytes(one[len(one) - limit :], "little") ^ int.from_bytes(other[len(other) - limit :], "little")
-    return limit - (difference.bit_length() + 7) // 8
-
-
 def _around(suffix: Suffix, left: int, right: int) -> Span:
     _, before, document, version, start = suffix
     return document, version, start + len(before) - left, start + len(before) + right

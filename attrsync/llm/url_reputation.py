@@ -15,7 +15,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from attrsync.llm.expressions import url_host, url_path
+from attrsync.llm.expressions import unwrapped, url_host, url_path, whole_row
 from attrsync.operators.joins import lookup
 from attrsync.sources.scratch import as_written
 
@@ -70,7 +70,7 @@ def filter_urls(
     same name.
     """
     reputation = host_reputation(pages, outcomes, confidence, suffixes)
-    parsed = pages.select(F.struct("*").alias("row"), url_host("url").alias("host"), url_path("url").alias("path"))
+    parsed = pages.select(whole_row(), url_host("url").alias("host"), url_path("url").alias("path"))
     by_priority = sorted(rules, key=lambda rule: (len(rule.name), len(rule.host), rule.verdict), reverse=True)
 
     def of_best_rule(field: str, otherwise: Column) -> Column:
@@ -84,10 +84,7 @@ def filter_urls(
         "verdict": of_best_rule("verdict", F.when(F.col("bad_rate_bound") > max_bad_rate, "block").otherwise("allow")),
         **{name: F.col(name) for name in reputation.drop("host").columns},
     }
-    row = F.col("row")
-    for name, value in added.items():
-        row = row.withField(name, value)
-    return lookup(parsed, as_written(reputation, "reputation"), ["host"]).select(row.alias("row")).select("row.*")
+    return unwrapped(lookup(parsed, as_written(reputation, "reputation"), ["host"]), added)
 
 
 def host_reputation(
@@ -101,10 +98,10 @@ def host_reputation(
     """
     seen = pages.select("url").unionByName(outcomes.select("url", "bad"), allowMissingColumns=True)
     counted = seen.groupBy(url_host("url").alias("host")).agg(F.count("bad").alias("n"), F.count_if("bad").alias("bad"))
-    hosts = as_written(_with_lineage(counted, suffixes), "hosts")
+    lineage = hosts = as_written(_with_lineage(counted, suffixes), "hosts")
     for level in ("world", *_PARENTS):
         totals = hosts.groupBy(level).agg(F.sum("n").alias(f"{level}_n"), F.sum("bad").alias(f"{level}_bad"))
-        lineage = lookup(hosts if level == "world" else lineage, totals, [level])
+        lineage = lookup(lineage, totals, [level])
     lineage = as_written(lineage, "hosts")
 
     # Going down, each level is told only of the pages outside the branch that is followed, so none counts twice.
@@ -150,7 +147,8 @@ def _prior_strength(lineage: DataFrame, level: str) -> float:
     """
     parent = _PARENTS[level]
     n, bad, all_n, all_bad = (F.col(f"{name}_{count}") for name in (level, parent) for count in ("n", "bad"))
-    children = lineage.select(level, n, bad, all_n, all_bad).where((n > 0) & (all_bad > 0) & (all_bad < all_n)).distinct()
+    informative = (n > 0) & (all_bad > 0) & (all_bad < all_n)
+    children = lineage.select(level, n, bad, all_n, all_bad).where(informative).distinct()
     rate, freedom = all_bad / all_n, 1 - n / all_n
     chi_square = (bad - n * rate) ** 2 / (n * rate * (1 - rate))
     excess, scale = children.agg(F.sum(chi_square - freedom), F.sum((n - 1) * freedom)).first()

@@ -13,7 +13,9 @@ def prose(words, seed):
     chance = random.Random(seed)
 
     def word():
-        invented = "".join(chance.choices(["ba", "ne", "ri", "so", "tu", "lé", "mo", "ka", "vi", "ü"], k=chance.randint(2, 4)))
+        invented = "".join(
+            chance.choices(["ba", "ne", "ri", "so", "tu", "lé", "mo", "ka", "vi", "ü"], k=chance.randint(2, 4))
+        )
         ending = chance.choices([" ", ", ", ". ", ".\n"], [40, 4, 4, 1])[0]
         return (chance.choice(["the", "of", "and"]) if chance.random() < 0.2 else invented) + ending
 

@@ -36,11 +36,17 @@ def test_stored_trees_compare_like_the_texts(spark):
     stored = fingerprint(fingerprint(docs, "later").withColumnRenamed("tree", "later_tree"))
     direct = compare_versions(docs, "text", ["later"]).drop("later_fingerprint")
     found = by_id(compare_trees(stored, "tree", "later_tree"))
-    assert {key: list(row.values()) for key, row in by_id(direct).items()} == {key: list(row.values()) for key, row in found.items()}
-    assert found[0]["fingerprint"] == found[1]["fingerprint"] and found[len(ODD_TEXTS)]["likeness"] == pytest.approx(1, abs=0.01)
+    assert {key: list(row.values()) for key, row in by_id(direct).items()} == {
+        key: list(row.values()) for key, row in found.items()
+    }
+    assert found[0]["fingerprint"] == found[1]["fingerprint"] and found[
+        len(ODD_TEXTS)
+    ]["likeness"] == pytest.approx(1, abs=0.01)
 
 
 def test_repeated_rows_clashing_columns_and_an_empty_table(spark):
-    docs = frame(spark, "doc_id long, text string, fingerprint int, other int", [(None, "a", 1, 2)] * 2).withColumnRenamed("other", "a.b")
+    docs = frame(
+        spark, "doc_id long, text string, fingerprint int, other int", [(None, "a", 1, 2)] * 2
+    ).withColumnRenamed("other", "a.b")
     assert bag(fingerprint(docs).drop("tree")) == bag([(None, 2, build_tree("a")[0].hex())] * 2)
     assert fingerprint(documents(spark, [])).isEmpty()

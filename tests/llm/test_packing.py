@@ -46,7 +46,10 @@ def test_evolution_improves_on_best_fit_decreasing():
 
 
 def test_sequences_give_back_every_document(spark):
-    texts, vocabulary = [*ODD_TEXTS, *(prose(seed % 40 + 1, seed) for seed in range(200))], Vocabulary.named("byte_bpe_50k.json", 2)
+    texts, vocabulary = [
+        *ODD_TEXTS,
+        *(prose(seed % 40 + 1, seed) for seed in range(200)),
+    ], Vocabulary.named("byte_bpe_50k.json", 2)
     placed = GeneticPacker(capacity=64, shard_size=50).place(cut_pieces(documents(spark, texts), vocabulary, 64))
     sequences_of(placed.collect(), 64)
     pieces, plain = defaultdict(dict), plain_tokenizer(vocabulary)
@@ -61,7 +64,9 @@ def test_sequences_give_back_every_document(spark):
 
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     rows = [(1, 0, 5, "a"), (1, 0, 5, "a"), (None, None, 10, "b"), (2, 0, 11, "c"), (3, 0, None, "d")]
-    pieces, packer = frame(spark, "doc_id long, piece int, length long, offset string", rows), GeneticPacker(capacity=10)
+    pieces, packer = frame(
+        spark, "doc_id long, piece int, length long, offset string", rows
+    ), GeneticPacker(capacity=10)
     expected = [(2, 0, 0), (None, 1, 0), (1, 2, 0), (1, 2, 5), (3, 2, 10)]
     assert bag(packer.place(pieces).select("doc_id", "sequence_id", "offset")) == bag(expected)
     assert packer.place(pieces.limit(0)).isEmpty()

@@ -22,21 +22,29 @@ ALONE = {
     "": "",
     "<nav>Only a menu</nav>": "",
     "plain &lt;text&gt; a < b": "plain <text> a < b",
-    "<p>A&nbsp;&amp;\n <B>b</b>c&#233;<br>d<p>e<ul><li>f<li>g</ul><p title='>'>h</span></p><a href='": "A & bcé\nd\ne\nf\ng\nh",
+    "<p>A&nbsp;&amp;\n <B>b</b>c&#233;<br>d<p>e<ul><li>f<li>g</ul><p title='>'>h</span></p><a href='": (
+        "A & bcé\nd\ne\nf\ng\nh"
+    ),
     f"<title>T</title><script>x='</p>'</script><!-- <p>no --><style>p{{}}</style>{BODY}<p hidden>no": STORY,
-    f"<header><h1>Site</h1></header><div class='cookieBar'>Yes</div><main>{BODY}<form>Mail</form></main><aside>Side</aside>": STORY,
+    "<header><h1>Site</h1></header><div class='cookieBar'>Yes</div>"
+    f"<main>{BODY}<form>Mail</form></main><aside>Side</aside>": STORY,
     f"<form><div class='page has-sidebar'><nav>Menu</nav>{BODY}<footer>End</footer></div></form>": STORY,
     f"<article>{BODY}<div class='ad'>Buy</div><article><p>{'A comment. ' * 20}</article></article>": STORY,
     f"<article><header><h1>Title</h1><p>By someone</p></header>{BODY[14:]}<button>Share</button></article>": STORY,
-    f"<div>{BODY}<ul><li><a href='/1'>Another story</a></ul></div><div><p>A reader's own long opinion on it.</div>": STORY,
-    "<div>" * 20_000 + "deep" + "</span>" * 20_000 + "&#" + "1" * 5000: "deep�",
+    f"<div>{BODY}<ul><li><a href='/1'>Another story</a></ul></div>"
+    "<div><p>A reader's own long opinion on it.</div>": STORY,
+    f"<div><h1>Site</h1></div><div>{BODY}</div>": STORY,
+    f"<form><nav>Menu</nav>{BODY[14:]}</form>": STORY.removeprefix("Title\n"),
+    "<div>" * 20_000 + "deep" + "</span>" * 20_000 + "&#" + "1" * 5000: "deep\ufffd",
 }
 
 
 def unmarked_page(number, host):
     """A page whose template cannot be told from its article by markup."""
     lines = prose(150, number).split("\n")
-    paragraphs = "".join(f"<p>{line}</p>" for line in [f"Welcome to {host}", lines[0], "Please subscribe", *lines[1:], "Imprint"])
+    paragraphs = "".join(
+        f"<p>{line}</p>" for line in [f"Welcome to {host}", lines[0], "Please subscribe", *lines[1:], "Imprint"]
+    )
     return number, f"https://{host}/news/{number}", f"<div>{paragraphs}</div>"
 
 
@@ -53,7 +61,13 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/ \"'=x&", "<p>", "</p>", "<li>", "<article>", "</div>", "<header>", "<h1>", "<!--", "<svg/>"])))
+@given(
+    st.lists(
+        st.sampled_from(
+            [*"<>/ \"'=x&", "<p>", "</p>", "<li>", "<article>", "</div>", "<header>", "<h1>", "<!--", "<svg/>"]
+        )
+    )
+)
 def test_any_markup_can_be_read(parts):
     assert all(line.text == " ".join(line.text.split()) != "" for line in page_lines("".join(parts)))
 
@@ -66,9 +80,13 @@ def test_a_page_without_partners_is_read_by_its_markup(spark):
 
 @pytest.mark.parametrize("partners", [1, 6])
 def test_differencing_removes_an_unmarked_template_across_partition_borders(spark, partners):
-    rows = [unmarked_page(number, "large.test" if number < 300 else f"small{number // 2}.test") for number in range(320)]
+    rows = [
+        unmarked_page(number, "large.test" if number < 300 else f"small{number // 2}.test") for number in range(320)
+    ]
     found = by_id(extract_main_text(frame(spark, PAGES, rows), partners), "page_id")
-    assert {number: row["text"] for number, row in found.items()} == {number: prose(150, number) for number in range(320)}
+    assert {number: row["text"] for number, row in found.items()} == {
+        number: prose(150, number) for number in range(320)
+    }
     assert all(len(found[number]["partner_ids"]) == partners for number in range(300))
     assert all(abs(partner - number) <= partners for number, row in found.items() for partner in row["partner_ids"])
 

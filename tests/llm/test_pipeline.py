@@ -21,8 +21,15 @@ def stage_results(spark, rows):
 
 def test_planted_cases_are_caught_and_clean_documents_are_left_alone(spark):
     passage, clean = prose(55, "passage"), {number: prose(150, number) for number in range(30)}
-    texts = clean | {30: clean[0], 31: clean[1] + " one more", 32: f"{prose(150, 32)}\n{passage}", 33: f"{passage}\n{prose(150, 33)}"}
-    rows = [(number, text, ["a", "b", None][number % 3], len(text), "k", "c", "r", "w") for number, text in texts.items()]
+    texts = clean | {
+        30: clean[0],
+        31: clean[1] + " one more",
+        32: f"{prose(150, 32)}\n{passage}",
+        33: f"{passage}\n{prose(150, 33)}",
+    }
+    rows = [
+        (number, text, ["a", "b", None][number % 3], len(text), "k", "c", "r", "w") for number, text in texts.items()
+    ]
     rows += [rows[2], *((100 + number, text) for number, text in enumerate(ODD_TEXTS))]
     good, distinct, trimmed, mixed, packed = stage_results(spark, rows)
 

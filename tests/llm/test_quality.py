@@ -21,13 +21,25 @@ def plain_counts(text):
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
     repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
-    return len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    return len(words), sum(map(len, words)), sum(
+        map(text.count, "#*$%&|<>")
+    ), len(lines) - len(set(lines)), len(repeated)
 
 
 def test_counts_match_plain_python(spark):
-    texts = [*ODD_TEXTS, "a b", "a a a", "a a a a", "x\nx\n x\nx\r\n\n\n \n \nx", "a b c d a b\nc <#>", prose(30_000, 1)]
+    texts = [
+        *ODD_TEXTS,
+        "a b",
+        "a a a",
+        "a a a a",
+        "x\nx\n x\nx\r\n\n\n \n \nx",
+        "a b c d a b\nc <#>",
+        prose(30_000, 1),
+    ]
     found = by_id(judge_quality(documents(spark, texts)))
-    assert [tuple(found[number][name] for name in BASE) for number in range(len(texts))] == list(map(plain_counts, texts))
+    assert [
+        tuple(found[number][name] for name in BASE) for number in range(len(texts))
+    ] == list(map(plain_counts, texts))
 
 
 def test_each_rule_rejects_its_own_kind_of_junk(spark):
@@ -52,7 +64,9 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
 
 
 def test_thresholds_are_settings_and_odd_tables_pass(spark):
-    docs = frame(spark, "doc_id long, text string, kept string, words int", [(None, None, "x", 1), *[(1, "a b", "y", 2)] * 2])
+    docs = frame(
+        spark, "doc_id long, text string, kept string, words int", [(None, None, "x", 1), *[(1, "a b", "y", 2)] * 2]
+    )
     judged = judge_quality(docs, [Threshold("n_words", least=2, most=2)])
     assert bag(judged.select("doc_id", "words", "kept")) == bag([(None, 1, False), (1, 2, True), (1, 2, True)])
     assert judge_quality(docs, []).where("kept").count() == 3
@@ -68,5 +82,9 @@ def test_the_query_is_one_native_pass_that_agrees_with_the_labels(spark, sample_
     for row in pq.read_table(f"{sample_data}/documents.parquet").to_pylist():
         assert tuple(found[row["doc_id"]][name] for name in BASE) == plain_counts(row["text"])
     assert not any(row["kept"] and row["base_failed"] for row in found.values())
-    labels = [row for row in pq.read_table(f"{sample_data}/labels.parquet").to_pylist() if not found[row["doc_id"]]["base_failed"]]
+    labels = [
+        row
+        for row in pq.read_table(f"{sample_data}/labels.parquet").to_pylist()
+        if not found[row["doc_id"]]["base_failed"]
+    ]
     assert sum(found[row["doc_id"]]["kept"] == bool(row["quality"]) for row in labels) >= 0.99 * len(labels)

@@ -96,14 +96,19 @@ def test_sorted_pieces_show_exactly_the_repeated_windows(length, crowded_share,
             for hull, start, cut, _ in windows.narrowed(piece, Crowded()):
                 chance.choice(runs).append((hull[cut:], hull[:cut], number, 0, start))
     spans = windows.repeats(merge_runs([decode_run(encode_run(sorted(run))) for run in runs]))
-    expected = {(number, at) for number, ranges in enumerate(brute_force(texts, length)) for span in ranges for at in range(*span)}
+    expected = {
+        (number, at)
+        for number, ranges in enumerate(brute_force(texts, length))
+        for span in ranges
+        for at in range(*span)
+    }
     assert {(number, at) for number, _, start, end in spans for at in range(start, end)} == expected != set()
 
 
 def test_odd_texts_and_repeats_of_just_the_least_length(spark):
     passage = "".join(random.Random(1).choices("abcdefgh ", k=1200))
     texts = [*ODD_TEXTS, prose(3000, 1), f"1{passage[:400]}2", f"3{passage[:400]}4", passage[400:799], passage[400:799]]
-    texts += [f"é{passage[800:]}é and Ĩ{passage[800:]}è or ĩ{passage[800:]}�", passage[500:700], passage[700:900]]
+    texts += [f"é{passage[800:]}é and Ĩ{passage[800:]}è or ĩ{passage[800:]}\ufffd", passage[500:700], passage[700:900]]
     assert_exact(spark, texts, 400)
 
 
@@ -121,7 +126,9 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     one, other = prose(40, 1), prose(40, 2)
     rows = [(1, one, "x", 7), (1, one, "y", 7), (1, other, "z", 7), (None, "short", None, None)]
     cut = cut_repeats(frame(spark, "doc_id long, text string, version string, removed int", rows), 50)
-    assert bag(cut.select("doc_id", "version", "kept_text")) == bag([(1, "x", ""), (1, "y", ""), (1, "z", other), (None, None, "short")])
+    assert bag(cut.select("doc_id", "version", "kept_text")) == bag(
+        [(1, "x", ""), (1, "y", ""), (1, "z", other), (None, None, "short")]
+    )
     assert cut.columns.count("removed") == 1
     assert cut_repeats(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="min_bytes"):
@@ -133,4 +140,10 @@ def test_the_query_matches_brute_force_on_the_sample(spark, small_data):
     texts, found = [text.encode() for text in table["text"].to_pylist()], by_id(repeated_passages(spark, small_data))
     for doc_id, text, ranges in zip(table["doc_id"].to_pylist(), texts, brute_force(texts, 400)):
         kept = b"".join(remaining(text, ranges))
-        assert tuple(found[doc_id].values()) == (doc_id, len(text), len(text) - len(kept), len(ranges), hashlib.sha256(kept).hexdigest())
+        assert tuple(found[doc_id].values()) == (
+            doc_id,
+            len(text),
+            len(text) - len(kept),
+            len(ranges),
+            hashlib.sha256(kept).hexdigest(),
+        )

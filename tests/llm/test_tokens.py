@@ -39,7 +39,13 @@ def test_encoding_by_words_gives_the_ids_of_the_whole_text(name):
     encoder, plain = WordwiseEncoder(Path(vocabulary.path).read_text(encoding="utf-8")), plain_tokenizer(vocabulary)
 
     @settings(database=None, deadline=None, max_examples=500)
-    @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=5))
+    @given(
+        st.lists(
+            st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join),
+            min_size=1,
+            max_size=5,
+        )
+    )
     def agrees(texts):
         assert encoder.encode(pa.array(["skipped", *texts])[1:], 2).to_pylist() == list(map(plain, texts))
 
@@ -50,7 +56,9 @@ def test_a_tokenizer_of_unknown_habits_gets_whole_texts():
     definition = json.loads(Path(Vocabulary.named("byte_bpe_50k.json", 2).path).read_text(encoding="utf-8"))
     definition["pre_tokenizer"]["add_prefix_space"] = True
     text, definition = "one.\ntwo", json.dumps(definition)
-    assert WordwiseEncoder(definition).encode(pa.array([text]), 2).to_pylist() == [[*Tokenizer.from_str(definition).encode(text).ids, 2]]
+    assert WordwiseEncoder(definition).encode(pa.array([text]), 2).to_pylist() == [
+        [*Tokenizer.from_str(definition).encode(text).ids, 2]
+    ]
 
 
 def test_odd_rows_survive_the_round_trip(spark, vocabulary, tmp_path):
@@ -67,7 +75,9 @@ def test_files_have_stripes_run_lengths_row_indexes_and_bloom_filters(spark, voc
     store = TokenStore(spark, str(tmp_path)).write(docs, vocabulary, stripe_bytes=1 << 16)
     jvm, (file, *_) = spark._jvm, sorted((tmp_path / "documents").glob("*.orc"))
     orc = jvm.org.apache.orc.OrcFile
-    reader = orc.createReader(jvm.org.apache.hadoop.fs.Path(str(file)), orc.readerOptions(spark._jsc.hadoopConfiguration()))
+    reader = orc.createReader(
+        jvm.org.apache.hadoop.fs.Path(str(file)), orc.readerOptions(spark._jsc.hadoopConfiguration())
+    )
     footer = reader.rows().readStripeFooter(reader.getStripes()[0])
     streams = {(stream.getColumn(), stream.getKind().name()) for stream in footer.getStreamsList()}
     assert len(reader.getStripes()) > 1 and {(1, "ROW_INDEX"), (1, "BLOOM_FILTER_UTF8")} <= streams
@@ -81,5 +91,10 @@ def test_the_query_reads_back_what_the_tokenizer_gives(spark, sample_data, vocab
     found, start, plain = by_id(stored_tokens(spark, sample_data)), 0, plain_tokenizer(vocabulary)
     for row in pq.read_table(f"{sample_data}/documents.parquet").sort_by("doc_id").to_pylist():
         ids = plain(row["text"])
-        assert tuple(found[row["doc_id"]].values()) == (row["doc_id"], start, len(ids), zlib.crc32(np.array(ids, "<u4")))
+        assert tuple(found[row["doc_id"]].values()) == (
+            row["doc_id"],
+            start,
+            len(ids),
+            zlib.crc32(np.array(ids, "<u4")),
+        )
         start += len(ids)
