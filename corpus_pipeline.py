@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrsync.llm.chosen_path import ChosenPathJoin
-from attrsync.llm.expressions import WORD
+from attrsync.llm.expressions import WORD, unwrapped, whole_row
 from attrsync.llm.mixing import apply_mix, cyclic_weights
 from attrsync.llm.quality import judge_quality
 from attrsync.llm.queries import MIX_SCALE, SOURCE_WEIGHTS, packing_plan
@@ -21,14 +21,9 @@ from attrsync.sources.scratch import as_written
 PASSAGE_BYTES = 250
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """Each whole row as the column ``row``, where no column that an operator adds can replace one of its own."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
-
-
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality rules, unchanged. Null and empty texts fail them."""
-    return judge_quality(_wrapped(docs)).where("kept").select("row.*")
+    return judge_quality(docs.select("text", whole_row())).where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,11 +39,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     others = F.struct("*").withField("text", F.lit(""))
     cut = cut_repeats(docs.select("doc_id", "text", others.alias("row")), PASSAGE_BYTES)
     untouched = F.size("removed") == 0
-    row = F.col("row").withField("text", F.when(untouched, F.col("text")).otherwise(F.col("kept_text")))
+    changed = {"text": F.when(untouched, F.col("text")).otherwise(F.col("kept_text"))}
     if "n_chars" in docs.columns:
         n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(n_chars))
-    return cut.where(untouched | F.col("kept_text").rlike(WORD)).select(row.alias("row")).select("row.*")
+        changed["n_chars"] = F.when(untouched, F.col("row.n_chars")).otherwise(n_chars)
+    return unwrapped(cut.where(untouched | F.col("kept_text").rlike(WORD)), changed)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
