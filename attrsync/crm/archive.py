@@ -156,7 +156,7 @@ def validate(archive: DataFrame, request_format: RequestFormat = RequestFormat()
 
 
 def _last_writes(archive: DataFrame, receipts: DataFrame, request_format: RequestFormat) -> DataFrame:
-    """Per wallet and attribute, the ``value`` and ``applied_at`` of its last acknowledged write; null if it has none."""
+    """Per wallet and attribute, the ``value`` and ``applied_at`` of its last acknowledged write, if any."""
     applied = receipts.where(is_acknowledged()).groupBy("request_id").agg(F.max("sent_at").alias("applied_at"))
     fields = request_format.fields_for(ATTRIBUTES)
     entries = customer_entries(parse_bodies(lookup(archive, applied, ["request_id"], "inner")))

@@ -29,7 +29,9 @@ def accepted_update_outcomes(receipts: DataFrame, callbacks: DataFrame, as_of: d
     reports = lookup(callbacks.dropna(subset="processed"), requests, ["request_id"], "inner")
     in_time = F.col("received_at").between(F.col("accepted_at"), instant(as_of))
     deciding = latest_rows(reports.where(in_time), ["request_id"], "received_at")
-    decisions = deciding.groupBy("request_id").agg(F.max("received_at").alias("called_back_at"), F.min("processed").alias("processed"))
+    decisions = deciding.groupBy("request_id").agg(
+        F.max("received_at").alias("called_back_at"), F.min("processed").alias("processed")
+    )
     refusals = deciding.select("request_id", F.explode("rejected_ids").alias(WALLET))
 
     updates = per_customer(accepted).select("request_id", WALLET).dropna(subset=WALLET).distinct()
@@ -41,7 +43,7 @@ def accepted_update_outcomes(receipts: DataFrame, callbacks: DataFrame, as_of: d
 
 
 def unapplied_updates(receipts: DataFrame, callbacks: DataFrame, as_of: datetime, grace: timedelta = HOUR) -> DataFrame:
-    """The wallets whose last acknowledged delivery was only accepted, and then not applied or for ``grace`` unconfirmed.
+    """The wallets whose last delivery was only accepted, and then not applied or not confirmed within ``grace``.
 
     Of simultaneous deliveries, the greatest request is the last, and then the one that was answered 200.
     """

@@ -95,7 +95,8 @@ class Delivery:
             fruitless = 0 if acknowledged else fruitless + 1
             if fruitless:
                 self._back_off(fruitless)
-            pending = lookup(pending, per_customer(receipts.where(~is_acknowledged())).select(key), [payload.key], "left_semi")
+            failed = per_customer(receipts.where(~is_acknowledged())).select(key)
+            pending = lookup(pending, failed, [payload.key], "left_semi")
 
     def _back_off(self, fruitless: int) -> None:
         if fruitless >= (self.connection.give_up_after or float("inf")):
@@ -131,7 +132,8 @@ def _waves(requests: DataFrame, lanes: int | None) -> Iterator[tuple[str, DataFr
     outbox = fresh_folder(spark, "outbox")
     numbered = requests.withColumn("wave", quotient(batch_id, lanes * _REQUESTS_PER_TASK))
     numbered.repartition("wave").write.partitionBy("wave").parquet(outbox)
-    digests = spark.read.schema(numbered.schema).parquet(outbox).groupBy("wave").agg(F.hex(F.bit_xor(F.xxhash64("body"))))
+    stored = spark.read.schema(numbered.schema).parquet(outbox)
+    digests = stored.groupBy("wave").agg(F.hex(F.bit_xor(F.xxhash64("body"))))
     for number, digest in sorted(digests.collect()):
         wave = spark.read.schema(requests.schema).parquet(f"{outbox}/wave={number}")
         yield digest, wave.repartitionById(lanes, (batch_id % lanes).cast("int")).sortWithinPartitions(batch_id)

@@ -87,9 +87,10 @@ class Payload:
         ``totals`` is summed over a request's customers.
         """
         customer = _json_object({CUSTOMER_ID: json_scalar(self.key), ATTRIBUTE_LIST: self.attributes})
+        member = F.struct("position", F.col(self.key).cast("string").alias("id"), customer.alias("json"))
         batches = (
             assign_batches(self.customers, self.key, self.request_format.limit)
-            .withColumn("member", F.struct("position", F.col(self.key).cast("string").alias("id"), customer.alias("json")))
+            .withColumn("member", member)
             .groupBy("batch_id")
             .agg(
                 F.sort_array(F.collect_list("member")).alias("members"),

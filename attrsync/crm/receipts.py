@@ -11,7 +11,6 @@ from attrsync.columns import UPDATE_TIME, WALLET
 from attrsync.crm.protocol import ACCEPTED, ACKNOWLEDGING, DEFAULT_PAUSE_SECONDS, SUCCESS
 from attrsync.functions.times import HOUR, micros, micros_between, period_number
 from attrsync.functions.values import any_true, first_label, newest_first, nulls_last, total
-from attrsync.operators.joins import lookup
 from attrsync.operators.rowsets import pool
 from attrsync.operators.sequences import scan
 

@@ -8,7 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TO_THE_MICROSECOND = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-_JSON_TIMES = {"timeZone": "UTC", "timestampFormat": f"{_TO_THE_MICROSECOND}XXX", "timestampNTZFormat": _TO_THE_MICROSECOND}
+_JSON_TIMES = {
+    "timeZone": "UTC",
+    "timestampFormat": f"{_TO_THE_MICROSECOND}XXX",
+    "timestampNTZFormat": _TO_THE_MICROSECOND,
+}
 
 
 def flag_to_text(flag: str) -> Column:

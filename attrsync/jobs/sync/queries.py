@@ -169,7 +169,9 @@ def sync_after_unanswered_request(spark: SparkSession, data: Data, *, work_dir:
         before = store.state.read()
         result = SyncRun(spark, settings, as_of).execute(feed.where(F.col("as_of") == instant(as_of)))
         rows = mark_matching(result.changes, before, CUSTOMER_COLUMNS, "unchanged", nulls_match=True)
-        explained = rows.withColumns({"as_of": instant(as_of), "reason": first_label({"in_doubt": F.col("unchanged")}, "changed")})
+        explained = rows.withColumns(
+            {"as_of": instant(as_of), "reason": first_label({"in_doubt": F.col("unchanged")}, "changed")}
+        )
         sent.append(lookup(explained, per_customer(result.receipts), [WALLET]), run_label(as_of))
     return sent.read()
 
@@ -197,10 +199,15 @@ def sync_to_named_tables(
     return tag_origin("table_role", **read).select("table_role", *CUSTOMER_COLUMNS, UPDATE_TIME)
 
 
-def sql_driven_sync(spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, work_dir: str | None = None) -> DataFrame:
+def sql_driven_sync(
+    spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, work_dir: str | None = None
+) -> DataFrame:
     """Sync the result of a SQL statement on two successive days, and decode what the CRM received in each run."""
     workspace, received = Workspace(spark, data, work_dir), []
-    options = {"statement": RECENT_REVIEWS_PER_WALLET, "request_format": RequestFormat({"recent_reviews": "RECENT_REVIEWS"})}
+    options = {
+        "statement": RECENT_REVIEWS_PER_WALLET,
+        "request_format": RequestFormat({"recent_reviews": "RECENT_REVIEWS"}),
+    }
     for run_time in (as_of - DAY, as_of):
         endpoint = StandInEndpoint().keeping_requests(spark, f"{workspace.folder}/received/{run_label(run_time)}")
         settings, store = workspace.rehearsal(endpoint, without=["sync_state", "audit_log", "daily_feed"], **options)

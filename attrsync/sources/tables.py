@@ -108,7 +108,9 @@ class Table:
     def read_labelled(self, *labels: str) -> DataFrame:
         """The rows that were appended under any of ``labels``."""
         wanted = set(labels)
-        return self._read([version for version in self.versions() if version.kind == "append" and version.label in wanted])
+        return self._read(
+            [version for version in self.versions() if version.kind == "append" and version.label in wanted]
+        )
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows``, which may be derived from this table, its whole content. Returns them as stored."""
@@ -151,7 +153,8 @@ class Table:
         if not self.name:
             return
         live = self.live_versions()
-        if not live or live[0].kind != "replace" or self.spark.read.parquet(live[0].folder).columns != self.schema.names:
+        rewritten = live and live[0].kind == "replace"
+        if not rewritten or self.spark.read.parquet(live[0].folder).columns != self.schema.names:
             # A view takes its columns from the files, so it needs files of the present schema.
             self.rewrite(lambda rows: rows)
         else:

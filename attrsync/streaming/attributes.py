@@ -26,7 +26,9 @@ def live_review_groups(reviews: DataFrame, accounts: DataFrame, folder: str) ->
         USERNAME, group_or_default().alias(GROUP), F.col(REVIEWED_AT).alias("reviewed_at")
     )
     table = KeyedTable(reviews.sparkSession, f"{folder}/groups", newest.schema, [USERNAME])
-    return LiveTable(newest, folder, table.upsert, lambda: lookup(account_links(accounts), table.read(), [USERNAME], "inner"))
+    return LiveTable(
+        newest, folder, table.upsert, lambda: lookup(account_links(accounts), table.read(), [USERNAME], "inner")
+    )
 
 
 def live_unclaimed_counts(bonuses: DataFrame, as_of: datetime, folder: str) -> LiveTable:
@@ -39,4 +41,6 @@ def live_unclaimed_counts(bonuses: DataFrame, as_of: datetime, folder: str) -> L
     facts = active_rows(bonuses.dropna(subset=USERNAME), as_of).select(*GRANT, F.explode(shown).alias("fact"))
     counts = {"active_grants": F.col("fact") == "exists", "claimed": F.col("fact") == "claimed"}
     live = live_distinct_counts(facts, F.col(USERNAME), counts, folder)
-    return replace(live, read=lambda: live.read().selectExpr(USERNAME, "active_grants", f"active_grants - claimed AS {UNCLAIMED}"))
+    return replace(
+        live, read=lambda: live.read().selectExpr(USERNAME, "active_grants", f"active_grants - claimed AS {UNCLAIMED}")
+    )

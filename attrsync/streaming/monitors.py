@@ -20,7 +20,12 @@ def live_error_rates(receipts: DataFrame, folder: str, length: str = "3 hours",
     """The outcomes and the error rate of the distinct attempts in each sliding window of ``sent_at``."""
     counts = {name: outcome() == kind for name, kind in _OUTCOME_COUNTS.items()}
     live = live_distinct_counts(receipts.select(*ATTEMPT), F.window("sent_at", length, slide), counts, folder)
-    columns = ["window.start AS window_start", "window.end AS window_end", *counts, f"errors / ({' + '.join(counts)}) AS error_rate"]
+    columns = [
+        "window.start AS window_start",
+        "window.end AS window_end",
+        *counts,
+        f"errors / ({' + '.join(counts)}) AS error_rate",
+    ]
     return replace(live, read=lambda: live.read().selectExpr(*columns))
 
 
@@ -52,5 +57,9 @@ def live_overdue_requests(requests: DataFrame, receipts: DataFrame, folder: str,
         F.array_max(timely("tried")).alias("last_attempt"),
         (F.size(timely("answered")) > 0).alias("in_time"),
     )
-    alerts = KeyedTable(requests.sparkSession, f"{folder}/alerts", assessed.drop("in_time").schema, ["request_id", "run_time"])
-    return LiveTable(assessed, folder, lambda batch, number: alerts.upsert(batch, number, F.col("in_time")), alerts.read)
+    alerts = KeyedTable(
+        requests.sparkSession, f"{folder}/alerts", assessed.drop("in_time").schema, ["request_id", "run_time"]
+    )
+    return LiveTable(
+        assessed, folder, lambda batch, number: alerts.upsert(batch, number, F.col("in_time")), alerts.read
+    )

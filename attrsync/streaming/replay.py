@@ -67,7 +67,9 @@ def stream_table(
     dealt = Table(spark, f"{folder}/rows", schema)
 
     def deal(rows: DataFrame) -> None:
-        dealt.append(rows.repartition(max(rows.rdd.getNumPartitions(), portions * spark.sparkContext.defaultParallelism)))
+        dealt.append(
+            rows.repartition(max(rows.rdd.getNumPartitions(), portions * spark.sparkContext.defaultParallelism))
+        )
 
     Files(spark, folder).make_folder(dealt.path)
     take_in(spark, location, schema, f"{folder}/ledger", deal)
@@ -95,8 +97,14 @@ class SnapshotArrivals:
 
     def release(self, count: int | None = None) -> None:
         """Move the next ``count`` snapshots, or all that are left, into the landing folder."""
-        intakes = [path.removesuffix(SUCCESS_MARKER) for path in self._files.glob(f"{self._waiting}/*/{SUCCESS_MARKER}")]
-        waiting = sorted((int(path.rpartition("=")[2]), path) for intake in intakes for path in self._files.glob(f"{intake}snapshot=*"))
+        intakes = [
+            path.removesuffix(SUCCESS_MARKER) for path in self._files.glob(f"{self._waiting}/*/{SUCCESS_MARKER}")
+        ]
+        waiting = sorted(
+            (int(path.rpartition("=")[2]), path)
+            for intake in intakes
+            for path in self._files.glob(f"{intake}snapshot=*")
+        )
         due = set(sorted({snapshot for snapshot, _ in waiting})[:count])
         for snapshot, path in waiting:
             if snapshot in due:

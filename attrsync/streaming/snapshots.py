@@ -46,14 +46,17 @@ def live_sync(spark: SparkSession, settings: SyncSettings, landing: str, files_p
         times = distinct_instants(batch, "as_of")
         late = [time for time in times if (finished and time <= finished) or (started and time < started)]
         for as_of in times[len(late) :]:
-            SyncRun(spark, settings, as_of, partial_snapshot=True).execute(batch.where(F.col("as_of") == instant(as_of)))
+            snapshot = batch.where(F.col("as_of") == instant(as_of))
+            SyncRun(spark, settings, as_of, partial_snapshot=True).execute(snapshot)
         if late:
             until = max(filter(None, (store.last_finished_run(), started)))
             touched = batch.where(F.col("as_of") <= instant(late[-1])).dropna(subset=keys).select(*keys)
             history = matching(landed(spark.read).where(F.col("as_of") <= instant(until)), touched, keys)
             _correct(settings, until + _CORRECTION_DELAY, touched, history, _state_at(store, origin))
 
-    return LiveTable(landed(spark.readStream.option("maxFilesPerTrigger", files_per_batch)), folder, update, store.state.read)
+    return LiveTable(
+        landed(spark.readStream.option("maxFilesPerTrigger", files_per_batch)), folder, update, store.state.read
+    )
 
 
 def _state_version_at_first_start(store: SyncStore, folder: str) -> int:
@@ -85,13 +88,17 @@ def _last_sends(history: DataFrame, start: DataFrame, key: str) -> DataFrame:
     return first_per_key(sends, [key], [F.negative(F.unix_micros(SYNCED_AS_OF))])
 
 
-def _correct(settings: SyncSettings, run_time: datetime, touched: DataFrame, history: DataFrame, start: DataFrame) -> None:
+def _correct(
+    settings: SyncSettings, run_time: datetime, touched: DataFrame, history: DataFrame, start: DataFrame
+) -> None:
     """Bring the CRM and the state of the ``touched`` customers to where their whole ``history`` leads."""
     run, keys = SyncRun(touched.sparkSession, settings, run_time, partial_snapshot=True), [settings.key]
     state, start = run.store.state, matching(start, touched, keys)
     stored = matching(state.read(), touched, keys)
     wanted = materialize(upsert(start, _last_sends(history, start, settings.key), keys))
-    wrong = materialize(tally(state.schema.names, _stored=stored, _wanted=wanted).where("_stored != _wanted").select(*keys))
+    wrong = materialize(
+        tally(state.schema.names, _stored=stored, _wanted=wanted).where("_stored != _wanted").select(*keys)
+    )
     if wrong.isEmpty():
         return
     wanted = matching(wanted, wrong, keys)

@@ -62,7 +62,9 @@ def require_nothing_cleared(current: DataFrame, state: DataFrame, key: str) -> N
     set_anywhere = current.agg(*map(any_true, is_set.values())).first()
     for attribute in (name for name, found in zip(is_set, set_anywhere) if not found):
         if affected := matching(state.where(is_set[attribute]).select(key).distinct(), current, [key]).count():
-            raise RunRefused(f"{attribute} would be cleared for all {affected} who have it", Cause.CLEARED, attribute, affected)
+            raise RunRefused(
+                f"{attribute} would be cleared for all {affected} who have it", Cause.CLEARED, attribute, affected
+            )
 
 
 def _is_set(field: StructField) -> Column:

@@ -55,7 +55,9 @@ class Records:
         if settings.key not in found.names:
             raise ValueError(f"the statement returns no key column {settings.key!r}")
         if taken := [name for name in found.names if name.lower() in STORE_COLUMNS]:
-            raise ValueError(f"the store needs these column names itself: {', '.join(taken)}; map others to their fields")
+            raise ValueError(
+                f"the store needs these column names itself: {', '.join(taken)}; map others to their fields"
+            )
         return declare(**{name: found[name].dataType for name in (settings.key, *found.names)})
 
     def request_format(self, columns: list[str]) -> RequestFormat:

@@ -95,12 +95,17 @@ class SyncRun:
         self._reconcile_if_due()
         to_send, held_back = self._select(current)
         if self.settings.baseline:
-            guard.require_usual_changes(to_send.drop(STATUS), self.store.state.read(), self.settings.baseline, self.run_time)
-        (changes, receipts), _ = together(self.spark, lambda: self._deliver(to_send), lambda: self.hold_back(held_back, "conflict"))
+            guard.require_usual_changes(
+                to_send.drop(STATUS), self.store.state.read(), self.settings.baseline, self.run_time
+            )
+        (changes, receipts), _ = together(
+            self.spark, lambda: self._deliver(to_send), lambda: self.hold_back(held_back, "conflict")
+        )
         if self.settings.retry == Retry.SPLIT_REJECTED:
             self.hold_back(matching(changes, self._keyed(rejected_alone(receipts)), self._keys), "rejected")
         flawless = receipts.where(~is_acknowledged()).isEmpty()
-        acknowledged = changes if flawless else matching(changes, self._keyed(acknowledged_customers(receipts)), self._keys)
+        arrived = self._keyed(acknowledged_customers(receipts))
+        acknowledged = changes if flawless else matching(changes, arrived, self._keys)
         append_for_run(self.store.log, acknowledged, self.run_time)
         return RunResult(self.run_time, held_back, changes, receipts, acknowledged, flawless)
 
@@ -114,7 +119,9 @@ class SyncRun:
 
     def hold_back(self, rows: DataFrame, reason: str) -> None:
         """Put rows that are not sent into the quarantine table."""
-        append_for_run(self.store.quarantine, rows.to(self.store.record).withColumn("reason", F.lit(reason)), self.run_time)
+        append_for_run(
+            self.store.quarantine, rows.to(self.store.record).withColumn("reason", F.lit(reason)), self.run_time
+        )
 
     def _admit(self, current: DataFrame | None) -> DataFrame:
         """The run's records, unless the run must be refused."""
@@ -192,7 +199,8 @@ class SyncRun:
         doubted = pending.read().where(IN_DOUBT)
         unsure = pool([doubted, self._keyed(per_customer(result.receipts.where(leaves_doubt())))])
         tried = mark_matching(result.changes.to(self.store.record), unsure, self._keys, IN_DOUBT)
-        if pending.replace(not_matching(upsert(doubted, tried, self._keys), result.acknowledged, self._keys), label).isEmpty():
+        owed = not_matching(upsert(doubted, tried, self._keys), result.acknowledged, self._keys)
+        if pending.replace(owed, label).isEmpty():
             pending.clear(label)
 
     def _keyed(self, listed: DataFrame) -> DataFrame:

@@ -84,8 +84,13 @@ def test_unusable_settings_are_refused(spark, tmp_path, options, message):
 
 def test_the_limit_column_may_have_another_type(spark, empty_data, tmp_path):
     columns = "username string, wallet_username string, name string, signup_date timestamp, bonuses_not_allowed boolean"
-    accounts = frame(spark, f"{columns}, has_reached_any_limit double", [("BETR", "w", "Ann", utc("2024-01-01"), None, 2.5)])
-    tables = locations_in(empty_data) | {"user_accounts": accounts, "known_customers": frame(spark, "known_customers", [("w",)])}
+    accounts = frame(
+        spark, f"{columns}, has_reached_any_limit double", [("BETR", "w", "Ann", utc("2024-01-01"), None, 2.5)]
+    )
+    tables = locations_in(empty_data) | {
+        "user_accounts": accounts,
+        "known_customers": frame(spark, "known_customers", [("w",)]),
+    }
     endpoint = StandInEndpoint().keeping_requests(spark, str(tmp_path / "inbox"))
     types = {"has_reached_any_limit": "double"}
     run_sync(spark, SyncSettings(tables, str(tmp_path), Connection.to_stand_in(endpoint), column_types=types), NOON)
@@ -98,8 +103,21 @@ def test_doubt_outlasts_refusal_absence_and_conflict_and_ends_with_an_acknowledg
         return wallet, "FALSE", None, bonuses, "-", NOON + hour * HOUR
 
     # A run's only request is answered 200, not at all, 429 and 202 in turn.
-    feed = [("w", 1, 0), ("w", 2, 1), ("w", 1, 2), ("x", 1, 3), ("w", 1, 4), ("w", 3, 4), ("x", 1, 5), ("x", 1, 6), ("w", 1, 7), ("w", 1, 8)]
+    feed = [
+        ("w", 1, 0),
+        ("w", 2, 1),
+        ("w", 1, 2),
+        ("x", 1, 3),
+        ("w", 1, 4),
+        ("w", 3, 4),
+        ("x", 1, 5),
+        ("x", 1, 6),
+        ("w", 1, 7),
+        ("w", 1, 8),
+    ]
     folder = write_tables(tmp_path, sync_state=[], snapshot_feed=[observed(*row) for row in feed])
-    sent = sync_after_unanswered_request(spark, folder).where("wallet_username = 'w'").select("as_of", "reason", "status_code")
+    sent = sync_after_unanswered_request(spark, folder).where("wallet_username = 'w'").select(
+        "as_of", "reason", "status_code"
+    )
     expected = [(0, "changed", 200), (1, "changed", None), (2, "in_doubt", 429), (7, "in_doubt", 202)]
     assert bag(sent) == bag([(NOON + hour * HOUR, reason, status) for hour, reason, status in expected])

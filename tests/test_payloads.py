@@ -47,7 +47,14 @@ def test_field_names_limit_and_callback_are_settings(spark):
 
 
 def test_parsing_tells_values_from_their_look_alikes(spark):
-    kinds = [("7", "string"), (7, "integer"), (-(10**38), "integer"), (True, "boolean"), ("null", "string"), (None, "null")]
+    kinds = [
+        ("7", "string"),
+        (7, "integer"),
+        (-(10**38), "integer"),
+        (True, "boolean"),
+        ("null", "string"),
+        (None, "null"),
+    ]
     body = json.dumps(envelope(customer("wé", *(("f", value) for value, _ in kinds)) | {"other": [{}]}), indent=2)
     entries = archive.attribute_entries(archive.parse_bodies(archived(spark, [body])))
     texts = ["7", "7", str(-(10**38)), "true", "null", None]
@@ -60,7 +67,10 @@ def test_anything_but_one_well_shaped_object_is_unreadable(spark):
     # Bodies deliberately corrupted for the test.
     texts = [None, "", "null", "{}", f"[{good}]", good[:-1], good + good, f"{good},{good}", f"{good}]", f"{good} x"]
     texts += [f'{good},{{"_seal":0}}]', good.replace('"', "'"), good.replace("CustomerID", "customerid")]
-    texts += [good.replace(": 1}", f": {value}}}") for value in ("1.0", "11111111111111111111.0", "1e2", "01", "NaN", "[]", "{}")]
+    texts += [
+        good.replace(": 1}", f": {value}}}")
+        for value in ("1.0", "11111111111111111111.0", "1e2", "01", "NaN", "[]", "{}")
+    ]
     texts += [good.replace(', "Value": 1', ""), good.replace('"w"', "5"), good.replace('"f"', "null")]
     texts += [good.replace("{", '{"CustomerNewAttributesValuesList": [null}], ', 1)]
     shapes = [None, 1, [], {"CustomerID": "w"}, *({"CustomerID": "w", "Attributes": a} for a in ("", {}, [None], [1]))]

@@ -43,7 +43,10 @@ def results(request, spark, awkward_data, tmp_path_factory):
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     cases = [(case["job"], case["layout"]) for case in selected]
     threads = ThreadPoolExecutor(8)
-    yield {case: threads.submit(resumed_result, spark, *case, awkward_data, tmp_path_factory.mktemp("stream")) for case in cases}
+    yield {
+        case: threads.submit(resumed_result, spark, *case, awkward_data, tmp_path_factory.mktemp("stream"))
+        for case in cases
+    }
     threads.shutdown(cancel_futures=True)
 
 

@@ -59,7 +59,9 @@ def test_an_adopted_table_reads_an_older_schema_and_leaves_the_original_alone(sp
 
 
 def test_a_partitioned_original_can_be_appended_to_and_its_later_files_are_ignored(spark, tmp_path):
-    rows, original = frame(spark, "id bigint, note string, dt int", [(1, "a:[b] c", 5), (2, "d", 6)]), str(tmp_path / "original")
+    rows, original = frame(
+        spark, "id bigint, note string, dt int", [(1, "a:[b] c", 5), (2, "d", 6)]
+    ), str(tmp_path / "original")
     rows.write.partitionBy("dt", "note").parquet(original)
     table = Table(spark, str(tmp_path / "copy"), declare(id=LONG, note=TEXT)).adopt(original)
     rows.write.mode("append").partitionBy("dt", "note").parquet(original)

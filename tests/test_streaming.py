@@ -143,7 +143,9 @@ def test_late_snapshot_rows_are_sent_unless_overtaken_and_late_conflicts_are_tak
     conflicting = [observed("taken back", 3, 1), observed("stranded", 5, 0)]
     feed.receive(*still_current, *conflicting, observed("repeated", 1, 0), observed("overtaken", 5, 0))
     assert bag(state.catch_up()) == bag(standing + still_current)
-    assert bag(store.changes.read().select(WALLET, UNCLAIMED)) == bag([("new", 5), ("ambiguous later", 5), ("taken back", 1)])
+    assert bag(store.changes.read().select(WALLET, UNCLAIMED)) == bag(
+        [("new", 5), ("ambiguous later", 5), ("taken back", 1)]
+    )
     reported = bag(store.quarantine.read().select(WALLET, "reason"))
     assert reported == {("ambiguous later", "conflict"): 2, ("stranded", "no_earlier_value"): 1}
 

@@ -119,7 +119,9 @@ def test_a_run_writes_only_the_state_rows_that_it_sent(spark, sync, store):
 
 
 def test_daily_reconciles_with_a_conflicting_feed_leave_the_state_bounded(sync, store, tmp_path):
-    folder = write_tables(tmp_path / "in", sync_state=[row("a", 1)], daily_feed=[row("a", 1), row("a", 5)], audit_log=[])
+    folder = write_tables(
+        tmp_path / "in", sync_state=[row("a", 1)], daily_feed=[row("a", 1), row("a", 5)], audit_log=[]
+    )
     for day in range(10):
         sync([row("a", 1)], utc("2024-04-11 02:10") + day * DAY, tables=locations_in(folder))
     assert customers_in(store.state) == bag([row("a", 1), row("a", 5)])

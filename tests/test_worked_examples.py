@@ -92,7 +92,9 @@ example(
 example(
     "held_back_customers",
     [("a", 2, AT_LIMIT)],
-    user_accounts=[account("a"), account("a", "BETR_2", barred=False, at_limit=False), account("b"), account("b", "BETR_3")],
+    user_accounts=[
+        account("a"), account("a", "BETR_2", barred=False, at_limit=False), account("b"), account("b", "BETR_3")
+    ],
     known_customers=known("a", "b"),
 )
 example(
@@ -148,7 +150,16 @@ example(
 )
 example(
     "reconcile_report",
-    [(UNCLAIMED, *found) for found in (("same", 2, 1), ("overridden", 2, 1), ("feed_null", 1, 1), ("state_null", 1, 1), ("no_feed_row", 1, 0))],
+    [
+        (UNCLAIMED, *found)
+        for found in (
+            ("same", 2, 1),
+            ("overridden", 2, 1),
+            ("feed_null", 1, 1),
+            ("state_null", 1, 1),
+            ("no_feed_row", 1, 0),
+        )
+    ],
     where=f"attribute = '{UNCLAIMED}'",
     sync_state=[row("a", 1), row("a", 1), row("b", None), row(None)],
     daily_feed=[row("a", 1), row("a", 1), row("a", 2), row("b", None), row("b", 3), row(None)],
@@ -162,13 +173,25 @@ example(
 example(
     "state_log_drift",
     [("a", NOON, "different", 1, 0), ("b", NOON, "missing_in_state", 1, 0)],
-    audit_log=[logged("a", NOON, bonuses=n) for n in (0, 1, 1)] + [logged("b", NOON), logged("c", NOON), logged("c", NOON - TICK, bonuses=9)],
+    audit_log=[logged("a", NOON, bonuses=n) for n in (0, 1, 1)] + [
+        logged("b", NOON),
+        logged("c", NOON),
+        logged("c", NOON - TICK, bonuses=9),
+    ],
     sync_state=[row("a"), row("c"), row("unlogged")],
 )
 example(
     "crm_state_drift",
     [("drifted", GROUP, "-", None)],
-    request_archive=[(1, NOON, body(("sparse", (GROUP_FIELD, "-")), ("superseded", (GROUP_FIELD, "OLD")), ("drifted", (GROUP_FIELD, None))))],
+    request_archive=[
+        (
+            1,
+            NOON,
+            body(
+                ("sparse", (GROUP_FIELD, "-")), ("superseded", (GROUP_FIELD, "OLD")), ("drifted", (GROUP_FIELD, None))
+            ),
+        )
+    ],
     receipts=[
         receipt(1, NOON, 200, ["sparse", "superseded", "drifted"]),
         receipt(2, NOON + TICK, 202, ["superseded"]),
@@ -198,7 +221,11 @@ example(
 )
 example(
     "unpivot_attributes",
-    [(None, BARRED_FIELD, "FALSE", "string"), (None, LIMIT_FIELD, "false", "boolean"), (None, COUNT_FIELD, "-3", "integer")]
+    [
+        (None, BARRED_FIELD, "FALSE", "string"),
+        (None, LIMIT_FIELD, "false", "boolean"),
+        (None, COUNT_FIELD, "-3", "integer"),
+    ]
     + [(None, GROUP_FIELD, "", "string"), (None, "status", None, "null")],
     sync_state=[row(None, -3, "", at_limit=False)],
 )
@@ -218,10 +245,20 @@ example(
     request_archive=[
         (1, LONG_AGO, body(("a", (GROUP_FIELD, "RETRIED"), (BARRED_FIELD, 10**20)))),
         (2, NOON, body(("a", *zip(FIELD_NAMES.values(), ("TRUE", True, 2**63 - 1, "NEW"))), ("b", (GROUP_FIELD, "X")))),
-        (3, NOON, body(("b", (GROUP_FIELD, "Y")), ("b", (GROUP_FIELD, "Z"), (GROUP_FIELD, "LAST")), ("c", ("status", "")))),
+        (
+            3,
+            NOON,
+            body(("b", (GROUP_FIELD, "Y")), ("b", (GROUP_FIELD, "Z"), (GROUP_FIELD, "LAST")), ("c", ("status", ""))),
+        ),
         (4, NOON, body(("a", (GROUP_FIELD, "FAILED")))),
     ],
-    receipts=[receipt(1, LONG_AGO, 200), receipt(1, NOON + HOUR, 202), receipt(2, NOON, 200), receipt(3, NOON, 200), receipt(4, NOON + DAY, 204)],
+    receipts=[
+        receipt(1, LONG_AGO, 200),
+        receipt(1, NOON + HOUR, 202),
+        receipt(2, NOON, 200),
+        receipt(3, NOON, 200),
+        receipt(4, NOON + DAY, 204),
+    ],
 )
 example(
     "request_outcomes",
@@ -244,12 +281,18 @@ example(
     "stale_overwrites",
     [("a", NOON - HOUR, NOON, NOON + TICK)],
     receipts=[receipt(2, NOON, 200, "abc")]
-    + [receipt(1, *attempt, NOON - HOUR) for attempt in ((NOON + TICK, 202, "a"), (NOON, 200, "b"), (NOON + TICK, 500, "c"))],
+    + [
+        receipt(1, *attempt, NOON - HOUR)
+        for attempt in ((NOON + TICK, 202, "a"), (NOON, 200, "b"), (NOON + TICK, 500, "c"))
+    ],
 )
 example(
     "delivery_outages",
     [(NOON, NOON + 2 * HOUR, 2), (NOON + 3 * HOUR, None, 1)],
-    receipts=[receipt(1, NOON + hours * HOUR, status) for hours, status in ((0, 500), (0, 500), (1, None), (2, 202), (2, 500), (3, 204))],
+    receipts=[
+        receipt(1, NOON + hours * HOUR, status)
+        for hours, status in ((0, 500), (0, 500), (1, None), (2, 202), (2, 500), (3, 204))
+    ],
 )
 example(
     "audit_log_retention",
@@ -269,19 +312,30 @@ example(
 )
 example(
     "resend_waste",
-    [(NOON, 1, 1, 0, 0, 0), (NOON + HOUR, 2, 1, 0, 1, 0.5), *((NOON + hours * HOUR, 1, 0, 1, 0, 0) for hours in (2, 3))],
+    [
+        (NOON, 1, 1, 0, 0, 0),
+        (NOON + HOUR, 2, 1, 0, 1, 0.5),
+        *((NOON + hours * HOUR, 1, 0, 1, 0, 0) for hours in (2, 3)),
+    ],
     audit_log=[*SENDS, logged("b", NOON + HOUR)],
 )
 example(
     "flapping_attributes",
     [("a", AT_LIMIT, 5, 3, NOON + 12 * HOUR)],
-    audit_log=[logged("a", NOON + 3 * step * HOUR + step // 5 * TICK, at_limit=step % 2 == 1 or None) for step in range(6)]
+    audit_log=[
+        logged("a", NOON + 3 * step * HOUR + step // 5 * TICK, at_limit=step % 2 == 1 or None) for step in range(6)
+    ]
     + [logged("b", NOON + step * HOUR, bonuses=step % 2) for step in range(4)],
 )
 example(
     "missed_runs",
     [(NOON + HOUR, NOON + 3 * HOUR, 2, 2)],
-    audit_log=[logged("a", NOON - HOUR), logged("a", NOON + HOUR - TICK), logged("a", NOON + 3 * HOUR), logged("A", NOON + 4 * HOUR - TICK)],
+    audit_log=[
+        logged("a", NOON - HOUR),
+        logged("a", NOON + HOUR - TICK),
+        logged("a", NOON + 3 * HOUR),
+        logged("A", NOON + 4 * HOUR - TICK),
+    ],
 )
 example(
     "reconcile_hour_runs",
@@ -290,7 +344,9 @@ example(
         (utc("2024-03-31 03:00"), date(2024, 3, 31), 5, False, 1, 1),
         (utc("2024-03-31 22:00"), date(2024, 4, 1), 0, False, 1, 1),
     ],
-    audit_log=[logged("a", utc(at)) for at in ("2024-03-30 03:30", "2024-03-30 03:30", "2024-03-31 03:00", "2024-03-31 22:00")],
+    audit_log=[
+        logged("a", utc(at)) for at in ("2024-03-30 03:30", "2024-03-30 03:30", "2024-03-31 03:00", "2024-03-31 22:00")
+    ],
 )
 example(
     "active_grants",
@@ -316,7 +372,10 @@ example(
 )
 example(
     "bonus_count_timeline",
-    [("u", utc(f"2024-04-0{start}"), utc(f"2024-04-0{stop}"), count) for start, stop, count in ((1, 4, 1), (4, 5, 2), (5, 6, 1))],
+    [
+        ("u", utc(f"2024-04-0{start}"), utc(f"2024-04-0{stop}"), count)
+        for start, stop, count in ((1, 4, 1), (4, 5, 2), (5, 6, 1))
+    ],
     bonuses=[
         ("u", tag, f"2024-04-0{start}", f"2024-04-0{stop}", flag)
         for tag, start, stop, flag in (("a", 1, 3, 0), (None, 3, 5, 0), ("c", 2, 4, 1), ("c", 2, 6, 0), ("d", 8, 8, 0))
@@ -342,14 +401,25 @@ example(
 example(
     "review_transitions",
     [("A", "-", 2, 1, 3.5, 3.5), ("-", "A", 1, 1, 1, 1)],
-    reviews=[("u", group, None, NOON + hours * HOUR) for hours, group in ((0, "A"), (0, None), (0, "a"), (1, "A"), (2, None), (3, "A"), (8, "-"))],
+    reviews=[
+        ("u", group, None, NOON + hours * HOUR)
+        for hours, group in ((0, "A"), (0, None), (0, "a"), (1, "A"), (2, None), (3, "A"), (8, "-"))
+    ],
 )
 example(
     "review_sync_lag",
-    [("u", "a", NOON, "A", NOON, 0), ("u", "a", NOON + HOUR, "B", None, None), ("u", "a", NOON + 2 * HOUR, "-", NOON + 3 * HOUR - TICK, 3599)],
+    [
+        ("u", "a", NOON, "A", NOON, 0),
+        ("u", "a", NOON + HOUR, "B", None, None),
+        ("u", "a", NOON + 2 * HOUR, "-", NOON + 3 * HOUR - TICK, 3599),
+    ],
     user_accounts=[("u", "a"), ("u", "unlogged")],
-    reviews=[("u", group, None, NOON + hours * HOUR) for hours, group in ((-1, "A"), (0, "A"), (1, "B"), (2, None), (3, "C"))],
-    audit_log=[logged("a", NOON, group="A"), logged("a", NOON + 2 * HOUR, group="B"), logged("a", NOON + 3 * HOUR - TICK)],
+    reviews=[
+        ("u", group, None, NOON + hours * HOUR) for hours, group in ((-1, "A"), (0, "A"), (1, "B"), (2, None), (3, "C"))
+    ],
+    audit_log=[
+        logged("a", NOON, group="A"), logged("a", NOON + 2 * HOUR, group="B"), logged("a", NOON + 3 * HOUR - TICK)
+    ],
 )
 example(
     "callback_outcomes",
@@ -357,7 +427,9 @@ example(
     + [(2, "a", MIDNIGHT, MIDNIGHT, "failed"), (3, "a", MIDNIGHT, None, "unconfirmed")],
     receipts=[receipt(1, MIDNIGHT, 202, ["a", "b", "b", None]), receipt(4, MIDNIGHT, 200, "a")]
     + [receipt(number, sent_at, 202, "a") for number in (2, 3) for sent_at in (MIDNIGHT, NOON)],
-    callbacks=[(1, MIDNIGHT, False), (1, NOON, True, ["b", "A", None]), (2, MIDNIGHT, True), (2, MIDNIGHT, False), (2, NOON)]
+    callbacks=[
+        (1, MIDNIGHT, False), (1, NOON, True, ["b", "A", None]), (2, MIDNIGHT, True), (2, MIDNIGHT, False), (2, NOON)
+    ]
     + [(3, MIDNIGHT - TICK, True), (3, NOON + TICK, True), (4, NOON, False)],
 )
 example(
@@ -370,7 +442,11 @@ example(
     user_accounts=[account("a"), account("b"), account("b", "BETR_2", barred=True), account("c"), account("d")],
     known_customers=known(*"abcd"),
     sync_state=[row("a")],
-    receipts=[receipt(1, NOON - HOUR, 202, "abcdx"), receipt(1, NOON - HOUR, 200, "c"), receipt(2, NOON - HOUR + TICK, 202, "d")],
+    receipts=[
+        receipt(1, NOON - HOUR, 202, "abcdx"),
+        receipt(1, NOON - HOUR, 200, "c"),
+        receipt(2, NOON - HOUR + TICK, 202, "d"),
+    ],
 )
 
 
