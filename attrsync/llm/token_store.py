@@ -55,6 +55,7 @@ class TokenStore:
         ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
         layout = {
             "compression": "zstd",
+            "orc.compression.zstd.level": 1,
             "orc.write.format": "0.12",
             "orc.stripe.size": stripe_bytes,
             "orc.rows.between.memory.checks": index_stride,

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
+import re
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,13 +20,17 @@ from tokenizers import Tokenizer
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _MOST_REMEMBERED_BYTES = 72 << 20
 _ENTRY_OVERHEAD = 110
-_WORDS_AT_ONCE = 4096
+_WORDS_AT_ONCE = 128
 
+_SPACES = b" \t\n\r"
+# Bytes that start a character which is certainly no white space. In UTF-8, wide spaces start with C2 or E1 to E3.
+_SOLIDS = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_STARTS_WORD = re.compile(b"[%s][%s]" % (_SPACES, re.escape(_SOLIDS)))
+
+# Flags for each byte. Each kind that makes a cut possible is one bit below the kind that must follow it.
 _SPACE, _SOLID, _LETTER, _STOP = 1, 2, 4, 8
 _KINDS = np.zeros(256, np.uint8)
-_KINDS[list(b" \t\n\r")] = _SPACE
-# Bytes that start a character which is certainly no white space. In UTF-8, wide spaces start with C2 or E1 to E3.
-_KINDS[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = _SOLID
+_KINDS[list(_SPACES)], _KINDS[list(_SOLIDS)] = _SPACE, _SOLID
 _KINDS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] |= _LETTER
 _KINDS[list(b".,!#$%&*")] |= _STOP
 
@@ -71,6 +77,7 @@ class WordwiseEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.post_processor = None
         self._wordwise = _cuts_at_words(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
         self._remembered = 0
@@ -101,18 +108,28 @@ class WordwiseEncoder:
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._known.get, words))
-        unknown = [at for at, found in enumerate(ids) if found is None]
-        for first in range(0, len(unknown), _WORDS_AT_ONCE):
-            places = unknown[first : first + _WORDS_AT_ONCE]
-            encodings = self._tokenizer.encode_batch_fast([words[at].decode() for at in places], add_special_tokens=False)
-            for at, encoding in zip(places, encodings):
-                ids[at] = array("i", encoding.ids).tobytes()
+        chained, apart = [], []
+        for at in [at for at, found in enumerate(ids) if found is None]:
+            (chained if self._wordwise and _STARTS_WORD.match(words[at]) else apart).append(at)
+        chains = [chained[first : first + _WORDS_AT_ONCE] for first in range(0, len(chained), _WORDS_AT_ONCE)]
+        for places in (*chains, *([at] for at in apart)):
+            new = [words[at] for at in places]
+            encoded = self._encode_chain([word.decode() for word in new])
+            for at, found in zip(places, encoded):
+                ids[at] = found
             # Frequent words are met early, so a full memory is simply left as it is.
             if self._remembered < _MOST_REMEMBERED_BYTES:
-                self._known.update((words[at], ids[at]) for at in places)
-                self._remembered += sum(len(words[at]) + len(ids[at]) + _ENTRY_OVERHEAD for at in places)
+                self._known.update(zip(new, encoded))
+                self._remembered += sum(map(len, new + encoded)) + _ENTRY_OVERHEAD * len(new)
         return pa.array(ids, pa.large_binary())
 
+    def _encode_chain(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part. A call costs more than a word, so the parts go in as one text, which has their cuts."""
+        encoding = self._tokenizer.encode("".join(parts), add_special_tokens=False)
+        data, offsets = np.array(encoding.ids, np.int32).tobytes(), encoding.offsets
+        edges = [4 * bisect_left(offsets, (start,)) for start in accumulate(map(len, parts[:-1]))]
+        return [data[start:stop] for start, stop in pairwise([0, *edges, len(data)])]
+
 
 def _cuts_at_words(definition: dict) -> bool:
     """Whether the tokenizer splits by a known word pattern, and nothing before that looks across words."""
