@@ -2,12 +2,13 @@
 
 After Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018). A run puts all sets into one
 bucket and splits it recursively: each bucket samples a few coordinates of the min-hash embedding, and sets that share
-a token there form a child bucket. A bucket is compared by brute force on sketches once it is small, or so tight
-that splitting would not lower its number of pairs. Independent runs, made side by side, bring the recall to its
-target. Buckets are split by shuffles until they fit into a task, and within that task from there on.
+a token there form a child bucket. A bucket is compared by brute force once it is small, or so tight that splitting
+would not lower its number of pairs. Independent runs, made side by side, bring the recall to its target. Buckets are
+split by shuffles until they fit into a task, and within that task from there on.
 
 Pairs are never listed. The runs return only enough links to connect the sets that they found alike, and each
-cluster is then checked on the full sets, in tiles, which return link counts and spanning links.
+cluster is then checked on the full sets, in tiles, which return link counts and spanning links. Copies are compared
+once, and in a huge cluster so are sets that differ only in shingles that nobody else has.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -23,11 +23,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from attrsync.llm.batches import map_groups, map_rows
+from attrsync.llm.batches import map_groups, map_rows, replace_columns
 from attrsync.llm.expressions import whole_row
 from attrsync.llm.shingles import COORDINATES, embedding, overlaps, shingle_set
 from attrsync.operators.components import connected_components
 from attrsync.operators.joins import lookup
+from attrsync.operators.rowsets import pool
 from attrsync.sources.scratch import materialize
 
 _TIGHTNESS_PROBES = 32
@@ -41,7 +42,8 @@ class ChosenPathJoin:
 
     No link is false, and a pair right at the threshold is found with a chance of ``recall`` or more. The other
     settings only shape the work: ``leaf_size`` sets are compared by brute force, ``task_size`` sketches fit into a
-    task, and a side of an exact tile holds about ``tile_sets`` sets or ``tile_shingles`` shingles.
+    task, and a side of an exact tile holds about ``tile_sets`` sets or ``tile_shingles`` shingles. A cluster of
+    more than ``huge_blocks`` such sides is huge.
     """
 
     threshold: float = 0.8
@@ -51,6 +53,7 @@ class ChosenPathJoin:
     task_size: int = 4096
     tile_sets: int = 512
     tile_shingles: int = 400_000
+    huge_blocks: int = 8
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.shingle_words > 0):
@@ -96,7 +99,7 @@ class ChosenPathJoin:
         distinct = embedded.dropna(subset="node").groupBy("digest").agg(first, F.count("*").alias("copies"))
         sets = materialize(distinct.select("digest", "copies", "first.*"))
 
-        attached = connected_components(self._candidate_links(sets), "one", "other")
+        attached = connected_components(self._candidate_links(sets), "least", "node")
         clusters = attached.union(attached.select("root", "root").distinct())
         checked = materialize(self._check(sets.select(*_SET, "size", "copies").join(clusters, "node"), texts))
         roots = connected_components(checked, "node", "linked_to")
@@ -138,24 +141,25 @@ class ChosenPathJoin:
         paths = tokens.select("node", F.xxhash64("pos", "col").alias("path"))
         shared = paths.groupBy("path").count().where("count > 1")
         members = lookup(paths, shared, ["path"], "inner").join(sets.select("node", "sketch"), "node")
-        finished = []
+        fitting, links = [], []
         while True:
             members = materialize(members)
-            finished.append(members.where(F.col("count") <= self.task_size))
+            fitting.append(members.where(F.col("count") <= self.task_size).select("path", "node", "sketch"))
             large = members.where(F.col("count") > self.task_size)
             if large.isEmpty():
                 break
             tight = (_mean_similarity() * self.branching >= 1).alias("tight")
-            judged = materialize(lookup(large, large.groupBy("path").agg(tight), ["path"], "inner"))
-            finished.append(judged.where("tight").drop("tight"))
+            verdicts = large.groupBy("path").agg(tight, F.min("node").alias("least"))
+            judged = materialize(lookup(large, verdicts, ["path"], "inner"))
+            # Sketches would hardly thin out a tight bucket, so its brute force is left to the exact check.
+            links.append(judged.where("tight").select("least", "node"))
             children = judged.where("NOT tight").select("node", F.explode(self._child_paths()).alias("path"), "sketch")
             members = lookup(children, children.groupBy("path").count().where("count > 1"), ["path"], "inner")
-        blocks = F.when(F.col("count") <= self.task_size, 1).otherwise(F.ceil(2 * F.col("count") / self.task_size))
-        tiles = _tiles(reduce(DataFrame.unionByName, finished), "path", blocks, "node", "sketch")
+        buckets = pool(fitting).repartition("path").sortWithinPartitions("path", "node")
         least_agreement = self.least_agreement
 
         def search_bucket(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-            _, nodes, sketches = zip(*rows)
+            nodes, sketches = zip(*rows)
             matrix = np.frombuffer(b"".join(sketches), "<u2").reshape(len(nodes), COORDINATES)
 
             def close(one: int, others: np.ndarray) -> np.ndarray:
@@ -164,7 +168,7 @@ class ChosenPathJoin:
             leaves = self._leaves(matrix, np.arange(len(nodes)), [key[0] % (1 << 63)])
             return {(nodes[root], nodes[at]) for leaf in leaves for root, at in _spanning_links(leaf, close)}
 
-        return map_groups(tiles, 3, search_bucket, "one long, other long")
+        return pool([*links, map_groups(buckets, 1, search_bucket, "least long, node long")])
 
     def _child_paths(self) -> Column:
         """A set's child buckets. The bucket's path seeds the choice of coordinates, so all its sets choose alike."""
@@ -183,20 +187,65 @@ class ChosenPathJoin:
                 yield from self._leaves(sketches, bucket[tokens == token], [*path, coordinate, token])
 
     def _check(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """Compare the full sets of each cluster. One row per linked set and tile."""
-        needed = F.greatest(F.count("*") / self.tile_sets, F.sum("size") / self.tile_shingles)
-        blocks = members.groupBy("root").agg(F.least(F.ceil(needed), F.count("*")).alias("blocks"))
-        placed = lookup(members, blocks, ["root"], "inner").join(texts, _SET)
-        tiles = _tiles(placed, "root", F.col("blocks"), *_SET, "copies", "text")
-        return map_groups(tiles, 3, self._check_tile, "node long, version int, links long, linked_to long")
+        """Compare the full sets of each cluster. A linked set gets rows whose ``links`` add up to its count."""
+        members = materialize(self._with_blocks(members, F.col("size")))
+        fetched = members.join(texts, _SET).dropDuplicates(_SET)
+        sets = replace_columns(fetched, ["text"], self._shingle, "shingles array<long>")
+        is_huge = F.col("blocks") > self.huge_blocks
+        if members.where(is_huge).isEmpty():
+            return self._check_in_tiles(sets)
+        sets = materialize(sets)
+        return pool([self._check_in_tiles(sets.where(~is_huge)), self._check_by_kind(sets.where(is_huge))])
+
+    def _shingle(self, text: bytes | None) -> tuple[np.ndarray]:
+        return (shingle_set(text, self.shingle_words).view(np.int64),)
+
+    def _with_blocks(self, sets: DataFrame, shingles: Column) -> DataFrame:
+        """Add the number of ``blocks`` into which each set's cluster must be dealt."""
+        needed = F.ceil(F.greatest(F.count("*") / self.tile_sets, F.sum(shingles) / self.tile_shingles))
+        return lookup(sets, sets.groupBy("root").agg(F.least(needed, F.count("*")).alias("blocks")), ["root"], "inner")
+
+    def _check_by_kind(self, sets: DataFrame) -> DataFrame:
+        """The same check on one set of each kind, such as a page that varies only in a date or a serial number.
+
+        Shingles that only one set of the cluster has matter by their number alone. Sets that have the same others
+        and the same size are therefore linked to the same sets, and either all or none of them to each other.
+        """
+        shingles = sets.select("root", *_SET, F.explode("shingles").alias("shingle")).groupBy("root", "shingle")
+        unique = shingles.agg(F.count("*").alias("sets"), *(F.min(name).alias(name) for name in _SET)).where("sets = 1")
+        own = sets.join(unique.groupBy(*_SET).agg(F.collect_list("shingle").alias("own")), _SET, "left")
+        reduced = own.withColumn("shingles", F.coalesce(F.array_except("shingles", "own"), "shingles")).drop("own")
+        reduced = materialize(reduced.withColumn("kind", F.xxhash64("size", "shingles")))
+
+        first = F.min(F.struct(*_SET, "size", "shingles")).alias("first")
+        kinds = reduced.groupBy("root", "kind").agg(first, F.sum("copies").alias("copies"))
+        kinds = materialize(kinds.select("root", "kind", "copies", "first.*"))
+        between = materialize(self._check_in_tiles(self._with_blocks(kinds, F.size("shingles"))))
+        outward = between.groupBy(*_SET).agg(F.sum("links").alias("outward"))
+        totals = kinds.join(outward, _SET, "left").selectExpr(
+            "root", "kind", "node AS first", "copies AS kin", "outward"
+        )
+
+        alike = F.size("shingles") / (2 * F.col("size") - F.size("shingles")) >= self.threshold
+        links = F.zeroifnull("outward") + F.when(alike, F.col("kin") - F.col("copies")).otherwise(0)
+        counted = lookup(reduced, totals, ["root", "kind"]).withColumns({"links": links, "linked_to": F.col("first")})
+        return pool([counted.where("links > 0").select(*between.columns), between.withColumn("links", F.lit(0))])
+
+    def _check_in_tiles(self, sets: DataFrame) -> DataFrame:
+        """Deal each cluster into its blocks, and bring each pair of blocks together in some task."""
+        dealt = sets.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+        paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        tile = ["root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+        tiled = paired.select(*tile, "block", *_SET, "copies", "size", "shingles").repartition("root", "low", "high")
+        ordered = tiled.sortWithinPartitions("root", "low", "high", "block", "node")
+        return map_groups(ordered, 3, self._check_tile, "node long, version int, links long, linked_to long")
 
     def _check_tile(self, key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-        _, low, high = key
-        members = {tuple(name): shingle_set(text, self.shingle_words) for *name, text in rows}
-        blocks, nodes, versions, copies = map(np.array, zip(*members))
-        sets, border = list(members.values()), np.count_nonzero(blocks == low)
+        (_, low, high), (*numbers, sets) = key, zip(*rows)
+        blocks, nodes, versions, copies, sizes = map(np.array, numbers)
+        border = np.count_nonzero(blocks == low)
         left, right = slice(0, border), slice(0 if low == high else border, None)
-        sizes, shared = np.array([len(one) for one in sets]), overlaps(sets, left, right)
+        shared = overlaps(sets, left, right)
         linked = np.zeros((len(sets), len(sets)), bool)
         linked[left, right] = shared / (sizes[left, None] + sizes[right] - shared) >= self.threshold
         linked |= linked.T
@@ -227,20 +276,6 @@ def _mean_agreement(sketches: np.ndarray) -> float:
     return (sketches[1:] == sketches[:-1]).mean()
 
 
-def _tiles(rows: DataFrame, group: str, blocks: Column, *columns: str) -> DataFrame:
-    """Deal each group into ``blocks`` blocks, and gather each pair of blocks as one run of rows in some task.
-
-    The result holds ``group``, the two blocks of the tile, the row's own block and ``columns``.
-    """
-    dealt = rows.select(
-        group, *columns, F.pmod(F.xxhash64("node"), blocks).alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1))
-    )
-    tiled = dealt.select(
-        group, F.least("block", "col").alias("low"), F.greatest("block", "col").alias("high"), "block", *columns
-    )
-    return tiled.repartition(group, "low", "high").sortWithinPartitions(group, "low", "high", "block", "node")
-
-
 def _spanning_links(members: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
     """Pair each member with the first of its connected group. Members once reached are not compared again."""
     while len(members) > 1:

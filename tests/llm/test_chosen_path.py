@@ -38,14 +38,15 @@ def counting(start, stop, name="w"):
     return " ".join(f"{name}{number}" for number in range(start, stop))
 
 
-@pytest.mark.parametrize("join", [ChosenPathJoin(), ChosenPathJoin(leaf_size=4, task_size=40, tile_sets=16)])
-def test_groups_chains_and_common_passages_match_brute_force(spark, join):
+@pytest.mark.parametrize("limits", [{}, {"leaf_size": 4, "task_size": 40, "tile_sets": 8, "huge_blocks": 2}])
+def test_groups_chains_and_common_passages_match_brute_force(spark, limits):
     base, passage = prose(200, "base"), prose(40, "passage")
     texts = [*ODD_TEXTS, *[base] * 30, *(edited(base, seed % 6, seed) for seed in range(90))]
     texts += [f"{passage} {prose(seed % 60 + 1, seed)}" for seed in range(150)]
     texts += [counting(8 * step, 8 * step + 100) for step in range(12)]
+    texts += [f"{base} {counting(0, 1 + serial % 3 * 20, f's{serial // 2}x')}" for serial in range(60)] * 2
     texts += [prose(20_000, "long"), edited(prose(20_000, "long"), 100, 0)]
-    assert bag(join.classes(documents(spark, texts))) == bag(brute_force(texts))
+    assert bag(ChosenPathJoin(**limits).classes(documents(spark, texts))) == bag(brute_force(texts))
 
 
 def test_pairs_at_the_threshold_are_found_and_those_just_below_are_not(spark):
