@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,9 @@ from attrsync.sync.run import resend
 _TOO_MANY_REQUESTS = 429
 
 
-def _delivery(workspace: Workspace, endpoint: StandInEndpoint, run_time: datetime) -> Delivery:
-    return Delivery(Connection.to_stand_in(endpoint), workspace.table("receipts", RECEIPT_SCHEMA), run_time)
+def _delivery(workspace: Workspace, endpoint: StandInEndpoint, run_time: datetime, lanes: int = 0) -> Delivery:
+    connection = replace(Connection.to_stand_in(endpoint), lanes=lanes or None)
+    return Delivery(connection, workspace.table("receipts", RECEIPT_SCHEMA), run_time)
 
 
 def _throttle_every_other(request: Request) -> int:
@@ -52,13 +54,16 @@ def _refuse_misspelled_flags(request: Request) -> int:
 
 
 def deliver_requests(
-    spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, work_dir: str | None = None
+    spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, lanes: int = 0, work_dir: str | None = None
 ) -> DataFrame:
-    """Post the change set to a stand-in that gives every kind of answer; return each receipt beside what arrived."""
+    """Post the change set to a stand-in that gives every kind of answer; return each receipt beside what arrived.
+
+    With a number of ``lanes``, the requests go out in waves, as they do to a real CRM, but without the pause.
+    """
     workspace = Workspace(spark, data, work_dir)
     answers = in_turn(200, 201, 202, 429, None, 500)
     endpoint = StandInEndpoint(answers).keeping_requests(spark, f"{workspace.folder}/received")
-    receipts = _delivery(workspace, endpoint, as_of).post(Payload.of(workspace.changes(as_of)).requests())
+    receipts = _delivery(workspace, endpoint, as_of, lanes).post(Payload.of(workspace.changes(as_of)).requests())
     arrived = body_summaries(endpoint.received(spark).select("batch_id", "body")).distinct()
     return lookup(receipts, arrived, ["batch_id"]).select(*arrived.columns, "status_code", "outcome")
 

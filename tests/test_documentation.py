@@ -16,6 +16,7 @@ def test_the_job_list_names_every_job_with_its_settings():
 
 
 def test_the_example_settings_are_valid():
-    example = re.search(r"```toml\n(.*?)```", (ROOT / "README.md").read_text(encoding="utf-8"), re.DOTALL)[1]
+    examples = re.findall(r"```toml\n(.*?)```", (ROOT / "README.md").read_text(encoding="utf-8"), re.DOTALL)
     # The key is made up for the test.
-    assert SyncSettings.from_toml(example, {"CRM_API_KEY": "not-a-real-key"}).connection.pause_seconds == 2
+    settings = [SyncSettings.from_toml(example, {"CRM_API_KEY": "not-a-real-key"}) for example in examples]
+    assert [one.connection.pause_seconds for one in settings] == [2, 2]

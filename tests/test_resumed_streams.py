@@ -42,6 +42,9 @@ def resumed_result(spark, job, layout, whole, folder):
 def results(request, spark, awkward_data, tmp_path_factory):
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     cases = [(case["job"], case["layout"]) for case in selected]
+    # Every partition of every stream opens a state store of its own.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
     threads = ThreadPoolExecutor(8)
     yield {
         case: threads.submit(resumed_result, spark, *case, awkward_data, tmp_path_factory.mktemp("stream"))
