@@ -77,7 +77,7 @@ class GeneticPacker:
     islands: int = 3
     population: int = 4
     epochs: int = 3
-    generations: int = 12
+    generations: int = 30
     seed: int = 0
 
     def place(self, pieces: DataFrame) -> DataFrame:
