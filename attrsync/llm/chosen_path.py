@@ -6,9 +6,10 @@ a token there form a child bucket. A bucket is compared by brute force once it i
 would not lower its number of pairs. Independent runs, made side by side, bring the recall to its target. Buckets are
 split by shuffles until they fit into a task, and within that task from there on.
 
-Pairs are never listed. The runs return only enough links to connect the sets that they found alike, and each
-cluster is then checked on the full sets, in tiles, which return link counts and spanning links. Copies are compared
-once, and in a huge cluster so are sets that differ only in shingles that nobody else has.
+Pairs are never listed. The sets of a leaf whose sketches are close form a *cluster*, named by its least set, so the
+runs mostly find the same clusters again. Each cluster is then checked on the full sets, in tiles, which return link
+counts and spanning links; a pair counts in the first cluster that holds it. Copies are compared once, and in a huge
+cluster so are sets that differ only in shingles that nobody else has.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from attrsync.sources.scratch import materialize
 _TIGHTNESS_PROBES = 32
 # A set is named by the least document that has it, and by that text's hash in case the id is not unique.
 _SET = ["node", "version"]
+_MEMBER = ["cluster", *_SET]
+_LINKS = "cluster long, node long, version int, links long, linked_to long"
 
 
 @dataclass(frozen=True)
@@ -99,9 +102,10 @@ class ChosenPathJoin:
         distinct = embedded.dropna(subset="node").groupBy("digest").agg(first, F.count("*").alias("copies"))
         sets = materialize(distinct.select("digest", "copies", "first.*"))
 
-        attached = connected_components(self._candidate_links(sets), "least", "node")
-        clusters = attached.union(attached.select("root", "root").distinct())
-        checked = materialize(self._check(sets.select(*_SET, "size", "copies").join(clusters, "node"), texts))
+        found = self._clusters(sets).groupBy("node").agg(F.collect_set("cluster").alias("clusters"))
+        members = sets.join(found, "node").withColumn("cluster", F.explode("clusters"))
+        earlier = F.sort_array(F.filter("clusters", lambda other: other < F.col("cluster"))).alias("earlier")
+        checked = materialize(self._check(members.select("cluster", *_SET, "size", "copies", earlier), texts))
         roots = connected_components(checked, "node", "linked_to")
         links = checked.groupBy(*_SET).agg(F.sum("links").alias("links"))
         verdicts = sets.join(roots, "node", "left").join(links, _SET, "left")
@@ -134,14 +138,14 @@ class ChosenPathJoin:
             roots, sketch = tokens[:first_splits].view(np.int64), tokens.astype("<u2").tobytes()
             yield node, version, xxh3_128_digest(shingles), len(shingles), roots, sketch
 
-    def _candidate_links(self, sets: DataFrame) -> DataFrame:
-        """Links that connect all sets which meet in a leaf and have close sketches."""
+    def _clusters(self, sets: DataFrame) -> DataFrame:
+        """``cluster`` and ``node`` for every time that a set meets others with close sketches in a leaf."""
         # Most sets are alone after the first split, so that one is made before the sketches are attached.
         tokens = sets.select("node", F.posexplode("roots"))
         paths = tokens.select("node", F.xxhash64("pos", "col").alias("path"))
         shared = paths.groupBy("path").count().where("count > 1")
         members = lookup(paths, shared, ["path"], "inner").join(sets.select("node", "sketch"), "node")
-        fitting, links = [], []
+        fitting, clusters = [], []
         while True:
             members = materialize(members)
             fitting.append(members.where(F.col("count") <= self.task_size).select("path", "node", "sketch"))
@@ -149,10 +153,10 @@ class ChosenPathJoin:
             if large.isEmpty():
                 break
             tight = (_mean_similarity() * self.branching >= 1).alias("tight")
-            verdicts = large.groupBy("path").agg(tight, F.min("node").alias("least"))
+            verdicts = large.groupBy("path").agg(tight, F.min("node").alias("cluster"))
             judged = materialize(lookup(large, verdicts, ["path"], "inner"))
             # Sketches would hardly thin out a tight bucket, so its brute force is left to the exact check.
-            links.append(judged.where("tight").select("least", "node"))
+            clusters.append(judged.where("tight").select("cluster", "node"))
             children = judged.where("NOT tight").select("node", F.explode(self._child_paths()).alias("path"), "sketch")
             members = lookup(children, children.groupBy("path").count().where("count > 1"), ["path"], "inner")
         buckets = pool(fitting).repartition("path").sortWithinPartitions("path", "node")
@@ -166,9 +170,10 @@ class ChosenPathJoin:
                 return (matrix[others] == matrix[one]).sum(axis=1) >= least_agreement
 
             leaves = self._leaves(matrix, np.arange(len(nodes)), [key[0] % (1 << 63)])
-            return {(nodes[root], nodes[at]) for leaf in leaves for root, at in _spanning_links(leaf, close)}
+            links = (link for leaf in leaves for link in _spanning_links(leaf, close))
+            return {(nodes[least], nodes[at]) for least, other in links for at in (least, other)}
 
-        return pool([*links, map_groups(buckets, 1, search_bucket, "least long, node long")])
+        return pool([*clusters, map_groups(buckets, 1, search_bucket, "cluster long, node long")])
 
     def _child_paths(self) -> Column:
         """A set's child buckets. The bucket's path seeds the choice of coordinates, so all its sets choose alike."""
@@ -189,7 +194,7 @@ class ChosenPathJoin:
     def _check(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Compare the full sets of each cluster. A linked set gets rows whose ``links`` add up to its count."""
         members = materialize(self._with_blocks(members, F.col("size")))
-        fetched = members.join(texts, _SET).dropDuplicates(_SET)
+        fetched = members.join(texts, _SET).dropDuplicates(_MEMBER)
         sets = replace_columns(fetched, ["text"], self._shingle, "shingles array<long>")
         is_huge = F.col("blocks") > self.huge_blocks
         if members.where(is_huge).isEmpty():
@@ -203,7 +208,8 @@ class ChosenPathJoin:
     def _with_blocks(self, sets: DataFrame, shingles: Column) -> DataFrame:
         """Add the number of ``blocks`` into which each set's cluster must be dealt."""
         needed = F.ceil(F.greatest(F.count("*") / self.tile_sets, F.sum(shingles) / self.tile_shingles))
-        return lookup(sets, sets.groupBy("root").agg(F.least(needed, F.count("*")).alias("blocks")), ["root"], "inner")
+        blocks = sets.groupBy("cluster").agg(F.least(needed, F.count("*")).alias("blocks"))
+        return lookup(sets, blocks, ["cluster"], "inner")
 
     def _check_by_kind(self, sets: DataFrame) -> DataFrame:
         """The same check on one set of each kind, such as a page that varies only in a date or a serial number.
@@ -211,49 +217,48 @@ class ChosenPathJoin:
         Shingles that only one set of the cluster has matter by their number alone. Sets that have the same others
         and the same size are therefore linked to the same sets, and either all or none of them to each other.
         """
-        shingles = sets.select("root", *_SET, F.explode("shingles").alias("shingle")).groupBy("root", "shingle")
+        shingles = sets.select(*_MEMBER, F.explode("shingles").alias("shingle")).groupBy("cluster", "shingle")
         unique = shingles.agg(F.count("*").alias("sets"), *(F.min(name).alias(name) for name in _SET)).where("sets = 1")
-        own = sets.join(unique.groupBy(*_SET).agg(F.collect_list("shingle").alias("own")), _SET, "left")
+        own = sets.join(unique.groupBy(*_MEMBER).agg(F.collect_list("shingle").alias("own")), _MEMBER, "left")
         reduced = own.withColumn("shingles", F.coalesce(F.array_except("shingles", "own"), "shingles")).drop("own")
-        reduced = materialize(reduced.withColumn("kind", F.xxhash64("size", "shingles")))
+        reduced = materialize(reduced.withColumn("kind", F.xxhash64("size", "shingles", "earlier")))
 
-        first = F.min(F.struct(*_SET, "size", "shingles")).alias("first")
-        kinds = reduced.groupBy("root", "kind").agg(first, F.sum("copies").alias("copies"))
-        kinds = materialize(kinds.select("root", "kind", "copies", "first.*"))
+        first = F.min(F.struct(*_SET, "size", "shingles", "earlier")).alias("first")
+        kinds = reduced.groupBy("cluster", "kind").agg(first, F.sum("copies").alias("copies"))
+        kinds = materialize(kinds.select("cluster", "kind", "copies", "first.*"))
         between = materialize(self._check_in_tiles(self._with_blocks(kinds, F.size("shingles"))))
-        outward = between.groupBy(*_SET).agg(F.sum("links").alias("outward"))
-        totals = kinds.join(outward, _SET, "left").selectExpr(
-            "root", "kind", "node AS first", "copies AS kin", "outward"
-        )
+        totals = kinds.join(between.groupBy(*_MEMBER).agg(F.sum("links").alias("outward")), _MEMBER, "left")
+        totals = totals.selectExpr("cluster", "kind", "node AS linked_to", "copies AS kin", "outward")
 
         alike = F.size("shingles") / (2 * F.col("size") - F.size("shingles")) >= self.threshold
-        links = F.zeroifnull("outward") + F.when(alike, F.col("kin") - F.col("copies")).otherwise(0)
-        counted = lookup(reduced, totals, ["root", "kind"]).withColumns({"links": links, "linked_to": F.col("first")})
+        inward = F.when(alike & (F.size("earlier") == 0), F.col("kin") - F.col("copies")).otherwise(0)
+        counted = lookup(reduced, totals, ["cluster", "kind"]).withColumn("links", inward + F.zeroifnull("outward"))
         return pool([counted.where("links > 0").select(*between.columns), between.withColumn("links", F.lit(0))])
 
     def _check_in_tiles(self, sets: DataFrame) -> DataFrame:
         """Deal each cluster into its blocks, and bring each pair of blocks together in some task."""
         dealt = sets.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
         paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        tile = ["root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-        tiled = paired.select(*tile, "block", *_SET, "copies", "size", "shingles").repartition("root", "low", "high")
-        ordered = tiled.sortWithinPartitions("root", "low", "high", "block", "node")
-        return map_groups(ordered, 3, self._check_tile, "node long, version int, links long, linked_to long")
+        tile = ["cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+        tiled = paired.select(*tile, "block", *_SET, "copies", "size", "shingles", "earlier")
+        ordered = tiled.repartition("cluster", "low", "high").sortWithinPartitions(*tiled.columns[:5])
+        return map_groups(ordered, 3, self._check_tile, _LINKS)
 
     def _check_tile(self, key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-        (_, low, high), (*numbers, sets) = key, zip(*rows)
+        (cluster, low, high), (*numbers, sets, earlier) = key, zip(*rows)
         blocks, nodes, versions, copies, sizes = map(np.array, numbers)
         border = np.count_nonzero(blocks == low)
         left, right = slice(0, border), slice(0 if low == high else border, None)
         shared = overlaps(sets, left, right)
+        similar = shared / (sizes[left, None] + sizes[right] - shared) >= self.threshold
         linked = np.zeros((len(sets), len(sets)), bool)
-        linked[left, right] = shared / (sizes[left, None] + sizes[right] - shared) >= self.threshold
+        linked[left, right] = similar & (overlaps(earlier, left, right) == 0)
         linked |= linked.T
         np.fill_diagonal(linked, False)
         links = linked @ copies
         found = np.flatnonzero(links)
         roots = {at: root for root, at in _spanning_links(found, lambda one, others: linked[one, others])}
-        return ((nodes[at], versions[at], links[at], nodes[roots.get(at, at)]) for at in found)
+        return ((cluster, nodes[at], versions[at], links[at], nodes[roots.get(at, at)]) for at in found)
 
 
 def _token(coordinate: Column) -> Column:

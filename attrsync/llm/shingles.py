@@ -33,18 +33,20 @@ def embedding(shingles: np.ndarray) -> np.ndarray:
 
 
 def overlaps(sets: Sequence[np.ndarray], rows: slice, columns: slice) -> np.ndarray:
-    """The number of shingles that each of ``sets[rows]`` shares with each of ``sets[columns]``, itself aside.
+    """The number of elements that each of ``sets[rows]`` shares with each of ``sets[columns]``, itself aside.
 
-    Only shingles that occur twice take part, a band of them at a time, as a product of incidence matrices.
+    Only elements that occur twice take part, a band of them at a time, as a product of incidence matrices.
     """
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)
     repeats = shingles[order[1:]] == shingles[order[:-1]]
+    counts = np.zeros((len(sets[rows]), len(sets[columns])), np.float64)
+    if not repeats.any():
+        return counts
     follows = np.append(False, repeats)
     shared = follows | np.append(repeats, False)
     owners = np.repeat(np.arange(len(sets), dtype=np.int32), [len(one) for one in sets])[order[shared]]
     numbers = np.cumsum(~follows[shared]) - 1
-    counts = np.zeros((len(sets[rows]), len(sets[columns])), np.float64)
     edges = np.flatnonzero(np.diff(numbers // _AT_ONCE, prepend=-1)).tolist()
     for start, stop in zip(edges, [*edges[1:], len(numbers)]):
         incidence = np.zeros((len(sets), numbers[stop - 1] % _AT_ONCE + 1), np.float32)
