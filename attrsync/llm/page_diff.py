@@ -26,7 +26,7 @@ from attrsync.llm.page_lines import HEADINGS, Line, page_lines, totals
 # A line that the markup calls part of the article goes only if at least so many partners all have it.
 _UNANIMOUS_PARTNERS = 3
 # The least share of a page's remaining prose that an unmarked article holds.
-_SHARE_NEAR_TITLE, _SHARE_WITHOUT_TITLE = 0.2, 0.6
+_SHARE_NEAR_TITLE, _SHARE_WITHOUT_TITLE = 0.2, 0.5
 
 
 @dataclass(slots=True)
@@ -152,6 +152,8 @@ def _main_lines(lines: Sequence[Line], shared: set[Line]) -> list[Line]:
     seed, share = (earlier[-1].block, _SHARE_NEAR_TITLE) if earlier else (densest, _SHARE_WITHOUT_TITLE)
     enough = share * by_parent.total()
     article = next(element for element in seed.ancestry() if held(element) >= enough)
+    while article.tag == "section" and article.parent.tag != "body":
+        article = article.parent
     return [line for line in left if article.holds(line)]
 
 

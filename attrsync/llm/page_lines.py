@@ -41,10 +41,12 @@ _ENDED_BY = {
 }
 # Words in a class, id or role that name furniture; that name an article; and that start a name for a mere state.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog aside banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies dialog disqus foot footer gdpr header masthead "
-    "menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb "
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
+    "discussion disqus feedback foot footer gdpr header login masthead menu menubar modal nav navbar navigation "
+    "newsletter notice pager pagination paywall popup promo rail recommended related replies reply respond "
+    "responses share sharing side sidebar signup social sponsor sponsored subscribe teaser teasers toolbar topbar "
+    "widget".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _STATE_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
@@ -190,20 +192,28 @@ def _wrappers(elements: Sequence[Element], lines: Sequence[Line]) -> set[Element
     """The elements that evidently hold the article, whatever their tag or name says, such as a page-wide form."""
     chars, titles = totals(lines, lambda line: len(line.text)), totals(lines, lambda line: line.block.tag == "h1")
     paragraphs = totals(lines, lambda line: line.block.tag == "p" and not line.mostly_links)
-    found, page_chars = set(), chars(elements[0])
+    found, page = set(), elements[0]
+
+    def holds_the_prose(element: Element) -> bool:
+        has_the_title = 0 < titles(element) == titles(page) and not _is_header(element)
+        bulky = chars(element) > (0.5 if titles(element) else 0.95) * chars(page)
+        return paragraphs(element) > 1 and (has_the_title or bulky)
+
     for element in reversed(elements):
         declared = element.tag in ("main", "body") or (element.tag == "article" and titles(element))
-        bulky = element.furniture and chars(element) > (0.5 if titles(element) else 0.95) * page_chars
-        if element in found or declared or (bulky and paragraphs(element) > 1):
+        if element in found or declared or (element.furniture and holds_the_prose(element)):
             found.update((element, element.parent))
     return found
 
 
+def _is_header(element: Element) -> bool:
+    return element.tag == "header" or not element.names.isdisjoint(("header", "masthead", "banner"))
+
+
 def _is_article_header(element: Element) -> bool:
     """Whether the only furniture around an element is the header of an article, as opposed to that of the site."""
     around = list(islice(element.ancestry(), _DEEPEST_NESTING))
-    furniture = [one for one in around if one.furniture]
-    headers_only = all(one.tag == "header" or one.names & _FURNITURE_WORDS == {"header"} for one in furniture)
+    headers_only = all(_is_header(one) for one in around if one.furniture)
     named = (one.tag in ("article", "main") or one.names & _ARTICLE_WORDS for one in around if one.tag != "body")
     return headers_only and any(named)
 

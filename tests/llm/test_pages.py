@@ -35,6 +35,8 @@ ALONE = {
     "<div><p>A reader's own long opinion on it.</div>": STORY,
     f"<div><h1>Site</h1></div><div>{BODY}</div>": STORY,
     f"<form><nav>Menu</nav>{BODY[14:]}</form>": STORY.removeprefix("Title\n"),
+    f"<div class='left-side'>{BODY}</div><div class='right-side'>{'<p>Elsewhere.' * 20}</div>": STORY,
+    f"<main><section>{BODY}</section><section><p>More.</section></main><div>Imprint</div>": f"{STORY}\nMore.",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000 + "&#" + "1" * 5000: "deep\ufffd",
 }
 
