@@ -34,14 +34,4 @@ FROM_DATABASE = "database"
 IN_DOUBT = "in_doubt"
 
 # Columns that the tables of a sync add to its records, so no attribute can have their names.
-STORE_COLUMNS = (
-    STATUS,
-    SYNCED_AS_OF,
-    UPDATE_TIME,
-    IN_DOUBT,
-    "reason",
-    "conflicting",
-    "batch_id",
-    "batch_size",
-    "position",
-)
+STORE_COLUMNS = (SYNCED_AS_OF, UPDATE_TIME, IN_DOUBT, "reason", "conflicting")

@@ -77,7 +77,9 @@ class Payload:
         """Every column of ``rows``. ``unique_wallets`` promises one row per non-null wallet and saves two shuffles."""
         fields = _fields(rows.schema, request_format, key)
         if unique_wallets:
-            return cls(rows, _json_list(*(field.entry(F.col(field.column)) for field in fields)), request_format, key)
+            entries = (field.entry(F.col("_values")[field.column]) for field in fields)
+            packed = rows.select(key, F.struct(*attributes_of(rows, key)).alias("_values"))
+            return cls(packed, _json_list(*entries), request_format, key)
         return cls(_gather(rows, key), _gathered_attributes(fields), request_format, key)
 
     def requests(self, **totals: Column) -> DataFrame:

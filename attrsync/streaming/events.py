@@ -12,7 +12,7 @@ from attrsync.operators.joins import matching
 from attrsync.operators.rowsets import first_per_key, pool, tag_origin
 from attrsync.plans.changes import per_attribute
 from attrsync.sources.scratch import materialize
-from attrsync.sources.tables import Table
+from attrsync.sources.tables import MergedTable, Table
 from attrsync.streaming.sinks import KeyedTable, LiveTable, compact
 
 
@@ -24,7 +24,7 @@ def live_change_events(snapshots: DataFrame, folder: str) -> LiveTable:
     """
     spark = snapshots.sparkSession
     history = Table(spark, f"{folder}/observations", snapshots.schema)
-    latest = KeyedTable(spark, f"{folder}/latest", snapshots.schema, [WALLET])
+    latest = MergedTable(spark, f"{folder}/latest", snapshots.schema, WALLET)
     events = KeyedTable(spark, f"{folder}/events", _events(history.read()).schema, [WALLET, "as_of", "attribute"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -40,8 +40,7 @@ def live_change_events(snapshots: DataFrame, folder: str) -> LiveTable:
             wanted = pool([wanted, _events(_observations(matching(history.read(), late, [WALLET]))).where(affected)])
         events.revise(stored, wanted, batch_id)
         # Written last: if the batch is repeated after this, all its rows count as late, which gives the same events.
-        newest = first_per_key(known, [WALLET], [*newest_first("as_of"), *nulls_last(*ATTRIBUTES)])
-        latest.upsert(newest, batch_id)
+        latest.merge(first_per_key(known, [WALLET], [*newest_first("as_of"), *nulls_last(*ATTRIBUTES)]))
         compact(history, DataFrame.distinct)
 
     return LiveTable(snapshots, folder, update, events.read)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
@@ -50,8 +51,9 @@ def live_sync(spark: SparkSession, settings: SyncSettings, landing: str, files_p
             SyncRun(spark, settings, as_of, partial_snapshot=True).execute(snapshot)
         if late:
             until = max(filter(None, (store.last_finished_run(), started)))
-            touched = batch.where(F.col("as_of") <= instant(late[-1])).dropna(subset=keys).select(*keys)
-            history = matching(landed(spark.read).where(F.col("as_of") <= instant(until)), touched, keys)
+            touched = batch.where(F.col("as_of") <= instant(late[-1])).dropna(subset=keys)
+            history = materialize(matching(landed(spark.read).where(F.col("as_of") <= instant(until)), touched, keys))
+            _quarantine_conflicts(settings, matching(history, touched, [*keys, "as_of"]))
             _correct(settings, until + _CORRECTION_DELAY, touched, history, _state_at(store, origin))
 
     return LiveTable(
@@ -76,6 +78,15 @@ def _state_at(store: SyncStore, version: int) -> DataFrame:
         return store.state.read().where(F.isnull(SYNCED_AS_OF))
 
 
+def _quarantine_conflicts(settings: SyncSettings, rows: DataFrame) -> None:
+    """Hold back the conflicting rows, each under its own run, unless that run did so itself."""
+    observation, rows = [settings.key, "as_of"], rows.distinct()
+    conflicts = materialize(not_matching(rows, singletons(rows, observation), observation))
+    for as_of in distinct_instants(conflicts, "as_of"):
+        contested = conflicts.where(F.col("as_of") == instant(as_of))
+        SyncRun(rows.sparkSession, settings, as_of).hold_back(contested, "conflict")
+
+
 def _last_sends(history: DataFrame, start: DataFrame, key: str) -> DataFrame:
     """The last row that syncing ``history`` in order, from the state ``start``, sends for each customer."""
     record = [name for name in history.columns if name != "as_of"]
@@ -92,7 +103,8 @@ def _correct(
     settings: SyncSettings, run_time: datetime, touched: DataFrame, history: DataFrame, start: DataFrame
 ) -> None:
     """Bring the CRM and the state of the ``touched`` customers to where their whole ``history`` leads."""
-    run, keys = SyncRun(touched.sparkSession, settings, run_time, partial_snapshot=True), [settings.key]
+    run = SyncRun(touched.sparkSession, replace(settings, reconcile_hour=None), run_time, partial_snapshot=True)
+    keys = [settings.key]
     state, start = run.store.state, matching(start, touched, keys)
     stored = matching(state.read(), touched, keys)
     wanted = materialize(upsert(start, _last_sends(history, start, settings.key), keys))

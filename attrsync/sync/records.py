@@ -8,13 +8,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
-from attrsync.columns import STORE_COLUMNS
+from attrsync.columns import STATUS, STORE_COLUMNS
 from attrsync.crm.protocol import RequestFormat
 from attrsync.plans.snapshot import Sources, snapshot
 from attrsync.sources.inputs import Inputs, read_as_stored
 from attrsync.sources.schemas import customer_schema, declare, retyped
 from attrsync.sources.statements import run_statement, tables_named_in
-from attrsync.sync.settings import SyncSettings
+from attrsync.sync.settings import Mode, SyncSettings
 
 
 class Records:
@@ -54,7 +54,8 @@ class Records:
         found = self.at(datetime.now(UTC)).schema
         if settings.key not in found.names:
             raise ValueError(f"the statement returns no key column {settings.key!r}")
-        if taken := [name for name in found.names if name.lower() in STORE_COLUMNS]:
+        reserved = (*STORE_COLUMNS, STATUS) if settings.mode == Mode.RESEND_ALL else STORE_COLUMNS
+        if taken := [name for name in found.names if name.lower() in reserved]:
             raise ValueError(
                 f"the store needs these column names itself: {', '.join(taken)}; map others to their fields"
             )

@@ -144,8 +144,8 @@ class SyncRun:
         hour, label, inputs = self.settings.reconcile_hour, f"reconcile-{self._label}", self.records.inputs
         fed = "daily_feed" in inputs.locations or not self.settings.statement
         if hour and fed and hour.includes(self.run_time) and not self.store.state.has(label):
-            feed = self.records.open("daily_feed")
-            corrected = reconcile(self.store.current_state().drop(STATUS), feed, self.settings.key)
+            untagged = self.store.current_state().select(*self.store.record.names, SYNCED_AS_OF)
+            corrected = reconcile(untagged, self.records.open("daily_feed"), self.settings.key)
             self.store.state.replace(corrected if hour.keep_repeats else corrected.distinct(), label)
             logger.info("%s: state reconciled with the daily feed", self._label)
 

@@ -42,12 +42,14 @@ def test_money_fractions_and_dates_arrive_unaltered_under_a_numeric_key(spark, t
 
 def test_a_statement_with_a_new_column_needs_only_settings_and_shows_under_its_names(spark, tmp_path):
     names = {table: f"default.{table}_{uuid.uuid4().hex}" for table in ("state", "changes", "log")}
-    source = frame(spark, "id int, score double, seen date", [(1, 0.5, date(2024, 1, 2)), (2, 1.5), (3, 1.0), (3, 2.0)])
+    source = frame(
+        spark, "id int, position double, status date", [(1, 0.5, date(2024, 1, 2)), (2, 1.5), (3, 1.0), (3, 2.0)]
+    )
     settings = SyncSettings(
         {"source": source},
         str(tmp_path / "a store"),
         Connection.to_stand_in(StandInEndpoint(in_turn(200, None))),
-        statement="SELECT score, id FROM IDENTIFIER(:source)",
+        statement="SELECT position, id FROM IDENTIFIER(:source)",
         key="id",
         names=names,
         request_format=RequestFormat(limit=1),

@@ -147,7 +147,8 @@ def test_late_snapshot_rows_are_sent_unless_overtaken_and_late_conflicts_are_tak
         [("new", 5), ("ambiguous later", 5), ("taken back", 1)]
     )
     reported = bag(store.quarantine.read().select(WALLET, "reason"))
-    assert reported == {("ambiguous later", "conflict"): 2, ("stranded", "no_earlier_value"): 1}
+    conflicts = {(wallet, "conflict"): 2 for wallet in ("ambiguous later", "taken back", "stranded")}
+    assert reported == conflicts | {("stranded", "no_earlier_value"): 1}
 
 
 def test_a_stop_while_snapshots_are_sorted_changes_nothing(spark, tmp_path):
