@@ -84,7 +84,7 @@ def _plan_ranges(texts: DataFrame, windows: Windows, range_bytes: int) -> tuple[
         return frozenset(), []
     pieces = count + 2 * size / (windows.length - windows.gram + 2)
     volume = size + pieces * (windows.length + _PIECE_OVERHEAD)
-    ranges = max(math.ceil(volume / range_bytes), texts.sparkSession.sparkContext.defaultParallelism)
+    ranges = max(math.ceil(volume / range_bytes), shuffle_partitions(texts))
     rate = min(1.0, _SAMPLES_PER_RANGE * ranges / pieces)
     # Many texts with few pieces from each, so that a long text cannot dominate the sample.
     text_rate = min(1.0, 64 * rate)
