@@ -71,6 +71,8 @@ def _repeated_spans(texts: DataFrame, windows: Windows, range_bytes: int) -> Dat
     crowded, splitters = _plan_ranges(texts, windows, range_bytes)
     # One splitter per range, and for each step of narrowing at most two crowded cores per range.
     plan = texts.sparkSession.sparkContext.broadcast((crowded, splitters))
+    # A task that is run again must cut the same runs, even if its rows then arrive in another order.
+    texts = texts.sortWithinPartitions("document", "version")
     sent = map_rows(texts, partial(_sort_runs, windows, plan, 2 * range_bytes), f"range int, run binary, {_SPAN}")
     partitions = min(len(splitters) + 1, shuffle_partitions(texts))
     received = sent.repartitionById(partitions, "range").sortWithinPartitions("range")
