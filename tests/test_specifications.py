@@ -55,4 +55,10 @@ def test_jobs_without_a_specification_cope_with_awkward_and_empty_tables(results
 @pytest.mark.parametrize("name", JOBS)
 def test_partitioned_tables_give_the_result_of_flat_ones(results, name, dataset):
     flat, partitioned = (results[name, layout].result() for layout in dataset.split(" and "))
-    assert (column_types(partitioned), bag(partitioned)) == (column_types(flat), bag(flat))
+    assert column_types(partitioned) == column_types(flat)
+    if "claim_probability" in flat.column_names:
+        # An iterative fit stops within its tolerance, at a point that depends on the order of summing.
+        scores = [sorted(table["claim_probability"].to_pylist()) for table in (flat, partitioned)]
+        assert scores[1] == pytest.approx(scores[0], abs=1e-5)
+        flat, partitioned = (table.drop("claim_probability") for table in (flat, partitioned))
+    assert bag(partitioned) == bag(flat)
