@@ -12,9 +12,6 @@ the sample, and its pieces are narrowed until their cores differ.
 
 from __future__ import annotations
 
-import math
-import random
-from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -26,12 +23,9 @@ from pyspark.sql import functions as F
 from attrsync.llm.batches import map_groups, map_rows, shuffle_partitions
 from attrsync.llm.expressions import bind, or_empty, unwrapped, whole_row
 from attrsync.llm.suffix_pieces import LONGEST_WINDOW, SHORTEST_WINDOW, Span, Windows
+from attrsync.llm.suffix_ranges import PIECE_OVERHEAD, plan_ranges
 from attrsync.llm.suffix_runs import decode_run, encode_run, merge_runs
-from attrsync.sources.scratch import materialize
 
-_SAMPLES_PER_RANGE = 32
-_CROWDED_AT = _SAMPLES_PER_RANGE // 2
-_PIECE_OVERHEAD = 250
 _SPAN = "document long, version long, start int, end int"
 
 
@@ -68,83 +62,43 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 400, range_bytes: int = 24 <<
 
 def _repeated_spans(texts: DataFrame, windows: Windows, range_bytes: int) -> DataFrame:
     """Spans, which may overlap, that cover exactly the repeated windows."""
-    crowded, splitters = _plan_ranges(texts, windows, range_bytes)
-    # One splitter per range, and for each step of narrowing at most two crowded cores per range.
-    plan = texts.sparkSession.sparkContext.broadcast((crowded, splitters))
+    plan = plan_ranges(texts, windows, range_bytes)
+    shared = texts.sparkSession.sparkContext.broadcast(plan)
     # A task that is run again must cut the same runs, even if its rows then arrive in another order.
     texts = texts.sortWithinPartitions("document", "version")
-    sent = map_rows(texts, partial(_sort_runs, windows, plan, 2 * range_bytes), f"range int, run binary, {_SPAN}")
-    partitions = min(len(splitters) + 1, shuffle_partitions(texts))
+    sent = map_rows(texts, partial(_sort_runs, windows, shared, 2 * range_bytes), f"range int, run binary, {_SPAN}")
+    partitions = min(plan.ranges, shuffle_partitions(texts))
     received = sent.repartitionById(partitions, "range").sortWithinPartitions("range")
     return map_groups(received, 1, partial(_merge_range, windows), _SPAN)
 
 
-def _plan_ranges(texts: DataFrame, windows: Windows, range_bytes: int) -> tuple[frozenset[bytes], list[bytes]]:
-    """The crowded cores and the splitters, from a sample of pieces. They affect the balance, never the result."""
-    size, count = texts.agg(F.sum(F.octet_length("text") - windows.length + 1), F.count("*")).first()
-    if not count:
-        return frozenset(), []
-    pieces = count + 2 * size / (windows.length - windows.gram + 2)
-    volume = size + pieces * (windows.length + _PIECE_OVERHEAD)
-    ranges = max(math.ceil(volume / range_bytes), shuffle_partitions(texts))
-    rate = min(1.0, _SAMPLES_PER_RANGE * ranges / pieces)
-    # Many texts with few pieces from each, so that a long text cannot dominate the sample.
-    text_rate = min(1.0, 64 * rate)
-    drawn = texts.where(F.pmod(F.xxhash64("document", "version"), F.lit(1 << 40)) < text_rate * (1 << 40))
-    schema = "hull binary, start int, cut int, end int"
-    sample = materialize(map_rows(drawn, partial(_draw_pieces, windows, rate / text_rate), schema))
-    crowded = frozenset()
-    while True:
-        pieces_by_core = map_rows(sample, partial(_cores, windows, crowded), "core binary, hull binary").groupBy("core")
-        cores = materialize(pieces_by_core.agg(F.count_distinct(F.xxhash64("hull")).alias("pieces")))
-        found = cores.where(F.col("pieces") >= _CROWDED_AT).collect()
-        if not found:
-            break
-        crowded |= {bytes(row.core) for row in found}
-    in_order = cores.select(F.explode(F.array_repeat("core", F.col("pieces").cast("int"))).alias("core")).sort("core")
-    numbered = in_order.withColumn("number", F.monotonically_increasing_id())
-    chosen = numbered.where(F.col("number") % _SAMPLES_PER_RANGE == 0).collect()
-    return crowded, sorted({bytes(row.core) for row in chosen})
-
-
-def _draw_pieces(windows: Windows, rate: float, texts: Iterator[tuple]) -> Iterator[tuple]:
-    for document, version, text in texts:
-        draw = random.Random(document ^ version).random
-        yield from (piece for piece in windows.pieces(text) if draw() < rate)
-
-
-def _cores(windows: Windows, crowded: frozenset[bytes], pieces: Iterator[tuple]) -> Iterator[tuple]:
-    for piece in pieces:
-        yield from ((hull[cut:end], hull) for hull, _, cut, end in windows.narrowed(piece, crowded))
-
-
-def _sort_runs(windows: Windows, plan: Broadcast, most_bytes: int, texts: Iterator[tuple]) -> Iterator[tuple]:
+def _sort_runs(windows: Windows, shared: Broadcast, most_bytes: int, texts: Iterator[tuple]) -> Iterator[tuple]:
     """Rows that hold either a sorted run for a range, or a span that is already known to repeat."""
-    crowded, splitters = plan.value
+    plan = shared.value
     held, repeated, spans, size = {}, set(), [], 0
 
     def flush() -> Iterator[tuple]:
         runs = defaultdict(list)
         while held:
             hull, (document, version, start, cut, end) = held.popitem()
-            runs[bisect_right(splitters, hull[cut:end])].append((hull[cut:], hull[:cut], document, version, start))
+            runs[plan.range_of(hull[cut:end])].append((hull[cut:], hull[:cut], document, version, start))
         for number, suffixes in runs.items():
             yield number, encode_run(sorted(suffixes)), None, None, None, None
         for span in _coalesced([*spans, *repeated]):
-            yield span[0] % (len(splitters) + 1), None, *span
+            yield span[0] % plan.ranges, None, *span
         repeated.clear()
         spans.clear()
 
     for document, version, text in texts:
         for piece in windows.pieces(text):
-            for hull, start, cut, end in windows.narrowed(piece, crowded):
+            for hull, start, cut, end in windows.narrowed(piece, plan.crowded):
                 if first := held.get(hull):
                     repeated.add((*first[:3], first[2] + len(hull)))
                     spans.append((document, version, start, start + len(hull)))
                 else:
                     held[hull] = document, version, start, cut, end
                     size += len(hull)
-                size += _PIECE_OVERHEAD
+                size += PIECE_OVERHEAD
             if size >= most_bytes:
                 yield from flush()
                 size = 0

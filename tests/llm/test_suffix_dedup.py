@@ -10,10 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from attrsync.llm import suffix_dedup, suffix_runs
+from attrsync.llm import suffix_dedup, suffix_ranges, suffix_runs
 from attrsync.llm.queries import repeated_passages
 from attrsync.llm.suffix_dedup import cut_repeats
 from attrsync.llm.suffix_pieces import Windows
+from attrsync.llm.suffix_ranges import CoreFilter, plan_ranges
 from attrsync.llm.suffix_runs import decode_run, encode_run, merge_runs
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import bag, frame
@@ -42,6 +43,14 @@ def as_run(strings):
     return decode_run(encode_run([(string, b"", 0, 0, 0) for string in sorted(strings)]))
 
 
+@pytest.fixture
+def plans(monkeypatch):
+    """The range plans that are made during a test."""
+    made = []
+    monkeypatch.setattr(suffix_dedup, "plan_ranges", lambda *given: made.append(plan_ranges(*given)) or made[-1])
+    return made
+
+
 def assert_exact(spark, texts, length, **options):
     found = by_id(cut_repeats(documents(spark, texts), length, **options))
     encoded = [(text or "").encode() for text in texts]
@@ -112,14 +121,32 @@ def test_odd_texts_and_repeats_of_just_the_least_length(spark):
     assert_exact(spark, texts, 400)
 
 
-def test_a_passage_that_many_share_is_narrowed_and_still_cut_exactly(spark, monkeypatch):
-    plans, plan_ranges = [], suffix_dedup._plan_ranges
-    monkeypatch.setattr(suffix_dedup, "_plan_ranges", lambda *given: plans.append(plan_ranges(*given)) or plans[0])
+def test_a_passage_that_many_share_is_narrowed_and_still_cut_exactly(spark, plans):
     long, short = prose(30, "long"), prose(30, "short")[:80]
     texts = [f"{prose(20, seed)} {long if seed % 2 else short} {prose(20, -seed)}" for seed in range(1, 300)]
     assert_exact(spark, texts + [prose(50, 0)] * 100, 100, range_bytes=20_000)
-    ((crowded, splitters),) = plans
-    assert crowded and len(splitters) > 8
+    (plan,) = plans
+    assert plan.crowded.words and len(plan.splitters) > 8
+
+
+def test_a_corpus_that_outgrows_the_splitters_gets_even_ranges_from_zones(spark, plans, monkeypatch):
+    monkeypatch.setattr(suffix_ranges, "_SPLITTER_BYTES", 1000)
+    texts = [f"{prose(150, seed)} {prose(25, f'pair{seed // 2}')}" for seed in range(200)]
+    assert_exact(spark, texts, 100, range_bytes=30_000)
+    (plan,) = plans
+    cores = (hull[cut:end] for text in texts for hull, _, cut, end in Windows(100).pieces(text.encode()))
+    loads = Counter(map(plan.range_of, cores))
+    assert sum(map(len, plan.splitters)) <= 1000 and plan.zones > 4
+    assert max(loads) < plan.ranges and max(loads.values()) < 2 * loads.total() / len(loads)
+
+
+def test_the_filter_keeps_every_core_that_it_was_given(spark):
+    cores = [random.Random(seed).randbytes(32) for seed in range(3000)]
+    crowded = CoreFilter()
+    for part in (cores[:1000], [], cores[1000:2000]):
+        crowded = crowded.including(frame(spark, "core binary", [(core,) for core in part]))
+    assert all(core in crowded for core in cores[:2000])
+    assert sum(core in crowded for core in cores[2000:]) < 5
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
