@@ -5,9 +5,9 @@ front-coded runs. The receiving task merges the runs of a range with a loser tre
 sparse suffix array along with its common-prefix lengths, and reads the repeats off it. Hashes only choose anchors;
 every match is made on the bytes, so the result is exact.
 
-Two things keep the ranges even. Identical pieces, as in groups of copies, are settled where they are read, and only
-one of them per run travels. A core that many different pieces share, as at the edge of a common passage, shows in
-the sample, and its pieces are narrowed until their cores differ.
+Two things keep the ranges even. Identical pieces, as in groups of copies, are settled where they are read: only one
+of them per run travels, and only one per merge is kept. A core that many different pieces share, as at the edge of a
+common passage, shows in the sample, and its pieces are narrowed until their cores differ.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from attrsync.llm.batches import map_groups, map_rows, shuffle_partitions
 from attrsync.llm.expressions import bind, or_empty, unwrapped, whole_row
 from attrsync.llm.suffix_pieces import LONGEST_WINDOW, SHORTEST_WINDOW, Span, Windows
 from attrsync.llm.suffix_ranges import PIECE_OVERHEAD, plan_ranges
-from attrsync.llm.suffix_runs import decode_run, encode_run, merge_runs
+from attrsync.llm.suffix_runs import decode_run, encode_run, merge_runs, without_copies
 
+_FAN_IN = 256
 _SPAN = "document long, version long, start int, end int"
 
 
@@ -69,7 +70,7 @@ def _repeated_spans(texts: DataFrame, windows: Windows, range_bytes: int) -> Dat
     sent = map_rows(texts, partial(_sort_runs, windows, shared, 2 * range_bytes), f"range int, run binary, {_SPAN}")
     partitions = min(plan.ranges, shuffle_partitions(texts))
     received = sent.repartitionById(partitions, "range").sortWithinPartitions("range")
-    return map_groups(received, 1, partial(_merge_range, windows), _SPAN)
+    return map_groups(received, 1, partial(_merge_range, windows, _FAN_IN), _SPAN)
 
 
 def _sort_runs(windows: Windows, shared: Broadcast, most_bytes: int, texts: Iterator[tuple]) -> Iterator[tuple]:
@@ -105,14 +106,21 @@ def _sort_runs(windows: Windows, shared: Broadcast, most_bytes: int, texts: Iter
     yield from flush()
 
 
-def _merge_range(windows: Windows, _: tuple, received: Iterator[tuple]) -> Iterator[Span]:
-    runs = []
+def _merge_range(windows: Windows, fan_in: int, _: tuple, received: Iterator[tuple]) -> Iterator[Span]:
+    """Merge ``fan_in`` runs at a time, level by level, so that a piece which every run brings does not pile up."""
+    levels = defaultdict(list)
     for run, *span in received:
         if run is None:
             yield tuple(span)
-        else:
-            runs.append(decode_run(run))
-    yield from _coalesced(windows.repeats(merge_runs(runs)))
+            continue
+        level = 0
+        levels[level].append(decode_run(run))
+        while len(levels[level]) == fan_in:
+            merged, copies = without_copies(merge_runs(levels.pop(level)))
+            yield from ((*name, start, start + len(before) + len(text)) for text, before, *name, start in copies)
+            level += 1
+            levels[level].append(merged)
+    yield from _coalesced(windows.repeats(merge_runs([run for runs in levels.values() for run in runs])))
 
 
 def _coalesced(spans: Iterable[Span]) -> Iterator[Span]:

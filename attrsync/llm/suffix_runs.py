@@ -84,3 +84,18 @@ def merge_runs(runs: Sequence[Run]) -> Run:
             return
         else:
             yield known, heads[source]
+
+
+def without_copies(run: Run) -> tuple[Run, set[Suffix]]:
+    """A run with one of each group of suffixes that have the same bytes, before them too, and all in such groups."""
+    kept, copies, firsts = [], set(), {}
+    for shared, suffix in run:
+        text, before, *_ = suffix
+        if shared < len(text):
+            firsts.clear()
+        if before in firsts:
+            copies.update((firsts[before], suffix))
+        else:
+            firsts[before] = suffix
+            kept.append((shared, suffix))
+    return iter(kept), copies

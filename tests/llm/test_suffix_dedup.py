@@ -140,6 +140,27 @@ def test_a_corpus_that_outgrows_the_splitters_gets_even_ranges_from_zones(spark,
     assert max(loads) < plan.ranges and max(loads.values()) < 2 * loads.total() / len(loads)
 
 
+@pytest.mark.parametrize("fan_in", [2, 5])
+def test_copies_that_arrive_in_many_runs_are_cut_exactly_by_levels_of_merges(spark, monkeypatch, fan_in):
+    monkeypatch.setattr(suffix_dedup, "_FAN_IN", fan_in)
+    texts = [f"{prose(120, seed)} {prose(60, 'all')} {prose(40, f'pair{seed // 2}')}" for seed in range(120)]
+    assert_exact(spark, texts + [prose(100, 0)] * 40, 100, range_bytes=10_000)
+
+
+def test_a_range_holds_few_runs_however_many_bring_the_same_piece(monkeypatch):
+    merged = []
+
+    def counting(runs):
+        merged.append(list(merge_runs(runs)))
+        return iter(merged[-1])
+
+    monkeypatch.setattr(suffix_dedup, "merge_runs", counting)
+    received = ((encode_run([(b"a common piece", b"before ", document, 0, 5)]),) for document in range(1000))
+    spans = set(suffix_dedup._merge_range(Windows(16), 4, (), received))
+    assert spans == {(document, 0, 5, 26) for document in range(1000)}
+    assert max(map(len, merged)) < 16
+
+
 def test_the_filter_keeps_every_core_that_it_was_given(spark):
     cores = [random.Random(seed).randbytes(32) for seed in range(3000)]
     crowded = CoreFilter()
