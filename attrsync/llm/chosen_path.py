@@ -28,9 +28,9 @@ from attrsync.llm.batches import map_groups, map_rows, replace_columns
 from attrsync.llm.expressions import whole_row
 from attrsync.llm.shingles import COORDINATES, embedding, overlaps, shingle_set
 from attrsync.operators.components import connected_components
-from attrsync.operators.joins import lookup
-from attrsync.operators.rowsets import pool
-from attrsync.sources.scratch import materialize
+from attrsync.operators.joins import lookup, matching, not_matching
+from attrsync.operators.rowsets import first_per_key, pool
+from attrsync.sources.scratch import as_written, materialize
 
 _TIGHTNESS_PROBES = 32
 # A set is named by the least document that has it, and by that text's hash in case the id is not unique.
@@ -122,12 +122,17 @@ class ChosenPathJoin:
     def representatives(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, with all their columns, that name their class: one row of each.
 
-        Rows with a null ``doc_id`` all stay.
+        Rows with a null ``doc_id`` all stay. Those that share an id are thinned out in each task before they meet, so
+        neither can gather in one task.
         """
-        others = self.classes(docs).where(F.col("doc_id") != F.col("class_id")).select("doc_id")
-        rows = docs.select(F.col("doc_id").cast("long"), whole_row()).join(others, "doc_id", "left_anti")
-        copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-        return rows.withColumn("copy", copy).where("copy = 1 OR doc_id IS NULL").select("row.*")
+        ids = self.classes(docs).dropna(subset="doc_id").groupBy("doc_id")
+        judged = ids.agg(F.every(F.col("doc_id") == F.col("class_id")).alias("names_class"), F.count("*").alias("rows"))
+        exceptions = as_written(judged.where("NOT names_class OR rows > 1"), "duplicates")
+        rows = docs.select(F.col("doc_id").cast("long"), whole_row())
+        kept = [not_matching(rows, exceptions, ["doc_id"])]
+        if not (shared := exceptions.where("names_class")).isEmpty():
+            kept.append(first_per_key(matching(rows, shared, ["doc_id"]), ["doc_id"], [F.xxhash64("row.text")]))
+        return pool(kept).select("row.*")
 
     def _embed(self, texts: Iterator[tuple]) -> Iterator[tuple]:
         """Whole tokens for the first split of each run, and 16 bits of every token as the sketch."""

@@ -70,6 +70,15 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert ChosenPathJoin().classes(documents(spark, [])).isEmpty()
 
 
+def test_a_hot_or_null_id_is_not_sorted_in_one_task(spark):
+    hot, anonymous = (3, counting(0, 60, "hot")), [(None, counting(0, 9, f"n{number}x")) for number in range(200)]
+    others = [(number, counting(0, 9, f"o{number}x")) for number in range(10, 210)]
+    docs = frame(spark, "doc_id long, text string", [*[hot] * 200, *[(4, hot[1])] * 2, *anonymous, *others])
+    kept = ChosenPathJoin().representatives(docs.repartition(4))
+    assert bag(kept) == bag([hot, *anonymous, *others])
+    assert "Window" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_query_matches_brute_force_on_the_sample(spark, small_data):
     texts = pq.read_table(f"{small_data}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     assert bag(near_duplicate_classes(spark, small_data)) == bag(brute_force(texts))
