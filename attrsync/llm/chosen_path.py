@@ -7,36 +7,31 @@ would not lower its number of pairs. Independent runs, made side by side, bring
 split by shuffles until they fit into a task, and within that task from there on.
 
 Pairs are never listed. The sets of a leaf whose sketches are close form a *cluster*, named by its least set, so the
-runs mostly find the same clusters again. Each cluster is then checked on the full sets, in tiles, which return link
-counts and spanning links; a pair counts in the first cluster that holds it. Copies are compared once, and in a huge
-cluster so are sets that differ only in shingles that nobody else has.
+runs mostly find the same clusters again. Each cluster is then checked on the full sets, and copies only once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from attrsync.llm.batches import map_groups, map_rows, replace_columns
+from attrsync.llm.batches import map_groups, map_rows
+from attrsync.llm.cluster_check import SET_KEY, ClusterCheck, spanning_links
 from attrsync.llm.expressions import whole_row
-from attrsync.llm.shingles import COORDINATES, embedding, overlaps, shingle_set
+from attrsync.llm.shingles import COORDINATES, embedding, shingle_set
 from attrsync.operators.components import connected_components
 from attrsync.operators.joins import lookup, matching, not_matching
 from attrsync.operators.rowsets import first_per_key, pool
 from attrsync.sources.scratch import as_written, materialize
 
 _TIGHTNESS_PROBES = 32
-# A set is named by the least document that has it, and by that text's hash in case the id is not unique.
-_SET = ["node", "version"]
-_MEMBER = ["cluster", *_SET]
-_LINKS = "cluster long, node long, version int, links long, linked_to long"
 
 
 @dataclass(frozen=True)
@@ -98,17 +93,18 @@ class ChosenPathJoin:
         )
         schema = "node long, version int, digest binary, size long, roots array<long>, sketch binary"
         embedded = materialize(map_rows(texts, self._embed, schema))
-        first = F.min(F.struct(*_SET, "size", "roots", "sketch")).alias("first")
+        first = F.min(F.struct(*SET_KEY, "size", "roots", "sketch")).alias("first")
         distinct = embedded.dropna(subset="node").groupBy("digest").agg(first, F.count("*").alias("copies"))
         sets = materialize(distinct.select("digest", "copies", "first.*"))
 
         found = self._clusters(sets).groupBy("node").agg(F.collect_set("cluster").alias("clusters"))
         members = sets.join(found, "node").withColumn("cluster", F.explode("clusters"))
         earlier = F.sort_array(F.filter("clusters", lambda other: other < F.col("cluster"))).alias("earlier")
-        checked = materialize(self._check(members.select("cluster", *_SET, "size", "copies", earlier), texts))
+        check = ClusterCheck(self.threshold, self.shingle_words, self.tile_sets, self.tile_shingles, self.huge_blocks)
+        checked = materialize(check.links(members.select("cluster", *SET_KEY, "size", "copies", earlier), texts))
         roots = connected_components(checked, "node", "linked_to")
-        links = checked.groupBy(*_SET).agg(F.sum("links").alias("links"))
-        verdicts = sets.join(roots, "node", "left").join(links, _SET, "left")
+        links = checked.groupBy(*SET_KEY).agg(F.sum("links").alias("links"))
+        verdicts = sets.join(roots, "node", "left").join(links, SET_KEY, "left")
         by_digest = verdicts.select(
             "digest",
             F.coalesce("root", "node").alias("class_id"),
@@ -175,7 +171,7 @@ class ChosenPathJoin:
                 return (matrix[others] == matrix[one]).sum(axis=1) >= least_agreement
 
             leaves = self._leaves(matrix, np.arange(len(nodes)), [key[0] % (1 << 63)])
-            links = (link for leaf in leaves for link in _spanning_links(leaf, close))
+            links = (link for leaf in leaves for link in spanning_links(leaf, close))
             return {(nodes[least], nodes[at]) for least, other in links for at in (least, other)}
 
         return pool([*clusters, map_groups(buckets, 1, search_bucket, "cluster long, node long")])
@@ -196,75 +192,6 @@ class ChosenPathJoin:
             for token in values[counts > 1]:
                 yield from self._leaves(sketches, bucket[tokens == token], [*path, coordinate, token])
 
-    def _check(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """Compare the full sets of each cluster. A linked set gets rows whose ``links`` add up to its count."""
-        members = materialize(self._with_blocks(members, F.col("size")))
-        fetched = members.join(texts, _SET).dropDuplicates(_MEMBER)
-        sets = replace_columns(fetched, ["text"], self._shingle, "shingles array<long>")
-        is_huge = F.col("blocks") > self.huge_blocks
-        if members.where(is_huge).isEmpty():
-            return self._check_in_tiles(sets)
-        sets = materialize(sets)
-        return pool([self._check_in_tiles(sets.where(~is_huge)), self._check_by_kind(sets.where(is_huge))])
-
-    def _shingle(self, text: bytes | None) -> tuple[np.ndarray]:
-        return (shingle_set(text, self.shingle_words).view(np.int64),)
-
-    def _with_blocks(self, sets: DataFrame, shingles: Column) -> DataFrame:
-        """Add the number of ``blocks`` into which each set's cluster must be dealt."""
-        needed = F.ceil(F.greatest(F.count("*") / self.tile_sets, F.sum(shingles) / self.tile_shingles))
-        blocks = sets.groupBy("cluster").agg(F.least(needed, F.count("*")).alias("blocks"))
-        return lookup(sets, blocks, ["cluster"], "inner")
-
-    def _check_by_kind(self, sets: DataFrame) -> DataFrame:
-        """The same check on one set of each kind, such as a page that varies only in a date or a serial number.
-
-        Shingles that only one set of the cluster has matter by their number alone. Sets that have the same others
-        and the same size are therefore linked to the same sets, and either all or none of them to each other.
-        """
-        shingles = sets.select(*_MEMBER, F.explode("shingles").alias("shingle")).groupBy("cluster", "shingle")
-        unique = shingles.agg(F.count("*").alias("sets"), *(F.min(name).alias(name) for name in _SET)).where("sets = 1")
-        own = sets.join(unique.groupBy(*_MEMBER).agg(F.collect_list("shingle").alias("own")), _MEMBER, "left")
-        reduced = own.withColumn("shingles", F.coalesce(F.array_except("shingles", "own"), "shingles")).drop("own")
-        reduced = materialize(reduced.withColumn("kind", F.xxhash64("size", "shingles", "earlier")))
-
-        first = F.min(F.struct(*_SET, "size", "shingles", "earlier")).alias("first")
-        kinds = reduced.groupBy("cluster", "kind").agg(first, F.sum("copies").alias("copies"))
-        kinds = materialize(kinds.select("cluster", "kind", "copies", "first.*"))
-        between = materialize(self._check_in_tiles(self._with_blocks(kinds, F.size("shingles"))))
-        totals = kinds.join(between.groupBy(*_MEMBER).agg(F.sum("links").alias("outward")), _MEMBER, "left")
-        totals = totals.selectExpr("cluster", "kind", "node AS linked_to", "copies AS kin", "outward")
-
-        alike = F.size("shingles") / (2 * F.col("size") - F.size("shingles")) >= self.threshold
-        inward = F.when(alike & (F.size("earlier") == 0), F.col("kin") - F.col("copies")).otherwise(0)
-        counted = lookup(reduced, totals, ["cluster", "kind"]).withColumn("links", inward + F.zeroifnull("outward"))
-        return pool([counted.where("links > 0").select(*between.columns), between.withColumn("links", F.lit(0))])
-
-    def _check_in_tiles(self, sets: DataFrame) -> DataFrame:
-        """Deal each cluster into its blocks, and bring each pair of blocks together in some task."""
-        dealt = sets.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        tile = ["cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-        tiled = paired.select(*tile, "block", *_SET, "copies", "size", "shingles", "earlier")
-        ordered = tiled.repartition("cluster", "low", "high").sortWithinPartitions(*tiled.columns[:5])
-        return map_groups(ordered, 3, self._check_tile, _LINKS)
-
-    def _check_tile(self, key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-        (cluster, low, high), (*numbers, sets, earlier) = key, zip(*rows)
-        blocks, nodes, versions, copies, sizes = map(np.array, numbers)
-        border = np.count_nonzero(blocks == low)
-        left, right = slice(0, border), slice(0 if low == high else border, None)
-        shared = overlaps(sets, left, right)
-        similar = shared / (sizes[left, None] + sizes[right] - shared) >= self.threshold
-        linked = np.zeros((len(sets), len(sets)), bool)
-        linked[left, right] = similar & (overlaps(earlier, left, right) == 0)
-        linked |= linked.T
-        np.fill_diagonal(linked, False)
-        links = linked @ copies
-        found = np.flatnonzero(links)
-        roots = {at: root for root, at in _spanning_links(found, lambda one, others: linked[one, others])}
-        return ((cluster, nodes[at], versions[at], links[at], nodes[roots.get(at, at)]) for at in found)
-
 
 def _token(coordinate: Column) -> Column:
     return F.substring("sketch", 2 * coordinate + 1, 2)
@@ -284,15 +211,3 @@ def _mean_similarity() -> Column:
 def _mean_agreement(sketches: np.ndarray) -> float:
     """The same for a bucket within a task, from the pairs of consecutive sets."""
     return (sketches[1:] == sketches[:-1]).mean()
-
-
-def _spanning_links(members: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Pair each member with the first of its connected group. Members once reached are not compared again."""
-    while len(members) > 1:
-        root, members = members[0], members[1:]
-        frontier = [root]
-        while frontier and len(members):
-            reached = linked(frontier.pop(), members)
-            found, members = members[reached].tolist(), members[~reached]
-            frontier += found
-            yield from ((root, member) for member in found)

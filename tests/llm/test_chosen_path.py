@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from attrsync.llm.chosen_path import ChosenPathJoin
+from attrsync.llm.cluster_check import ClusterCheck
 from attrsync.llm.queries import near_duplicate_classes
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import bag, frame
@@ -49,6 +50,26 @@ def test_groups_chains_and_common_passages_match_brute_force(spark, limits):
     assert bag(ChosenPathJoin(**limits).classes(documents(spark, texts))) == bag(brute_force(texts))
 
 
+def test_a_dense_group_is_counted_exactly_without_comparing_most_of_its_pairs(spark, monkeypatch):
+    def variant(seed):
+        chance, words = random.Random(seed), counting(0, 200).split()
+        for _ in range(2 if seed % 25 else 3 + seed // 25 % 4):
+            words[chance.randrange(len(words))] = chance.choice(["red", "green"])
+        return " ".join(words)
+
+    tiled, check_in_tiles = [], ClusterCheck._check_in_tiles
+
+    def counting_copies(check, sets):
+        tiled.extend(row.blocks for row in sets.select("blocks").collect())
+        return check_in_tiles(check, sets)
+
+    monkeypatch.setattr(ClusterCheck, "_check_in_tiles", counting_copies)
+    texts = [*map(variant, range(400)), *map(variant, range(30))]
+    join = ChosenPathJoin(task_size=100, tile_sets=8, huge_blocks=2)
+    assert bag(join.classes(documents(spark, texts))) == bag(brute_force(texts))
+    assert sum(tiled) < 400 * (400 / 8) / 3
+
+
 def test_pairs_at_the_threshold_are_found_and_those_just_below_are_not(spark):
     texts = [counting(0, stop, f"p{pair}x") for pair in range(600) for stop in (104, 84 if pair % 2 else 83)]
     found = ChosenPathJoin().classes(documents(spark, texts)).where("n_links > 0").collect()
