@@ -77,7 +77,8 @@ class ClusterCheck:
         and the same size are therefore linked to the same sets, and either all or none of them to each other.
         """
         shingles = sets.select(*_MEMBER, F.explode("shingles").alias("shingle")).groupBy("cluster", "shingle")
-        unique = shingles.agg(F.count("*").alias("sets"), *(F.min(name).alias(name) for name in SET_KEY)).where("sets = 1")
+        owner = (F.min(name).alias(name) for name in SET_KEY)
+        unique = shingles.agg(F.count("*").alias("sets"), *owner).where("sets = 1")
         own = sets.join(unique.groupBy(*_MEMBER).agg(F.collect_list("shingle").alias("own")), _MEMBER, "left")
         reduced = own.withColumn("shingles", F.coalesce(F.array_except("shingles", "own"), "shingles")).drop("own")
         reduced = materialize(reduced.withColumn("kind", F.xxhash64("size", "shingles", "earlier")))
