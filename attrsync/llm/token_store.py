@@ -22,6 +22,7 @@ from attrsync.llm.tokens import Vocabulary
 
 _DOCUMENTS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, shard_start long"
+_OPENING_CHARS = 32
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,8 @@ class TokenStore:
         """Encode each whole ``text`` and store it under its ``doc_id``. Fails if the store exists.
 
         A null or empty text is stored as the end id alone. Null ids come first, and rows that share an id are all
-        stored, in the order of their texts. Other columns are ignored, and an empty table makes an empty store.
+        stored, ordered by how their texts open and then by a hash, over as many files as they fill. Other columns are
+        ignored, and an empty table makes an empty store.
         """
         encode = vocabulary.encoder(self.spark)
 
@@ -51,8 +53,7 @@ class TokenStore:
                 yield pa.record_batch(columns, names=["doc_id", "shard", "offset", "n_tokens", "ids"])
 
         # Texts are smaller than their ids, so they are put in order before they are encoded.
-        texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+        ordered = _in_order(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
         layout = {
             "compression": "zstd",
             "orc.compression.zstd.level": 1,
@@ -87,5 +88,18 @@ class TokenStore:
         return self.spark.read.schema(_DOCUMENTS).orc(f"{self.path}/documents")
 
 
+def _in_order(texts: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, sorted into even ranges even if most rows have the same id or none.
+
+    Range bounds are collected, so a short key stands in for the text. Exact repeats, whose order does not matter,
+    are told apart by the partition that they come from, which is the same when a task is run again.
+    """
+    order = ["doc_id", "opening", "hash"]
+    keyed = texts.withColumns(
+        {"opening": F.substring("text", 1, _OPENING_CHARS), "hash": F.xxhash64("text"), "part": F.spark_partition_id()}
+    )
+    return keyed.repartitionByRange(*order, "part").sortWithinPartitions(*order).select("doc_id", "text")
+
+
 def _checksum(ids: np.ndarray) -> tuple[int]:
     return (zlib.crc32(ids.astype("<u4")),)

@@ -70,6 +70,18 @@ def test_odd_rows_survive_the_round_trip(spark, vocabulary, tmp_path):
     assert TokenStore(spark, str(tmp_path / "empty")).write(documents(spark, []), vocabulary).checksums().isEmpty()
 
 
+@pytest.mark.parametrize("doc_id, text", [("NULL", "string(id)"), ("7", "repeat('a ', 40) || id"), ("7", "'the same'")])
+def test_rows_of_one_id_are_spread_over_files_without_gaps(spark, vocabulary, tmp_path, configured, doc_id, text):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = spark.range(0, 800, numPartitions=8).selectExpr(f"{doc_id} AS doc_id", f"{text} AS text")
+    stored = TokenStore(spark, str(tmp_path)).write(docs, vocabulary).read().orderBy("start").collect()
+    plain = plain_tokenizer(vocabulary)
+    assert sorted(row.ids for row in stored) == sorted(plain(row.text) for row in docs.collect())
+    assert [row.start for row in stored] == list(accumulate((row.n_tokens for row in stored[:-1]), initial=0))
+    files = spark.read.orc(str(tmp_path / "documents")).groupBy("shard").count()
+    assert max(rows for _, rows in files.collect()) <= 200
+
+
 def test_files_have_stripes_run_lengths_row_indexes_and_bloom_filters(spark, vocabulary, tmp_path):
     docs = spark.range(6000).selectExpr("2 * id AS doc_id", "sha2(string(id), 256) AS text")
     store = TokenStore(spark, str(tmp_path)).write(docs, vocabulary, stripe_bytes=1 << 16)
