@@ -16,6 +16,7 @@ from attrsync.llm.suffix_dedup import cut_repeats
 from attrsync.llm.token_store import TokenStore
 from attrsync.llm.tokens import Vocabulary
 from attrsync.llm.url_reputation import UrlRule, filter_urls
+from attrsync.operators.joins import lookup
 from attrsync.sources.scratch import fresh_folder
 
 URL_RULES = (
@@ -48,12 +49,13 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page, by ``URL_RULES`` or else by its host's reputation.
 
-    A page shows the document whose id ends its path. It is bad if that document is labelled poor or toxic.
+    A page shows the document whose id ends its path. It is bad if any label calls that document poor or toxic,
+    and it counts once however many labels there are.
     """
     pages = _table(spark, folder, "pages").select("page_id", "url")
     shown = F.regexp_extract(url_path("url"), r"/(\d+)(?:\.html?|/)?\z", 1).try_cast("long")
-    labels = _table(spark, folder, "labels").selectExpr("doc_id", "quality = 0 OR toxic = 1 AS bad")
-    outcomes = pages.select("url", shown.alias("doc_id")).join(labels, "doc_id")
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.expr("bool_or(quality = 0 OR toxic = 1) AS bad"))
+    outcomes = lookup(pages.select("url", shown.alias("doc_id")), labels, ["doc_id"], "inner")
     return filter_urls(pages, outcomes, URL_RULES).drop("url")
 
 

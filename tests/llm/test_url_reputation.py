@@ -71,3 +71,12 @@ def test_the_query_judges_every_page_without_python(spark, small_data):
     assert not uses_python(verdicts) and len(found) == spark.read.parquet(f"{small_data}/pages.parquet").count()
     assert {row["verdict"] for row in found.values()} == {"allow", "block"}
     assert any(row["n_labelled"] for row in found.values())
+
+
+def test_a_page_counts_once_however_many_labels_its_document_has(spark, tmp_path):
+    pages = [(number, f"https://site.test/{number}") for number in range(4)]
+    labels = [*[(0, 0, 0)] * 100, (0, 1, 0), (1, 1, 0), (2, 1, 0), (3, None, None), (None, 0, 1)]
+    frame(spark, "page_id long, url string", pages).write.parquet(str(tmp_path / "pages.parquet"))
+    frame(spark, "doc_id long, quality int, toxic int", labels).write.parquet(str(tmp_path / "labels.parquet"))
+    judged = url_verdicts(spark, str(tmp_path)).collect()
+    assert [(row.n_labelled, row.verdict) for row in judged] == [(3, "allow")] * 4
