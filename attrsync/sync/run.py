@@ -161,7 +161,7 @@ class SyncRun:
         if self.settings.mode == Mode.RESEND_ALL:
             return full_refresh_rows(current, key), current.limit(0)
         if self.partial_snapshot:
-            state = state.join(current, key, "left_semi")
+            state = matching(state, current, self._keys)
         # Few rows are left of partitions sized for the whole snapshot; unbalanced, each would become a tiny file.
         rows = materialize(changed_or_conflicting_rows(current, state, key).hint("rebalance"))
         return rows.where("NOT conflicting").drop("conflicting"), rows.where("conflicting").drop("conflicting")

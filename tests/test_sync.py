@@ -86,6 +86,14 @@ def test_an_absent_customer_is_retried_only_if_absence_means_nothing(spark, sett
     assert values(result.acknowledged, WALLET) == resent and row("b", 2) in bag(result.acknowledged)
 
 
+def test_a_partial_snapshot_with_a_hot_wallet_sends_each_change_once(spark, settings, sync, store):
+    sync([row("hot"), row("same"), row("absent")])
+    snapshot = frame(spark, CUSTOMER, [*[row("hot", 1)] * 1000, row("same"), row("new"), row(None)])
+    result = SyncRun(spark, settings, NOON + HOUR, partial_snapshot=True).execute(snapshot)
+    assert bag(result.changes) == bag([row("hot", 1), row("new")]) and bag(result.held_back) == bag([row(None)])
+    assert customers_in(store.state) == bag([row("hot", 1), row("same"), row("absent"), row("new")])
+
+
 def test_doubt_lasts_through_runs_that_hold_a_customer_back_or_lack_them(sync):
     sync([row("a", 1)])
     sync([row("a", 2)], NOON + HOUR, connection=answering(in_turn(None)))
