@@ -2,15 +2,18 @@
 
 A block of text shrinks most when the compressor already knows the notice that it holds. So each candidate block is
 compressed once with every template as a raw Zstandard dictionary, the templates are ranked by the bytes that they
-save, and the leaders are compared with the block word by word. That last step tells apart licences that differ in a
-single word, which compression cannot. The scan needs no shuffle.
+save, and in that order they are compared with the block word by word. That last step tells apart licences that differ
+in a single word, which compression cannot. A short notice may save little or nothing, so a template is passed over
+only if the block lacks too many of its words for a match. The scan needs no shuffle.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from difflib import SequenceMatcher
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
@@ -22,8 +25,8 @@ from attrsync.llm.batches import map_rows
 from attrsync.llm.license_templates import CUES, DECISIVE_WORDS, NEGATIONS, SPELLINGS, TEMPLATES
 
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
+_SENTENCE_END = re.compile(r"[.!?]\S{0,3}\s")
 _CUE_REACH = 400
-_LEADERS = 8
 _LONGEST_INSERTION = 8
 _LEAST_COVERAGE = 0.75
 # Zstandard looks for no match in the last bytes of its input.
@@ -75,6 +78,7 @@ class Scanner:
 
     def __init__(self, templates: Sequence[tuple[str, str]] = TEMPLATES, cues: Sequence[str] = CUES) -> None:
         self._templates = [(name, list(map(_normal, _WORD.findall(wording)))) for name, wording in templates]
+        self._word_counts = [Counter(words) for _, words in self._templates]
         self._plain = _compressor(None)
         self._primed = [_compressor(words) for _, words in self._templates]
         self._cues, self._cue_pattern = cues, re.compile("|".join(map(re.escape, cues)), re.IGNORECASE)
@@ -89,7 +93,8 @@ class Scanner:
                 places += [match.span() for match in fresh]
                 words += [_normal(match[0]) for match in fresh]
                 more = _WORD.search(text, places[-1][1], stop)
-                for found in self._notices(words, self._stride if more else len(words)):
+                lead_in = partial(_lead_in, text, places)
+                for found in self._notices(words, self._stride if more else len(words), lead_in):
                     findings.append(found._replace(start=places[found.start][0], end=places[found.end - 1][1]))
                 del places[: self._stride], words[: self._stride]
         return sorted(findings, key=lambda found: found.start)
@@ -110,13 +115,20 @@ class Scanner:
         savings = ((alone - len(primed.compress(block)), number) for number, primed in enumerate(self._primed))
         return sorted(savings, key=lambda entry: -entry[0])
 
-    def _notices(self, words: list[str], before: int) -> Iterator[Finding]:
+    def _candidates(self, words: Sequence[str]) -> list[tuple[int, int]]:
+        """The ranking without the templates of which too few words are in the block, in whatever order."""
+        there = Counter(words)
+        possible = [(needed & there).total() >= _LEAST_COVERAGE * needed.total() for needed in self._word_counts]
+        return [entry for entry in self.ranking(words) if possible[entry[1]]] if any(possible) else []
+
+    def _notices(self, words: list[str], before: int, lead_in: Callable[[int], slice]) -> Iterator[Finding]:
         """The notices that start ``before`` a place in the block. Their words are blanked out in ``words``."""
         rest = list(words)
         while self._cue_pattern.search(" ".join(rest)):
-            leaders = (entry for entry in self.ranking(rest)[:_LEADERS] if entry[0] > 0)
             compared = [
-                found for saved, number in leaders if (found := _compare(*self._templates[number], rest, saved))
+                found
+                for saved, number in self._candidates(rest)
+                if (found := _compare(*self._templates[number], rest, saved, lead_in))
             ]
             if not compared:
                 return
@@ -128,6 +140,14 @@ class Scanner:
                 yield best
 
 
+def _lead_in(text: str, places: Sequence[tuple[int, int]], start: int) -> slice:
+    """The words that can negate a notice: the two before its ``start``, as far as they are in its sentence."""
+    first = start
+    while first > max(start - 2, 0) and not _SENTENCE_END.search(text, places[first - 1][1], places[first][0]):
+        first -= 1
+    return slice(first, start)
+
+
 def _merit(found: Finding) -> tuple[int, bool]:
     """Matched words, less the differing ones."""
     return found.end - found.start - 2 * len(found.added_words) - len(found.missing_words), found.status != "altered"
@@ -147,7 +167,9 @@ def _compressor(known: Sequence[str] | None) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(6, zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT))
 
 
-def _compare(name: str, template: Sequence[str], words: Sequence[str], saved: int) -> Finding | None:
+def _compare(
+    name: str, template: Sequence[str], words: Sequence[str], saved: int, lead_in: Callable[[int], slice]
+) -> Finding | None:
     """The wording differences between a template and its best place in a block, if enough of it is there."""
     *runs, _ = SequenceMatcher(None, template, words, autojunk=False).get_matching_blocks()
     groups = []
@@ -163,7 +185,7 @@ def _compare(name: str, template: Sequence[str], words: Sequence[str], saved: in
     start, end, used = runs[0].b, runs[-1].b + runs[-1].size, set(pairs.values())
     missing = [word for at, word in enumerate(template) if at not in pairs]
     added = [words[at] for at in range(start, end) if at not in used]
-    added[:0] = [word for word in words[max(start - 2, 0) : start] if word in NEGATIONS]
+    added[:0] = [word for word in words[lead_in(start)] if word in NEGATIONS]
     lacks_version = any(word[0].isdigit() for word in missing)
     decisive = lacks_version or not (DECISIVE_WORDS | NEGATIONS).isdisjoint(missing + added)
     status = "altered" if decisive else "variant" if missing or added else "exact"

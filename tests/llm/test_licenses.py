@@ -31,6 +31,7 @@ def test_every_template_is_found_where_it_stands_however_it_is_wrapped(scanner):
         ("Distributed under the terms of the MIT licence.", ("MIT", "variant", [], ["terms", "of", "the"])),
         ("Provided under CC BY-NC-SA 4.0", ("CC-BY-NC-SA-4.0", "variant", ["licensed"], [])),
         ("This is not licensed under the MIT License.", ("MIT", "altered", [], ["not"])),
+        ("There is no fee. Licensed under the MIT License.", ("MIT", "exact", [], [])),
         ("Licensed under the Apache License, Version 1.1", ("Apache-2.0", "altered", ["2"], [])),
         ("She lost her driving license under the bridge.", None),
     ],
@@ -45,6 +46,23 @@ def test_many_notices_in_one_long_stretch_are_all_found(scanner):
     assert [found.license for found in scanner.scan(text)] == ["LicenseRef-All-Rights-Reserved", "MIT"] * 100
 
 
+def test_a_short_notice_is_found_beside_wording_that_longer_templates_compress_better(scanner):
+    # A file header made up for the test.
+    header = (
+        "Copyright (C) 2020 Example Ltd. All rights reserved. This program is distributed in the hope that it will be "
+        "useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A "
+        "PARTICULAR PURPOSE. See the GNU General Public License for more details. You should have received a copy of "
+        "the GNU General Public License along with this program; if not, write to the Free Software Foundation."
+    )
+    assert [(one.license, one.status) for one in scanner.scan(header)] == [("LicenseRef-All-Rights-Reserved", "exact")]
+
+
+def test_a_short_notice_is_found_after_any_prose_however_little_it_saves(scanner, sample_data):
+    texts = pq.read_table(f"{sample_data}/documents.parquet")["text"].to_pylist()
+    found = [{(one.license, one.status) for one in scanner.scan(f"{text} All rights reserved.")} for text in texts]
+    assert [at for at, notices in enumerate(found) if ("LicenseRef-All-Rights-Reserved", "exact") not in notices] == []
+
+
 def test_odd_rows_own_templates_and_an_empty_table(spark):
     notice = prose(20_000, 1) + " Shared under the house rules."
     rows = [*enumerate(ODD_TEXTS), (None, notice), (None, notice)]
