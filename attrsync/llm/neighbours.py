@@ -5,7 +5,7 @@ from __future__ import annotations
 from bisect import bisect_right
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrsync.llm.batches import shuffle_partitions
@@ -35,3 +35,33 @@ def overlapping_stretches(rows: DataFrame, key: str, reach: int) -> DataFrame:
 
     placed = rows.select("*", F.posexplode_outer(F.arrow_udf(stretches_of, "array<int>")(key)).alias("own", "stretch"))
     return placed.withColumn("own", F.col("own") == 0).repartitionById(len(cuts) + 1, "stretch")
+
+
+def stretches_with_heads(rows: DataFrame, heads: DataFrame, key: str, reach: int) -> DataFrame:
+    """Deal ``rows`` in equal stretches of the order of ``key``, each with the ``heads`` of the runs around its rows.
+
+    A head stands for the run of rows from its own unique key up to the next head's, however many stretches that
+    covers. Returns the columns of both tables and ``stretch``: every row once, and every head in each stretch that
+    may hold a row within ``reach`` runs of it. Only ``2 * reach + 3`` keys per shuffle partition are collected.
+    """
+    ranked = with_rank(rows.select(key).distinct(), key)
+    size = F.greatest(F.ceil(F.col("_total") / shuffle_partitions(rows)), F.lit(_LEAST_KEYS_PER_REACH * reach))
+    cuts = sorted(row[key] for row in ranked.where((F.col("_rank") > 0) & (F.col("_rank") % size == 0)).collect())
+
+    def home_of(keys):
+        return pa.array([bisect_right(cuts, value) for value in keys.to_pylist()], pa.int32())
+
+    home = F.arrow_udf(home_of, "int")(key).alias("stretch")
+    in_order = Window.partitionBy("stretch").orderBy(key)
+    at_edge = F.isnull(F.lag(key, reach + 1).over(in_order)) | F.isnull(F.lead(key, reach + 1).over(in_order))
+    edges = sorted(row[key] for row in heads.select(key, home).withColumn("edge", at_edge).where("edge").collect())
+    homes = [0] * reach + [bisect_right(cuts, value) for value in edges] + [len(cuts)] * (reach + 1)
+    copied_to = {value: range(homes[at], homes[at + 2 * reach + 1] + 1) for at, value in enumerate(edges)}
+
+    def stretches_of(keys):
+        stretches = [list(copied_to.get(value) or [bisect_right(cuts, value)]) for value in keys.to_pylist()]
+        return pa.array(stretches, pa.list_(pa.int32()))
+
+    copies = heads.withColumn("stretch", F.explode_outer(F.arrow_udf(stretches_of, "array<int>")(key)))
+    placed = rows.select("*", home).unionByName(copies, allowMissingColumns=True)
+    return placed.repartitionById(len(cuts) + 1, "stretch")

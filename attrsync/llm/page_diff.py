@@ -3,25 +3,33 @@
 Pages that sit side by side in a site share its template, so the lines that they have in common, in the same order,
 are not the article. Furniture whose text changes from page to page, such as adverts and comments, cannot be found
 that way and is recognised by its markup.
+
+A first pass reduces the pages to hashes of their lines, and collapses each address and each run of copies to one
+candidate. Nearness is counted in those candidates, so no number of copies hides the pages beyond them.
 """
 
 from __future__ import annotations
 
-from collections import Counter, deque
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain, islice, repeat
+from functools import lru_cache, partial
+from itertools import islice
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from attrsync.llm.batches import map_groups
 from attrsync.llm.expressions import or_empty, url_host, url_path
-from attrsync.llm.neighbours import overlapping_stretches
+from attrsync.llm.neighbours import overlapping_stretches, stretches_with_heads
 from attrsync.llm.page_lines import HEADINGS, Line, page_lines, totals
+from attrsync.sources.scratch import as_written
 
 # A line that the markup calls part of the article goes only if at least so many partners all have it.
 _UNANIMOUS_PARTNERS = 3
@@ -30,13 +38,38 @@ _SHARE_NEAR_TITLE, _SHARE_WITHOUT_TITLE = 0.2, 0.5
 
 
 @dataclass(slots=True)
-class _Page:
-    address: str
-    page_id: int | None
-    url: str | None
-    own: bool
-    lines: list[Line]
-    keys: list[tuple[str, str]]
+class _Outline:
+    """A page as the hashes of its lines. ``content`` has the lengths of those that are no furniture."""
+
+    title: int
+    longest: int
+    keys: list[int]
+    content: dict[int, int]
+
+    @classmethod
+    def of(cls, lines: Sequence[Line]) -> _Outline:
+        keys = [xxh3_64_intdigest(f"{line.block.tag} {line.text}".encode()) for line in lines]
+        content = {key: len(line.text) for key, line in zip(keys, lines) if not line.furniture}
+        title = next((key for key, line in zip(keys, lines) if line.block.tag == "h1" and not line.furniture), 0)
+        return cls(title, max(content, key=content.get, default=0), keys, content)
+
+    def packed(self) -> bytes:
+        """Bytes that sort by title, longest line and size."""
+        hashes = np.array([self.title, self.longest, sum(self.content.values()), *self.keys], ">u8")
+        return hashes.tobytes() + np.array([self.content.get(key, 0) for key in self.keys], ">u4").tobytes()
+
+    @classmethod
+    def unpacked(cls, packed: bytes) -> _Outline:
+        count = 3 + (len(packed) - 24) // 12
+        title, longest, _, *keys = np.frombuffer(packed, ">u8", count).tolist()
+        sizes = np.frombuffer(packed[8 * count :], ">u4").tolist()
+        return cls(title, longest, keys, {key: size for key, size in zip(keys, sizes) if size})
+
+    def is_within(self, other: _Outline) -> bool:
+        """Whether the other page holds this one's article."""
+        common = self.content.keys() & other.keys
+        nearly_all = sum(map(self.content.get, common)) > 0.9 * sum(self.content.values())
+        return len(common) == len(self.content) or {self.title, self.longest} <= common and nearly_all
 
 
 def extract_main_text(pages: DataFrame, partners: int = 6) -> DataFrame:
@@ -44,12 +77,13 @@ def extract_main_text(pages: DataFrame, partners: int = 6) -> DataFrame:
 
     Each page is aligned with up to ``partners`` pages of its host by the longest common subsequence of their lines.
     A line that most of them share is deleted; within a marked article, all of three or more must share it. Other
-    captures of the same address and copies of the same article are no partners. A page without partners, as when its
-    URL is null or has no host, is extracted by its markup alone.
+    captures of the same address and copies of the same article are no partners, and an address or a run of copies
+    is at most one partner to another page. A page without partners, as when its URL is null or has no host, is
+    extracted by its markup alone.
 
     Lines are joined by ``\\n``. A null or empty page, or one without an article, has an empty text. Long pages are
     read whole, repeated rows each get a row, other columns are ignored, and an empty table gives an empty one. A
-    large host is spread over many tasks, each of which holds only ``2 * partners + 1`` pages at a time.
+    large host is spread over many tasks, each of which holds one page at a time and its candidates' line hashes.
     """
     address = F.concat(url_path("url"), F.regexp_extract(or_empty("url"), r"\A[^?#]*+(\?[^#]*)", 1))
     # Numbers are padded so that /9 comes next to /10.
@@ -58,48 +92,86 @@ def extract_main_text(pages: DataFrame, partners: int = 6) -> DataFrame:
         url_host("url").alias("host"), padded.alias("address"), F.col("page_id").cast("long"), "url", "html"
     )
     keyed = rows.withColumn("key", F.concat_ws("\0", "host", "address", "page_id"))
-    dealt = overlapping_stretches(keyed, "key", partners)
-    ordered = dealt.sortWithinPartitions("stretch", "key").select("stretch", *rows.columns, "own")
+    # Compressed pages leave room on the disk for the outlines.
+    compressed = keyed.withColumn("html", F.arrow_udf(_compress, "binary")(or_empty("html")))
+    dealt = stretches_with_heads(compressed, _candidates(rows), "key", partners)
+    ordered = dealt.sortWithinPartitions("stretch", "host", F.isnull("versions"), "address")
     schema = "page_id long, url string, text string, partner_ids array<long>, n_shared_lines long"
-    return map_groups(ordered, 2, partial(_difference_pages, partners), schema)
-
+    difference = partial(_difference_pages, partners)
+    return map_groups(ordered.select("stretch", *rows.columns, "versions"), 2, difference, schema)
 
-def _difference_pages(reach: int, key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-    def read(address: str, page_id: int | None, url: str | None, html: str | None, own: bool) -> _Page:
-        lines = page_lines(html)
-        return _Page(address, page_id, url, own, lines, [(line.block.tag, line.text) for line in lines])
 
-    around = deque(repeat(None, 2 * reach + 1), 2 * reach + 1)
-    for newest in chain((read(*row) for row in rows), repeat(None, reach)):
-        around.append(newest)
-        page = around[reach]
-        if page and page.own:
-            partners = _nearest(page, around, reach) if key[1] else []
-            shared = _shared_lines(page, partners)
-            text = "\n".join(line.text for line in _main_lines(page.lines, shared))
-            yield page.page_id, page.url, text, [partner.page_id for partner in partners], len(shared)
+def _compress(pages: pa.Array) -> pa.Array:
+    compressor = zstandard.ZstdCompressor(1)
+    return pa.array([compressor.compress(html.as_py().encode()) for html in pages], pa.binary())
 
 
-def _nearest(page: _Page, around: Sequence[_Page | None], count: int) -> list[_Page]:
-    """The partners with the longest common start of the address, and of those the closest in order."""
-    content = {key: len(key[1]) for key, line in zip(page.keys, page.lines) if not line.furniture}
-    title = next((key for key in content if key[0] == "h1"), None)
-    longest = max(content, key=content.get, default=None)
+def _outlines(pages: pa.Array) -> pa.Array:
+    return pa.array([_Outline.of(page_lines(html.as_py())).packed() for html in pages], pa.binary())
 
-    def same_article(other: _Page) -> bool:
-        common = content.keys() & other.keys
-        size = sum(map(content.get, common))
-        return len(common) == len(content) or {title, longest} <= common and size > 0.9 * sum(content.values())
 
-    others = [(at, other) for at, other in enumerate(around) if other and other.address != page.address]
-    others.sort(key=lambda entry: (-len(commonprefix([page.address, entry[1].address])), abs(entry[0] - count)))
-    return list(islice((other for _, other in others if not same_article(other)), count))
+def _candidates(rows: DataFrame) -> DataFrame:
+    """The first address of each run of copies, with its ``versions``.
 
-
-def _shared_lines(page: _Page, partners: Sequence[_Page]) -> set[Line]:
+    An address whose captures differ keeps two of them, so that it is a partner also to the copies of either.
+    """
+    capture = F.struct(F.arrow_udf(_outlines, "binary")("html").alias("outline"), "page_id")
+    captures = rows.where(F.col("host") != "").select("host", "address", capture.alias("capture"))
+    versions = F.array_distinct(F.array(F.min("capture"), F.max("capture")))
+    addresses = captures.groupBy("host", "address").agg(versions.alias("versions"))
+    key = F.concat_ws("\0", "host", "address")
+    ordered = overlapping_stretches(addresses.withColumn("key", key), "key", 1).sortWithinPartitions("stretch", "key")
+    schema = "host string, address string, versions array<struct<outline: binary, page_id: long>>"
+    heads = map_groups(ordered.select("stretch", *addresses.columns, "own"), 2, _run_heads, schema)
+    return as_written(heads, "partner-candidates").withColumn("key", key)
+
+
+def _run_heads(key: tuple, addresses: Iterator[tuple]) -> Iterator[tuple]:
+    before = []
+    for address, versions, own in addresses:
+        outlines = [_Outline.unpacked(version["outline"]) for version in versions]
+        # A page of nothing but template is within every other, and must not join its two neighbours into one run.
+        copy = before and all(one.is_within(other) and other.is_within(one) for one in outlines for other in before)
+        if own and not copy:
+            yield key[1], address, versions
+        before = outlines
+
+
+def _difference_pages(reach: int, _: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """The candidates of a host come first, in the order of their addresses, and then its pages."""
+    addresses, candidates = [], []
+
+    @lru_cache(2 * reach + 1)
+    def versions_at(at: int) -> list[tuple[int | None, _Outline]]:
+        return [(version["page_id"], _Outline.unpacked(version["outline"])) for version in candidates[at]]
+
+    def partners_of(page: _Outline, address: str) -> Iterator[tuple[int | None, _Outline]]:
+        for at in _nearest(addresses, bisect_right(addresses, address) - 1, reach):
+            yield from islice((version for version in versions_at(at) if not page.is_within(version[1])), 1)
+
+    for address, page_id, url, html, versions in rows:
+        if versions:
+            addresses.append(address)
+            candidates.append(versions)
+            continue
+        lines = page_lines(zstandard.decompress(html).decode())
+        page = _Outline.of(lines)
+        partners = list(islice(partners_of(page, address), reach))
+        shared = _shared_lines(lines, page, [outline for _, outline in partners])
+        text = "\n".join(line.text for line in _main_lines(lines, shared))
+        yield page_id, url, text, [partner_id for partner_id, _ in partners], len(shared)
+
+
+def _nearest(addresses: Sequence[str], run: int, reach: int) -> list[int]:
+    """The runs around one: first those with the longest common start of the address, and of those the closest."""
+    others = (at for at in range(max(run - reach, 0), min(run + reach + 1, len(addresses))) if at != run)
+    return sorted(others, key=lambda at: (-len(commonprefix([addresses[run], addresses[at]])), abs(at - run)))
+
+
+def _shared_lines(lines: Sequence[Line], page: _Outline, partners: Sequence[_Outline]) -> set[Line]:
     votes = Counter(at for partner in partners for at in aligned(page.keys, partner.keys))
     needed = {False: len(partners) // 2 + 1, True: max(len(partners), _UNANIMOUS_PARTNERS)}
-    return {page.lines[at] for at, count in votes.items() if count >= needed[page.lines[at].in_article]}
+    return {lines[at] for at, count in votes.items() if count >= needed[lines[at].in_article]}
 
 
 def aligned(ours: Sequence[Hashable], theirs: Sequence[Hashable]) -> list[int]:

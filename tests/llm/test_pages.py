@@ -101,6 +101,28 @@ def test_copies_of_an_article_do_not_erase_each_other(spark):
     assert extract_main_text(frame(spark, PAGES, [])).isEmpty()
 
 
+@pytest.mark.parametrize("query", ["", "?copy={}"])
+def test_each_of_many_copies_is_differenced_against_the_nearest_other_pages(spark, query):
+    others, (_, url, markup) = (1, 2, 8, 9), unmarked_page(5, "site.test")
+    rows = [unmarked_page(number, "site.test") for number in others]
+    rows += [(copy, url + query.format(copy), f"{markup}<aside>Advert {copy}</aside>") for copy in range(100, 500)]
+    found = by_id(extract_main_text(frame(spark, PAGES, rows)), "page_id")
+    copies = {(found[copy]["text"], *sorted(found[copy]["partner_ids"])) for copy in range(100, 500)}
+    assert copies == {(prose(150, 5), *others)}
+    assert all((found[other]["text"], len(found[other]["partner_ids"])) == (prose(150, other), 4) for other in others)
+
+
+def test_near_copies_count_as_one_partner_and_a_changed_capture_is_still_one(spark):
+    def page(number, path, story):
+        lines = f"<p>Welcome</p><h1>Story {story}</h1><p>{prose(150, story)}</p><p>Seen {number} times</p>"
+        return number, f"https://site.test/{path}", f"<div>{lines}</div>"
+
+    rows = [*(page(number, f"1?copy={number}", 1) for number in range(60)), page(60, "1?copy=0", 2)]
+    found = by_id(extract_main_text(frame(spark, PAGES, rows), 1), "page_id")
+    assert [found[number]["partner_ids"] for number in range(1, 61)] == [[60]] * 59 + [[1]]
+    assert all(found[number]["text"].startswith("Story") for number in range(1, 61))
+
+
 def test_a_line_within_a_marked_article_goes_only_if_every_partner_has_it(spark):
     def page(number):
         quote = "<p>A much quoted line.</p>" if number else ""
