@@ -95,6 +95,19 @@ def packing_plan(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     return packer.place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def packed_tokens(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Every piece of ``docs`` with its ``ids``, their checksum and its place in sequences of 1,024 tokens.
+
+    Placing stores and shuffles its rows several times. So it gets digests, and the ids are encoded again and joined
+    on, which moves them once.
+    """
+    packer = GeneticPacker()
+    pieces = cut_pieces(docs, Vocabulary.named("byte_bpe_50k.json", end_id=2, folder=tokenizers), packer.capacity)
+    named = pieces.withColumn("digest", F.unhex(F.sha2("ids", 256)))
+    placed = packer.place(named.drop("ids")).join(named.select("digest", "ids").dropDuplicates(["digest"]), "digest")
+    return placed.drop("digest").withColumn("ids_crc32", F.crc32("ids"))
+
+
 def packed_pieces(spark: SparkSession, folder: str, *, tokenizers: str | None = None) -> DataFrame:
     """The packing plan of all documents."""
     return packing_plan(_table(spark, folder, "documents"), tokenizers)

@@ -13,7 +13,7 @@ from attrsync.llm.chosen_path import ChosenPathJoin
 from attrsync.llm.expressions import WORD, unwrapped, whole_row
 from attrsync.llm.mixing import apply_mix, cyclic_weights
 from attrsync.llm.quality import judge_quality
-from attrsync.llm.queries import MIX_SCALE, SOURCE_WEIGHTS, packing_plan
+from attrsync.llm.queries import MIX_SCALE, SOURCE_WEIGHTS, packed_tokens
 from attrsync.llm.suffix_dedup import cut_repeats
 from attrsync.sources.scratch import as_written
 
@@ -52,8 +52,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sequence and offset of every piece of every row. A document that the mix repeats is placed twice."""
-    return packing_plan(docs)
+    """The token ids, sequence and offset of every piece of every row. A document mixed in twice is placed twice."""
+    return packed_tokens(docs)
 
 
 STAGES = [

@@ -3,6 +3,8 @@
 from collections import Counter
 
 import corpus_pipeline
+from attrsync.llm.packing import cut_pieces, join_sequences
+from attrsync.llm.tokens import Vocabulary
 from attrsync.sources.scratch import as_written
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support import frame
@@ -51,3 +53,13 @@ def test_an_empty_table_passes_through(spark):
 def test_the_sample_ends_in_well_filled_sequences(spark, small_data):
     fills = corpus_pipeline.run(spark, small_data).groupBy("sequence_id").sum("length").collect()
     assert max(fill for _, fill in fills) <= 1024 and sum(fill for _, fill in fills) > 0.95 * 1024 * len(fills)
+
+
+def test_the_last_stage_holds_the_tokens_of_every_sequence(spark):
+    rows = [(1, prose(900, 1))] * 2 + [(1, prose(20, 2)), (None, prose(20, 3)), (None, prose(20, 4)), (2, None)]
+    docs = frame(spark, SCHEMA, rows)
+    packed = as_written(corpus_pipeline.pack_sequences(spark, docs, "unused"), "packed")
+    pieces = cut_pieces(docs, Vocabulary.named("byte_bpe_50k.json", end_id=2))
+    assert Counter(packed.select(*pieces.columns).collect()) == Counter(pieces.collect())
+    sequences = {row.sequence_id: row.ids for row in join_sequences(packed).collect()}
+    assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in packed.collect())
