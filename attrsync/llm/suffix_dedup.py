@@ -15,7 +15,9 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from hashlib import blake2b
 
+import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +27,17 @@ from attrsync.llm.expressions import bind, or_empty, unwrapped, whole_row
 from attrsync.llm.suffix_pieces import LONGEST_WINDOW, SHORTEST_WINDOW, Span, Windows
 from attrsync.llm.suffix_ranges import PIECE_OVERHEAD, plan_ranges
 from attrsync.llm.suffix_runs import decode_run, encode_run, merge_runs, without_copies
+from attrsync.operators.joins import matching
+from attrsync.sources.scratch import as_written
 
 _FAN_IN = 256
+_IS_BLANK = bytes(bytes([byte]).isspace() for byte in range(256))
 _SPAN = "document long, version long, start int, end int"
 
 
-def cut_repeats(docs: DataFrame, min_bytes: int = 400, range_bytes: int = 24 << 20) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, min_bytes: int = 400, range_bytes: int = 24 << 20, min_words: int | None = None
+) -> DataFrame:
     """Cut every byte of ``text`` that lies in a string of ``min_bytes`` which also starts anywhere else.
 
     Texts count as UTF-8. All occurrences go, also those that overlap or lie in the same document, and no match
@@ -43,12 +50,18 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 400, range_bytes: int = 24 <<
     A null text counts as empty. Repeated rows are copies of each other, and a null or shared ``doc_id`` makes no
     difference to a row's result. Long texts are processed whole; an empty table gives an empty one.
     ``range_bytes`` is about how much a task holds at a time, in sorting and in merging.
+
+    With ``min_words``, a repeated run of so many whole words goes as well, however few bytes it has. Runs that are
+    too short for the suffix sort are matched by a 128-bit digest of their bytes.
     """
     if not SHORTEST_WINDOW <= min_bytes <= LONGEST_WINDOW:
         raise ValueError(f"min_bytes must lie between {SHORTEST_WINDOW} and {LONGEST_WINDOW}, not {min_bytes}")
     name = [F.xxhash64("doc_id").alias("document"), F.hash("text").cast("long").alias("version")]
     texts = docs.where(F.octet_length("text") >= min_bytes).select(*name, F.col("text").cast("binary"))
     spans = _repeated_spans(texts, Windows(min_bytes), range_bytes)
+    if min_words:
+        all_texts = docs.select(*name, or_empty("text").cast("binary").alias("text"))
+        spans = spans.unionByName(_repeated_short_passages(all_texts, min_words, min_bytes))
     by_document = spans.groupBy("document", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     merged = by_document.select("document", "version", _union(F.col("spans")).alias("removed"))
     joined = docs.select(*name, whole_row()).join(merged, ["document", "version"], "left")
@@ -73,6 +86,24 @@ def _repeated_spans(texts: DataFrame, windows: Windows, range_bytes: int) -> Dat
     return map_groups(received, 1, partial(_merge_range, windows, _FAN_IN), _SPAN)
 
 
+def _repeated_short_passages(texts: DataFrame, words: int, below_bytes: int) -> DataFrame:
+    """The spans of the runs of so many ``words`` that repeat and have fewer than ``below_bytes``."""
+    found = map_rows(texts, partial(_short_passages, words, below_bytes), f"digest binary, {_SPAN}")
+    passages = as_written(found, "short-passages")
+    return matching(passages, passages.groupBy("digest").count().where("count > 1"), ["digest"]).drop("digest")
+
+
+def _short_passages(words: int, below_bytes: int, texts: Iterator[tuple]) -> Iterator[tuple]:
+    for document, version, text in texts:
+        blank = np.frombuffer((b" " + text + b" ").translate(_IS_BLANK), bool)
+        edges = np.flatnonzero(blank[1:] != blank[:-1])
+        ends = edges[2 * words - 1 :: 2]
+        starts = edges[: 2 * len(ends) : 2]
+        short = ends - starts < below_bytes
+        for start, end in zip(starts[short].tolist(), ends[short].tolist()):
+            yield blake2b(text[start:end], digest_size=16).digest(), document, version, start, end
+
+
 def _sort_runs(windows: Windows, shared: Broadcast, most_bytes: int, texts: Iterator[tuple]) -> Iterator[tuple]:
     """Rows that hold either a sorted run for a range, or a span that is already known to repeat."""
     plan = shared.value

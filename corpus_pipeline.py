@@ -17,8 +17,9 @@ from attrsync.llm.queries import MIX_SCALE, SOURCE_WEIGHTS, packed_tokens
 from attrsync.llm.suffix_dedup import cut_repeats
 from attrsync.sources.scratch import as_written
 
-# Fifty words of prose take about 300 bytes, and hardly ever fewer than this.
+# A repeated passage is cut if it reaches either size.
 PASSAGE_BYTES = 250
+PASSAGE_WORDS = 51
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Documents without such a passage, null and empty ones included, stay as they are.
     """
     others = F.struct("*").withField("text", F.lit(""))
-    cut = cut_repeats(docs.select("doc_id", "text", others.alias("row")), PASSAGE_BYTES)
+    cut = cut_repeats(docs.select("doc_id", "text", others.alias("row")), PASSAGE_BYTES, min_words=PASSAGE_WORDS)
     untouched = F.size("removed") == 0
     changed = {"text": F.when(untouched, F.col("text")).otherwise(F.col("kept_text"))}
     if "n_chars" in docs.columns:

@@ -1,12 +1,13 @@
 """Each stage's decisions take effect on what the stage before it kept."""
 
 from collections import Counter
+from string import ascii_letters
 
 import corpus_pipeline
 from attrsync.llm.packing import cut_pieces, join_sequences
 from attrsync.llm.tokens import Vocabulary
 from attrsync.sources.scratch import as_written
-from tests.llm.corpus import ODD_TEXTS, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, kept string, copies string, removed string, row string"
@@ -46,6 +47,19 @@ def test_planted_cases_are_caught_and_clean_documents_are_left_alone(spark):
     assert Counter(row.doc_id for row in packed if row.piece == 0) == copies
 
 
+def test_a_repeat_of_over_fifty_words_is_cut_however_few_bytes_it_has(spark):
+    letters = " ".join(ascii_letters[:51])
+    accents, fifty, left, right = (
+        " ".join(f"{letter}{number}" for number in range(count))
+        for letter, count in (("é", 51), ("f", 50), ("l", 30), ("r", 30))
+    )
+    cut = {letters: None, f"é {letters}\nend": "é \nend", f"one {accents} two {accents}": "one  two "}
+    whole = [f"A {fifty} B", f"C {fifty} D", f"{left} {right}", f"{left} E", f"F {right}"]
+    docs = corpus_pipeline.drop_repeated_passages(spark, documents(spark, [*cut, *whole]), "unused")
+    expected = {number: text for number, text in enumerate([*cut.values(), *whole]) if text}
+    assert {number: row["text"] for number, row in by_id(docs).items()} == expected
+
+
 def test_an_empty_table_passes_through(spark):
     assert stage_results(spark, []) == [[]] * len(corpus_pipeline.STAGES)
 
