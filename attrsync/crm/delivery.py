@@ -15,11 +15,8 @@ from datetime import datetime
 from functools import partial
 from itertools import count
 
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from attrsync.columns import WALLET
 from attrsync.crm.payloads import Payload
@@ -71,14 +68,14 @@ class Delivery:
         With ``split_rejected``, a request that is refused for its content is halved again and again, within its
         task, until the offending customers stand alone.
         """
-        send = partial(_send_lane, self.connection, attempt, split_rejected)
+        send = partial(_send_wave, self.connection, attempt, split_rejected)
         run_time = instant(self.run_time)
         identified = {"request_id": F.xxhash64(run_time, "customer_ids"), "run_time": run_time, "outcome": outcome()}
         posted, labels = {version.label for version in self.receipts.versions() if version.kind == "append"}, []
         for name, wave in _waves(requests.select("batch_id", "customer_ids", "body"), self.connection.lanes):
             labels.append(f"{self.label}-{attempt}-{name}")
             if labels[-1] not in posted:
-                self.receipts.append(wave.mapInArrow(send, _POSTED).withColumns(identified), labels[-1])
+                self.receipts.append(send(wave).withColumns(identified), labels[-1])
         return self.receipts.read_labelled(*labels)
 
     def post_until_acknowledged(self, payload: Payload) -> DataFrame:
@@ -139,11 +136,16 @@ def _waves(requests: DataFrame, lanes: int | None) -> Iterator[tuple[str, DataFr
         yield digest, wave.repartitionById(lanes, (batch_id % lanes).cast("int")).sortWithinPartitions(batch_id)
 
 
-def _send_lane(
-    connection: Connection, attempt: int, split_rejected: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    sender = Sender(connection, TaskContext.get().partitionId(), split_rejected)
-    schema = to_arrow_schema(_POSTED)
-    for batch in batches:
-        receipts = [receipt for request in batch.to_pylist() for receipt in sender.send(**request, attempt=attempt)]
-        yield pa.RecordBatch.from_pylist(receipts, schema)
+def _send_wave(connection: Connection, attempt: int, split_rejected: bool, wave: DataFrame) -> DataFrame:
+    """The receipts of a wave. Computing them posts it, with each partition as a lane.
+
+    A request has hundreds of kilobytes, so requests and receipts stream through Python as the rows of an RDD, whose
+    batches stay at a few megabytes. An Arrow batch would hold as many requests as the session's settings allow.
+    """
+
+    def send_lane(lane: int, requests: Iterator[Row]) -> Iterator[dict]:
+        sender = Sender(connection, lane, split_rejected)
+        for request in requests:
+            yield from sender.send(**request.asDict(), attempt=attempt)
+
+    return wave.sparkSession.createDataFrame(wave.rdd.mapPartitionsWithIndex(send_lane), _POSTED, verifySchema=False)
