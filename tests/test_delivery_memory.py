@@ -6,10 +6,10 @@ from types import SimpleNamespace
 from pyspark.sql import functions as F
 
 from attrsync.crm.delivery import RECEIPT_SCHEMA, Delivery
-from attrsync.crm.endpoints import Answer, StandInEndpoint
+from attrsync.crm.endpoints import Answer, StandInEndpoint, in_turn
 from attrsync.crm.sending import Connection
 from attrsync.sources.tables import Table
-from tests.support import utc, values
+from tests.support import bag, utc, values
 
 MEGABYTE = 1 << 20
 
@@ -39,3 +39,10 @@ def test_requests_do_not_pile_up_in_a_task(spark, tmp_path):
     receipts, held = post_in_one_task(spark, tmp_path, StandInEndpoint().post, 500, "x" * 300_000)
     assert values(receipts, "batch_id") == list(range(500))
     assert held < 10 * MEGABYTE
+
+
+def test_requests_that_a_stand_in_keeps_leave_the_task(spark, tmp_path):
+    endpoint = StandInEndpoint(in_turn(202)).keeping_requests(spark, str(tmp_path / "inbox"))
+    _, held = post_in_one_task(spark, tmp_path, endpoint.post, 350, "x" * 300_000)
+    assert bag(endpoint.received(spark).select("batch_id", F.length("body"))) == bag([(n, 300_000) for n in range(350)])
+    assert held < 10 * MEGABYTE
