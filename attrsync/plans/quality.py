@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrsync.columns import CUSTOMER_COLUMNS, USERNAME, WALLET
+from attrsync.concurrency import together
 from attrsync.functions.values import first_label, total
+from attrsync.operators.partitions import COPIES, PART, counted_rows, partitions_for
 from attrsync.operators.rowsets import pool, tag_origin, tally
 from attrsync.sources.schemas import CUSTOMER, check_schema
 from attrsync.sources.scratch import materialize
@@ -52,17 +55,17 @@ def orphans(accounts: DataFrame, **tables: DataFrame) -> DataFrame:
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts of rows, surplus copies, nulls, distinct values and untidy text for each column of each table.
 
-    Each table is read once and reduced to its distinct rows, and their cells to each column's distinct values.
+    Each table is reduced to its distinct rows, and their cells to each column's distinct values. The tables are
+    counted at once, so that a larger one gets more tasks instead of larger ones.
     """
+    spark = next(iter(tables.values())).sparkSession
     columns = [(name, column) for name, table in tables.items() for column in table.columns]
-    cells = pool(_cells(table, columns.index((name, table.columns[0]))) for name, table in tables.items())
-    # A weightless cell per column gives an empty table its rows in the report.
-    placeholders = cells.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS number")
-    values = (
-        pool([cells, placeholders])
-        .groupBy("number", "value")
-        .agg(total("copies"), F.count("copies").alias("distinct_rows"))
+    steps = (partial(_values, table, columns.index((name, table.columns[0]))) for name, table in tables.items())
+    # A weightless value per column gives an empty table its rows in the report.
+    placeholders = spark.range(len(columns), numPartitions=1).selectExpr(
+        "int(id) AS number", "0L AS copies", "0L AS distinct_rows"
     )
+    values = pool([*together(spark, *steps), placeholders])
     table_names, column_names = (F.lit(list(names))[F.col("number")] for names in zip(*columns))
     profiles = values.groupBy("number").agg(
         table_names.alias("table_name"),
@@ -76,10 +79,16 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     return profiles.drop("number")
 
 
-def _cells(table: DataFrame, first_number: int) -> DataFrame:
-    """Each cell of the table's distinct rows: its column's ``number``, its ``value`` as text, the row's ``copies``."""
+def _values(table: DataFrame, first_number: int) -> DataFrame:
+    """Per column ``number`` and ``value`` as text, the rows that hold it: all ``copies``, and the ``distinct_rows``."""
+    partitions = partitions_for(table.sparkSession, table.count() * len(table.columns))
     # As local text, two instants would look alike in the hour in which clocks go back.
     values = [F.unix_micros(name) if kind == "timestamp" else F.col(name) for name, kind in table.dtypes]
-    distinct_rows = table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
-    cells = distinct_rows.select(F.posexplode(F.array(*(value.cast("string") for value in values))), "_copies")
-    return cells.selectExpr(f"pos + {first_number} AS number", "col AS value", "_copies AS copies")
+    texts = F.array(*(value.cast("string") for value in values))
+    cells = counted_rows(table, partitions).select(PART, COPIES, F.posexplode(texts))
+    # Summed within each partition first, a value that fills a column leaves every task just once.
+    subtotals = cells.groupBy(PART, "pos", "col").agg(total(COPIES), F.count("*").alias("distinct_rows"))
+    totals = subtotals.repartition(partitions, "pos", "col").groupBy("pos", "col")
+    return totals.agg(total(COPIES), total("distinct_rows")).selectExpr(
+        f"pos + {first_number} AS number", "col AS value", f"{COPIES} AS copies", "distinct_rows"
+    )

@@ -67,3 +67,25 @@ def final_plan(rows):
     """The physical plan of ``rows`` as adaptive execution ran it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_per_aggregating_task(rows):
+    """Compute ``rows``; of all its aggregates after a shuffle, the most groups that one made per task, on average."""
+
+    def loads(node):
+        """The loads at and below ``node``, and the number of its tasks if it follows a shuffle."""
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return loads(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        below = [loads(node.children().apply(at)) for at in range(node.children().size())]
+        found, tasks = [load for some, _ in below for load in some], sum(count for _, count in below)
+        if name == "Exchange":
+            tasks = node.numPartitions()
+        elif name == "AQEShuffleRead":
+            tasks = node.partitionSpecs().size()
+        elif name == "HashAggregate" and tasks:
+            found.append(node.longMetric("numOutputRows").value() / tasks)
+        return found, tasks
+
+    rows.collect()
+    return max(loads(rows._jdf.queryExecution().executedPlan())[0])
