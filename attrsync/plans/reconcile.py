@@ -13,7 +13,8 @@ from attrsync.columns import ATTRIBUTES, CUSTOMER_COLUMNS, UPDATE_TIME, WALLET
 from attrsync.functions.times import in_utc, local_date, local_hour
 from attrsync.functions.values import override_if_different
 from attrsync.operators.joins import lookup
-from attrsync.operators.rowsets import singletons, tag_origin, tally
+from attrsync.operators.partitions import partitions_for
+from attrsync.operators.rowsets import pool, singletons, tag_origin, tally
 from attrsync.plans.changes import attributes_of
 
 
@@ -50,11 +51,17 @@ def reconcile_effects(state: DataFrame, feed: DataFrame) -> DataFrame:
     """Per attribute and effect, how many pairs of a state row and a feed row there are, and for how many wallets.
 
     The pairs are never formed. Their numbers are products of how often each value occurs on the two sides.
+    Both sides are counted at once, so that more wallets get more tasks instead of larger ones. Copies collapse
+    before a wallet's rows meet, and rows are unpivoted only within their task.
     """
+    # Every attribute of a row is held twice: among the wallet's values, and among its totals.
+    partitions = partitions_for(state.sparkSession, pool([state, feed]).count() * 2 * len(ATTRIBUTES))
     rows = tally(CUSTOMER_COLUMNS, state=state, feed=feed).withColumn("feed", F.least("feed", F.lit(1)))
+    # Unlike ``unpivot``, a generator keeps the partitioning, so grouping by wallet needs no further shuffle.
+    cells = (F.struct(F.lit(name).alias("attribute"), F.col(name).cast("string").alias("value")) for name in ATTRIBUTES)
     values = (
-        rows.withColumns({name: F.col(name).cast("string") for name in ATTRIBUTES})
-        .unpivot([WALLET, "state", "feed"], list(ATTRIBUTES), "attribute", "value")
+        rows.repartition(partitions, WALLET)
+        .select(WALLET, "state", "feed", F.inline(F.array(*cells)))
         .groupBy(WALLET, "attribute", "value")
         .agg(F.sum("state").alias("state"), F.sum(F.nvl2(WALLET, "feed", F.lit(0))).alias("feed"))
     )
