@@ -1,5 +1,6 @@
 """A sending task holds a few requests and receipts at a time, however many it sends. All customers are made up."""
 
+import json
 import tracemalloc
 from types import SimpleNamespace
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from attrsync.crm.delivery import RECEIPT_SCHEMA, Delivery
 from attrsync.crm.endpoints import Answer, StandInEndpoint, in_turn
+from attrsync.crm.protocol import CUSTOMER_LIST, REJECTED
 from attrsync.crm.sending import Connection
 from attrsync.sources.tables import Table
 from tests.support import bag, utc, values
@@ -46,3 +48,13 @@ def test_requests_that_a_stand_in_keeps_leave_the_task(spark, tmp_path):
     _, held = post_in_one_task(spark, tmp_path, endpoint.post, 350, "x" * 300_000)
     assert bag(endpoint.received(spark).select("batch_id", F.length("body"))) == bag([(n, 300_000) for n in range(350)])
     assert held < 10 * MEGABYTE
+
+
+def test_receipts_of_split_requests_do_not_pile_up_in_a_task(spark, tmp_path):
+    def refuse_at_length(request):
+        return Answer(REJECTED, "x" * 100_000)
+
+    body = json.dumps({CUSTOMER_LIST: ["a", "b"]})
+    receipts, held = post_in_one_task(spark, tmp_path, refuse_at_length, 150, body, split_rejected=True)
+    assert values(receipts, "attempt") == [1] * 150 + [2] * 300
+    assert held < 10 * MEGABYTE
