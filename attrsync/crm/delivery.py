@@ -10,11 +10,14 @@ import logging
 import time
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 from itertools import count
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -75,7 +78,8 @@ class Delivery:
         for name, wave in _waves(requests.select("batch_id", "customer_ids", "body"), self.connection.lanes):
             labels.append(f"{self.label}-{attempt}-{name}")
             if labels[-1] not in posted:
-                self.receipts.append(send(wave).withColumns(identified), labels[-1])
+                with _python_errors():
+                    self.receipts.append(send(wave).withColumns(identified), labels[-1])
         return self.receipts.read_labelled(*labels)
 
     def post_until_acknowledged(self, payload: Payload) -> DataFrame:
@@ -149,3 +153,14 @@ def _send_wave(connection: Connection, attempt: int, split_rejected: bool, wave:
             yield from sender.send(**request.asDict(), attempt=attempt)
 
     return wave.sparkSession.createDataFrame(wave.rdd.mapPartitionsWithIndex(send_lane), _POSTED, verifySchema=False)
+
+
+@contextmanager
+def _python_errors() -> Iterator[None]:
+    """Raise an endpoint's error as a ``PythonException``. From an RDD, Spark wraps it in a Java error."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        if "org.apache.spark.api.python.PythonException" not in str(error):
+            raise
+        raise PythonException(str(error)) from None
