@@ -12,12 +12,12 @@ from attrsync.llm.mixing import cyclic_weights, plan_mix
 from attrsync.llm.packing import GeneticPacker, cut_pieces
 from attrsync.llm.page_diff import extract_main_text
 from attrsync.llm.quality import judge_quality
-from attrsync.llm.suffix_dedup import cut_repeats
+from attrsync.llm.suffix_dedup import TEXT_KEY, cut_repeats, repeated_ranges, text_key
 from attrsync.llm.token_store import TokenStore
 from attrsync.llm.tokens import Vocabulary
 from attrsync.llm.url_reputation import UrlRule, filter_urls
 from attrsync.operators.joins import lookup
-from attrsync.sources.scratch import fresh_folder
+from attrsync.sources.scratch import as_written_freeing_shuffles, fresh_folder
 
 URL_RULES = (
     UrlRule("allow", "com"),
@@ -28,6 +28,9 @@ URL_RULES = (
 )
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SCALE = 1.5
+# A repeat counts as a passage if it reaches either size.
+PASSAGE_BYTES = 250
+PASSAGE_WORDS = 51
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -114,13 +117,22 @@ def packed_pieces(spark: SparkSession, folder: str, *, tokenizers: str | None =
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document lies in repeats of 400 bytes or more, and the digest of what remains."""
-    cut = cut_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    """How much of every document lies in repeats of 400 bytes or more, and the digest of what remains.
+
+    A passage of over 50 words often has fewer bytes and then stays. So ``n_passage_bytes`` tells how much lies in
+    repeats of ``PASSAGE_BYTES`` or ``PASSAGE_WORDS``, whether they were removed or not.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return cut.select(
+    passages = repeated_ranges(docs, PASSAGE_BYTES, min_words=PASSAGE_WORDS)
+    # Stored first, so that the two suffix sorts never take disk at the same time.
+    sizes = as_written_freeing_shuffles(passages.select(*TEXT_KEY, removed.alias("n_passage_bytes")), "passage-sizes")
+    digests = cut_repeats(docs).select(
+        *text_key(),
         "doc_id",
         F.octet_length(or_empty("text")).cast("long").alias("n_bytes"),
         removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+    return digests.join(sizes, TEXT_KEY, "left").drop(*TEXT_KEY).fillna({"n_passage_bytes": 0})

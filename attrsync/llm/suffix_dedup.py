@@ -30,13 +30,16 @@ from attrsync.llm.suffix_runs import decode_run, encode_run, merge_runs, without
 from attrsync.operators.joins import matching
 from attrsync.sources.scratch import as_written
 
+TEXT_KEY = ["document", "version"]
+
+_RANGE_BYTES = 24 << 20
 _FAN_IN = 256
 _IS_BLANK = bytes(bytes([byte]).isspace() for byte in range(256))
 _SPAN = "document long, version long, start int, end int"
 
 
 def cut_repeats(
-    docs: DataFrame, min_bytes: int = 400, range_bytes: int = 24 << 20, min_words: int | None = None
+    docs: DataFrame, min_bytes: int = 400, range_bytes: int = _RANGE_BYTES, min_words: int | None = None
 ) -> DataFrame:
     """Cut every byte of ``text`` that lies in a string of ``min_bytes`` which also starts anywhere else.
 
@@ -54,17 +57,8 @@ def cut_repeats(
     With ``min_words``, a repeated run of so many whole words goes as well, however few bytes it has. Runs that are
     too short for the suffix sort are matched by a 128-bit digest of their bytes.
     """
-    if not SHORTEST_WINDOW <= min_bytes <= LONGEST_WINDOW:
-        raise ValueError(f"min_bytes must lie between {SHORTEST_WINDOW} and {LONGEST_WINDOW}, not {min_bytes}")
-    name = [F.xxhash64("doc_id").alias("document"), F.hash("text").cast("long").alias("version")]
-    texts = docs.where(F.octet_length("text") >= min_bytes).select(*name, F.col("text").cast("binary"))
-    spans = _repeated_spans(texts, Windows(min_bytes), range_bytes)
-    if min_words:
-        all_texts = docs.select(*name, or_empty("text").cast("binary").alias("text"))
-        spans = spans.unionByName(_repeated_short_passages(all_texts, min_words, min_bytes))
-    by_document = spans.groupBy("document", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    merged = by_document.select("document", "version", _union(F.col("spans")).alias("removed"))
-    joined = docs.select(*name, whole_row()).join(merged, ["document", "version"], "left")
+    ranges = repeated_ranges(docs, min_bytes, range_bytes, min_words)
+    joined = docs.select(*text_key(), whole_row()).join(ranges, TEXT_KEY, "left")
     parts = bind(or_empty("text").cast("binary"), lambda text: _between(text, F.col("removed")))
     return unwrapped(joined, {"removed": F.coalesce("removed", F.array())}).withColumns(
         {
@@ -74,6 +68,27 @@ def cut_repeats(
     )
 
 
+def repeated_ranges(
+    docs: DataFrame, min_bytes: int, range_bytes: int = _RANGE_BYTES, min_words: int | None = None
+) -> DataFrame:
+    """Only the column ``removed`` of ``cut_repeats``, once for each ``text_key`` whose text has a repeat."""
+    if not SHORTEST_WINDOW <= min_bytes <= LONGEST_WINDOW:
+        raise ValueError(f"min_bytes must lie between {SHORTEST_WINDOW} and {LONGEST_WINDOW}, not {min_bytes}")
+    name = text_key()
+    texts = docs.where(F.octet_length("text") >= min_bytes).select(*name, F.col("text").cast("binary"))
+    spans = _repeated_spans(texts, Windows(min_bytes), range_bytes)
+    if min_words:
+        all_texts = docs.select(*name, or_empty("text").cast("binary").alias("text"))
+        spans = spans.unionByName(_repeated_short_passages(all_texts, min_words, min_bytes))
+    by_document = spans.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return by_document.select(*TEXT_KEY, _union(F.col("spans")).alias("removed"))
+
+
+def text_key() -> list[Column]:
+    """The columns ``TEXT_KEY``, which tell texts apart even where their ``doc_id`` is null or shared."""
+    return [F.xxhash64("doc_id").alias("document"), F.hash("text").cast("long").alias("version")]
+
+
 def _repeated_spans(texts: DataFrame, windows: Windows, range_bytes: int) -> DataFrame:
     """Spans, which may overlap, that cover exactly the repeated windows."""
     plan = plan_ranges(texts, windows, range_bytes)

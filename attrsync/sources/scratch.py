@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,3 +49,14 @@ def as_written(rows: DataFrame, purpose: str) -> DataFrame:
     folder = fresh_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def as_written_freeing_shuffles(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``as_written``, but Spark frees the disk that its shuffles took at once, not at some garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return as_written(rows, purpose)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)

@@ -13,14 +13,10 @@ from attrsync.llm.chosen_path import ChosenPathJoin
 from attrsync.llm.expressions import WORD, unwrapped, whole_row
 from attrsync.llm.mixing import apply_mix, cyclic_weights
 from attrsync.llm.quality import judge_quality
-from attrsync.llm.queries import MIX_SCALE, SOURCE_WEIGHTS, packed_tokens
+from attrsync.llm.queries import MIX_SCALE, PASSAGE_BYTES, PASSAGE_WORDS, SOURCE_WEIGHTS, packed_tokens
 from attrsync.llm.suffix_dedup import cut_repeats
 from attrsync.sources.scratch import as_written
 
-# A repeated passage is cut if it reaches either size.
-PASSAGE_BYTES = 250
-PASSAGE_WORDS = 51
-
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality rules, unchanged. Null and empty texts fail them."""

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 from os.path import commonprefix
 
@@ -16,7 +17,7 @@ from attrsync.llm.suffix_dedup import cut_repeats
 from attrsync.llm.suffix_pieces import Windows
 from attrsync.llm.suffix_ranges import CoreFilter, plan_ranges
 from attrsync.llm.suffix_runs import decode_run, encode_run, merge_runs
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, prose
 from tests.support import bag, frame
 
 
@@ -34,6 +35,18 @@ def brute_force(texts, length):
     return result
 
 
+def passage_bytes(texts):
+    """How many bytes of each text lie in repeats of 250 bytes or of 51 whole words."""
+    words = [list(re.finditer(rb"\S+", text)) for text in texts]
+    runs = [[(first.start(), last.end()) for first, last in zip(found, found[50:])] for found in words]
+    counts = Counter(text[start:end] for text, spans in zip(texts, runs) for start, end in spans)
+    sizes = []
+    for text, spans, ranges in zip(texts, runs, brute_force(texts, 250)):
+        ranges += [(start, end) for start, end in spans if counts[text[start:end]] > 1]
+        sizes.append(len(set().union(*(range(*span) for span in ranges))))
+    return sizes
+
+
 def remaining(text, ranges):
     edges = [0, *(edge for span in ranges for edge in span), len(text)]
     return [text[start:stop] for start, stop in zip(edges[::2], edges[1::2])]
@@ -186,7 +199,8 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 def test_the_query_matches_brute_force_on_the_sample(spark, small_data):
     table = pq.read_table(f"{small_data}/documents.parquet")
     texts, found = [text.encode() for text in table["text"].to_pylist()], by_id(repeated_passages(spark, small_data))
-    for doc_id, text, ranges in zip(table["doc_id"].to_pylist(), texts, brute_force(texts, 400)):
+    expected = zip(table["doc_id"].to_pylist(), texts, brute_force(texts, 400), passage_bytes(texts))
+    for doc_id, text, ranges, in_passages in expected:
         kept = b"".join(remaining(text, ranges))
         assert tuple(found[doc_id].values()) == (
             doc_id,
@@ -194,4 +208,20 @@ def test_the_query_matches_brute_force_on_the_sample(spark, small_data):
             len(text) - len(kept),
             len(ranges),
             hashlib.sha256(kept).hexdigest(),
+            in_passages,
         )
+
+
+def test_the_query_reports_passages_of_over_fifty_words_that_are_too_short_to_cut(spark, tmp_path):
+    def passage(letter, words, width):
+        return " ".join(f"{letter}{number:0{width - 1}}" for number in range(words))
+
+    # Made up for the test: passages of 199, 203, 359 and 479 bytes, each in two documents that share little else.
+    shared = [passage("a", 50, 3), passage("b", 51, 3), passage("c", 60, 5), passage("d", 80, 5)]
+    rows = [(n, f"{prose(80, n)}{n} {shared[n // 2]} {n}{prose(80, n + 10)}") for n in range(8)]
+    rows += [(None, None), (None, shared[1]), (8, prose(80, 30)), *[(8, passage("e", 51, 3))] * 2]
+    frame(spark, DOCUMENTS, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = repeated_passages(spark, str(tmp_path)).select("doc_id", "n_removed", "n_passage_bytes")
+    # A repeat of 250 bytes or more takes in the blank on either side.
+    pairs = [(n, *[(0, 0), (0, 203), (0, 361), (481, 481)][n // 2]) for n in range(8)]
+    assert bag(found) == bag([*pairs, (None, 0, 0), (None, 0, 203), (8, 0, 0), (8, 0, 203), (8, 0, 203)])

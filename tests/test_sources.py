@@ -1,5 +1,6 @@
 """Reading inputs and writing tables."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from attrsync.sources import csv_staging
 from attrsync.sources.inputs import Inputs
 from attrsync.sources.schemas import LONG, TEXT, SchemaMismatch, declare
-from attrsync.sources.scratch import shared_folder
+from attrsync.sources.scratch import as_written_freeing_shuffles, shared_folder
 from attrsync.sources.statements import run_statement
 from attrsync.sources.tables import MergedTable, Table, replace_split
 from tests.support import bag, frame, utc, values
@@ -143,6 +144,22 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(session({}))
 
 
+def test_a_stored_result_frees_its_shuffle_files_and_leaves_the_settings(spark, configured):
+    def shuffle_files():
+        blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllBlocks()
+        return {name for name in blocks.mkString(" ").split() if name.startswith("shuffle_")}
+
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    configured({cleanup: "false"})
+    before = shuffle_files()
+    stored = as_written_freeing_shuffles(spark.range(100).repartition(3), "numbers")
+    deadline = time.monotonic() + 10
+    while (left := shuffle_files() - before) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not left
+    assert values(stored, "id") == list(range(100)) and spark.conf.get(cleanup) == "false"
+
+
 def test_labels_cannot_leave_the_table_folder(spark, table):
     with pytest.raises(ValueError, match="label"):
         table.append(spark.range(1), "../elsewhere")
