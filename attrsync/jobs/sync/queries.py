sync_restart: derive the snapshot once for all attempts

Symptom: Each of the three starts of the run scanned accounts, known customers, reviews and bonuses and joined them into the same snapshot.
Evidence: On ten times sf0.1, 17.2 million of the 24.9 million rows read were those four tables, three times over, and the eight stages behind the snapshot ran three times.
Fix: The first attempt writes the snapshot to a table beside the state, and every attempt reads it from there before it compares, delivers and logs as before. run_sync takes such a snapshot as an optional argument; without it, it still derives its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1594 -> 1273 s, shuffle 5.40 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 1.66 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 6707 -> 4789 s, shuffle 34.43 -> 22.96 GB, spill 0.17 -> 0.16 GB, read 18.42 -> 9.97 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 1443 -> 1443 MB; with hot keys, at 1 GB of input CPU 1636 -> 1229 s, shuffle 5.41 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 1.66 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -23,6 +23,7 @@ from attrsync.operators.rowsets import pool, tag_origin, upsert
 from attrsync.plans.changes import changed_rows
 from attrsync.plans.snapshot import snapshot
 from attrsync.sources.schemas import INT, LONG, TEXT, TIME, customer_schema, declare
+from attrsync.sources.tables import Table
 from attrsync.sync.run import SyncRun, catch_up, run_sync
 from attrsync.sync.settings import Mode, SyncSettings
 from attrsync.sync.store import run_label
@@ -93,11 +94,16 @@ def sync_with_failed_requests(
 def sync_restart(
     spark: SparkSession, data: Data, *, as_of: datetime = AS_OF, work_dir: str | None = None
 ) -> DataFrame:
-    """Stop a run just before it publishes, start it twice more, and count each wallet's state and log rows."""
+    """Stop a run just before it publishes, start it twice more, and count each wallet's state and log rows.
+
+    The first attempt stores its snapshot beside the state. The others read it back instead of deriving it again.
+    """
     settings, store = Workspace(spark, data, work_dir).rehearsal()
-    SyncRun(spark, settings, as_of).deliver_and_log()
-    run_sync(spark, settings, as_of)
-    run_sync(spark, settings, as_of)
+    snapshot_table = Table(spark, f"{settings.store}/snapshot", store.record)
+    stopped = SyncRun(spark, settings, as_of)
+    stopped.deliver_and_log(snapshot_table.replace(stopped.records.at(as_of)))
+    run_sync(spark, settings, as_of, snapshot_table.read())
+    run_sync(spark, settings, as_of, snapshot_table.read())
     stored = tag_origin("table", state=store.state.read(), log=store.log.read())
     counts = (F.count_if(F.col("table") == name).alias(f"{name}_rows") for name in ("state", "log"))
     return stored.groupBy(WALLET).agg(*counts, F.max(UPDATE_TIME).alias("last_update"))

@@ -209,9 +209,14 @@ class SyncRun:
         return listed.select(F.col(WALLET).cast(self.store.record[key].dataType).alias(key))
 
 
-def run_sync(spark: SparkSession, settings: SyncSettings, run_time: datetime) -> RunResult:
-    """Sync the CRM with the sources as of ``run_time``. A store without a state counts as an empty one."""
-    return SyncRun(spark, settings, run_time).execute()
+def run_sync(
+    spark: SparkSession, settings: SyncSettings, run_time: datetime, current: DataFrame | None = None
+) -> RunResult:
+    """Sync the CRM with the sources as of ``run_time``. A store without a state counts as an empty one.
+
+    A caller who has stored the snapshot of that time may pass it as ``current``, so that it is not derived again.
+    """
+    return SyncRun(spark, settings, run_time).execute(current)
 
 
 def resend(spark: SparkSession, settings: SyncSettings, run_time: datetime, customers: DataFrame) -> RunResult:

@@ -63,6 +63,18 @@ def in_duckdb(folder, statement):
         return connection.sql(statement).to_arrow_table()
 
 
+def counting_reads(rows):
+    """The same rows, and an accumulator that counts each of them whenever it is read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read
+
+
 def final_plan(rows):
     """The physical plan of ``rows`` as adaptive execution ran it."""
     rows.collect()
