@@ -7,7 +7,7 @@ from enum import StrEnum
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -18,6 +18,7 @@ from attrsync.models import anomalies
 from attrsync.operators.joins import matching
 from attrsync.plans.changes import changed_customers
 from attrsync.sources.schemas import FLAG, SchemaMismatch
+from attrsync.sources.scratch import materialize
 from attrsync.sources.tables import Table
 from attrsync.sync.records import Records
 
@@ -56,15 +57,20 @@ def require_sound_sources(records: Records) -> None:
         raise RunRefused(f"{empty[0]} is empty", Cause.EMPTY, empty[0])
 
 
-def require_nothing_cleared(current: DataFrame, state: DataFrame, key: str) -> None:
-    """Refuse if no current row sets an attribute that the state has set for some of the same customers."""
+def require_nothing_cleared(current: DataFrame, state: DataFrame, key: str) -> DataFrame:
+    """Refuse if no current row sets an attribute that the state has set for some of the same customers.
+
+    Returns the rows that were judged, materialized. Which attributes they set is noted while they are computed.
+    """
     is_set = {field.name: _is_set(field) for field in current.schema if field.name != key}
-    set_anywhere = current.agg(*map(any_true, is_set.values())).first()
-    for attribute in (name for name, found in zip(is_set, set_anywhere) if not found):
+    set_anywhere = Observation()
+    current = materialize(current.observe(set_anywhere, *(any_true(is_set[name]).alias(name) for name in is_set)))
+    for attribute in (name for name in is_set if not set_anywhere.get[name]):
         if affected := matching(state.where(is_set[attribute]).select(key).distinct(), current, [key]).count():
             raise RunRefused(
                 f"{attribute} would be cleared for all {affected} who have it", Cause.CLEARED, attribute, affected
             )
+    return current
 
 
 def _is_set(field: StructField) -> Column:

@@ -135,8 +135,7 @@ class SyncRun:
             current = self.records.at(self.run_time)
         current = current.select(*self.store.record.names)
         if self.settings.guard and not self.partial_snapshot:
-            current = materialize(current)
-            guard.require_nothing_cleared(current, self.store.current_state(), self.settings.key)
+            current = guard.require_nothing_cleared(current, self.store.current_state(), self.settings.key)
         return current
 
     def _reconcile_if_due(self) -> None:

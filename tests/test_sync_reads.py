@@ -1,11 +1,17 @@
 """How often a run reads its tables, and that odd rows come out right however seldom that is."""
 
+import uuid
+
 import pytest
 
+from attrsync import RunRefused
+from attrsync.columns import AT_LIMIT, WALLET
 from attrsync.functions.times import DAY
 from attrsync.jobs.sync.queries import sync_restart
 from attrsync.jobs.workspace import AS_OF, Workspace
 from attrsync.sources.inputs import locations_in
+from attrsync.sources.schemas import CUSTOMER
+from attrsync.sync.guard import require_nothing_cleared
 from tests.support import bag, counting_reads, frame, write_tables
 
 YESTERDAY = AS_OF - DAY
@@ -54,3 +60,31 @@ def test_a_restart_rehearsed_again_in_its_folder_sees_the_present_sources(spark,
     work_dir, nobody = str(tmp_path / "work"), frame(spark, "known_customers", [])
     assert ("changed", 2, 0, None) in bag(sync_restart(spark, tables | {"known_customers": nobody}, work_dir=work_dir))
     assert ("changed", 1, 1, AS_OF) in bag(sync_restart(spark, tables, work_dir=work_dir))
+
+
+def test_the_guard_passes_a_sound_snapshot_in_the_job_that_computes_it(spark):
+    rows = [*[row("a", 1, "TRUE")] * 2, (None, None, True, None, "A")]
+    current, read = counting_reads(frame(spark, CUSTOMER, rows))
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        judged = require_nothing_cleared(current, frame(spark, CUSTOMER, rows), WALLET)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup(group)) == 1
+    assert bag(judged) == bag(rows) and read.value == len(rows)
+
+
+def test_the_guard_counts_a_repeated_wallet_once_and_a_null_one_never(spark):
+    current = frame(spark, CUSTOMER, [row("a"), row("a"), row(""), ("unknown",), row(None)])
+    state = frame(spark, CUSTOMER, [row(wallet, 1, at_limit=True) for wallet in ("a", "a", "", "gone", None)])
+    refusal = pytest.raises(RunRefused, require_nothing_cleared, current, state, WALLET).value
+    assert (refusal.cause, refusal.culprit, refusal.affected_customers) == ("cleared", AT_LIMIT, 2)
+
+
+def test_an_empty_snapshot_clears_nothing_whenever_spark_finds_it_empty(spark, tables):
+    state = frame(spark, CUSTOMER, [row("changed", 1)])
+    unmatched = Workspace(spark, tables).snapshot(YESTERDAY)
+    for current in (state.limit(0), frame(spark, CUSTOMER, []), unmatched):
+        assert require_nothing_cleared(current, state, WALLET).isEmpty()
