@@ -82,16 +82,16 @@ class Payload:
             return cls(packed, _json_list(*entries), request_format, key)
         return cls(_gather(rows, key), _gathered_attributes(fields), request_format, key)
 
-    def requests(self, **totals: Column) -> DataFrame:
+    def requests(self, presorted: bool = False, **totals: Column) -> DataFrame:
         """One row per request, with ``batch_id``, ``customer_count``, ``customer_ids`` and the JSON ``body``.
 
         Wallets ascend within and across the near-equal batches, and no customers give no request. Each of
-        ``totals`` is summed over a request's customers.
+        ``totals`` is summed over a request's customers. ``presorted`` promises that they were materialized in order.
         """
         customer = _json_object({CUSTOMER_ID: json_scalar(self.key), ATTRIBUTE_LIST: self.attributes})
         member = F.struct("position", F.col(self.key).cast("string").alias("id"), customer.alias("json"))
         batches = (
-            assign_batches(self.customers, self.key, self.request_format.limit)
+            assign_batches(self.customers, self.key, self.request_format.limit, presorted=presorted)
             .withColumn("member", member)
             .groupBy("batch_id")
             .agg(

@@ -19,15 +19,18 @@ def batches_needed(total: Column, limit: int) -> Column:
     return F.least(total, F.when(total <= limit, 1).otherwise(quotient(total, limit) + 1))
 
 
-def assign_batches(rows: DataFrame, key: str, limit: int, within: str | None = None) -> DataFrame:
+def assign_batches(
+    rows: DataFrame, key: str, limit: int, within: str | None = None, presorted: bool = False
+) -> DataFrame:
     """Add ``batch_id``, ``position`` (both from 0) and ``batch_size`` to rows whose ``key`` is unique.
 
     Batches follow the key order, and the first ones take the remainder: 2,000 keys under a limit of 1,000 give
     667, 667 and 666. ``within`` names a non-null column of few values, such as brands, that are batched separately.
+    ``presorted`` promises rows that were materialized in that order, and saves sorting and storing them again.
     """
     if limit < 1:
         raise ValueError(f"a batch must hold at least one key, not {limit}")
-    ranked = with_rank(rows, key, within).withColumn("_batches", batches_needed(F.col("_total"), limit))
+    ranked = with_rank(rows, key, within, presorted).withColumn("_batches", batches_needed(F.col("_total"), limit))
     # The first ``_large`` batches hold one key more than ``_small``. Behind them, leaving out those extra keys
     # makes all batches count as small.
     sized = ranked.selectExpr("*", "_total div _batches AS _small", "_total % _batches AS _large").selectExpr(
@@ -39,16 +42,18 @@ def assign_batches(rows: DataFrame, key: str, limit: int, within: str | None = N
     return sized.select(*rows.columns, *placed, "batch_size")
 
 
-def with_rank(rows: DataFrame, key: str, within: str | None = None) -> DataFrame:
+def with_rank(rows: DataFrame, key: str, within: str | None = None, presorted: bool = False) -> DataFrame:
     """Add each row's ``_rank`` in key order, from 0, and the ``_total`` of its group.
 
     Tasks number their own key range. The numbers are stored, so that the loss of an executor cannot shift them.
-    Only one count per range and group is collected, to turn them into overall ranks.
+    Only one count per range and group is collected, to turn them into overall ranks. Rows that are ``presorted``
+    were materialized in this order, which fixes their numbers just as well.
     """
-    order = [within, key] if within else [key]
-    numbered = materialize(
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
-    )
+    order, row_id = [within, key] if within else [key], F.monotonically_increasing_id()
+    if presorted:
+        numbered = rows.withColumn("_id", row_id)
+    else:
+        numbered = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", row_id))
     key_range, group = F.shiftright("_id", _ROW_BITS).cast("int"), F.col(within) if within else F.lit("")
     shifts, starts, totals = {}, {}, Counter()
     for number, name, size in sorted(numbered.groupBy(key_range, group).count().collect()):

@@ -27,6 +27,7 @@ from attrsync.operators.rowsets import pool, tally, upsert
 from attrsync.plans.changes import changed_or_conflicting_rows, full_refresh_rows
 from attrsync.plans.reconcile import reconcile
 from attrsync.plans.series import SnapshotSeries
+from attrsync.sources.schemas import FLAG, declare
 from attrsync.sources.scratch import materialize
 from attrsync.sync import guard
 from attrsync.sync.guard import Cause, RunRefused
@@ -93,13 +94,13 @@ class SyncRun:
         """Do everything but publish the new state."""
         current = self._admit(current)
         self._reconcile_if_due()
-        to_send, held_back = self._select(current)
+        to_send, held_back, presorted = self._select(current)
         if self.settings.baseline:
             guard.require_usual_changes(
                 to_send.drop(STATUS), self.store.state.read(), self.settings.baseline, self.run_time
             )
         (changes, receipts), _ = together(
-            self.spark, lambda: self._deliver(to_send), lambda: self.hold_back(held_back, "conflict")
+            self.spark, lambda: self._deliver(to_send, presorted), lambda: self.hold_back(held_back, "conflict")
         )
         if self.settings.retry == Retry.SPLIT_REJECTED:
             self.hold_back(matching(changes, self._keyed(rejected_alone(receipts)), self._keys), "rejected")
@@ -148,8 +149,8 @@ class SyncRun:
             self.store.state.replace(corrected if hour.keep_repeats else corrected.distinct(), label)
             logger.info("%s: state reconciled with the daily feed", self._label)
 
-    def _select(self, current: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows to send and the rows to hold back."""
+    def _select(self, current: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
+        """The rows to send, the rows to hold back, and whether they are materialized in key order."""
         state, key = self.store.current_state(), self.settings.key
         if (unsettled := self.store.unsettled_rows()) is not None:
             # The CRM may have applied a request that got no answer. If the source then went back to the state's
@@ -158,12 +159,20 @@ class SyncRun:
             if self.partial_snapshot:
                 current = upsert(unsettled.drop(IN_DOUBT), current, self._keys)
         if self.settings.mode == Mode.RESEND_ALL:
-            return full_refresh_rows(current, key), current.limit(0)
+            return full_refresh_rows(current, key), current.limit(0), False
         if self.partial_snapshot:
             state = matching(state, current, self._keys)
-        # Few rows are left of partitions sized for the whole snapshot; unbalanced, each would become a tiny file.
-        rows = materialize(changed_or_conflicting_rows(current, state, key).hint("rebalance"))
-        return rows.where("NOT conflicting").drop("conflicting"), rows.where("conflicting").drop("conflicting")
+        rows = changed_or_conflicting_rows(current, state, key)
+        if presorted := self.store.state.is_blank():
+            # Without a state every row is left, so they are dealt out just once, in the order that batching needs.
+            # The key comes first; the other columns spread a wallet with many conflicting rows over several tasks.
+            record = self.store.record
+            rows = materialize(rows.to(declare(record, conflicting=FLAG)).orderBy(*record.names))
+        else:
+            # Few rows are left of partitions sized for the whole snapshot; unbalanced, each would become a tiny file.
+            rows = materialize(rows.hint("rebalance"))
+        to_send, held_back = rows.where("NOT conflicting"), rows.where("conflicting")
+        return to_send.drop("conflicting"), held_back.drop("conflicting"), presorted
 
     def _store_changes(self, to_send: DataFrame) -> tuple[DataFrame, str]:
         """The stored changes and their label. A delivery that was interrupted goes on if its rows are the same."""
@@ -177,17 +186,20 @@ class SyncRun:
         label = new_delivery_label(self.run_time)
         return store.changes.replace(to_send, label), label
 
-    def _deliver(self, to_send: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _deliver(self, to_send: DataFrame, presorted: bool) -> tuple[DataFrame, DataFrame]:
         """The stored changes and the receipts for them."""
         settings = self.settings
         changes, label = self._store_changes(to_send)
         logger.info("%s: delivering", self._label)
         delivery = Delivery(settings.connection, self.store.receipts, self.run_time, label)
         request_format = self.records.request_format(changes.columns)
-        payload = Payload.of(changes, request_format, unique_wallets=settings.mode == Mode.CHANGED, key=settings.key)
+        # The stored changes are the same rows, but a table is read back in no particular order.
+        rows = to_send if presorted else changes
+        payload = Payload.of(rows, request_format, unique_wallets=settings.mode == Mode.CHANGED, key=settings.key)
         if settings.retry == Retry.UNTIL_ACKNOWLEDGED:
             return changes, delivery.post_until_acknowledged(payload)
-        return changes, delivery.post(payload.requests(), split_rejected=settings.retry == Retry.SPLIT_REJECTED)
+        requests = payload.requests(presorted)
+        return changes, delivery.post(requests, split_rejected=settings.retry == Retry.SPLIT_REJECTED)
 
     def _settle(self, result: RunResult) -> None:
         """Record who is still owed a delivery. Until this is done, all of the run's customers count as in doubt."""

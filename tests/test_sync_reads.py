@@ -1,13 +1,15 @@
 """How often a run reads its tables, and that odd rows come out right however seldom that is."""
 
 import uuid
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from attrsync import RunRefused
+from attrsync import Connection, RequestFormat, RunRefused, SyncRun, SyncSettings
 from attrsync.columns import AT_LIMIT, WALLET
 from attrsync.functions.times import DAY
-from attrsync.jobs.sync.queries import sync_restart
+from attrsync.jobs.sync.queries import initial_sync, sync_restart
 from attrsync.jobs.workspace import AS_OF, Workspace
 from attrsync.sources.inputs import locations_in
 from attrsync.sources.schemas import CUSTOMER
@@ -88,3 +90,29 @@ def test_an_empty_snapshot_clears_nothing_whenever_spark_finds_it_empty(spark, t
     unmatched = Workspace(spark, tables).snapshot(YESTERDAY)
     for current in (state.limit(0), frame(spark, CUSTOMER, []), unmatched):
         assert require_nothing_cleared(current, state, WALLET).isEmpty()
+
+
+def test_a_first_run_checkpoints_its_rows_once(spark, tables):
+    frame_type = type(spark.range(0))
+    with mock.patch.object(frame_type, "checkpoint", autospec=True, side_effect=frame_type.checkpoint) as checkpoint:
+        state = initial_sync(spark, tables)
+    assert bag(state) == bag([(*row("changed", 1), 0), (*row("same"), 0), (*row(""), 0)])
+    assert checkpoint.call_count == 1
+
+
+@pytest.mark.parametrize("first_run", [True, False])
+def test_batches_ascend_across_tasks_and_past_a_hot_conflicting_wallet(spark, configured, tmp_path, first_run):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings = SyncSettings({}, str(tmp_path), Connection.to_stand_in(), request_format=RequestFormat(limit=150))
+    if not first_run:
+        SyncRun(spark, settings, YESTERDAY).execute(frame(spark, CUSTOMER, [row("gone")]))
+    wallets = [f"{letter}{number}" for number in range(100) for letter in "zAéa"]
+    conflicting = [row(None), *(row("hot", bonuses) for bonuses in range(400))]
+    current = frame(spark, CUSTOMER, [*map(row, wallets * 2), *conflicting])
+
+    result = SyncRun(spark, settings, AS_OF).execute(current)
+    ordered = tuple(sorted(wallets))
+    batches = [ordered[:134], ordered[134:267], ordered[267:]]
+    assert bag(result.receipts.select("batch_id", "customer_ids")) == bag(list(enumerate(batches)))
+    assert bag(result.held_back) == bag(conflicting)
+    assert max(bag(result.held_back.select(F.spark_partition_id())).values()) < len(conflicting) / 2
